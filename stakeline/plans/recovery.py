@@ -1,0 +1,26 @@
+"""Rehearsing a crash, to prove on a given file system that a pull survives one."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stakeline.errors import StakelineError
+from stakeline.plans.project import Project
+from stakeline.plans.pull import plan_pull
+
+
+def interrupt_pull(project: Project, pages: DataFrame) -> None:
+    """Leave an empty store as a pull killed halfway would.
+
+    Some snapshots are complete, the next has only the records of its first page and no marker, and
+    the rest were never begun.
+    """
+    store = project.store
+    if store.snapshots():
+        raise StakelineError(f"{store.root} holds snapshots. Rehearse in an empty project.")
+    plan = plan_pull(project, pages)
+    groups = plan.pending(store)
+    halfway = len(groups) // 2
+    plan.write(store, groups[:halfway])
+    if groups:
+        torn = groups[halfway][0]
+        store.write_unmarked(plan.rows([torn]).where(F.col("row_ord") < torn.largest_page))
