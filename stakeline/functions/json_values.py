@@ -18,11 +18,6 @@ _STRICT = {
 _STRING_TAG = "$"
 
 
-def evaluate_once(expression: Column) -> Column:
-    """Fence off a costly expression, so that filters pushed towards the scan do not repeat it."""
-    return F.explode(F.array(expression))
-
-
 def parse_strictly(text: Column, schema: str) -> Column:
     """The text as a value of ``schema``, or null unless it is exactly one such JSON value."""
     framed = F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}'))

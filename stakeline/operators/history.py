@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from stakeline.home_health import (
     QUALITY,
 )
 from stakeline.operators.conform import conform_enrollments, conform_owners, conform_quality
-from stakeline.operators.headers import select_by_alias, union_snapshots
+from stakeline.operators.headers import union_snapshots
 from stakeline.operators.linkage import bridge_owners, ownership_rollup
 from stakeline.operators.panel import build_panel
 from stakeline.operators.releases import FieldsBySource, bind_releases
@@ -27,12 +28,13 @@ from stakeline.sources.tables import SNAPSHOT_TABLES, read_table
 
 @dataclass(frozen=True)
 class History:
-    """Raw rows bound to logical fields, by source key, and the tables derived from them.
+    """Raw rows bound to logical fields, and the tables derived from them.
 
-    Nothing is computed or cached here; every method returns a plan.
+    ``read`` gives the rows of a source key, or None if it was never pulled; a source is opened only
+    when it is needed. Nothing is computed here: every method returns a plan.
     """
 
-    sources: dict[str, DataFrame]
+    read: Callable[[str], DataFrame | None]
     phrases: Sequence[str] = FINANCIAL_PHRASES
 
     @classmethod
@@ -40,38 +42,48 @@ class History:
         cls, spark: SparkSession, data_dir: str, sources: Sequence[str] = PANEL_SOURCES
     ) -> History:
         """The history held in the landed snapshot tables."""
-        tables = {key: read_table(spark, data_dir, SNAPSHOT_TABLES[key]) for key in sources}
-        return cls({key: select_by_alias(rows, ALL_FIELDS[key]) for key, rows in tables.items()})
+
+        def read(key: str) -> DataFrame | None:
+            tables = [read_table(spark, data_dir, SNAPSHOT_TABLES[key])] if key in sources else []
+            return union_snapshots(tables, ALL_FIELDS[key])
+
+        return cls(cache(read))
 
     @classmethod
     def from_store(cls, store: SnapshotStore, fields: FieldsBySource = ALL_FIELDS) -> History:
         """The history held in a snapshot store. Each snapshot binds its own columns."""
-        stacked = {
-            key: union_snapshots(store.read(store.snapshots(key)), fields[key])
-            for key in PANEL_SOURCES
-        }
-        return cls({key: rows for key, rows in stacked.items() if rows is not None})
+
+        def read(key: str) -> DataFrame | None:
+            return union_snapshots(store.read(store.snapshots(key)), fields[key])
+
+        return cls(cache(read))
 
     @classmethod
     def from_archive(
         cls, archive: DataFrame, profiles: DataFrame, fields: FieldsBySource = ALL_FIELDS
     ) -> History:
         """The history held in the usable releases of an archive."""
-        return cls(
-            {key: bind_releases(archive, profiles, key, fields[key]) for key in PANEL_SOURCES}
-        )
+        return cls(cache(lambda key: bind_releases(archive, profiles, key, fields[key])))
 
     def where(self, condition: Column) -> History:
         """The same history with a filter on every source's raw rows."""
         return replace(
-            self, sources={key: rows.where(condition) for key, rows in self.sources.items()}
+            self, read=lambda key: self.raw(key).where(condition) if self.has(key) else None
         )
 
+    def only(self, sources: Sequence[str]) -> History:
+        """The same history as if no other sources had been pulled."""
+        return replace(self, read=lambda key: self.read(key) if key in sources else None)
+
+    def has(self, source_key: str) -> bool:
+        """Whether the source is there at all."""
+        return self.read(source_key) is not None
+
     def raw(self, source_key: str) -> DataFrame:
         """One source's rows, bound but still text."""
-        if source_key not in self.sources:
+        if not self.has(source_key):
             raise MissingInputError(f"There is no snapshot of {source_key} yet. Pull one first.")
-        return self.sources[source_key]
+        return self.read(source_key)
 
     def ratings(self) -> DataFrame:
         """One typed quality row per agency and date."""
@@ -95,5 +107,5 @@ class History:
 
     def panel(self) -> DataFrame:
         """The panel. Ownership is zero-filled if owners or enrollments are absent."""
-        has_ownership = OWNERS in self.sources and ENROLLMENTS in self.sources
+        has_ownership = self.has(OWNERS) and self.has(ENROLLMENTS)
         return build_panel(self.ratings(), self.ownership() if has_ownership else None)

@@ -96,29 +96,30 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every certification number in the ratings and enrollments, as written and as repaired."""
-    history = History.from_tables(spark, data_dir, [QUALITY, ENROLLMENTS])
+    history = History.from_tables(spark, data_dir)
     ratings, enrollments = (
-        rows.select(F.lit(source).alias("source_key"), "row_ord", F.col("ccn").alias("raw_ccn"))
-        for source, rows in history.sources.items()
+        history.raw(source).select(F.lit(source).alias("source_key"), "row_ord", "ccn")
+        for source in (QUALITY, ENROLLMENTS)
     )
-    return ratings.union(enrollments).withColumn("ccn", clean_identifier("raw_ccn"))
+    written = ratings.union(enrollments).withColumnRenamed("ccn", "raw_ccn")
+    return written.withColumn("ccn", clean_identifier("raw_ccn"))
 
 
 def parse_suppressed_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a rating or percentage, with the number read from it and its frequency."""
-    history = History.from_tables(spark, data_dir, [QUALITY, OWNERS])
+    history = History.from_tables(spark, data_dir)
     ratings = audits.number_spellings(history.raw(QUALITY), RATINGS)
     return ratings.union(audits.number_spellings(history.raw(OWNERS), ["pct"]))
 
 
 def conform_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row of ratings per agency and date."""
-    return History.from_tables(spark, data_dir, [QUALITY]).ratings()
+    return History.from_tables(spark, data_dir).ratings()
 
 
 def conform_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every roster row, typed and flagged as financial or not."""
-    rosters = History.from_tables(spark, data_dir, [OWNERS]).rosters()
+    rosters = History.from_tables(spark, data_dir).rosters()
     return rosters.select(
         "row_ord", "snapshot_date", "enrollment_id", "owner_id", "owner_type", "pct", "is_financial"
     )
@@ -126,13 +127,14 @@ def conform_owners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links from enrollment to agency on each date, and where they are not one-to-one."""
-    enrollments = History.from_tables(spark, data_dir, [ENROLLMENTS]).enrollments()
+    enrollments = History.from_tables(spark, data_dir).enrollments()
     return linkage.link_multiplicity(linkage.distinct_bridge(enrollments))
 
 
 def pair_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrollment snapshot that links each roster, next to the last one known at the time."""
-    rosters, enrollments = _ownership_history(spark, data_dir).sources.values()
+    history = History.from_tables(spark, data_dir)
+    rosters, enrollments = history.raw(OWNERS), history.raw(ENROLLMENTS)
     known = linkage.pair_snapshots(rosters, enrollments, as_of=True)
     return (
         linkage.pair_snapshots(rosters, enrollments)
@@ -143,7 +145,7 @@ def pair_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bridge_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every roster row with each agency that its enrollment leads to."""
-    bridged = _ownership_history(spark, data_dir).bridged()
+    bridged = History.from_tables(spark, data_dir).bridged()
     return bridged.select(
         "row_ord", *AGENCY_DATE, "bridge_date", "enrollment_id", "owner_id", "pct", "is_financial"
     )
@@ -151,12 +153,12 @@ def bridge_owners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ownership_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owners, financial owners and the largest stake of each agency on each roster date."""
-    return _ownership_history(spark, data_dir).ownership()
+    return History.from_tables(spark, data_dir).ownership()
 
 
 def ownership_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ownership measures from only those enrollments that were known by each roster date."""
-    bridged = _ownership_history(spark, data_dir).bridged(as_of=True)
+    bridged = History.from_tables(spark, data_dir).bridged(as_of=True)
     return linkage.ownership_rollup(bridged, [*AGENCY_DATE, "bridge_date"])
 
 
@@ -169,7 +171,7 @@ def bridge_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def direct_stake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the self-reported direct stakes of each enrollment add up to 100 percent."""
-    return audits.direct_stake_audit(History.from_tables(spark, data_dir, [OWNERS]).rosters())
+    return audits.direct_stake_audit(History.from_tables(spark, data_dir).rosters())
 
 
 def keyword_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +202,3 @@ def _decoded_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _release_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.profile_releases(read_table(spark, data_dir, "archive_rows"))
-
-
-def _ownership_history(spark: SparkSession, data_dir: str) -> History:
-    return History.from_tables(spark, data_dir, [OWNERS, ENROLLMENTS])

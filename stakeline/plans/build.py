@@ -1,13 +1,12 @@
 """Stage three: from the snapshot history to the published panel and its summary."""
 
 import logging
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.errors import MissingInputError, SchemaDriftError
-from stakeline.home_health import ENROLLMENTS, OWNERS
+from stakeline.home_health import ENROLLMENTS, OWNERS, PANEL_SOURCES
 from stakeline.operators.history import History
 from stakeline.operators.panel import PANEL_SCHEMA, SUMMARY_METRICS, order_panel, panel_summary
 from stakeline.operators.releases import profile_releases, unusable_releases
@@ -25,8 +24,8 @@ def build(project: Project, history: History) -> DataFrame:
     Without a quality snapshot there is nothing to build. Without owners or enrollments the panel
     is built from ratings alone, with a warning.
     """
-    pulled = {key: rows for key, rows in history.sources.items() if not rows.isEmpty()}
-    panel = replace(history, sources=pulled).panel()
+    pulled = [key for key in PANEL_SOURCES if history.has(key) and not history.raw(key).isEmpty()]
+    panel = history.only(pulled).panel()
     if absent := [key for key in (OWNERS, ENROLLMENTS) if key not in pulled]:
         log.warning("No snapshot of %s: ownership is absent and zero-filled.", " or ".join(absent))
     return write_panel_outputs(project, panel)

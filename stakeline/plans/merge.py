@@ -6,12 +6,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stakeline.home_health import PANEL_SOURCES
 from stakeline.operators.calendars import AGENCY_DATE
 from stakeline.operators.history import History
 from stakeline.operators.increments import changed_panel_rows, recompute_touched_rows
 from stakeline.operators.panel import add_changes, attach_ownership
 from stakeline.plans.build import write_summary
 from stakeline.plans.project import Project
+from stakeline.runtime.scratch import temporary_tables
 from stakeline.sources.keyed_table import KeyedTable
 
 
@@ -29,7 +31,7 @@ def merge_new_loads(project: Project, history: History) -> DataFrame:
     if merged_through is not None:
         is_new = F.col("loaded_at") > load_time(merged_through)
 
-    loads = (rows.select("loaded_at") for rows in history.where(is_new).sources.values())
+    loads = (history.raw(key).where(is_new).select("loaded_at") for key in PANEL_SOURCES)
     newest = reduce(DataFrame.union, loads).agg(F.max("loaded_at").cast("string")).first()[0]
     if newest is not None or version == 0:
         settled = history.where(F.col("loaded_at") <= load_time(newest))
@@ -41,6 +43,7 @@ def merge_new_loads(project: Project, history: History) -> DataFrame:
     return merged.withColumn("change_kind", kind).drop("changed_in")
 
 
+@temporary_tables()
 def upsert_panel(
     table: KeyedTable,
     history: History,

@@ -47,6 +47,10 @@ class Project:
         """The folder for one kind of rejected or doubtful input."""
         return f"{self.root}/reports/{name}"
 
+    def inbox(self, table: str) -> str:
+        """The folder in which new files of one input table land for the streaming jobs."""
+        return f"{self.root}/inbox/{table}"
+
     def stream_state(self, name: str) -> str:
         """The folder in which one streaming job keeps its progress."""
         return f"{self.root}/streams/{name}"

@@ -88,7 +88,7 @@ def union_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived and stored ratings as one history, each row marked with its origin."""
     archive = read_table(spark, data_dir, "archive_rows").where(F.col("source_key") == QUALITY)
     archived = build.archive_history(archive).ratings()
-    stored = History.from_tables(spark, data_dir, [QUALITY]).ratings()
+    stored = History.from_tables(spark, data_dir).ratings()
     return archived.select(F.lit("archive").alias("origin"), "*").unionByName(
         stored.select(F.lit("store").alias("origin"), "*")
     )

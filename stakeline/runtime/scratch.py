@@ -8,12 +8,17 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stakeline.errors import StakelineError
 from stakeline.runtime import files
 
+_made_in_block: ContextVar[list | None] = ContextVar("made_in_block", default=None)
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared scratch space that no other job uses."""
@@ -22,7 +27,29 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute a frame once and return it as read back, with its lineage cut."""
-    return _write_and_read(frame, new_folder(frame.sparkSession, label))
+    return _write_and_read(frame, label)[0]
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the intermediate tables made inside the block when it ends.
+
+    Use it around work that ends in a write, so that a long-running job leaves nothing behind.
+    """
+    made = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for spark, own_folder in made:
+            _remove(spark, own_folder)
+
+
+def spread(stored: DataFrame) -> DataFrame:
+    """Deal a stored table over all cores if it has too few files, ahead of costly work per row."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if len(stored.inputFiles()) < cores else stored
 
 
 class IterationState:
@@ -34,18 +61,25 @@ class IterationState:
 
     def advance(self, frame: DataFrame) -> DataFrame:
         """Store the next state. The frame returned by the call before must not be used again."""
-        spark = frame.sparkSession
-        outdated, self._own_folder = self._own_folder, new_folder(spark, self._label)
-        state = _write_and_read(frame, self._own_folder)
+        outdated = self._own_folder
+        state, self._own_folder = _write_and_read(frame, self._label)
         if outdated is not None:
-            file_system, location = files.locate(spark, outdated)
-            file_system.delete(location, True)
+            _remove(frame.sparkSession, outdated)
         return state
 
 
-def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+def _write_and_read(frame: DataFrame, label: str) -> tuple[DataFrame, str]:
+    spark = frame.sparkSession
+    own_folder = new_folder(spark, label)
+    frame.write.parquet(own_folder)
+    if (made := _made_in_block.get()) is not None:
+        made.append((spark, own_folder))
+    return spark.read.schema(frame.schema).parquet(own_folder), own_folder
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = files.locate(spark, own_folder)
+    file_system.delete(location, True)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions import json_values as J
+from stakeline.functions.evaluation import evaluate_once
 from stakeline.home_health import DCAT, PDC
 
 # The 8-4-4-4-12 hexadecimal id that follows /dataset/ in an API address.
@@ -24,7 +25,7 @@ def scan_catalogs(documents: DataFrame) -> DataFrame:
             "doc_id", "portal", "pull_date", F.posexplode(_item_nodes()).alias("item_pos", "node")
         )
         .where(J.is_object(F.col("node")))
-        .withColumn("item", J.evaluate_once(fields))
+        .withColumn("item", evaluate_once(fields))
         .withColumn("distribution", J.as_array(J.member(item, "distribution")))
         .select(
             "doc_id",

@@ -55,14 +55,14 @@ class KeyedTable:
             rows = keep_first(rows, self.keys, [F.desc("version")])
         return rows.where(~F.col("_withdrawn")).drop("_withdrawn", "version")
 
-    def read_like(self, rows: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
-        """The current rows that share their key, or its part ``by``, with one of ``rows``.
-
-        Before the first upsert this is an empty frame with the columns of ``rows``.
-        """
-        if not self.versions():
-            return rows.limit(0)
-        return self.read(rows.select(*(by or self.keys)))
+    def improvements(self, rows: DataFrame, order: str) -> DataFrame:
+        """The lowest of ``rows`` per key by the column ``order``, where it is below the stored one."""
+        contenders = rows.withColumn("_is_new", F.lit(True))
+        if self.versions():
+            stored = self.read(rows.select(*self.keys)).select(*self.keys, order)
+            contenders = contenders.unionByName(stored, allowMissingColumns=True)
+        winners = keep_first(contenders, self.keys, [order, F.asc_nulls_first("_is_new")])
+        return winners.where("_is_new").drop("_is_new")
 
     def written_by(self, version: int) -> DataFrame:
         """The rows that one upsert wrote: those it was given, or all if it made a full copy."""

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakeline.functions.json_values import STRING_CONTENT, evaluate_once, parse_strictly
+from stakeline.functions.evaluation import evaluate_once
+from stakeline.functions.json_values import STRING_CONTENT, parse_strictly
 from stakeline.home_health import DCAT, PDC
 
 PULL = ["portal", "dataset_id", "pull_date"]

@@ -1,0 +1,56 @@
+"""Reading landed files as a stream, and starting a job on it."""
+
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from stakeline.errors import StakelineError
+from stakeline.home_health import PANEL_FIELDS
+from stakeline.operators.headers import select_by_alias
+from stakeline.plans.project import Project
+from stakeline.runtime import files
+from stakeline.sources.keyed_table import KeyedTable
+from stakeline.sources.tables import SCHEMAS
+
+MAX_BYTES_PER_BATCH = 2**40
+
+
+def read_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The Parquet files that land in a folder, as a stream with the named table's schema."""
+    reader = spark.readStream.schema(SCHEMAS[table])
+    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(folder)
+
+
+def union_sources(streams: Mapping[str, DataFrame]) -> DataFrame:
+    """The raw streams of the panel sources as one, bound to fields and marked by ``source_key``."""
+    bound = [
+        select_by_alias(stream, PANEL_FIELDS[key]).withColumn("source_key", F.lit(key))
+        for key, stream in streams.items()
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), bound)
+
+
+def start_upserts(
+    project: Project,
+    name: str,
+    stream: DataFrame,
+    tables: Sequence[KeyedTable],
+    apply_batch: Callable[[DataFrame, int], None],
+    interval: str | None,
+) -> StreamingQuery:
+    """Apply each batch to the tables, resuming from where the job stopped last.
+
+    Without an ``interval`` such as ``"10 minutes"`` the job ends when it has caught up.
+    """
+    progress = project.stream_state(name)
+    if not files.exists(project.spark, progress) and any(table.versions() for table in tables):
+        raise StakelineError(
+            f"The tables of {name} exist but its progress in {progress} is gone, so new batches "
+            "would be mistaken for old ones. Restore it, or start again in a new project."
+        )
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress)
+    return writer.foreachBatch(apply_batch).trigger(**trigger).start()
