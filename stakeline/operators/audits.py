@@ -35,6 +35,13 @@ def number_spellings(bound: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
+def owner_type_flags(owners: DataFrame, phrases: Sequence[str] = FINANCIAL_PHRASES) -> DataFrame:
+    """Every wording of the owner type with its flag and frequency, for tuning the keyword list."""
+    return owners.groupBy("owner_type").agg(
+        flag_keywords("owner_type", phrases).alias("is_financial"), F.count("*").alias("row_count")
+    )
+
+
 def validate_quality_rows(typed: DataFrame) -> DataFrame:
     """One row per problem of a row of ``type_quality``, and whether the build drops that row."""
     has_key = F.col("ccn").isNotNull()

@@ -72,10 +72,9 @@ def source_outcomes(registry: DataFrame, documents: DataFrame, items: DataFrame)
 
 def resolve_sources(outcomes: DataFrame) -> DataFrame:
     """The resolved sources of each date whose run was not stopped."""
-    stopped = outcomes.where("stops_run").select("pull_date")
     return (
-        outcomes.where(F.col("reason").isNull())
-        .join(stopped, "pull_date", "left_anti")
+        outcomes.withColumn("is_stopped", F.max("stops_run").over(Window.partitionBy("pull_date")))
+        .where(F.col("reason").isNull() & ~F.col("is_stopped"))
         .select(*SOURCE_RUN, "portal", "dataset_id", "matched_title", "modified")
     )
 

@@ -24,15 +24,17 @@ def page_index(decoded: DataFrame) -> DataFrame:
     return materialize(counting_pages(sizes), "page-index")
 
 
-def scan_pages(decoded: DataFrame) -> DataFrame:
-    """One row per field of every record on a counting page, with the record's source order."""
+def scan_records(decoded: DataFrame) -> DataFrame:
+    """One row per record on a counting page. ``row_ord`` is the record's offset in its dataset."""
     pages = counting_pages(decoded.select(*PAGE_SLOT, "page_id", "records", "record_count"))
-    return page_records(pages).select(
-        "page_id",
-        *PULL,
-        (F.col("page_offset") + F.col("position")).alias("row_ord"),
-        F.explode("record").alias("raw_header", "raw_value"),
-    )
+    row_ord = F.col("page_offset") + F.col("position")
+    return page_records(pages).select("page_id", *PULL, row_ord.alias("row_ord"), "record")
+
+
+def scan_pages(decoded: DataFrame) -> DataFrame:
+    """:func:`scan_records` with one row per field, so that any two datasets fit one schema."""
+    fields = F.explode("record").alias("raw_header", "raw_value")
+    return scan_records(decoded).select("page_id", *PULL, "row_ord", fields)
 
 
 def limit_pages(pages: DataFrame, max_pages: int | None = None) -> DataFrame:

@@ -107,6 +107,17 @@ def panel_summary(panel: DataFrame) -> DataFrame:
     return with_dates.unpivot([], SUMMARY_METRICS, "metric", "value")
 
 
+def roster_transitions(panel: DataFrame) -> DataFrame:
+    """Whether each agency gained or lost its financial owners since its previous roster."""
+    flag = F.col("any_financial_owner")
+    return panel.where(has_roster()).select(
+        *AGENCY_DATE,
+        flag,
+        rising_edge(flag).alias("gained_financial_owner"),
+        rising_edge(~flag).alias("lost_financial_owner"),
+    )
+
+
 def filter_transitions(panel: DataFrame) -> DataFrame:
     """The rows on which an agency gained a financial owner, with two marks for doubtful ones.
 

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeline.functions.values import clean_identifier
-from stakeline.home_health import ENROLLMENTS, OWNERS, QUALITY, RATINGS
-from stakeline.operators import audits, discovery, linkage, paging, releases
+from stakeline.home_health import DCAT, ENROLLMENTS, OWNERS, PDC, QUALITY, RATINGS
+from stakeline.operators import audits, conform, discovery, linkage, paging, panel, releases
 from stakeline.operators.calendars import AGENCY_DATE
-from stakeline.operators.conform import type_quality
 from stakeline.operators.history import History
 from stakeline.runtime.scratch import materialize, new_folder
 from stakeline.runtime.small_tables import report
@@ -31,12 +30,34 @@ def extract_dataset_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return _items(spark, data_dir).select("doc_id", "item_pos", "portal", "dataset_id")
 
 
+def extract_distribution_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The queryable datasets of the ``pdc`` portal, with the distribution id of each."""
+    return _queryable_datasets(spark, data_dir, PDC)
+
+
+def extract_dataset_uuid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The queryable datasets of the ``dcat`` portal, with the UUID of each."""
+    return _queryable_datasets(spark, data_dir, DCAT)
+
+
 def match_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item that each source's pattern matches, ranked, to expose ambiguous patterns."""
     registry = read_table(spark, data_dir, "source_registry")
     return discovery.rank_matches(discovery.match_titles(registry, _items(spark, data_dir)))
 
 
+def newest_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog item that each source's pattern selects on each date, with or without an id."""
+    registry = read_table(spark, data_dir, "source_registry")
+    best = discovery.newest_match(discovery.match_titles(registry, _items(spark, data_dir)))
+    return best.select("pull_date", "source_key", "doc_id", "item_pos", "title", "dataset_id")
+
+
+def resolve_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of discovery: the ids that it would save, with nothing written or logged."""
+    return discovery.resolve_sources(_outcomes(spark, data_dir))
+
+
 def unresolved_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sources without a dataset id on each date, why, and whether that stops the run."""
     return discovery.unresolved_sources(_outcomes(spark, data_dir))
@@ -61,6 +82,16 @@ def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return paging.scan_pages(decoded)
 
 
+def scan_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the ``pdc`` portal's pages in source order, each as one JSON object."""
+    return _records(spark, data_dir, PDC)
+
+
+def scan_data_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the ``dcat`` portal's pages in source order, each as one JSON object."""
+    return _records(spark, data_dir, DCAT)
+
+
 def limit_pages(spark: SparkSession, data_dir: str, max_pages: int = SMOKE_TEST_PAGES) -> DataFrame:
     """Whether each offset belongs to its pull, without a page cap and with one."""
     limited = paging.limit_pages(paging.page_index(_decoded_pages(spark, data_dir)), max_pages)
@@ -112,6 +143,22 @@ def parse_suppressed_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.union(audits.number_spellings(history.raw(OWNERS), ["pct"]))
 
 
+def flag_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every wording of an owner's type, whether the keywords flag it, and how often it occurs."""
+    return audits.owner_type_flags(History.from_tables(spark, data_dir).raw(OWNERS))
+
+
+def attach_entity_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published performance scores under a clean agency key, ready to join to the panel."""
+    return conform.attach_entity_key(read_table(spark, data_dir, "performance_scores"))
+
+
+def dedupe_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw quality row behind each panel row, and when it was loaded."""
+    typed = conform.type_quality(History.from_tables(spark, data_dir).raw(QUALITY))
+    return conform.dedupe_keep_first(typed).select(*AGENCY_DATE, "row_ord", "loaded_at")
+
+
 def conform_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row of ratings per agency and date."""
     return History.from_tables(spark, data_dir).ratings()
@@ -151,6 +198,12 @@ def bridge_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ownership_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ownership measures per enrollment as filed, including enrollments that reach no agency."""
+    rosters = History.from_tables(spark, data_dir).rosters()
+    return linkage.ownership_rollup(rosters, ["enrollment_id", "snapshot_date"])
+
+
 def ownership_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owners, financial owners and the largest stake of each agency on each roster date."""
     return History.from_tables(spark, data_dir).ownership()
@@ -162,10 +215,32 @@ def ownership_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.ownership_rollup(bridged, [*AGENCY_DATE, "bridge_date"])
 
 
+def attach_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rating with the ownership that could be known on its date, without looking ahead."""
+    ratings = History.from_tables(spark, data_dir).ratings()
+    return panel.attach_ownership(ratings, ownership_features_as_of(spark, data_dir))
+
+
+def lag_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change of both ratings since each agency's previous row."""
+    ratings = History.from_tables(spark, data_dir).ratings()
+    return panel.lag_deltas(ratings.select(*AGENCY_DATE, *RATINGS), RATINGS)
+
+
+def rising_edge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gains and losses of a financial owner between rosters, which a missing roster cannot fake."""
+    return panel.roster_transitions(History.from_tables(spark, data_dir).panel())
+
+
+def order_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the build: the panel in its published order, with nothing written."""
+    return panel.order_panel(History.from_tables(spark, data_dir).panel())
+
+
 def bridge_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many roster rows and agencies are lost on each date between rosters and ratings."""
     history = History.from_tables(spark, data_dir)
-    quality = type_quality(history.raw(QUALITY))
+    quality = conform.type_quality(history.raw(QUALITY))
     return audits.bridge_coverage(quality, history.rosters(), history.enrollments())
 
 
@@ -177,7 +252,7 @@ def direct_stake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the panel's headline figures move when one financial-owner phrase is left out."""
     history = History.from_tables(spark, data_dir)
-    quality = type_quality(history.raw(QUALITY))
+    quality = conform.type_quality(history.raw(QUALITY))
     return audits.keyword_sensitivity(quality, history.rosters(), history.enrollments())
 
 
@@ -190,6 +265,11 @@ def _items(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogs.scan_catalogs(read_table(spark, data_dir, "catalog_docs"))
 
 
+def _queryable_datasets(spark: SparkSession, data_dir: str, portal: str) -> DataFrame:
+    items = _items(spark, data_dir).where(F.col("portal") == portal).dropna(subset="dataset_id")
+    return items.select("doc_id", "item_pos", "pull_date", "title", "dataset_id")
+
+
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = read_table(spark, data_dir, "source_registry")
     documents = read_table(spark, data_dir, "catalog_docs")
@@ -200,5 +280,10 @@ def _decoded_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_pages(read_table(spark, data_dir, "api_pages"))
 
 
+def _records(spark: SparkSession, data_dir: str, portal: str) -> DataFrame:
+    records = paging.scan_records(_decoded_pages(spark, data_dir).where(F.col("portal") == portal))
+    return records.drop("portal").withColumn("record", F.to_json("record"))
+
+
 def _release_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.profile_releases(read_table(spark, data_dir, "archive_rows"))

@@ -3,10 +3,12 @@
 Each function takes a session and the data folder, and returns what the job wrote, as read back.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakeline.home_health import OWNERS, PANEL_SOURCES, QUALITY
+from stakeline.home_health import OWNERS, PANEL_FIELDS, PANEL_SOURCES, QUALITY
 from stakeline.operators import panel
 from stakeline.operators.history import History
 from stakeline.plans import build, status
@@ -35,6 +37,13 @@ def pull_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return pull(project, read_table(spark, data_dir, "api_pages"))
 
 
+def ingest_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pull as the refresh runs it, which also rejects a snapshot that lacks a required field."""
+    project = Project.in_scratch(spark)
+    _discover(project, data_dir)
+    return pull(project, read_table(spark, data_dir, "api_pages"), fields=PANEL_FIELDS)
+
+
 def resume_interrupted_pull(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a pull halfway, run it again, and profile every column of the finished store."""
     project = Project.in_scratch(spark)
@@ -54,6 +63,17 @@ def replace_repulled_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.pull_effects(before, project.store.row_counts(), manifest)
 
 
+def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the snapshot tables into a store, and count the rows of each snapshot as read back."""
+    return _project_with_history(spark, data_dir).store.row_counts()
+
+
+def scan_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw quality row of the store, with its columns bound to logical fields."""
+    store = _project_with_history(spark, data_dir, [QUALITY]).store
+    return History.from_store(store).raw(QUALITY)
+
+
 def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many snapshots and rows the store has of each panel source, and the newest date."""
     return status.status(_project_with_history(spark, data_dir))
@@ -61,11 +81,9 @@ def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest owner roster, exactly as published, read from its own folder of the store."""
-    store = Project.in_scratch(spark).store
-    owners = read_table(spark, data_dir, "owner_snapshots").drop("loaded_at")
-    import_snapshot_tables(store, {OWNERS: owners})
-    latest = store.read_latest(OWNERS)
-    return owners.limit(0) if latest is None else latest.select(*owners.columns)
+    latest = _project_with_history(spark, data_dir, [OWNERS]).store.read_latest(OWNERS)
+    no_rows = read_table(spark, data_dir, "owner_snapshots").drop("loaded_at").limit(0)
+    return no_rows if latest is None else latest.select(*no_rows.columns)
 
 
 def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +91,17 @@ def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.build(Project.in_scratch(spark), History.from_tables(spark, data_dir))
 
 
+def build_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the panel from a snapshot store, without discovering or pulling anything."""
+    return build.build_from_store(_project_with_history(spark, data_dir))
+
+
+def write_panel_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the panel and its summary without the build's checks for absent sources."""
+    built = History.from_tables(spark, data_dir).panel()
+    return build.write_panel_outputs(Project.in_scratch(spark), built)
+
+
 def build_quality_only_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the panel as it is before any owner or enrollment snapshot has been pulled."""
     return build.build(Project.in_scratch(spark), History.from_tables(spark, data_dir, [QUALITY]))
@@ -113,8 +142,7 @@ def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the published panel on which an agency gained a financial owner."""
-    built = History.from_tables(spark, data_dir).panel()
-    return panel.filter_transitions(build.write_panel_outputs(Project.in_scratch(spark), built))
+    return panel.filter_transitions(write_panel_outputs(spark, data_dir))
 
 
 def merge_panel_increment(
@@ -138,7 +166,9 @@ def _discover(project: Project, data_dir: str) -> DataFrame:
     return discover(project, registry, read_table(project.spark, data_dir, "catalog_docs"))
 
 
-def _project_with_history(spark: SparkSession, data_dir: str) -> Project:
+def _project_with_history(
+    spark: SparkSession, data_dir: str, sources: Sequence[str] = PANEL_SOURCES
+) -> Project:
     project = Project.in_scratch(spark)
-    import_snapshot_tables(project.store, read_snapshot_tables(spark, data_dir))
+    import_snapshot_tables(project.store, read_snapshot_tables(spark, data_dir, sources))
     return project

@@ -1,8 +1,10 @@
 """The landed input tables, each a Parquet file or folder ``<name>.parquet`` in one data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stakeline.home_health import ENROLLMENTS, OWNERS, QUALITY
+from stakeline.home_health import ENROLLMENTS, OWNERS, PANEL_SOURCES, QUALITY
 
 SCHEMAS = {
     "source_registry": """
@@ -51,6 +53,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_snapshot_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def read_snapshot_tables(
+    spark: SparkSession, data_dir: str, sources: Sequence[str] = PANEL_SOURCES
+) -> dict[str, DataFrame]:
     """The raw snapshot history of each panel source, by source key."""
-    return {source: read_table(spark, data_dir, name) for source, name in SNAPSHOT_TABLES.items()}
+    return {source: read_table(spark, data_dir, SNAPSHOT_TABLES[source]) for source in sources}
