@@ -1,0 +1,54 @@
+"""Finishing off tight rings of cross-holdings.
+
+Where several companies own nearly all of each other, a share creeps towards its limit for thousands
+of passes. Such rings are small and independent of each other, so each is settled inside one task.
+"""
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stakeline.network.components import with_component
+from stakeline.runtime.scratch import materialize
+from stakeline.runtime.skew import lookup
+
+MAX_INPUTS_PER_TASK = 200_000
+
+_RING = ["snapshot_date", "component"]
+_CONVERGED = 1e-13
+
+
+def settle_small_rings(inputs: DataFrame, adds_up: Column) -> DataFrame:
+    """Settle the stake inputs of each connected part that is still moving and fits in a task.
+
+    ``adds_up`` tells the nodes whose share is the sum of their flows from those where it is the
+    greatest. Larger parts come back as they are, for further distributed passes.
+    """
+
+    def settle(part: pd.DataFrame) -> pd.DataFrame:
+        codes, names = pd.factorize(pd.concat([part["node"], part["source"]]))
+        node, source = np.split(codes, 2)
+        base, gain, cap, flow = part[["base", "gain", "cap", "flow"]].fillna(0.0).to_numpy().T
+        is_summed = part["adds_up"].to_numpy()
+        while True:
+            shares = np.minimum(np.bincount(node, flow * is_summed, len(names)), 1.0)
+            np.maximum.at(shares, node, flow)
+            before, flow = flow, np.maximum(flow, np.minimum(cap, base + gain * shares[source]))
+            if (flow - before <= _CONVERGED * flow).all():
+                return part[["snapshot_date", "node"]].assign(flow=flow, improved=False)
+
+    ends = inputs.where(F.col("source").isNotNull()).select(
+        "snapshot_date", F.explode(F.array("node", "source")).alias("node"), "source"
+    )
+    labelled = materialize(with_component(inputs, ends, _RING[:1], "node", "source"), "rings")
+    is_local = F.max("improved") & (F.count("*") <= MAX_INPUTS_PER_TASK)
+    parts = lookup(labelled, labelled.groupBy(*_RING).agg(is_local.alias("is_local")), _RING)
+    settled = (
+        parts.where("is_local")
+        .withColumn("adds_up", adds_up)
+        .groupBy(*_RING)
+        .applyInPandas(settle, "snapshot_date date, node string, flow double, improved boolean")
+    )
+    untouched = parts.where(~F.col("is_local")).select(*inputs.columns)
+    return untouched.unionByName(settled, allowMissingColumns=True)

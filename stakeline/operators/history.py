@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
 
@@ -18,7 +18,7 @@ from stakeline.home_health import (
     QUALITY,
 )
 from stakeline.operators.conform import conform_enrollments, conform_owners, conform_quality
-from stakeline.operators.headers import union_snapshots
+from stakeline.operators.headers import normalize_headers, union_snapshots
 from stakeline.operators.linkage import bridge_owners, ownership_rollup
 from stakeline.operators.panel import build_panel
 from stakeline.operators.releases import FieldsBySource, bind_releases
@@ -49,6 +49,17 @@ class History:
 
         return cls(cache(read))
 
+    @classmethod
+    def from_frames(
+        cls, releases: Mapping[str, Sequence[DataFrame]], fields: FieldsBySource = ALL_FIELDS
+    ) -> History:
+        """The history held in frames with headers as published, ``snapshot_date`` and ``row_ord``."""
+
+        def read(key: str) -> DataFrame | None:
+            return union_snapshots(map(normalize_headers, releases.get(key, ())), fields[key])
+
+        return cls(cache(read))
+
     @classmethod
     def from_store(cls, store: SnapshotStore, fields: FieldsBySource = ALL_FIELDS) -> History:
         """The history held in a snapshot store. Each snapshot binds its own columns."""

@@ -70,8 +70,10 @@ def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw quality row of the store, with its columns bound to logical fields."""
-    store = _project_with_history(spark, data_dir, [QUALITY]).store
-    return History.from_store(store).raw(QUALITY)
+    stored = History.from_store(_project_with_history(spark, data_dir, [QUALITY]).store)
+    if stored.has(QUALITY):
+        return stored.raw(QUALITY)
+    return History.from_tables(spark, data_dir).raw(QUALITY).limit(0)
 
 
 def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

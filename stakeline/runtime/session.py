@@ -1,6 +1,5 @@
 """The Spark session of the command line."""
 
-from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # Applied only where spark-submit or the cluster has not chosen a value. No result depends on them.
@@ -13,11 +12,8 @@ DEFAULT_SETTINGS = {
 
 def start_session(app_name: str = "stakeline") -> SparkSession:
     """The active session, or a new one with this library's defaults and no web page."""
-    context = SparkContext.getOrCreate(
-        SparkConf().setAppName(app_name).set("spark.ui.enabled", "false")
-    )
-    spark = SparkSession.builder.getOrCreate()
-    chosen = context.getConf()
+    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    chosen = spark.sparkContext.getConf()
     for name, value in DEFAULT_SETTINGS.items():
         if not chosen.contains(name):
             spark.conf.set(name, value)

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stakeline.sources.tables import SCHEMAS
+from stakeline.sql_definitions import sql_for
 
 JAN, APR, JUL, OCT = (dt.date(2026, month, 1) for month in (1, 4, 7, 10))
 
@@ -46,6 +47,11 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def defined(name: str, folder: str) -> list[dict]:
+    """The rows of one of the library's SQL definitions."""
+    return run_sql(sql_for(name), folder).to_pylist()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows as tuples in a fixed order."""
     return sorted(map(tuple, frame.select(*(columns or ["*"])).collect()), key=_sort_key)
