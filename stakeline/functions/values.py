@@ -21,12 +21,13 @@ def clean_identifier(raw: Column | str, width: int = 6) -> Column:
     one. Longer values are never cut. Only the markers in ``MISSING_IDENTIFIERS`` give null.
     """
     raw = _as_text(raw)
+    is_clean = raw.rlike(rf"\A(?=\D*+\d)[\dA-Z]{{{width},}}+\z")
     text = F.upper(strip(raw))
     bare = F.regexp_replace(text, r"\.0\z", "")
     sign = F.substring(bare, 1, 1)
     digits = F.substring(bare, 2, width)
     return (
-        F.when(raw.rlike(rf"\A\d[\dA-Z]{{{width - 1}}}\z"), raw)
+        F.when(is_clean, raw)
         .when(text.isin(*MISSING_IDENTIFIERS), None)
         .when(F.length(bare) >= width, bare)
         .when(sign.isin("+", "-"), F.concat(sign, F.lpad(digits, width - 1, "0")))

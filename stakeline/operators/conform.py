@@ -30,7 +30,7 @@ def attach_entity_key(raw: DataFrame, key: Field = CCN) -> DataFrame:
     """
     table = normalize_headers(raw)
     column = bind_fields(table.columns, [key])[key.name]
-    cleaned = clean_identifier(as_text(column, dict(table.dtypes)[column]))
+    cleaned = clean_identifier(F.expr(as_text(column, dict(table.dtypes)[column])))
     return table.withColumn(key.name, cleaned).where(F.col(key.name).isNotNull())
 
 

@@ -4,8 +4,7 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from stakeline.errors import SchemaDriftError
 from stakeline.functions.text import snake_case_name
@@ -25,7 +24,7 @@ def normalize_headers(frame: DataFrame) -> DataFrame:
 
 
 def bind_fields(columns: Sequence[str], fields: Iterable[Field]) -> dict[str, str]:
-    """The column that carries each field. Absent optional fields are left out; required ones raise."""
+    """The column that carries each field that is present. Raises if a required one is not."""
     present = {field: [name for name in field.aliases if name in columns] for field in fields}
     if missing := [field.name for field, names in present.items() if field.required and not names]:
         raise SchemaDriftError(
@@ -43,13 +42,13 @@ def select_by_alias(release: DataFrame, fields: Sequence[Field]) -> DataFrame:
     bound = bind_fields(release.columns, fields)
     types = dict(release.dtypes)
 
-    def value(field: Field) -> Column:
+    def value(field: Field) -> str:
         if field.name in bound:
             return as_text(bound[field.name], types[bound[field.name]])
-        return (F.col("row_ord") if field.distinct_when_absent else F.lit(None)).cast("string")
+        return "string(row_ord)" if field.distinct_when_absent else "string(NULL)"
 
     stamps = [name for name in _CARRIED_STAMPS if name in types]
-    return release.select(*stamps, *(value(field).alias(field.name) for field in fields))
+    return release.selectExpr(*stamps, *(f"{value(field)} AS `{field.name}`" for field in fields))
 
 
 def union_snapshots(releases: Iterable[DataFrame], fields: Sequence[Field]) -> DataFrame | None:
@@ -58,14 +57,15 @@ def union_snapshots(releases: Iterable[DataFrame], fields: Sequence[Field]) -> D
     return reduce(DataFrame.unionByName, bound) if bound else None
 
 
-def as_text(column: str, data_type: str) -> Column:
-    """A column as text. Whole floats keep all their digits, which a cast would put in E notation."""
-    value = F.col(f"`{column}`")
+def as_text(column: str, data_type: str) -> str:
+    """The SQL expression for a snake-case column as text.
+
+    Whole floats keep all their digits, which a plain cast would put in E notation.
+    """
+    value = f"`{column}`"
     if data_type not in ("float", "double"):
-        return value.cast("string")
-    whole = value.try_cast("bigint")
-    return (
-        F.when(F.isnan(value), None)
-        .when(whole == value, whole.cast("string"))
-        .otherwise(value.cast("string"))
-    )
+        return f"string({value})"
+    whole = f"try_cast({value} AS bigint)"
+    return f"""
+        CASE WHEN {whole} = {value} THEN string({whole})
+             WHEN NOT isnan({value}) THEN string({value}) END"""

@@ -51,8 +51,8 @@ def import_snapshot_files(store: SnapshotStore, folder: str) -> int:
 def _as_stored(stamped: DataFrame) -> DataFrame:
     rows = normalize_headers(stamped)
     values = [
-        as_text(name, data_type).alias(stored_name(name))
+        f"{as_text(name, data_type)} AS `{stored_name(name)}`"
         for name, data_type in rows.dtypes
         if name not in STAMPS
     ]
-    return rows.select(*STAMPS, *values)
+    return rows.selectExpr(*STAMPS, *values)

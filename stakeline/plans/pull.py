@@ -21,10 +21,14 @@ from stakeline.runtime.concurrency import run_concurrently
 from stakeline.runtime.scratch import materialize
 from stakeline.runtime.small_tables import collect_bounded, small_table
 from stakeline.sources.pages import PAGE_SLOT, PULL, decode_pages, page_records
-from stakeline.sources.store import SNAPSHOT, SnapshotKey, SnapshotStore, stored_name
+from stakeline.sources.store import SNAPSHOT, STAMPS, SnapshotKey, SnapshotStore, stored_name
 
 log = logging.getLogger(__name__)
 
+_TARGET_SCHEMA = """
+    source_key string, pull_date date, portal string, dataset_id string, last_offset bigint,
+    largest_page bigint"""
+
 
 @dataclass(frozen=True)
 class PlannedSnapshot:
@@ -47,9 +51,9 @@ class PlannedSnapshot:
 
 @dataclass(frozen=True)
 class PullPlan:
-    """The decoded pages of a pull, and the verdict on each snapshot in them."""
+    """The decoded records of a pull, and the verdict on each snapshot in them."""
 
-    pages: DataFrame
+    records: DataFrame
     snapshots: list[PlannedSnapshot]
 
     def pending(self, store: SnapshotStore) -> list[list[PlannedSnapshot]]:
@@ -68,28 +72,19 @@ class PullPlan:
         order even where pages overlap.
         """
         targets = small_table(
-            self.pages.sparkSession,
-            [
-                (s.source_key, s.portal, s.dataset_id, s.snapshot_date, s.last_offset, s.largest_page)
-                for s in group
-            ],
-            "source_key string, portal string, dataset_id string, pull_date date, "
-            "last_offset bigint, largest_page bigint",
-        )
-        pages = (
-            self.pages.where(F.col("dataset_id").isin([snapshot.dataset_id for snapshot in group]))
-            .join(targets, PULL)
-            .where(F.col("page_offset") <= F.col("last_offset"))
+            self.records.sparkSession,
+            [(*s.key, s.portal, s.dataset_id, s.last_offset, s.largest_page) for s in group],
+            _TARGET_SCHEMA,
         )
-        return page_records(pages).select(
-            "source_key",
-            F.col("pull_date").alias("snapshot_date"),
-            F.col("dataset_id").alias("source_dataset_id"),
-            (F.col("page_offset") * F.col("largest_page") + F.col("position")).alias("row_ord"),
-            *(
-                F.col("record")[header].alias(stored_name(snake_case_name(header)))
-                for header in group[0].raw_headers
-            ),
+        headers = group[0].raw_headers
+        row_ord = F.expr("page_offset * largest_page + position")
+        values = (F.try_element_at("record", F.lit(header)) for header in headers)
+        return (
+            self.records.where(F.col("dataset_id").isin([s.dataset_id for s in group]))
+            .join(F.broadcast(targets), PULL)
+            .where("page_offset <= last_offset")
+            .select("source_key", "pull_date", "dataset_id", row_ord, *values)
+            .toDF(*STAMPS, *(stored_name(snake_case_name(header)) for header in headers))
         )
 
     def write(self, store: SnapshotStore, groups: Sequence[Sequence[PlannedSnapshot]]) -> None:
@@ -174,7 +169,7 @@ def plan_pull(
     judged = [
         _judge(by_snapshot[key], (fields or {}).get(key[0], ())) for key in sorted(by_snapshot)
     ]
-    return PullPlan(counting, judged)
+    return PullPlan(page_records(counting), judged)
 
 
 def _judge(headers: list[Row], fields: Sequence[Field]) -> PlannedSnapshot:

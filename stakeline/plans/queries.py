@@ -18,7 +18,6 @@ from stakeline.plans.merge import load_time, merge_new_loads
 from stakeline.plans.project import Project
 from stakeline.plans.pull import pull
 from stakeline.plans.quarantine import quarantine_quality_rows
-from stakeline.plans.recovery import interrupt_pull
 from stakeline.plans.refresh import refresh
 from stakeline.sources.tables import read_snapshot_tables, read_table
 
@@ -44,13 +43,11 @@ def ingest_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return pull(project, read_table(spark, data_dir, "api_pages"), fields=PANEL_FIELDS)
 
 
-def resume_interrupted_pull(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a pull halfway, run it again, and profile every column of the finished store."""
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full and how varied every column of every newly pulled snapshot is."""
     project = Project.in_scratch(spark)
-    pages = read_table(spark, data_dir, "api_pages")
     _discover(project, data_dir)
-    interrupt_pull(project, pages)
-    pull(project, pages)
+    pull(project, read_table(spark, data_dir, "api_pages"))
     return status.column_profile(project.store)
 
 

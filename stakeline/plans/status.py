@@ -57,14 +57,14 @@ def column_profile(store: SnapshotStore) -> DataFrame:
 
     def cells(rows: DataFrame) -> DataFrame:
         names = [name for name in rows.columns if name not in STAMPS]
-        labels = F.array(*(F.lit(published_name(name)) for name in names)).cast("array<string>")
-        values = F.array(*names).cast("array<string>")
-        return rows.select(*SNAPSHOT, F.inline(F.arrays_zip(labels, values)))
+        labelled = ", ".join(f"'{published_name(name)}', `{name}`" for name in names)
+        return rows.selectExpr(*SNAPSHOT, f"stack({len(names)}, {labelled})")
 
     schema = "source_key string, snapshot_date date, column_name string, value string"
     no_cells = small_table(store.spark, [], schema)
+    with_columns = [snapshot for snapshot in store.snapshots() if snapshot.columns]
     return (
-        reduce(DataFrame.union, map(cells, store.read(store.snapshots())), no_cells)
+        reduce(DataFrame.union, map(cells, store.read(with_columns)), no_cells)
         .groupBy(*SNAPSHOT, "column_name")
         .agg(
             F.count("*").alias("row_count"),

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for a path or URI."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -36,11 +36,18 @@ def read_marker(spark: SparkSession, path: str) -> dict:
 
 def write_marker(spark: SparkSession, path: str, content: dict) -> None:
     """Create a JSON file that appears whole or not at all."""
-    file_system, draft = locate(spark, f"{path}.{uuid.uuid4().hex}.tmp")
-    stream = file_system.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}.tmp"
+    file_system, location = locate(spark, draft)
+    stream = file_system.create(location, False)
     try:
         stream.write(json.dumps(content).encode())
     finally:
         stream.close()
-    if not file_system.rename(draft, locate(spark, path)[1]):
+    publish(spark, draft, path)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder the name under which readers look for it."""
+    file_system, location = locate(spark, draft)
+    if not file_system.rename(location, locate(spark, path)[1]):
         raise OSError(f"Could not create {path}. Is another job writing to the same folder?")

@@ -107,7 +107,8 @@ class SnapshotStore:
             fingerprints = dict.fromkeys(map(tuple, keys))
         self.write_unmarked(rows)
         columns = [name for name in rows.columns if name not in STAMPS]
-        for folder in files.glob(self.spark, f"{self.root}/source_key=*/snapshot_date=*"):
+        dates = ",".join({date.isoformat() for _, date in fingerprints})
+        for folder in files.glob(self.spark, f"{self.root}/source_key=*/snapshot_date={{{dates}}}"):
             if (key := _key_of(folder)) in fingerprints:
                 content = {"columns": columns, "fingerprint": fingerprints[key]}
                 files.write_marker(self.spark, f"{folder}/{_MARKER}", content)
@@ -128,7 +129,7 @@ class SnapshotStore:
         for name in columns:
             schema.add(name, StringType())
         rows = self.spark.read.schema(schema).option("basePath", self.root).parquet(*folders)
-        return rows.select(*map(F.col, schema.names))
+        return rows.to(schema)
 
 
 def _key_of(folder: str) -> SnapshotKey:

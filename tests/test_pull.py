@@ -10,13 +10,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from support import APR, JAN, assert_same_table, rows_of, run_sql
 
-from stakeline.errors import MissingInputError, StakelineError
+from stakeline.errors import MissingInputError
 from stakeline.home_health import PANEL_FIELDS, QUALITY
 from stakeline.operators import paging
 from stakeline.operators.history import History
 from stakeline.plans.backfill import import_snapshot_files
 from stakeline.plans.pull import pull
-from stakeline.plans.recovery import interrupt_pull
+from stakeline.runtime import files
 from stakeline.runtime.small_tables import small_table
 from stakeline.sources.pages import decode_pages
 from stakeline.sources.tables import SCHEMAS, read_table
@@ -58,8 +58,8 @@ def stored_keys(project) -> list[tuple]:
 
 
 def files_of(project, date="*") -> dict:
-    files = Path(project.store.root).glob(f"source_key=*/snapshot_date={date}/*.parquet")
-    return {file: file.stat().st_mtime_ns for file in files}
+    parts = Path(project.store.root).glob(f"source_key=*/snapshot_date={date}/*.parquet")
+    return {part: part.stat().st_mtime_ns for part in parts}
 
 
 def test_values_keep_their_text_and_a_repeated_field_its_last_value(pages):
@@ -130,18 +130,27 @@ def test_an_unsound_pull_leaves_the_stored_snapshot(resolved, pages, body, statu
     assert stored_keys(resolved) == [(JAN, 7)]
 
 
-def test_a_restart_hides_the_torn_snapshot_and_skips_the_complete_one(resolved, pages):
-    renamed = [{"PRVDR_NUM": key, "star_rating": 1} for key in (2, 3, 4)]
-    landed = pages((JAN, 0, rated(1)), (APR, 0, results(*renamed[:2])), (APR, 2, results(renamed[2])))
-    interrupt_pull(resolved, landed)
+def test_a_restart_hides_the_torn_snapshot_and_skips_the_complete_one(resolved, pages, monkeypatch):
+    april = [{"PRVDR_NUM": key, "star_rating": 1} for key in (2, 3, 4)]
+    landed = pages((JAN, 0, rated(1)), (APR, 0, results(*april[:2])), (APR, 2, results(april[2])))
+    write_marker = files.write_marker
+
+    def crash_in_april(session, path, content):
+        if str(APR) in path:
+            raise OSError("made-up crash")
+        write_marker(session, path, content)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(files, "write_marker", crash_in_april)
+        pull(resolved, landed)
+    for part in files_of(resolved, APR):
+        part.write_bytes(part.read_bytes()[:100])
     january = files_of(resolved, JAN)
     assert files_of(resolved, APR) and stored_keys(resolved) == [(JAN, 1)]
 
     pull(resolved, landed)
     assert stored_keys(resolved) == [(JAN, 1), (APR, 2), (APR, 3), (APR, 4)]
     assert files_of(resolved, JAN) == january
-    with pytest.raises(StakelineError, match="empty project"):
-        interrupt_pull(resolved, landed)
 
 
 def test_a_write_that_fails_midway_leaves_the_store_as_it_was(resolved, pages):

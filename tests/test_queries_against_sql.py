@@ -1,5 +1,7 @@
 """Every query that plain SQL can state returns what DuckDB computes from that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from support import assert_same_table, run_sql
 
@@ -9,21 +11,47 @@ from stakeline.sql_definitions import sql_for, sql_names
 
 QUERIES = named_queries()
 NEED_RATINGS = ["build_panel", "build_from_store", "build_quality_only_panel", "run_refresh"]
+QUERIES_AT_ONCE = 6
+
+
+@pytest.fixture(scope="module")
+def folders(sample, messy, empty):
+    return {"sample": sample, "messy": messy, "empty": empty}
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, folders):
+    """The future result of every selected case. One small query alone would idle most cores."""
+
+    def run(name: str, tables: str):
+        return QUERIES[name](spark, folders[tables]).toArrow()
+
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.path == request.path
+    ]
+    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "messy"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in sql_names()])
-def test_query_equals_its_definition(spark, data_dir, name):
-    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), run_sql(sql_for(name), data_dir))
+def test_query_equals_its_definition(runs, folders, name, tables):
+    assert_same_table(runs[name, tables].result(), run_sql(sql_for(name), folders[tables]))
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_RATINGS])
-def test_query_runs_on_empty_tables(spark, empty, name):
-    result = QUERIES[name](spark, empty).toArrow()
+def test_query_runs_without_any_rows(runs, folders, name, tables):
+    result = runs[name, tables].result()
     if name in sql_names():
-        assert_same_table(result, run_sql(sql_for(name), empty))
+        assert_same_table(result, run_sql(sql_for(name), folders[tables]))
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", NEED_RATINGS)
-def test_build_without_ratings_says_what_to_do(spark, empty, name):
+def test_build_without_ratings_says_what_to_do(runs, name, tables):
     with pytest.raises(MissingInputError, match="no snapshot of hha_quality"):
-        QUERIES[name](spark, empty)
+        runs[name, tables].result()
