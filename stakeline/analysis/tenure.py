@@ -50,7 +50,7 @@ def merge_roster(table: KeyedTable, held: DataFrame, roster_date: dt.date) -> No
         return
     roster = materialize(held.where(F.col("snapshot_date") == roster_date), "roster")
     holding = ["ccn", "owner_id"]
-    open_versions = table.read(roster.select("ccn")).where(F.col("valid_to").isNull())
+    open_versions = table.read(roster.select("ccn").distinct()).where(F.col("valid_to").isNull())
     old, new, today = F.col("old"), F.col("new"), F.lit(roster_date)
     closed = F.struct("valid_from", today.alias("valid_to"), old.alias("terms"))
     opened = F.struct(

@@ -20,13 +20,29 @@ from stakeline.plans.merge import merge_new_loads
 from stakeline.plans.project import Project
 from stakeline.plans.pull import pull
 from stakeline.plans.refresh import refresh
-from stakeline.plans.status import status
+from stakeline.plans.status import column_profile, status
 from stakeline.runtime.scratch import temporary_tables
 from stakeline.runtime.session import start_session
 from stakeline.sources.registry import read_registry
 from stakeline.sources.tables import read_snapshot_tables, read_table
+from stakeline.streaming.alerts import TransitionAlerts
+from stakeline.streaming.monitor import LoadMonitor
+from stakeline.streaming.ownership import OwnershipFeatures
+from stakeline.streaming.pages import PageIngest
+from stakeline.streaming.ratings import ConformedQuality, CurrentAgencies
 
 QUERY_PACKAGES = ("plans", "operators", "analysis", "network", "models", "streaming")
+STREAMING_JOBS = {
+    job.name: job
+    for job in (
+        PageIngest,
+        ConformedQuality,
+        CurrentAgencies,
+        OwnershipFeatures,
+        TransitionAlerts,
+        LoadMonitor,
+    )
+}
 SHOWN_ROWS = 50
 
 _OPTIONS = {
@@ -38,6 +54,8 @@ _OPTIONS = {
     "--max-pages": {"type": int, "default": 0, "help": "pages per dataset; 0 means all"},
     "--strict": {"action": "store_true", "help": "fail instead of skipping what is unusable"},
     "--out": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
+    "--interval": {"help": "such as '10 minutes'; without it the job ends when it has caught up"},
+    "job": {"choices": STREAMING_JOBS, "help": "the table to keep current"},
     "name": {"help": "one of the names that the list command prints"},
 }
 
@@ -75,7 +93,9 @@ def _parser() -> argparse.ArgumentParser:
         "pull": (_pull, ["--project", "--data", "--max-pages"]),
         "build": (_build, ["--project"]),
         "status": (_status, ["--project"]),
+        "profile": (_profile, ["--project"]),
         "merge": (_merge, ["--project", "--data"]),
+        "stream": (_stream, ["job", "--project", "--interval"]),
         "build-archive": (_build_archive, ["--project", "--data", "--strict"]),
         "import-tables": (_import_tables, ["--project", "--data"]),
         "import-files": (_import_files, ["--project", "--files"]),
@@ -122,6 +142,12 @@ def _status(options: argparse.Namespace) -> None:
     _show(status(_project(options)))
 
 
+def _profile(options: argparse.Namespace) -> None:
+    """Show how full and how varied the stored columns are, newest snapshot first."""
+    profile = column_profile(_project(options).store)
+    _show(profile.orderBy(F.desc("snapshot_date"), "source_key", "column_name"))
+
+
 def _merge(options: argparse.Namespace) -> None:
     """Merge the rows loaded since the last merge into the panel table."""
     project = _project(options)
@@ -129,6 +155,12 @@ def _merge(options: argparse.Namespace) -> None:
     _show(merged.groupBy("change_kind").count())
 
 
+def _stream(options: argparse.Namespace) -> None:
+    """Run a streaming job over the files that land in the project's inbox."""
+    job = STREAMING_JOBS[options.job](_project(options))
+    job.start(options.interval).awaitTermination()
+
+
 def _build_archive(options: argparse.Namespace) -> None:
     """Publish the panel and its summary from archived releases."""
     project = _project(options)

@@ -51,6 +51,11 @@ def parse_date(raw: Column | str) -> Column:
     return F.regexp_substr(iso, F.lit(_ISO_DATE)).try_cast("date")
 
 
+def load_time(text: str | None) -> Column:
+    """A literal to compare with times of arrival, which have no time zone."""
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def is_finite(number: Column | str) -> Column:
     """False for infinities and NaN, null for null."""
     return F.abs(number) < float("inf")

@@ -1,12 +1,14 @@
 """Connected components of members that are linked by belonging to the same group."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakeline.network.kernels import merge_edges
 from stakeline.runtime.scratch import IterationState
-from stakeline.runtime.skew import lookup
+from stakeline.runtime.skew import combine_in_tasks, lookup
 
 
 def with_component(
@@ -15,8 +17,9 @@ def with_component(
     """Add to ``members`` their ``component``: the lowest member they are connected to in a scope.
 
     A group links its members to its lowest one, so it costs one edge per member, not one per pair.
-    Large-star and small-star steps (Kiveris et al., 2014) then turn every component into a star
-    in a polylogarithmic number of passes, without adding edges. Null groups link nothing.
+    Each task merges the edges that it holds. Large-star and small-star steps (Kiveris et al., 2014)
+    then turn every component into a star in a polylogarithmic number of passes, without adding
+    edges. Null groups link nothing.
     """
     linked = memberships.where(F.col(group).isNotNull())
     hubs = (
@@ -24,13 +27,15 @@ def with_component(
         .agg(F.min(member).alias("low"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
     )
-    state = IterationState("component-edges")
-    edges = state.advance(
+    spokes = (
         lookup(linked, hubs, [*scope, group])
         .select(*scope, F.col(member).alias("high"), "low")
         .where(F.col("high") != F.col("low"))
-        .distinct()
     )
+    merged = combine_in_tasks(spokes, scope or ["high"], partial(merge_edges, scope=scope))
+
+    state = IterationState("component-edges")
+    edges = state.advance(merged.distinct())
     while not _is_star_forest(edges, scope):
         edges = state.advance(_small_star(_large_star(edges, scope), scope))
 

@@ -103,8 +103,9 @@ def similar_owner_names(rosters: DataFrame, threshold: Fraction = NAME_SIMILARIT
     )
     occurrences = names.withColumn("trigram", F.explode(_trigrams("id")))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"]
+    # Spark underestimates exploded rows. The outer join keeps it from broadcasting them.
     ordered = materialize(
-        lookup(occurrences, occurrences.groupBy("trigram").count(), ["trigram"])
+        lookup(occurrences, occurrences.groupBy("trigram").count(), ["trigram"], "left")
         .groupBy("id")
         .agg(rarest_first.alias("trigrams"), F.count("*").alias("size")),
         "ordered-trigrams",

@@ -5,11 +5,14 @@ however many rows there are. That is what makes these tables safe to broadcast,
 window over one agency's rows once they are unique by date.
 """
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stakeline.runtime.small_tables import collect_bounded
+
 AGENCY_DATE = ["ccn", "snapshot_date"]
 
 
@@ -23,8 +26,13 @@ def all_dates(frame: DataFrame, date: str = "snapshot_date") -> Column:
     return frame.select(date).distinct().agg(F.sort_array(F.collect_list(date))).scalar()
 
 
+def list_dates(frame: DataFrame, date: str = "snapshot_date") -> list[dt.date]:
+    """The frame's distinct dates as values. A filter on them lets a scan skip all other dates."""
+    return [row[date] for row in collect_bounded(frame.select(date).distinct(), "dates")]
+
+
 def calendar(frame: DataFrame, by: Sequence[str] = (), date: str = "snapshot_date") -> DataFrame:
-    """Each distinct date of a group, with its ``wave`` from 0, ``previous_date`` and ``next_date``."""
+    """Each date of a group, with its ``wave`` from 0, ``previous_date`` and ``next_date``."""
     wave = F.col("wave")
     return (
         frame.select(*by, date)

@@ -1,62 +1,59 @@
 """Working out which panel rows newly arrived data changes, without rebuilding the rest."""
 
+import datetime as dt
+from collections import defaultdict
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakeline.home_health import ENROLLMENTS, OWNERS, QUALITY
+from stakeline.home_health import ENROLLMENTS, OWNERS, PANEL_SOURCES, QUALITY
 from stakeline.operators.calendars import AGENCY_DATE
 from stakeline.operators.conform import dedupe_keep_first, type_quality
 from stakeline.operators.history import History
-from stakeline.operators.linkage import (
-    distinct_bridge,
-    link_rosters,
-    ownership_rollup,
-    pair_snapshots,
-)
+from stakeline.operators.linkage import ROSTER, ownership_rollup, pair_dates, paired_enrollments
 from stakeline.operators.panel import LEVEL_COLUMNS, add_changes, attach_ownership
 from stakeline.runtime.scratch import materialize
 from stakeline.runtime.skew import lookup
-from stakeline.runtime.small_tables import collect_bounded, small_table
+from stakeline.runtime.small_tables import collect_bounded
 
-_PAIRING_SCHEMA = "snapshot_date date, bridge_date date"
+DatesBySource = dict[str, set[dt.date]]
 
 
 def recompute_touched_rows(history: History, is_new: Column) -> DataFrame:
     """Ratings and ownership of every agency and date that the new raw rows can have changed.
 
     Those are the keys of new quality rows, the agencies of new roster rows, the agencies of new
-    links on each roster date that uses them, and the agencies of a bridge that a roster date has
-    left for a newer one. Only their dates are scanned and only their rows are aggregated.
+    links on each roster date that uses them, and every key of a roster date that has moved to
+    another enrollment snapshot. Only their dates are scanned and only their rows are aggregated.
     """
-    spark = history.raw(QUALITY).sparkSession
-    new = history.where(is_new)
-    pairs = _pairs(history)
-    pairing = small_table(spark, pairs, _PAIRING_SCHEMA)
-    abandoned = small_table(spark, _pairs(history.where(~is_new)) - pairs, _PAIRING_SCHEMA)
-    links = distinct_bridge(history.enrollments())
-    new_rosters = new.rosters().select("snapshot_date", "enrollment_id").distinct()
-    touched = materialize(
-        type_quality(new.raw(QUALITY))
-        .select(*AGENCY_DATE)
-        .union(link_rosters(new_rosters, pairing, links).select(*AGENCY_DATE))
-        .union(distinct_bridge(new.enrollments()).join(pairing, "bridge_date").select(*AGENCY_DATE))
-        .union(links.join(abandoned, "bridge_date").select(*AGENCY_DATE))
-        .distinct(),
-        "touched-keys",
-    )
+    old, new = _old_and_new_dates(history, is_new)
+    before = pair_dates(old[OWNERS], old[ENROLLMENTS])
+    now = pair_dates(old[OWNERS] | new[OWNERS], old[ENROLLMENTS] | new[ENROLLMENTS])
+    moved = [date for date in before if before[date] != now[date]]
+    dates = new[QUALITY] | new[OWNERS] | {date for date in now if now[date] in new[ENROLLMENTS]}
 
-    dates = {row[0] for row in collect_bounded(touched.select("snapshot_date").distinct(), "dates")}
-    bridge_dates = {bridge for date, bridge in pairs if date in dates}
     in_scope = history.where(F.col("snapshot_date").isin(*dates))
-    quality = lookup(type_quality(in_scope.raw(QUALITY)), touched, AGENCY_DATE, "left_semi")
-    dated_links = links.where(F.col("bridge_date").isin(*bridge_dates)).join(pairing, "bridge_date")
-    bridged = in_scope.rosters().join(
-        lookup(dated_links, touched, AGENCY_DATE, "left_semi"), ["snapshot_date", "enrollment_id"]
+    quality, rosters = type_quality(in_scope.raw(QUALITY)), in_scope.rosters()
+    links = paired_enrollments(history.enrollments(), {d: now[d] for d in dates & now.keys()})
+    new_rosters = rosters.where(is_new).select(*ROSTER).distinct()
+    causes = [
+        quality.where(is_new | F.col("snapshot_date").isin(*moved)),
+        links.where(is_new),
+        lookup(links, new_rosters, ROSTER, "left_semi"),
+    ]
+    keys = reduce(DataFrame.union, (rows.select(*AGENCY_DATE) for rows in causes))
+    touched = materialize(keys.distinct(), "touched-keys")
+
+    # Stored, so that Spark knows when they are few and then leaves the rosters unshuffled.
+    touched_links = materialize(
+        lookup(links, touched, AGENCY_DATE, "left_semi").select(*ROSTER, "ccn").distinct(),
+        "touched-links",
     )
-    levels = attach_ownership(dedupe_keep_first(quality), ownership_rollup(bridged))
-    return materialize(levels, "recomputed-rows")
+    ratings = dedupe_keep_first(quality).join(touched, AGENCY_DATE, "left_semi")
+    ownership = ownership_rollup(rosters.join(touched_links, ROSTER))
+    return materialize(attach_ownership(ratings, ownership), "recomputed-rows")
 
 
 def changed_panel_rows(
@@ -90,6 +87,10 @@ def changed_panel_rows(
     )
 
 
-def _pairs(history: History) -> set[tuple]:
-    pairing = pair_snapshots(history.raw(OWNERS), history.raw(ENROLLMENTS))
-    return set(map(tuple, collect_bounded(pairing, "roster dates")))
+def _old_and_new_dates(history: History, is_new: Column) -> tuple[DatesBySource, DatesBySource]:
+    stamps = (history.raw(key).select(is_new, F.lit(key), "snapshot_date") for key in PANEL_SOURCES)
+    snapshots = reduce(DataFrame.union, stamps).distinct()
+    old, new = defaultdict(set), defaultdict(set)
+    for has_new_rows, source_key, date in collect_bounded(snapshots, "snapshots"):
+        (new if has_new_rows else old)[source_key].add(date)
+    return old, new

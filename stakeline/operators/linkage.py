@@ -4,15 +4,18 @@ A roster names only an enrollment; the enrollment snapshot is the bridge to the
 too much between the two systems to be used. All inputs here are conformed.
 """
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.operators.calendars import AGENCY_DATE
 from stakeline.runtime.skew import lookup
+from stakeline.runtime.small_tables import small_table
 
 LINK = ["bridge_date", "enrollment_id"]
+ROSTER = ["snapshot_date", "enrollment_id"]
 OWNERSHIP_MEASURES = [
     "owner_count",
     "financial_owner_count",
@@ -48,6 +51,22 @@ def pair_snapshots(rosters: DataFrame, enrollments: DataFrame, as_of: bool = Fal
     )
 
 
+def pair_dates(rosters: Iterable[dt.date], bridges: Collection[dt.date]) -> dict[dt.date, dt.date]:
+    """:func:`pair_snapshots` for incremental jobs, which need the dates before they plan a scan."""
+    return {date: date if date in bridges else max(bridges) for date in rosters if bridges}
+
+
+def paired_enrollments(enrollments: DataFrame, pairing: Mapping[dt.date, dt.date]) -> DataFrame:
+    """Enrollment rows with an agency, dated by each roster that :func:`pair_dates` gives them."""
+    schema = "snapshot_date date, bridge_date date"
+    dates = small_table(enrollments.sparkSession, pairing.items(), schema)
+    return (
+        enrollments.withColumnRenamed("snapshot_date", "bridge_date")
+        .where(F.col("bridge_date").isin(*pairing.values()) & F.col("ccn").isNotNull())
+        .join(F.broadcast(dates), "bridge_date")
+    )
+
+
 def distinct_bridge(enrollments: DataFrame) -> DataFrame:
     """The distinct links from enrollment to agency, so that repeated rows multiply nothing."""
     links = enrollments.select(F.col("snapshot_date").alias("bridge_date"), "enrollment_id", "ccn")

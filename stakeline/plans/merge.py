@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stakeline.functions.values import load_time
 from stakeline.home_health import PANEL_SOURCES
 from stakeline.operators.calendars import AGENCY_DATE
 from stakeline.operators.history import History
@@ -63,8 +64,3 @@ def upsert_panel(
         panel = derive(attach_ownership(history.ratings(), history.ownership()))
         changes = panel.withColumn("change_kind", F.lit("inserted"))
     table.upsert(changes.withColumn("changed_in", F.lit(version)), version, note=note)
-
-
-def load_time(text: str | None) -> Column:
-    """A literal to compare with ``loaded_at``, which has no time zone."""
-    return F.lit(text).cast("timestamp_ntz")

@@ -8,13 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakeline.functions.values import load_time
 from stakeline.home_health import OWNERS, PANEL_FIELDS, PANEL_SOURCES, QUALITY
 from stakeline.operators import panel
 from stakeline.operators.history import History
 from stakeline.plans import build, status
 from stakeline.plans.backfill import import_snapshot_tables
 from stakeline.plans.discover import discover
-from stakeline.plans.merge import load_time, merge_new_loads
+from stakeline.plans.merge import merge_new_loads
 from stakeline.plans.project import Project
 from stakeline.plans.pull import pull
 from stakeline.plans.quarantine import quarantine_quality_rows

@@ -1,7 +1,8 @@
 """Joins and rankings that hold up when one key has a third of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from stakeline.runtime.scratch import materialize
 
 ROWS_PER_SALT = 256
 MAX_SALTED_KEYS = 10_000
+ROWS_PER_CHUNK = 1_000_000
 
 
 def top_rows(
@@ -72,6 +74,29 @@ def salted_join(
     return dealt.join(copied, [*keys, "_salt"]).drop("_salt")
 
 
+def combine_in_tasks(
+    frame: DataFrame, near: Sequence[str], combine: Callable[[pd.DataFrame], pd.DataFrame]
+) -> DataFrame:
+    """Replace bounded chunks of rows by what ``combine`` makes of them, in the same schema.
+
+    Rows that agree on ``near`` share a chunk as far as they fit. Spark splits a large key over many
+    tasks, so ``combine`` must be right for any subset of the rows.
+    """
+
+    def combine_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        chunk = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= ROWS_PER_CHUNK:
+                yield combine(pd.concat(chunk, ignore_index=True))
+                chunk = []
+        if chunk:
+            yield combine(pd.concat(chunk, ignore_index=True))
+
+    gathered = frame.hint("rebalance", *near).sortWithinPartitions(*near)
+    return gathered.mapInPandas(combine_chunks, frame.schema.toNullable())
+
+
 def rank_within(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], rank: str, total: str
 ) -> DataFrame:

@@ -7,7 +7,7 @@ invisible, and one that is repeated is skipped, which is what makes a replayed b
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,8 @@ from stakeline.runtime.skew import keep_first, lookup
 VERSIONS_PER_FULL_COPY = 16
 
 _MARKER = "_version.json"
+# Why a version holds a row: "upsert", "withdraw", or "copy" for one that a full copy carried over.
+_ACTION = "_action"
 
 
 class KeyedTable:
@@ -41,8 +43,8 @@ class KeyedTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those whose key agrees with a row of ``matching``.
 
-        ``matching`` has some of the key columns. It is applied before versions are reconciled, so
-        that only the wanted rows are shuffled.
+        ``matching`` has some of the key columns, and must not repeat a row without bound. It is
+        applied before versions are reconciled, so that only the wanted rows are shuffled.
         """
         versions = self.versions()
         if not versions:
@@ -50,23 +52,28 @@ class KeyedTable:
         live = versions[versions.index(self._marker(versions[-1])["full_copy"]) :]
         rows = self._scan(live)
         if matching is not None:
-            rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
+            rows = lookup(rows, matching, matching.columns, "left_semi")
         if len(live) > 1:
             rows = keep_first(rows, self.keys, [F.desc("version")])
-        return rows.where(~F.col("_withdrawn")).drop("_withdrawn", "version")
+        return rows.where(F.col(_ACTION) != "withdraw").drop(_ACTION, "version")
 
-    def improvements(self, rows: DataFrame, order: str) -> DataFrame:
-        """The lowest of ``rows`` per key by the column ``order``, where it is below the stored one."""
+    def improvements(self, rows: DataFrame, order: str, among: Column | str = "true") -> DataFrame:
+        """Each key's row with the lowest ``order``, if that is lower than the stored row's.
+
+        ``among`` is a condition on the keys that all of ``rows`` meet, such as their dates. Stored
+        files that cannot meet it are skipped.
+        """
         contenders = rows.withColumn("_is_new", F.lit(True))
         if self.versions():
-            stored = self.read(rows.select(*self.keys)).select(*self.keys, order)
-            contenders = contenders.unionByName(stored, allowMissingColumns=True)
+            stored = self.read(rows.select(*self.keys).distinct()).where(among)
+            rivals = stored.select(*self.keys, order)
+            contenders = contenders.unionByName(rivals, allowMissingColumns=True)
         winners = keep_first(contenders, self.keys, [order, F.asc_nulls_first("_is_new")])
         return winners.where("_is_new").drop("_is_new")
 
     def written_by(self, version: int) -> DataFrame:
-        """The rows that one upsert wrote: those it was given, or all if it made a full copy."""
-        return self._scan([version]).where(~F.col("_withdrawn")).drop("_withdrawn", "version")
+        """The rows that one upsert was given."""
+        return self._scan([version]).where(F.col(_ACTION) == "upsert").drop(_ACTION, "version")
 
     def upsert(
         self,
@@ -87,15 +94,15 @@ class KeyedTable:
             raise StakelineError(
                 f"{self.folder} is at version {versions[-1]} and cannot go back to {version}."
             )
-        changes = rows.withColumn("_withdrawn", F.lit(False))
+        changes = rows.withColumn(_ACTION, F.lit("upsert"))
         if withdrawn is not None:
-            tombstones = withdrawn.select(*self.keys, F.lit(True).alias("_withdrawn"))
+            tombstones = withdrawn.select(*self.keys, F.lit("withdraw").alias(_ACTION))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
 
         full_copy = self._marker(versions[-1])["full_copy"] if versions else version
         if sum(number >= full_copy for number in versions) >= VERSIONS_PER_FULL_COPY:
             untouched = lookup(self.read(), changes.select(*self.keys), self.keys, "left_anti")
-            changes = rows.unionByName(untouched).withColumn("_withdrawn", F.lit(False))
+            changes = changes.unionByName(untouched.withColumn(_ACTION, F.lit("copy")))
             full_copy = version
 
         changes.write.mode("overwrite").parquet(self._version_folder(version))

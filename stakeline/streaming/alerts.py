@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from stakeline.home_health import ENROLLMENTS, OWNERS, PANEL_FIELDS, QUALITY
+from stakeline.home_health import PANEL_FIELDS, PANEL_SOURCES
 from stakeline.operators.calendars import AGENCY_DATE, agency_history
 from stakeline.operators.history import History
 from stakeline.operators.panel import add_changes
 from stakeline.plans.merge import upsert_panel
 from stakeline.plans.project import Project
-from stakeline.streaming.runner import start_upserts, union_sources
+from stakeline.sources.tables import SNAPSHOT_TABLES
+from stakeline.streaming.job import StreamingJob
 
 ALERT_COLUMNS = [
     *AGENCY_DATE,
@@ -21,56 +21,46 @@ ALERT_COLUMNS = [
 ]
 
 
-class TransitionAlerts:
+class TransitionAlerts(StreamingJob):
     """Keeps the standing alerts: the transitions of the panel over everything received so far.
 
     A late enrollment can relink rosters of long ago, so received rows are kept. Each batch is
     merged into a panel table, and only the panel rows it changes raise, amend or withdraw alerts.
     """
 
+    name = "transition_alerts"
+    inputs = tuple(SNAPSHOT_TABLES.values())
+
     def __init__(self, project: Project):
-        self.project = project
+        super().__init__(project)
         self.received = f"{project.root}/tables/alert_inputs"
-        self.panel = project.table("alert_panel", AGENCY_DATE)
-        self.table = project.table("transition_alerts", AGENCY_DATE)
+        self.panel = self.own_table("alert_panel", AGENCY_DATE)
+        self.table = self.own_table("transition_alerts", AGENCY_DATE)
 
-    def start(
-        self,
-        quality: DataFrame,
-        owners: DataFrame,
-        enrollments: DataFrame,
-        interval: str | None = None,
-    ) -> StreamingQuery:
-        """Start or resume the job on streams of the three raw snapshot tables."""
-        rows = union_sources({QUALITY: quality, OWNERS: owners, ENROLLMENTS: enrollments})
-        tables = [self.panel, self.table]
-        return start_upserts(self.project, "transition_alerts", rows, tables, self.apply, interval)
+    def stream(self) -> DataFrame:
+        return self.landed_sources(*PANEL_SOURCES).drop("loaded_at")
 
-    def apply(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge one batch of ``union_sources`` rows."""
-        rows.write.mode("overwrite").partitionBy("source_key").parquet(
-            f"{self.received}/batch_id={batch_id}"
-        )
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        folder = f"{self.received}/batch_id={batch_id}"
+        batch.write.mode("overwrite").partitionBy("source_key").parquet(folder)
         is_new = F.col("batch_id") == batch_id
-        upsert_panel(self.panel, self._history(rows), is_new, batch_id, _with_previous_date)
+        upsert_panel(self.panel, self._history(batch), is_new, batch_id, _with_previous_date)
 
         changed = self.panel.written_by(batch_id)
         is_alert = F.col("became_financially_owned")
-        undone = None
-        if self.table.versions():
-            undone = self.table.read(changed.where(~is_alert).select(*AGENCY_DATE))
+        undone = changed.where(~is_alert & (F.col("change_kind") == "updated"))
         self.table.upsert(changed.where(is_alert).select(*ALERT_COLUMNS), batch_id, undone)
 
-    def _history(self, rows: DataFrame) -> History:
-        schema = rows.withColumn("batch_id", F.lit(None).cast("bigint")).schema
+    def _history(self, batch: DataFrame) -> History:
+        schema = batch.withColumn("batch_id", F.lit(None).cast("bigint")).schema
         received = self.project.spark.read.schema(schema).parquet(self.received)
-
-        def read(key: str) -> DataFrame:
-            fields = [field.name for field in PANEL_FIELDS[key]]
-            of_source = received.where(F.col("source_key") == key)
-            return of_source.select("batch_id", "row_ord", "snapshot_date", *fields)
-
-        return History(read)
+        by_source = {
+            key: received.where(F.col("source_key") == key).select(
+                "batch_id", "row_ord", "snapshot_date", *(field.name for field in fields)
+            )
+            for key, fields in PANEL_FIELDS.items()
+        }
+        return History(by_source.get)
 
 
 def _with_previous_date(levels: DataFrame) -> DataFrame:

@@ -2,46 +2,39 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from stakeline.functions.text import strip
 from stakeline.functions.values import clean_identifier
-from stakeline.home_health import ENROLLMENTS, OWNERS, QUALITY
+from stakeline.home_health import OWNERS, PANEL_SOURCES, QUALITY
 from stakeline.plans.project import Project
-from stakeline.streaming.runner import start_upserts, union_sources
+from stakeline.sources.tables import SNAPSHOT_TABLES
+from stakeline.streaming.job import StreamingJob
 
 _DAY = ["source_key", "load_date"]
 
 
-class LoadMonitor:
+class LoadMonitor(StreamingJob):
     """Keeps the figures of each source and load day.
 
     There is one row of state per source and day, so this job can use Spark's own streaming
     aggregation without a watermark, and no day is ever closed to late rows.
     """
 
+    name = "load_monitor"
+    inputs = tuple(SNAPSHOT_TABLES.values())
+
     def __init__(self, project: Project):
-        self.project = project
-        self.table = project.table("daily_loads", _DAY)
-
-    def start(
-        self,
-        quality: DataFrame,
-        owners: DataFrame,
-        enrollments: DataFrame,
-        interval: str | None = None,
-    ) -> StreamingQuery:
-        """Start or resume the job on streams of the three raw snapshot tables."""
-        rows = union_sources({QUALITY: quality, OWNERS: owners, ENROLLMENTS: enrollments})
-        days = daily_loads(rows)
-        return start_upserts(self.project, "load_monitor", days, [self.table], self.apply, interval)
-
-    def apply(self, days: DataFrame, batch_id: int) -> None:
-        """Store the days that one batch has changed."""
+        super().__init__(project)
+        self.table = self.own_table("daily_loads", _DAY)
+
+    def stream(self) -> DataFrame:
+        return daily_loads(self.landed_sources(*PANEL_SOURCES))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id in self.table.versions():
             # The batch must run even though it is already stored, or its state is not saved.
-            days.write.format("noop").mode("overwrite").save()
-        self.table.upsert(days, batch_id)
+            batch.write.format("noop").mode("overwrite").save()
+        self.table.upsert(batch, batch_id)
 
 
 def daily_loads(rows: DataFrame) -> DataFrame:

@@ -1,44 +1,57 @@
 """Keeping each agency's ownership measures current as roster rows arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
-from stakeline.home_health import OWNERS, PANEL_FIELDS
+from stakeline.home_health import OWNERS
 from stakeline.operators import linkage
-from stakeline.operators.calendars import AGENCY_DATE
+from stakeline.operators.calendars import AGENCY_DATE, list_dates
 from stakeline.operators.conform import conform_owners
-from stakeline.operators.headers import select_by_alias
+from stakeline.operators.history import History
 from stakeline.plans.project import Project
 from stakeline.runtime.scratch import materialize, temporary_tables
-from stakeline.streaming.runner import start_upserts
+from stakeline.streaming.job import StreamingJob
 
 
-class OwnershipFeatures:
-    """Links roster rows through conformed enrollments that are known from the start.
+class OwnershipFeatures(StreamingJob):
+    """Keeps the ownership measures of each agency and roster date.
 
-    Totals are kept per owner, so that one whose rows come in several batches is counted once.
+    Rows are linked through conformed enrollments that are known from the start, by default those
+    of the project's store. Totals are kept per owner, so that one whose rows come in several
+    batches is counted once.
     """
 
-    def __init__(self, project: Project, enrollments: DataFrame):
-        self.project = project
+    name = "ownership_features"
+    inputs = ("owner_snapshots",)
+
+    def __init__(self, project: Project, enrollments: DataFrame | None = None):
+        super().__init__(project)
+        if enrollments is None:
+            enrollments = History.from_store(project.store).enrollments()
         self.enrollments = enrollments
-        self.owners = project.table("owner_totals", [*AGENCY_DATE, "owner_id"])
-        self.table = project.table("ownership_features", AGENCY_DATE)
-
-    def start(self, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume the job on a stream of ``owner_snapshots`` rows."""
-        tables = [self.owners, self.table]
-        return start_upserts(self.project, "ownership_features", raw, tables, self.apply, interval)
-
-    def apply(self, raw: DataFrame, batch_id: int) -> None:
-        """Add one batch to its owners' totals, and roll up the agencies and dates it touches."""
-        rosters = conform_owners(select_by_alias(raw, PANEL_FIELDS[OWNERS]))
-        totals = linkage.owner_totals(linkage.bridge_owners(rosters, self.enrollments), AGENCY_DATE)
-        with temporary_tables():
-            if self.owners.versions():
-                arrived = materialize(totals, "owner-totals")
-                stored = self.owners.read(arrived.select(*self.owners.keys))
-                totals = linkage.merge_owner_totals(arrived.unionByName(stored), AGENCY_DATE)
-            self.owners.upsert(totals, batch_id)
-        touched = self.owners.read(self.owners.written_by(batch_id).select(*AGENCY_DATE))
-        self.table.upsert(linkage.rollup_owner_totals(touched, AGENCY_DATE), batch_id)
+        self.bridge_dates = list_dates(enrollments)
+        self.owners = self.own_table("owner_totals", [*AGENCY_DATE, "owner_id"])
+        self.table = self.own_table("ownership_features", AGENCY_DATE)
+
+    def stream(self) -> DataFrame:
+        return self.landed_sources(OWNERS).drop("row_ord", "loaded_at", "source_key")
+
+    @temporary_tables()
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        pairing = linkage.pair_dates(list_dates(batch), self.bridge_dates)
+        on_its_dates = F.col("snapshot_date").isin(*pairing)
+        links = linkage.paired_enrollments(self.enrollments, pairing)
+        bridged = conform_owners(batch).join(
+            links.select(*linkage.ROSTER, "ccn").distinct(), linkage.ROSTER
+        )
+
+        totals = linkage.owner_totals(bridged, AGENCY_DATE)
+        if self.owners.versions():
+            arrived = materialize(totals, "owner-totals")
+            stored = self.owners.read(arrived.select(*self.owners.keys)).where(on_its_dates)
+            totals = linkage.merge_owner_totals(arrived.unionByName(stored), AGENCY_DATE)
+        self.owners.upsert(totals, batch_id)
+
+        touched = self.owners.written_by(batch_id).select(*AGENCY_DATE).distinct()
+        their_owners = self.owners.read(touched).where(on_its_dates)
+        self.table.upsert(linkage.rollup_owner_totals(their_owners, AGENCY_DATE), batch_id)

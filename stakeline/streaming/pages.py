@@ -2,56 +2,74 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from stakeline.operators.calendars import list_dates
 from stakeline.plans.project import Project
 from stakeline.runtime.concurrency import run_concurrently
-from stakeline.sources.pages import PAGE_SLOT, PULL, decode_pages, page_records
-from stakeline.streaming.runner import start_upserts
+from stakeline.sources.keyed_table import KeyedTable
+from stakeline.sources.pages import PAGE_SLOT, PULL, decode_pages, page_records, unreadable_pages
+from stakeline.streaming.job import StreamingJob
 
 
-class PageIngest:
-    """Keeps the records of the first readable response per offset, and quarantines unreadable ones."""
+class PageIngest(StreamingJob):
+    """Keeps the records of each offset's first readable response, and quarantines the unreadable.
+
+    First means by ``page_id``, so a lower id replaces a higher one that arrived before it.
+    """
+
+    name = "page_ingest"
+    inputs = ("api_pages",)
+    arrival = "fetched_at"
 
     def __init__(self, project: Project):
-        self.project = project
-        self.responses = project.table("page_responses", ["page_id"])
-        self.quarantine = project.table("unreadable_pages", ["page_id"])
-        self.pages = project.table("page_records", PAGE_SLOT)
-
-    def start(self, landed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume the job on a stream of ``api_pages`` rows."""
-        tables = [self.responses, self.quarantine, self.pages]
-        return start_upserts(self.project, "page_ingest", landed, tables, self.apply, interval)
-
-    def apply(self, landed: DataFrame, batch_id: int) -> None:
-        """Store one batch. A lower ``page_id`` replaces a higher one that arrived before it."""
-        is_readable = F.col("record_count").isNotNull()
-        decoded = decode_pages(landed).withColumn("body", F.when(~is_readable, F.col("body")))
-        decoded.persist()
-        readable = decoded.where(is_readable).select(*PAGE_SLOT, "page_id", "record_count", "records")
-        changes = {
-            self.responses: decoded.select("page_id", *PULL, is_readable.alias("is_readable")).distinct(),
-            self.quarantine: decoded.where(~is_readable).select(*landed.columns).distinct(),
-            self.pages: self.pages.improvements(readable, "page_id"),
-        }
+        super().__init__(project)
+        self.responses = self.own_table("page_responses", ["page_id"])
+        self.quarantine = self.own_table("unreadable_pages", ["page_id"])
+        self.pages = self.own_table("page_records", PAGE_SLOT)
+
+    def stream(self) -> DataFrame:
+        unreadable_body = F.when(F.col("record_count").isNull(), F.col("body"))
+        return decode_pages(self.landed("api_pages")).withColumn("body", unreadable_body)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         try:
+            changes = self._changes(batch)
             run_concurrently(
-                landed.sparkSession, lambda table: table.upsert(changes[table], batch_id), changes
+                batch.sparkSession, lambda table: table.upsert(changes[table], batch_id), changes
             )
         finally:
-            decoded.unpersist()
+            batch.unpersist()
 
     def pull_totals(self) -> DataFrame:
         """Responses, pages, records and non-null values per pull, counted from the tables."""
         stored = self.pages.read()
-        responses = self.responses.read().groupBy(*PULL).agg(
-            F.count("*").alias("responses"),
-            F.count_if(~F.col("is_readable")).alias("unreadable_responses"),
+        responses = (
+            self.responses.read()
+            .groupBy(*PULL)
+            .agg(
+                F.count("*").alias("responses"),
+                F.count_if(~F.col("is_readable")).alias("unreadable_responses"),
+            )
         )
         pages = stored.groupBy(*PULL).agg(F.count("*").alias("stored_pages"))
-        records = page_records(stored).groupBy(*PULL).agg(
-            F.count("*").alias("stored_records"),
-            F.sum(F.size(F.array_compact(F.map_values("record")))).alias("stored_values"),
+        records = (
+            page_records(stored)
+            .groupBy(*PULL)
+            .agg(
+                F.count("*").alias("stored_records"),
+                F.sum(F.size(F.array_compact(F.map_values("record")))).alias("stored_values"),
+            )
         )
         return responses.join(pages, PULL, "left").join(records, PULL, "left").fillna(0)
+
+    def _changes(self, decoded: DataFrame) -> dict[KeyedTable, DataFrame]:
+        is_readable = F.col("record_count").isNotNull()
+        responses = decoded.select("page_id", *PULL, is_readable.alias("is_readable"))
+        pages = decoded.where(is_readable).select(*PAGE_SLOT, "page_id", "record_count", "records")
+        on_its_dates = F.col("pull_date").isin(*list_dates(decoded, "pull_date"))
+        return {
+            self.responses: responses.distinct(),
+            self.quarantine: unreadable_pages(decoded).distinct(),
+            self.pages: self.pages.improvements(pages, "page_id", on_its_dates),
+        }

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stakeline.operators.history import History
 from stakeline.plans.project import Project
-from stakeline.sources.tables import SNAPSHOT_TABLES
 from stakeline.streaming.alerts import TransitionAlerts
 from stakeline.streaming.monitor import LoadMonitor
 from stakeline.streaming.ownership import OwnershipFeatures
@@ -19,21 +18,21 @@ from stakeline.streaming.replay import replay
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the record store holds of each pull, exactly once despite retries and redeliveries."""
     job = PageIngest(Project.in_scratch(spark))
-    replay(job.project, data_dir, ["api_pages"], job.start, arrival="fetched_at")
+    replay(job, data_dir)
     return job.pull_totals()
 
 
 def stream_conform_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conformed ratings, kept current with the first row in source order winning."""
     job = ConformedQuality(Project.in_scratch(spark))
-    replay(job.project, data_dir, ["quality_snapshots"], job.start)
+    replay(job, data_dir)
     return job.table.read()
 
 
 def stream_current_agencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directory of each agency's newest details and last published rating."""
     job = CurrentAgencies(Project.in_scratch(spark))
-    replay(job.project, data_dir, ["quality_snapshots"], job.start)
+    replay(job, data_dir)
     return job.table.read()
 
 
@@ -41,19 +40,19 @@ def stream_ownership_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agency's ownership measures, updated as roster rows arrive."""
     enrollments = History.from_tables(spark, data_dir).enrollments()
     job = OwnershipFeatures(Project.in_scratch(spark), enrollments)
-    replay(job.project, data_dir, ["owner_snapshots"], job.start)
+    replay(job, data_dir)
     return job.table.read()
 
 
 def stream_transition_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on new financial owners that still stand once all late data is in."""
     job = TransitionAlerts(Project.in_scratch(spark))
-    replay(job.project, data_dir, list(SNAPSHOT_TABLES.values()), job.start)
+    replay(job, data_dir)
     return job.table.read()
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily load volumes per source, with late rows and rows without a usable key."""
     job = LoadMonitor(Project.in_scratch(spark))
-    replay(job.project, data_dir, list(SNAPSHOT_TABLES.values()), job.start)
+    replay(job, data_dir)
     return job.table.read()

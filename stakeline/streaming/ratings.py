@@ -2,59 +2,63 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from stakeline.home_health import PANEL_FIELDS, QUALITY
-from stakeline.operators.calendars import AGENCY_DATE
+from stakeline.home_health import QUALITY
+from stakeline.operators.calendars import AGENCY_DATE, list_dates
 from stakeline.operators.conform import QUALITY_COLUMNS, type_quality
-from stakeline.operators.headers import select_by_alias
 from stakeline.plans.project import Project
-from stakeline.streaming.runner import start_upserts
+from stakeline.sources.keyed_table import KeyedTable
+from stakeline.streaming.job import StreamingJob
 
 _DETAILS = ["provider_name", "state", "declared_ownership_type"]
 
 
-class ConformedQuality:
-    """Keeps one typed row per agency and date: the first in source order, not the first to arrive."""
+class ConformedQuality(StreamingJob):
+    """Keeps one typed row per agency and date: the first in source order, whenever it arrives."""
 
-    def __init__(self, project: Project, name: str = "conformed_quality"):
-        self.project = project
-        self.name = name
-        self.table = project.table(name, AGENCY_DATE)
+    name = "conformed_quality"
+    inputs = ("quality_snapshots",)
 
-    def start(self, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume the job on a stream of ``quality_snapshots`` rows."""
-        return start_upserts(self.project, self.name, raw, [self.table], self.apply, interval)
+    def __init__(self, project: Project):
+        super().__init__(project)
+        self.table = self.own_table("conformed_quality", AGENCY_DATE)
+
+    def stream(self) -> DataFrame:
+        return self.landed_sources(QUALITY)
 
-    def apply(self, raw: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch that are new or precede the stored ones."""
-        typed = type_quality(select_by_alias(raw, PANEL_FIELDS[QUALITY]))
-        keyed = typed.where(F.col("ccn").isNotNull()).select(*QUALITY_COLUMNS, "row_ord")
-        self.table.upsert(self.table.improvements(keyed, "row_ord"), batch_id)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        upsert_ratings(self.table, batch, batch_id)
 
 
-class CurrentAgencies:
+class CurrentAgencies(StreamingJob):
     """Keeps each agency's newest details and last published rating.
 
     A late row can replace a rated one with a suppressed one, which brings an older rating back. So
     the job keeps the conformed history too, and redoes the entries of the agencies that changed.
     """
 
+    name = "current_agencies"
+    inputs = ("quality_snapshots",)
+
     def __init__(self, project: Project):
-        self.project = project
-        self.history = ConformedQuality(project, "agency_history")
-        self.table = project.table("current_agencies", ["ccn"])
-
-    def start(self, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume the job on a stream of ``quality_snapshots`` rows."""
-        tables = [self.history.table, self.table]
-        return start_upserts(self.project, "current_agencies", raw, tables, self.apply, interval)
-
-    def apply(self, raw: DataFrame, batch_id: int) -> None:
-        """Store one batch and refresh the entries that it touches."""
-        self.history.apply(raw, batch_id)
-        changed = self.history.table.written_by(batch_id).select("ccn")
-        self.table.upsert(agency_directory(self.history.table.read(changed)), batch_id)
+        super().__init__(project)
+        self.history = self.own_table("agency_history", AGENCY_DATE)
+        self.table = self.own_table("current_agencies", ["ccn"])
+
+    def stream(self) -> DataFrame:
+        return self.landed_sources(QUALITY)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        upsert_ratings(self.history, batch, batch_id)
+        changed = self.history.written_by(batch_id).select("ccn")
+        self.table.upsert(agency_directory(self.history.read(changed)), batch_id)
+
+
+def upsert_ratings(table: KeyedTable, quality: DataFrame, version: int) -> None:
+    """Store the quality rows whose key is new, or that precede the stored row in source order."""
+    keyed = type_quality(quality).dropna(subset="ccn").select(*QUALITY_COLUMNS, "row_ord")
+    on_their_dates = F.col("snapshot_date").isin(*list_dates(quality))
+    table.upsert(table.improvements(keyed, "row_ord", on_their_dates), version)
 
 
 def agency_directory(ratings: DataFrame) -> DataFrame:

@@ -1,48 +1,48 @@
 """Backfilling a streaming job from stored history, in the order in which the history arrived."""
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Iterable
 from functools import reduce
+from itertools import pairwise, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from stakeline.plans.project import Project
+from stakeline.functions.values import load_time
+from stakeline.runtime import files
 from stakeline.runtime.concurrency import run_concurrently
 from stakeline.sources.tables import read_table
-from stakeline.streaming.runner import read_landed
+from stakeline.streaming.job import StreamingJob
 
 DELIVERIES = 3
 
 
-def replay(
-    project: Project,
-    data_dir: str,
-    tables: Sequence[str],
-    start_job: Callable[..., StreamingQuery],
-    arrival: str = "loaded_at",
-    deliveries: int = DELIVERIES,
-) -> None:
-    """Land the tables' rows in the project's inbox in about equal parts, running the job after each.
+def replay(job: StreamingJob, data_dir: str, deliveries: int = DELIVERIES) -> None:
+    """Deliver the job's input tables to its inbox in about equal parts, and run it after each.
 
-    ``start_job`` is given one stream per table. It stops once it has caught up, so every delivery
-    after the first resumes it from its saved progress.
+    The job stops once it has caught up, so every delivery after the first resumes it from its saved
+    progress. Until its turn a delivery waits under a name with an underscore, which Spark ignores.
     """
-    spark = project.spark
-    stored = {name: read_table(spark, data_dir, name) for name in tables}
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    arrived = F.timestamp_diff("microsecond", epoch, F.col(arrival))
-    times = reduce(DataFrame.union, (rows.select(arrival) for rows in stored.values()))
-    shares = [part / deliveries for part in range(1, deliveries + 1)]
-    cuts = (times.agg(F.percentile_approx(arrived, shares, 100)).first()[0] or [])[:-1]
-    delivery = sum(((arrived > cut).cast("int") for cut in cuts), F.lit(0))
-
-    for number in range(len(cuts) + 1):
-        parts = [(rows.where(delivery == number), name) for name, rows in stored.items()]
-        run_concurrently(spark, lambda part: _land(project, *part), parts)
-        streams = (read_landed(spark, project.inbox(name), name) for name in tables)
-        start_job(*streams).awaitTermination()
-
-
-def _land(project: Project, rows: DataFrame, table: str) -> None:
-    rows.write.mode("append").parquet(project.inbox(table))
+    spark = job.project.spark
+    stored = {table: read_table(spark, data_dir, table) for table in job.inputs}
+    spans = _arrival_spans(stored.values(), job.arrival, deliveries)
+    named_spans = {f"replay-{uuid.uuid4().hex}": span for span in spans}
+
+    def prepare(part: tuple[str, str]) -> None:
+        name, table = part
+        stored[table].where(named_spans[name]).write.parquet(f"{job.project.inbox(table)}/_{name}")
+
+    run_concurrently(spark, prepare, product(named_spans, stored))
+    for name in named_spans:
+        for inbox in map(job.project.inbox, stored):
+            files.publish(spark, f"{inbox}/_{name}", f"{inbox}/{name}")
+        job.start().awaitTermination()
+
+
+def _arrival_spans(tables: Iterable[DataFrame], arrival: str, count: int) -> list[Column]:
+    """Conditions that cut the rows into consecutive stretches of time, of about equal size."""
+    times = reduce(DataFrame.union, (rows.select(arrival) for rows in tables))
+    shares = [part / count for part in range(1, count + 1)]
+    ends = times.agg(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()[0]
+    is_past = [F.col(arrival) > load_time(end) for end in (ends or [])[:-1]]
+    return [begun & ~ended for begun, ended in pairwise([F.lit(True), *is_past, F.lit(False)])]

@@ -13,10 +13,11 @@ from support import assert_same_rows, defined, read_rows, rows_of, write_tables
 from stakeline import cli
 from stakeline.errors import SchemaDriftError
 from stakeline.functions.text import snake_case_name
+from stakeline.functions.values import load_time
 from stakeline.operators.history import History
 from stakeline.operators.queries import scan_data_pages, scan_result_pages
 from stakeline.plans import build, queries
-from stakeline.plans.merge import load_time, merge_new_loads
+from stakeline.plans.merge import merge_new_loads
 from stakeline.plans.quarantine import quarantine_quality_rows
 from stakeline.runtime import files
 from stakeline.sources.tables import SNAPSHOT_TABLES, read_table

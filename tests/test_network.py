@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 from support import JAN, assert_same_rows, data_folder, defined, read_rows, rows_of
 
-from stakeline.network import communities, ladders, pairs, queries, rings
+from stakeline.network import communities, ladders, pairs, queries
 from stakeline.network.components import with_component
+from stakeline.runtime import skew
 from stakeline.runtime.scratch import IterationState
 from stakeline.runtime.small_tables import small_table
 
@@ -58,6 +59,17 @@ def passes(monkeypatch):
     return counted
 
 
+@pytest.fixture
+def scatter(monkeypatch, settings):
+    """Cuts a graph into chunks of a few rows, as if it were far too large for one task."""
+
+    def cut(rows: int) -> None:
+        monkeypatch.setattr(skew, "ROWS_PER_CHUNK", rows)
+        settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(rows)})
+
+    return cut
+
+
 @pytest.fixture
 def holding_tables(spark):
     """Bridged rows and enrollments from (agency, owner, pct). Owner ``fund`` is financial, and an
@@ -76,7 +88,9 @@ def holding_tables(spark):
     return build
 
 
-def test_owner_chains(spark, data_dir):
+@pytest.mark.parametrize("chunk", [10_000, 20])
+def test_owner_chains(spark, data_dir, scatter, chunk):
+    scatter(chunk)
     expected = []
     for date, rows in bridged_by_date(data_dir).items():
         flagged = {row["ccn"] for row in rows if row["is_financial"]}
@@ -161,16 +175,21 @@ def test_effective_financial_stake(spark, data_dir):
     assert_same_rows(queries.effective_financial_stake(spark, data_dir).collect(), expected, 1e-7)
 
 
-def test_a_long_shuffled_path_is_one_component_after_few_passes(spark, passes):
+@pytest.mark.parametrize(("chunk", "least", "most"), [(10_000, 1, 1), (10, 4, 14)])
+def test_a_long_shuffled_path_is_one_component_after_few_passes(
+    spark, passes, scatter, chunk, least, most
+):
+    scatter(chunk)
     members = random.Random(0).sample(range(1000), 1000)
     links = [(member, place + side) for place, member in enumerate(members) for side in (0, 1)]
     memberships = small_table(spark, [*links, (-1, None), (-2, None)], "member int, link int")
     labelled = with_component(memberships.select("member"), memberships, [], "member", "link")
     assert set(rows_of(labelled, "component")) == {(0,), (-1,), (-2,)}
-    assert len(passes) <= 14
+    assert least <= len(passes) <= most
 
 
-def test_a_deep_ladder_takes_few_passes(holding_tables, passes):
+def test_a_deep_ladder_over_many_tasks_takes_few_passes(holding_tables, passes, scatter):
+    scatter(5)
     ladder = [("L0", "fund", 100)] + [(f"L{n}", f"L{n - 1}", 99) for n in range(1, 200)]
     unreached = [("R0", "R2", 100), ("R1", "R0", 100), ("R2", "R1", 100), ("S", "S", 100)]
     tables = holding_tables(ladder + unreached)
@@ -193,9 +212,9 @@ def test_tight_rings_settle_at_their_smallest_solution_in_few_passes(holding_tab
     assert len(passes) <= 30
 
 
-def test_a_ring_too_large_for_one_task_is_settled_by_further_passes(holding_tables, monkeypatch):
+def test_a_ring_too_large_for_one_task_is_settled_by_passes(holding_tables, monkeypatch, scatter):
     monkeypatch.setattr(ladders, "PASSES_BEFORE_RING_SEARCH", 6)
-    monkeypatch.setattr(rings, "MAX_INPUTS_PER_TASK", 2)
+    scatter(2)
     mutual = [(a, b, 5) for a in "ABC" for b in "ABC" if a != b] + [(a, "fund", 45) for a in "ABC"]
     stakes = ladders.effective_financial_stake(*holding_tables(mutual))
     assert_same_rows(rows_of(stakes, "direct_share", "financial_share"), [(0.45, 0.5)] * 3)

@@ -6,12 +6,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from support import APR, JAN, JUL, assert_same_table, read_rows, rows_of, run_sql, write_tables
 
+from stakeline import cli
 from stakeline.errors import MissingInputError, StakelineError
 from stakeline.operators.history import History
 from stakeline.runtime import files
 from stakeline.runtime.small_tables import small_table
 from stakeline.sources import keyed_table
-from stakeline.sources.tables import SNAPSHOT_TABLES
 from stakeline.sql_definitions import sql_for
 from stakeline.streaming.alerts import TransitionAlerts
 from stakeline.streaming.monitor import LoadMonitor
@@ -19,9 +19,6 @@ from stakeline.streaming.ownership import OwnershipFeatures
 from stakeline.streaming.pages import PageIngest
 from stakeline.streaming.ratings import ConformedQuality, CurrentAgencies
 from stakeline.streaming.replay import replay
-from stakeline.streaming.runner import read_landed
-
-ALL_SNAPSHOTS = list(SNAPSHOT_TABLES.values())
 
 
 @pytest.fixture
@@ -52,22 +49,23 @@ def test_readers_reconcile_only_the_versions_since_a_full_copy(project, pairs, m
     table.upsert(pairs(d=2), 2, withdrawn=pairs(b=0))
     table.upsert(pairs(d=3), 3)
     assert rows_of(table.read()) == [("a", 1), ("c", 0), ("d", 3)]
+    assert rows_of(table.written_by(2)) == [("d", 2)]
     assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"version=2", "version=3"}
 
 
 @pytest.mark.parametrize(
-    ("name", "job_type", "tables", "failing_table"),
+    ("name", "job_type", "failing_table"),
     [
-        ("stream_page_ingest", PageIngest, ["api_pages"], "page_records"),
-        ("stream_conform_quality", ConformedQuality, ["quality_snapshots"], "conformed_quality"),
-        ("stream_current_agencies", CurrentAgencies, ["quality_snapshots"], "current_agencies"),
-        ("stream_ownership_features", OwnershipFeatures, ["owner_snapshots"], "ownership_features"),
-        ("stream_transition_alerts", TransitionAlerts, ALL_SNAPSHOTS, "transition_alerts"),
-        ("stream_load_monitor", LoadMonitor, ALL_SNAPSHOTS, "daily_loads"),
+        ("stream_page_ingest", PageIngest, "page_records"),
+        ("stream_conform_quality", ConformedQuality, "conformed_quality"),
+        ("stream_current_agencies", CurrentAgencies, "current_agencies"),
+        ("stream_ownership_features", OwnershipFeatures, "ownership_features"),
+        ("stream_transition_alerts", TransitionAlerts, "transition_alerts"),
+        ("stream_load_monitor", LoadMonitor, "daily_loads"),
     ],
 )
 def test_crashes_before_and_after_a_commit_lose_and_double_nothing(
-    spark, messy, project, monkeypatch, name, job_type, tables, failing_table
+    spark, messy, project, monkeypatch, name, job_type, failing_table
 ):
     crashes = {f"{failing_table}/version=1/": "before", f"{failing_table}/version=2/": "after"}
     write_marker = files.write_marker
@@ -79,19 +77,21 @@ def test_crashes_before_and_after_a_commit_lose_and_double_nothing(
         if moment:
             raise OSError("made-up crash")
 
-    def restart_after_crash(*streams):
-        query = job.start(*streams)
+    def restart_after_crash():
+        query = job_type.start(job)
         try:
             query.awaitTermination()
         except StreamingQueryException:
-            query = job.start(*streams)
+            query = job_type.start(job)
         return query
 
+    if job_type is OwnershipFeatures:
+        job = OwnershipFeatures(project, History.from_tables(spark, messy).enrollments())
+    else:
+        job = job_type(project)
     monkeypatch.setattr(files, "write_marker", crash_once)
-    needs_links = job_type is OwnershipFeatures
-    job = job_type(project, *[History.from_tables(spark, messy).enrollments()] * needs_links)
-    arrival = "fetched_at" if job_type is PageIngest else "loaded_at"
-    replay(project, messy, tables, restart_after_crash, arrival, deliveries=4)
+    monkeypatch.setattr(job, "start", restart_after_crash)
+    replay(job, messy, deliveries=4)
 
     assert not crashes
     result = job.pull_totals() if job_type is PageIngest else job.table.read()
@@ -116,9 +116,10 @@ def test_late_data_raises_moves_and_withdraws_an_alert(spark, project, tmp_path)
 
     def alerts_after(**rows: list[dict]) -> list[tuple]:
         folder = write_tables(tmp_path / "delivery", **rows)
-        for name in ALL_SNAPSHOTS:
-            spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(project.inbox(name), "append")
-        job.start(*(read_landed(spark, project.inbox(n), n) for n in ALL_SNAPSHOTS)).awaitTermination()
+        for name in job.inputs:
+            delivery = spark.read.parquet(f"{folder}/{name}.parquet")
+            delivery.write.parquet(project.inbox(name), "append")
+        job.start().awaitTermination()
         return rows_of(job.table.read(), "snapshot_date", "previous_date")
 
     assert not alerts_after(
@@ -134,4 +135,17 @@ def test_a_job_refuses_tables_whose_progress_is_lost(spark, sample, project, pai
     job = ConformedQuality(project)
     job.table.upsert(pairs(a=1), 0)
     with pytest.raises(StakelineError, match="progress"):
-        replay(project, sample, ["quality_snapshots"], job.start)
+        replay(job, sample)
+
+
+def test_the_command_line_catches_up_with_the_inbox(spark, sample, project, capsys):
+    command = ["stream", "conformed_quality", "--project", project.root]
+    assert cli.main(command) == 1
+    assert "does not exist yet" in capsys.readouterr().err
+
+    rows = spark.read.parquet(f"{sample}/quality_snapshots.parquet")
+    for half in ("row_ord % 2 = 1", "row_ord % 2 = 0"):
+        rows.where(half).write.parquet(project.inbox("quality_snapshots"), "append")
+        assert cli.main(command) == 0
+    stored = ConformedQuality(project).table.read()
+    assert_same_table(stored.toArrow(), run_sql(sql_for("stream_conform_quality"), sample))
