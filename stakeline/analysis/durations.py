@@ -21,7 +21,8 @@ def financial_ownership_spells(panel: DataFrame) -> DataFrame:
             {"was_flagged": F.lag(flag).over(history), "next_date": F.lead(date).over(history)}
         )
         .where(flag)
-        .withColumn("spell_number", F.count_if(~F.col("was_flagged").eqNullSafe(True)).over(history))
+        .withColumn("starts_spell", ~F.col("was_flagged").eqNullSafe(True))
+        .withColumn("spell_number", F.count_if("starts_spell").over(history))
         .groupBy("ccn", F.col("spell_number").cast("int").alias("spell_number"))
         .agg(
             F.min(date).alias("start_date"),

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stakeline.functions.values import is_finite
 from stakeline.home_health import RATINGS
 from stakeline.operators.calendars import AGENCY_DATE, with_waves
 from stakeline.operators.panel import has_roster
@@ -21,7 +22,7 @@ CHANGE_OF = {"quality_star": "quality_change", "survey_star": "survey_change"}
 
 
 def with_events(panel: DataFrame) -> DataFrame:
-    """Add ``wave``, ``is_control``, and an acquired agency's ``event_date`` and ``relative_wave``."""
+    """Add ``wave``, ``is_control``, and if acquired ``event_date`` and ``relative_wave``."""
 
     def first(condition: Column, column: str) -> Column:
         return F.min(F.when(condition, F.col(column))).over(Window.partitionBy("ccn"))
@@ -45,7 +46,7 @@ def per_outcome(name: str, value_of: Callable[[str], Column] = F.col) -> Column:
 
 
 def transition_outcomes(panel: DataFrame) -> DataFrame:
-    """Every row of each acquired agency, with its ratings' change since the wave before the event."""
+    """Every row of each acquired agency, with the change since the wave before its event."""
 
     def change(rating: str) -> Column:
         baseline = F.max(F.when(_is_baseline(), F.col(rating))).over(Window.partitionBy("ccn"))
@@ -71,42 +72,53 @@ def event_study(outcomes: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("agencies"),
             F.avg("change").alias("mean_change"),
-            (F.stddev_samp("change") / F.sqrt(F.count("*"))).alias("std_error"),
+            _standard_error("change"),
             (F.count_if(F.col("change") < 0) / F.count("*")).alias("declined_share"),
         )
     )
 
 
 def cohort_diff_in_diff(panel: DataFrame) -> DataFrame:
-    """Each cohort's change since its base date, minus the controls' change over the same dates.
+    """Each cohort's change since its base date, minus the controls' change over the same dates."""
+    return _compare_cohorts(_cohort_changes(with_events(panel))).drop("relative_wave")
 
-    A control serves every cohort, so each of its rows is a possible base. Bases are attached
-    within the agency's own history and averaged before any shuffle; agencies are never paired.
+
+def pooled_cohort_effects(panel: DataFrame) -> DataFrame:
+    """The cohorts' effects pooled by distance from the event (Callaway and Sant'Anna, 2021).
+
+    A cohort weighs as much as it has agencies, and is only ever compared with controls, so earlier
+    acquisitions cannot bias later ones. The standard error is clustered by agency, because each
+    control serves several cohorts.
     """
-    is_control = F.col("is_control")
-    base = F.when(is_control | _is_baseline(), F.struct("snapshot_date", "next_date", *RATINGS))
-    change = F.col("change")
-    treated, control = F.when(~is_control, change), F.when(is_control, change)
+    finite = (F.when(is_finite(rating), F.col(rating)).alias(rating) for rating in RATINGS)
+    marked = with_events(panel).select(
+        *AGENCY_DATE, "next_date", "wave", "relative_wave", "is_control", *finite
+    )
+    changes = _cohort_changes(materialize(marked, "waves"))
+
+    distance = ["outcome", "relative_wave"]
+    same_distance = Window.partitionBy(*distance)
+    weight = F.col("treated_agencies") / F.col("agencies")
+    cohorts = materialize(
+        _compare_cohorts(changes)
+        .where(F.col("control_agencies") > 0)
+        .withColumn("cohorts", F.count("*").over(same_distance))
+        .withColumn("agencies", F.sum("treated_agencies").over(same_distance))
+        .withColumn("effect", F.sum(weight * F.col("effect")).over(same_distance)),
+        "cohort-effects",
+    )
+
+    gap = F.col("change") - F.col("control_change")
+    influence = F.when(F.col("is_control"), -weight * gap / F.col("control_agencies")).otherwise(
+        (gap - F.col("effect")) / F.col("agencies")
+    )
+    estimate = [*distance, "cohorts", "agencies", "effect"]
     return (
-        with_events(panel)
-        .withColumn("bases", F.collect_list(base).over(Window.partitionBy("ccn")))
-        .select("snapshot_date", is_control, *RATINGS, F.explode("bases").alias("base"))
-        .where(F.col("snapshot_date") != F.col("base.snapshot_date"))
-        .select(
-            F.col("base.next_date").alias("event_date"),
-            "snapshot_date",
-            is_control,
-            per_outcome("change", lambda rating: F.col(rating) - F.col("base")[rating]),
-        )
-        .groupBy("outcome", "event_date", "snapshot_date")
-        .agg(
-            F.count(treated).alias("treated_agencies"),
-            F.count(control).alias("control_agencies"),
-            F.avg(treated).alias("treated_change"),
-            F.avg(control).alias("control_change"),
-        )
-        .where(F.col("treated_agencies") > 0)
-        .withColumn("effect", F.col("treated_change") - F.col("control_change"))
+        changes.join(F.broadcast(cohorts), [*distance, "event_date"])
+        .groupBy(*estimate, "ccn")
+        .agg(F.sum(influence).alias("influence"))
+        .groupBy(*estimate)
+        .agg(F.sqrt(F.sum(F.pow("influence", 2))).alias("std_error"))
     )
 
 
@@ -141,5 +153,71 @@ def matched_controls(panel: DataFrame, follow_up_waves: int = FOLLOW_UP_WAVES) -
     )
 
 
+def acquirer_track_records(matched: DataFrame, bridged: DataFrame) -> DataFrame:
+    """How the agencies that each financial owner acquired fared against their matched controls.
+
+    An acquisition counts for every financial owner that is on the roster of its event date.
+    """
+    deal = ["ccn", "event_date"]
+    buyers = (
+        bridged.where(F.col("is_financial") & F.col("owner_id").isNotNull())
+        .select("ccn", F.col("snapshot_date").alias("event_date"), "owner_id")
+        .distinct()
+    )
+    effect = F.col("effect")
+    return (
+        lookup(buyers, matched.withColumn("effect", F.when(is_finite(effect), effect)), deal)
+        .groupBy("owner_id")
+        .agg(
+            F.count("*").alias("acquisitions"),
+            F.max("event_date").alias("latest_event_date"),
+            F.count(effect).alias("measured"),
+            F.avg(effect).alias("mean_effect"),
+            _standard_error("effect"),
+        )
+    )
+
+
+def _cohort_changes(marked: DataFrame) -> DataFrame:
+    """Each agency's changes since the base date of every cohort that it belongs to or serves.
+
+    A control serves every cohort, so each of its rows is a possible base. Bases are attached within
+    the agency's own history and are aggregated before any shuffle; agencies are never paired.
+    """
+    base = F.when(F.col("is_control") | _is_baseline(), F.struct("wave", "next_date", *RATINGS))
+    return (
+        marked.withColumn("bases", F.collect_list(base).over(Window.partitionBy("ccn")))
+        .withColumn("base", F.explode("bases"))
+        .where(F.col("wave") != F.col("base.wave"))
+        .select(
+            *AGENCY_DATE,
+            "is_control",
+            F.col("base.next_date").alias("event_date"),
+            (F.col("wave") - F.col("base.wave") - 1).alias("relative_wave"),
+            per_outcome("change", lambda rating: F.col(rating) - F.col(f"base.{rating}")),
+        )
+    )
+
+
+def _compare_cohorts(changes: DataFrame) -> DataFrame:
+    is_control, change = F.col("is_control"), F.col("change")
+    treated, control = F.when(~is_control, change), F.when(is_control, change)
+    return (
+        changes.groupBy("outcome", "event_date", "snapshot_date", "relative_wave")
+        .agg(
+            F.count(treated).alias("treated_agencies"),
+            F.count(control).alias("control_agencies"),
+            F.avg(treated).alias("treated_change"),
+            F.avg(control).alias("control_change"),
+        )
+        .where(F.col("treated_agencies") > 0)
+        .withColumn("effect", F.col("treated_change") - F.col("control_change"))
+    )
+
+
+def _standard_error(column: str) -> Column:
+    return F.try_divide(F.stddev_samp(column), F.sqrt(F.count(column))).alias("std_error")
+
+
 def _is_baseline() -> Column:
     return F.col("relative_wave") == -1

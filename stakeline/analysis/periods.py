@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stakeline.functions.values import clean_identifier, parse_date, parse_number
+from stakeline.functions.values import clean_identifier, is_finite, parse_date, parse_number
 from stakeline.home_health import RATINGS
 from stakeline.operators.calendars import AGENCY_DATE, agency_history
 from stakeline.operators.panel import has_roster
+from stakeline.runtime.scratch import materialize
 from stakeline.runtime.skew import keep_first
 
+EXPOSURE_BANDS = 4
+
 _MEASURE = ["snapshot_date", "measure_code"]
 
 
@@ -81,6 +84,34 @@ def measure_period_exposure(panel: DataFrame, measure_periods: DataFrame) -> Dat
     )
 
 
+def exposure_dose_response(exposures: DataFrame, bands: int = EXPOSURE_BANDS) -> DataFrame:
+    """How far ratings move with the share of their period that was spent under a financial owner.
+
+    A rating is first taken relative to the unexposed ratings of its date, and then relative to the
+    agency's own unexposed ratings. An effect that is real should grow from one band to the next.
+    """
+    rated = materialize(
+        exposures.where(is_finite("quality_star") & F.col("exposure").isNotNull()), "exposures"
+    )
+    is_unexposed = F.col("financial_days") == 0
+    norms = rated.where(is_unexposed).groupBy("snapshot_date").agg(F.avg("quality_star"))
+    standing = F.col("quality_star") - F.col("norm")
+    own_norm = F.avg(F.when(is_unexposed, standing)).over(Window.partitionBy("ccn"))
+    band = F.ceil(bands * F.col("financial_days") / F.col("known_days")) / bands
+    return (
+        rated.join(F.broadcast(norms.toDF("snapshot_date", "norm")), "snapshot_date")
+        .withColumn("change", standing - own_norm)
+        .where(~is_unexposed & F.col("change").isNotNull())
+        .groupBy(band.alias("exposure_up_to"))
+        .agg(
+            F.count("*").alias("ratings"),
+            F.count_distinct("ccn").alias("agencies"),
+            F.avg("exposure").alias("mean_exposure"),
+            F.avg("change").alias("mean_change"),
+        )
+    )
+
+
 def performance_score_outcomes(scores: DataFrame, panel: DataFrame) -> DataFrame:
     """Each agency's last published score of a year, next to its ownership and rating that year."""
     agency_year = ["ccn", "performance_year"]

@@ -27,11 +27,23 @@ def cohort_diff_in_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.cohort_diff_in_diff(History.from_tables(spark, data_dir).panel())
 
 
+def pooled_cohort_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The effect of an acquisition by refreshes since it, pooled over all cohorts."""
+    return events.pooled_cohort_effects(History.from_tables(spark, data_dir).panel())
+
+
 def matched_controls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each acquired agency's rating change against that of agencies that were alike before."""
     return events.matched_controls(History.from_tables(spark, data_dir).panel())
 
 
+def acquirer_track_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each financial owner's acquisitions fared against agencies that were alike before."""
+    history = History.from_tables(spark, data_dir)
+    matched = events.matched_controls(history.panel())
+    return events.acquirer_track_records(matched, history.bridged())
+
+
 def align_measure_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating with the period that it measures."""
     ratings = History.from_tables(spark, data_dir).ratings()
@@ -44,6 +56,11 @@ def measure_period_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.measure_period_exposure(panel, read_table(spark, data_dir, "measure_periods"))
 
 
+def exposure_dose_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether care ratings move further the more of their period was under a financial owner."""
+    return periods.exposure_dose_response(measure_period_exposure(spark, data_dir))
+
+
 def performance_score_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly performance score as a second outcome, next to that year's ownership."""
     scores = read_table(spark, data_dir, "performance_scores")
@@ -96,7 +113,7 @@ def owner_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def owner_tenure_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who held what stake from when to when: written for the past, with the newest roster merged in."""
+    """Who held what stake when: written for the past, with the newest roster merged in."""
     history = History.from_tables(spark, data_dir)
     held = rosters.holdings(history.bridged())
     newest = history.rosters().agg(F.max("snapshot_date")).first()[0] or dt.date.max

@@ -171,7 +171,7 @@ def state_owner_concentration(held: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def roster_reporting_lag(rosters: DataFrame) -> DataFrame:
-    """Days from the start of a new owner's role to its first roster: exact median and 90th percentile.
+    """The exact median and 90th percentile of days from a new owner's start to its first roster.
 
     The percentiles are read off a histogram of whole days, which the calendar bounds.
     """
@@ -212,7 +212,7 @@ def roster_reporting_lag(rosters: DataFrame) -> DataFrame:
 
 
 def owner_name_variants(rosters: DataFrame) -> DataFrame:
-    """How many spellings and owner ids stand behind each normalized name, and its usual spelling."""
+    """How many spellings and owner ids each normalized name has, and its usual spelling."""
     is_spelling = F.col("owner_name").isNotNull()
     commonest_first = F.struct(-F.col("rows"), "owner_name")
     return (

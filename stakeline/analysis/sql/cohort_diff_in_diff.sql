@@ -1,20 +1,8 @@
-WITH stars AS (
-    SELECT ccn, snapshot_date, wave, is_control, event_wave,
-           unnest(['quality_star', 'survey_star']) AS outcome,
-           unnest([quality_star, survey_star]) AS star
-    FROM panel_waves
-), changes AS (
-    SELECT outcome, c.event_date, s.snapshot_date, s.is_control, s.star - b.star AS change
-    FROM (SELECT DISTINCT event_date, event_wave FROM panel_waves) c
-    JOIN stars b ON b.wave = c.event_wave - 1 AND (b.is_control OR b.event_wave = c.event_wave)
-    JOIN stars s USING (ccn, outcome)
-    WHERE s.wave <> b.wave AND change IS NOT NULL
-)
 SELECT outcome, event_date, snapshot_date, count(*) FILTER (NOT is_control) AS treated_agencies,
        count(*) FILTER (is_control) AS control_agencies,
        avg(change) FILTER (NOT is_control) AS treated_change,
        avg(change) FILTER (is_control) AS control_change,
        treated_change - control_change AS effect
-FROM changes
+FROM cohort_changes
 GROUP BY outcome, event_date, snapshot_date
 HAVING treated_agencies > 0

@@ -1,5 +1,6 @@
 WITH grouped AS (
-    SELECT *, avg(CAST(quality_star IS NULL AS DOUBLE)) OVER (PARTITION BY snapshot_date) AS overall,
+    SELECT *,
+           avg(CAST(quality_star IS NULL AS DOUBLE)) OVER (PARTITION BY snapshot_date) AS overall,
            CASE WHEN owner_count = 0 THEN 'no_roster' WHEN any_financial_owner THEN 'financial'
                 ELSE 'other' END AS ownership_group
     FROM build_panel

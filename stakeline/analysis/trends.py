@@ -78,7 +78,7 @@ def suppression_by_ownership(panel: DataFrame) -> DataFrame:
 
 
 def rating_transition_matrix(panel: DataFrame) -> DataFrame:
-    """The chance of each move between two consecutive ratings, with and without a financial owner."""
+    """The chance of each move between consecutive ratings, with and without a financial owner."""
     origin = Window.partitionBy("any_financial_owner", "from_star")
     return (
         panel.where(has_roster() & F.isnotnull("prev_quality_star") & F.isnotnull("quality_star"))

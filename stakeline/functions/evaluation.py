@@ -1,5 +1,7 @@
 """Control over how often an expression is evaluated."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,3 +9,8 @@ from pyspark.sql import functions as F
 def evaluate_once(expression: Column) -> Column:
     """Fence off a costly expression, so that filters pushed towards the scan do not repeat it."""
     return F.explode(F.array(expression))
+
+
+def with_value(expression: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to a costly expression, which is computed once however often it is named."""
+    return F.transform(F.array(expression), use)[0]

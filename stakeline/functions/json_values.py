@@ -7,6 +7,8 @@ cannot tell the string ``"5"`` from the number ``5``. These helpers close those
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stakeline.functions.evaluation import with_value
+
 # The characters of a JSON string between its quotes.
 STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 
@@ -27,7 +29,7 @@ def parse_strictly(text: Column, schema: str) -> Column:
         is_whole = frame.closed & frame.rejected.isNull() & (F.size(frame.found) == 1)
         return F.when(is_whole, F.get(frame.found, 0))
 
-    return F.transform(F.array(parsed), only_value)[0]
+    return with_value(parsed, only_value)
 
 
 def tag_strings(text: Column) -> Column:

@@ -23,16 +23,7 @@ def clean_identifier(raw: Column | str, width: int = 6) -> Column:
     raw = _as_text(raw)
     is_clean = raw.rlike(rf"\A(?=\D*+\d)[\dA-Z]{{{width},}}+\z")
     text = F.upper(strip(raw))
-    bare = F.regexp_replace(text, r"\.0\z", "")
-    sign = F.substring(bare, 1, 1)
-    digits = F.substring(bare, 2, width)
-    return (
-        F.when(is_clean, raw)
-        .when(text.isin(*MISSING_IDENTIFIERS), None)
-        .when(F.length(bare) >= width, bare)
-        .when(sign.isin("+", "-"), F.concat(sign, F.lpad(digits, width - 1, "0")))
-        .otherwise(F.lpad(bare, width, "0"))
-    )
+    return F.when(is_clean, raw).when(~text.isin(*MISSING_IDENTIFIERS), _zero_fill(text, width))
 
 
 def parse_number(raw: Column | str) -> Column:
@@ -71,5 +62,17 @@ def clamp(value: Column, lowest: float, highest: float) -> Column:
     return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
 
 
+def _zero_fill(text: Column, width: int) -> Column:
+    """Drop a trailing ``.0``, insert a full set of zeros, and take back those that are not needed.
+
+    This names ``text`` only once. Branching on its sign and length would repeat it until the
+    generated code of a scan is too long for the JVM to compile.
+    """
+    overfilled = F.regexp_replace(text, r"(?s)\A([+-]?)(.*?)(?:\.0)?\z", f"$1{'0' * width}$2")
+    zeros = f"0{{0,{width}}}"
+    surplus = rf"(?s)\A([+-]){zeros}(?=.{{{width - 1}}})|\A{zeros}(?=.{{{width}}})"
+    return F.regexp_replace(overfilled, surplus, "$1")
+
+
 def _as_text(value: Column | str) -> Column:
     return (F.col(value) if isinstance(value, str) else value).cast("string")

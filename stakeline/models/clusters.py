@@ -31,7 +31,7 @@ Centres = list[list[int]]
 
 
 def rating_trajectory_clusters(slopes: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
-    """Standardize the three measures and assign ``cluster_id``, numbered by ascending mean level."""
+    """Standardize the three measures and assign ``cluster_id``, in ascending order of level."""
     points = materialize(_standardize(materialize(slopes, "slopes")), "points")
     centres = _best_centres(points, _seed(points, clusters))
     assigned = _nearest(points, [centres])
@@ -72,7 +72,7 @@ def _seed(points: DataFrame, clusters: int) -> list[Centres]:
 
 
 def _best_centres(points: DataFrame, runs: list[Centres]) -> Centres:
-    """Lloyd's passes for all runs; the centres of the best assignment that left no cluster empty."""
+    """Lloyd's passes for all runs; the centres of the best assignment without an empty cluster."""
     best, best_explained = runs[0], -1
     for done in range(1, MAX_PASSES + 1):
         summary = _nearest(points, runs).groupBy("run", "cluster").agg(
@@ -84,7 +84,7 @@ def _best_centres(points: DataFrame, runs: list[Centres]) -> Centres:
             explained[run] += size * sum(coordinate**2 for coordinate in mean)
             spread[run] += distance
 
-        # The total sum of squares is fixed, so the more the means explain, the tighter the clusters.
+        # The total sum of squares is fixed, so means that explain more have tighter clusters.
         whole = [run for run in means if len(means[run]) == len(runs[run])]
         ranking = sorted(whole, key=lambda run: -explained[run])
         if not ranking:

@@ -25,7 +25,7 @@ from stakeline.runtime.scratch import materialize
 from stakeline.runtime.small_tables import collect_bounded, small_table
 
 FINANCIAL = "financial"
-FIRST_BIN, REFERENCE_BIN, LAST_BIN = -4, -1, 8
+FIRST_BIN, BASE_BIN, LAST_BIN = -4, -1, 8
 
 _ZERO_EIGENVALUE = 1e-11
 _ZERO_LOADING = 1e-7
@@ -167,13 +167,13 @@ def fixed_effects_estimate(panel: DataFrame) -> DataFrame:
 
 
 def event_study_regression(panel: DataFrame) -> DataFrame:
-    """Lead and lag effects of an acquisition, against the wave before it and never-acquired agencies.
+    """Lead and lag effects of an acquisition, against the wave before it and the controls.
 
     Waves beyond ``FIRST_BIN`` and ``LAST_BIN`` are pooled into them. Leads far from zero mean that
     acquired agencies were already on a path of their own.
     """
     event_bin = clamp(F.col("relative_wave"), FIRST_BIN, LAST_BIN)
-    term = F.nullif(event_bin, F.lit(REFERENCE_BIN)).cast("string").alias("term")
+    term = F.nullif(event_bin, F.lit(BASE_BIN)).cast("string").alias("term")
     rows = (
         with_events(panel)
         .where(F.col("is_control") | F.col("event_date").isNotNull())
@@ -191,7 +191,7 @@ def event_study_regression(panel: DataFrame) -> DataFrame:
         estimates += [
             (outcome, number, int(counts.get(str(number), 0)), effects.get(str(number)))
             for number in range(FIRST_BIN, LAST_BIN + 1)
-            if number != REFERENCE_BIN
+            if number != BASE_BIN
         ]
     schema = "outcome string, event_bin int, observations bigint, coefficient double"
     return small_table(panel.sparkSession, estimates, schema)

@@ -90,7 +90,7 @@ def _steps(panel: DataFrame) -> DataFrame:
             F.lead("snapshot_date").over(history).alias("snapshot_date"),
             last.alias("last_star"),
             F.lead(star).over(history).alias("actual_star"),
-            *(F.coalesce(value, F.lit(0.0)).alias(name) for name, value in zip(_FEATURES, features)),
+            *(F.ifnull(value, F.lit(0.0)).alias(name) for name, value in zip(_FEATURES, features)),
         )
         .dropna(subset=["snapshot_date", "last_star"])
         .withColumn("is_target", F.col("snapshot_date") == newest)

@@ -84,7 +84,7 @@ def imputed_ratings(panel: DataFrame, imputations: int = IMPUTATIONS) -> DataFra
 def impute_suppressed_ratings(
     panel: DataFrame, imputations: int = IMPUTATIONS, financial_shift: float = 0.0
 ) -> DataFrame:
-    """Per rating, the fixed-effects estimate pooled over completed panels, beside the published one.
+    """Per rating, the fixed-effects estimate pooled over completed panels, and without them.
 
     ``missing_information`` is the share of the pooled variance that is due to the suppression.
     """

@@ -68,7 +68,8 @@ def synthetic_paths(
     is_own = own_pools[:, None] == pools["pool"]
     members = pools["members"] - is_own
     levels = (pools["level_sum"] - is_own * level) / np.maximum(members, 1)
-    deviation_sums = pools["deviation_sum"] - is_own[:, :, None] * np.nan_to_num(paths - level)[:, None]
+    own_deviations = is_own[:, :, None] * np.nan_to_num(paths - level)[:, None]
+    deviation_sums = pools["deviation_sum"] - own_deviations
     rated = pools["rated"] - is_own[:, :, None] * is_rated[:, None]
     donors = levels[:, :, None] + deviation_sums / np.maximum(rated, 1)
 

@@ -87,7 +87,7 @@ def _traits(rosters: DataFrame) -> DataFrame:
     """The distinct ``trait`` tokens of each owner. Every owner has at least its keyword flag."""
 
     def tagged(kind: str, values: Column) -> Column:
-        return F.transform(F.coalesce(values, F.array()), lambda value: F.concat(F.lit(kind), value))
+        return F.transform(F.coalesce(values, F.array()), lambda word: F.concat(F.lit(kind), word))
 
     stake = F.when(F.col("pct") > 50, "majority").when(F.col("pct") > 0, "minority")
     traits = F.concat(
@@ -99,7 +99,12 @@ def _traits(rosters: DataFrame) -> DataFrame:
     )
     return (
         rosters.select(
-            "owner_id", "owner_name", "owner_type", "role_code", "is_financial", stake.alias("stake")
+            "owner_id",
+            "owner_name",
+            "owner_type",
+            "role_code",
+            "is_financial",
+            stake.alias("stake"),
         )
         .distinct()
         .select("owner_id", F.explode(traits).alias("trait"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stakeline.errors import StakelineError
 from stakeline.functions.text import strip
-from stakeline.functions.values import valid_star
+from stakeline.functions.values import is_finite, valid_star
 from stakeline.operators.calendars import AGENCY_DATE, agency_history
 from stakeline.operators.panel import has_roster
 from stakeline.runtime.scratch import materialize
@@ -27,26 +27,41 @@ def acquisition_propensity(panel: DataFrame) -> DataFrame:
     The model learns from the rows whose next roster is known, and scores the others too. Without
     both kinds of outcome there is nothing to learn, and every propensity is null.
     """
-    star = valid_star("quality_star")
-    is_proprietary = F.lower(strip("declared_ownership_type")).eqNullSafe("proprietary")
-    at_risk = materialize(
-        panel.where(has_roster())
-        .withColumn("acquired_next", F.lead("any_financial_owner").over(agency_history()))
-        .where(~F.col("any_financial_owner"))
-        .select(
-            *AGENCY_DATE,
-            "acquired_next",
-            is_proprietary.cast("double").alias("is_proprietary"),
-            F.coalesce(star, F.lit(NEUTRAL_STAR)).alias("star"),
-            star.isNull().cast("double").alias("is_unrated"),
-            F.log("owner_count").alias("log_owners"),
-        ),
-        "at-risk",
-    )
-    weights = fit_logistic(at_risk, _FEATURES, "acquired_next")
-    propensity = F.lit(None) if weights is None else sigmoid(linear_score(_FEATURES, weights))
-    return at_risk.select(
-        *AGENCY_DATE, "acquired_next", propensity.cast("double").alias("propensity")
+    return _score_rosters(panel).select(*AGENCY_DATE, "acquired_next", "propensity")
+
+
+def covariate_balance(panel: DataFrame) -> DataFrame:
+    """How agencies about to be acquired differ from the others, before and after weighting.
+
+    The others are weighted by their odds of being acquired. Differences are in standard deviations,
+    and below 0.1 counts as balanced. Covariates that the model never saw are the harder test.
+    """
+    unseen = {
+        "survey_star": valid_star("survey_star"),
+        "last_star_change": F.when(is_finite("quality_star_delta"), F.col("quality_star_delta")),
+        "largest_stake": F.when(F.col("max_owner_pct").between(0, 100), F.col("max_owner_pct")),
+    }
+    is_acquired, value = F.col("acquired_next"), F.col("value")
+    odds = F.when(~is_acquired, F.try_divide("propensity", 1 - F.col("propensity")))
+
+    def difference(mean: str) -> Column:
+        return F.try_divide(F.col("acquired_mean") - F.col(mean), "spread")
+
+    return (
+        _score_rosters(panel.withColumns(unseen), *unseen)
+        .unpivot(["acquired_next", "propensity"], [*_FEATURES, *unseen], "covariate", "value")
+        .dropna(subset=["acquired_next", "value"])
+        .groupBy("covariate")
+        .agg(
+            F.col("covariate").isin(_FEATURES).alias("is_in_model"),
+            F.avg(F.when(is_acquired, value)).alias("acquired_mean"),
+            F.avg(F.when(~is_acquired, value)).alias("other_mean"),
+            F.try_divide(F.sum(odds * value), F.sum(odds)).alias("weighted_mean"),
+            F.stddev_pop(value).alias("spread"),
+        )
+        .withColumn("raw_difference", difference("other_mean"))
+        .withColumn("weighted_difference", difference("weighted_mean"))
+        .drop("spread")
     )
 
 
@@ -89,6 +104,29 @@ def sigmoid(score: Column) -> Column:
     return 1 / (1 + F.exp(-score))
 
 
+def _score_rosters(panel: DataFrame, *carried: str) -> DataFrame:
+    star = valid_star("quality_star")
+    is_proprietary = F.lower(strip("declared_ownership_type")).eqNullSafe("proprietary")
+    at_risk = materialize(
+        panel.where(has_roster())
+        .withColumn("acquired_next", F.lead("any_financial_owner").over(agency_history()))
+        .where(~F.col("any_financial_owner"))
+        .select(
+            *AGENCY_DATE,
+            *carried,
+            "acquired_next",
+            is_proprietary.cast("double").alias("is_proprietary"),
+            F.coalesce(star, F.lit(NEUTRAL_STAR)).alias("star"),
+            star.isNull().cast("double").alias("is_unrated"),
+            F.log("owner_count").alias("log_owners"),
+        ),
+        "at-risk",
+    )
+    weights = fit_logistic(at_risk, _FEATURES, "acquired_next")
+    propensity = F.lit(None) if weights is None else sigmoid(linear_score(_FEATURES, weights))
+    return at_risk.withColumn("propensity", propensity.cast("double"))
+
+
 def _objective(
     cells: DataFrame, features: Sequence[str], weights: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:

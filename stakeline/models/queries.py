@@ -54,6 +54,11 @@ def acquisition_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     return propensity.acquisition_propensity(History.from_tables(spark, data_dir).panel())
 
 
+def covariate_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether weighting by propensity makes other agencies comparable to the acquired ones."""
+    return propensity.covariate_balance(History.from_tables(spark, data_dir).panel())
+
+
 def financial_owner_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every owner's chance of being financial, learnt from hand-checked labels."""
     rosters = History.from_tables(spark, data_dir).rosters()

@@ -49,7 +49,11 @@ def ownership_communities(
     state = IterationState("community-labels")
     ties = state.advance(
         lookup(held, shared_owners, _OWNER).select(
-            *AGENCY_DATE, "owner_id", "portfolio", weight.alias("weight"), F.col("ccn").alias("label")
+            *AGENCY_DATE,
+            "owner_id",
+            "portfolio",
+            weight.alias("weight"),
+            F.col("ccn").alias("label"),
         )
     )
     for _ in range(max_passes):

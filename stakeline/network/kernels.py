@@ -22,7 +22,7 @@ _CONVERGED = 1e-13
 
 
 def merge_edges(edges: pd.DataFrame, scope: Sequence[str]) -> pd.DataFrame:
-    """Edges that connect the same nodes, each from a node straight to the lowest that it reaches."""
+    """Edges that connect the same nodes, each from a node straight to the lowest it reaches."""
     nodes, high, low = _number_nodes(edges[list(scope)], edges["high"], edges["low"])
     root = _lowest_connected(high, low)
     stars = nodes.rename(columns={"node": "high"}).assign(low=nodes["node"].to_numpy()[root])
@@ -33,7 +33,7 @@ def raise_flows(inputs: pd.DataFrame) -> pd.DataFrame:
     """Pass shares along stake inputs until they stop rising or a fixed amount of work is spent.
 
     Inputs that are elsewhere can only add to a share, so no flow overshoots. Connected parts drop
-    out as they settle, which makes thousands of sweeps round a tight ring cheap.
+    out as they settle, which makes thousands of sweeps around a tight ring cheap.
     """
     sources = inputs["source"].fillna(inputs["node"])
     _, node, source = _number_nodes(inputs[["snapshot_date"]], inputs["node"], sources)

@@ -53,7 +53,7 @@ class History:
     def from_frames(
         cls, releases: Mapping[str, Sequence[DataFrame]], fields: FieldsBySource = ALL_FIELDS
     ) -> History:
-        """The history held in frames with headers as published, ``snapshot_date`` and ``row_ord``."""
+        """The history held in frames with published headers, ``snapshot_date`` and ``row_ord``."""
 
         def read(key: str) -> DataFrame | None:
             return union_snapshots(map(normalize_headers, releases.get(key, ())), fields[key])

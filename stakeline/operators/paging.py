@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stakeline.runtime.scratch import materialize
 from stakeline.runtime.skew import keep_first, lookup, top_rows
-from stakeline.sources.pages import PAGE_SLOT, PULL, page_records
+from stakeline.sources.pages import PAGE_SLOT, PULL, count_records, page_records
 
 OFFSETS_PER_BLOCK = 1_000_000
 
@@ -18,9 +18,9 @@ def counting_pages(decoded: DataFrame) -> DataFrame:
     return keep_first(decoded, PAGE_SLOT, [F.col("record_count").isNull(), "page_id"])
 
 
-def page_index(decoded: DataFrame) -> DataFrame:
-    """:func:`counting_pages` without any content, stored so that bodies are parsed only once."""
-    sizes = decoded.select(*PAGE_SLOT, "page_id", "page_size", "record_count")
+def page_index(landed: DataFrame) -> DataFrame:
+    """The sizes of the :func:`counting_pages`, stored so that bodies are parsed only once."""
+    sizes = count_records(landed).select(*PAGE_SLOT, "page_id", "page_size", "record_count")
     return materialize(counting_pages(sizes), "page-index")
 
 
@@ -41,7 +41,7 @@ def limit_pages(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
     """Mark the counting pages that belong to their pull.
 
     ``in_scan`` holds up to and including the first short page; a gap or an unreadable offset ends
-    nothing. ``in_capped_scan`` also stops after ``max_pages`` offsets, where 0 and None mean no cap.
+    nothing. ``in_capped_scan`` also stops after ``max_pages`` offsets; 0 and None mean no cap.
     ``has_end`` tells whether the pull has a short page at all.
     """
     count = F.col("record_count")

@@ -11,7 +11,7 @@ from stakeline.operators.history import History
 from stakeline.runtime.scratch import materialize, new_folder
 from stakeline.runtime.small_tables import report
 from stakeline.sources import catalogs
-from stakeline.sources.pages import PAGE_SLOT, decode_pages, unreadable_pages
+from stakeline.sources.pages import PAGE_SLOT, count_records, decode_pages, unreadable_pages
 from stakeline.sources.tables import read_snapshot_tables, read_table
 
 SMOKE_TEST_PAGES = 2
@@ -76,10 +76,10 @@ def dataset_id_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of every landed record, once despite retries. Unreadable pages are reported."""
-    decoded = _decoded_pages(spark, data_dir)
-    unreadable = unreadable_pages(decoded).select("page_id", *PAGE_SLOT)
+    landed = _pages(spark, data_dir)
+    unreadable = unreadable_pages(count_records(landed)).select("page_id", *PAGE_SLOT)
     report(unreadable, new_folder(spark, "report"), "unreadable responses")
-    return paging.scan_pages(decoded)
+    return paging.scan_pages(decode_pages(landed))
 
 
 def scan_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def scan_data_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def limit_pages(spark: SparkSession, data_dir: str, max_pages: int = SMOKE_TEST_PAGES) -> DataFrame:
     """Whether each offset belongs to its pull, without a page cap and with one."""
-    limited = paging.limit_pages(paging.page_index(_decoded_pages(spark, data_dir)), max_pages)
+    limited = paging.limit_pages(paging.page_index(_pages(spark, data_dir)), max_pages)
     return limited.select(
         *PAGE_SLOT,
         F.when(F.col("record_count").isNotNull(), F.col("page_id")).alias("page_id"),
@@ -106,7 +106,7 @@ def limit_pages(spark: SparkSession, data_dir: str, max_pages: int = SMOKE_TEST_
 
 def page_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each pull has all its pages: none unreadable, no holes, and a proper end."""
-    index = paging.page_index(_decoded_pages(spark, data_dir))
+    index = paging.page_index(_pages(spark, data_dir))
     return paging.page_completeness_audit(paging.limit_pages(index))
 
 
@@ -276,13 +276,13 @@ def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.source_outcomes(registry, documents, catalogs.scan_catalogs(documents))
 
 
-def _decoded_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_pages(read_table(spark, data_dir, "api_pages"))
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "api_pages")
 
 
 def _records(spark: SparkSession, data_dir: str, portal: str) -> DataFrame:
-    records = paging.scan_records(_decoded_pages(spark, data_dir).where(F.col("portal") == portal))
-    return records.drop("portal").withColumn("record", F.to_json("record"))
+    decoded = decode_pages(_pages(spark, data_dir).where(F.col("portal") == portal))
+    return paging.scan_records(decoded).drop("portal").withColumn("record", F.to_json("record"))
 
 
 def _release_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ WITH variants AS (
     JOIN variants ON dropped_phrase <> phrase
 ), panels AS (
     SELECT dropped_phrase, ccn, hit IS NOT NULL AS flag,
-           lag(hit IS NOT NULL) OVER (PARTITION BY dropped_phrase, ccn ORDER BY snapshot_date) AS was
+           lag(hit IS NOT NULL)
+               OVER (PARTITION BY dropped_phrase, ccn ORDER BY snapshot_date) AS was
     FROM conform_quality
     JOIN variants ON true
     LEFT JOIN flagged USING (dropped_phrase, ccn, snapshot_date)

@@ -136,7 +136,7 @@ def plan_pull(
     fields: FieldsBySource | None = None,
     only: Sequence[str] | None = None,
 ) -> PullPlan:
-    """Decode the pages of the saved dataset ids once, and judge each snapshot by their sizes."""
+    """Decode the pages of the saved dataset ids once, and assess each snapshot by their sizes."""
     resolved = load_resolved(project).select("source_key", *PULL)
     if only is not None:
         resolved = resolved.where(F.col("source_key").isin(*only))
@@ -166,13 +166,13 @@ def plan_pull(
     by_snapshot = defaultdict(list)
     for row in collect_bounded(resolved.join(per_header, PULL, "left"), "snapshot headers"):
         by_snapshot[row.source_key, row.pull_date].append(row)
-    judged = [
-        _judge(by_snapshot[key], (fields or {}).get(key[0], ())) for key in sorted(by_snapshot)
+    assessed = [
+        _assess(by_snapshot[key], (fields or {}).get(key[0], ())) for key in sorted(by_snapshot)
     ]
-    return PullPlan(page_records(counting), judged)
+    return PullPlan(page_records(counting), assessed)
 
 
-def _judge(headers: list[Row], fields: Sequence[Field]) -> PlannedSnapshot:
+def _assess(headers: list[Row], fields: Sequence[Field]) -> PlannedSnapshot:
     """The verdict on one snapshot, from the figures of the pages that hold each of its headers."""
     first = headers[0]
     raw_headers = tuple(sorted(row.raw_header for row in headers if row.raw_header is not None))

@@ -38,7 +38,7 @@ def pull_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pull as the refresh runs it, which also rejects a snapshot that lacks a required field."""
+    """The pull as the refresh runs it, which also rejects a snapshot without a required field."""
     project = Project.in_scratch(spark)
     _discover(project, data_dir)
     return pull(project, read_table(spark, data_dir, "api_pages"), fields=PANEL_FIELDS)

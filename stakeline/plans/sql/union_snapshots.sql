@@ -15,7 +15,8 @@ WITH cells AS (
     SELECT *, upper(regexp_replace(raw_value, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')) AS text,
            regexp_replace(text, '\.0$', '') AS bare,
            TRY_CAST(regexp_extract(replace(text, ',', ''),
-               '^\s*([+-]?((\d+\.?\d*|\.\d+)(E[+-]?\d+)?|INF|INFINITY))\s*$', 1) AS DOUBLE) AS number
+               '^\s*([+-]?((\d+\.?\d*|\.\d+)(E[+-]?\d+)?|INF|INFINITY))\s*$', 1
+           ) AS DOUBLE) AS number
     FROM bound
 ), archived AS (
     SELECT row_ord,

@@ -50,12 +50,12 @@ def unreadable_documents(documents: DataFrame) -> DataFrame:
 def extract_distribution_id(distribution: Column) -> Column:
     """The id in a ``pdc`` item's distributions.
 
-    An entry refers to its data by ``identifier`` or, where that is blank, ``%Ref:downloadURL``.
-    The first reference that is a string or a non-empty list decides. A list holds the id in its
+    An entry points to its data by ``identifier`` or, where that is blank, ``%Ref:downloadURL``.
+    The first pointer that is a string or a non-empty list decides. A list holds the id in its
     first element, and gives null if it is not there.
     """
 
-    def reference(entry: Column) -> Column:
+    def pointer(entry: Column) -> Column:
         identifier = J.member(entry, "identifier")
         download = J.member(entry, "%Ref:downloadURL")
         return F.when(J.is_blank(identifier), download).otherwise(identifier)
@@ -70,7 +70,7 @@ def extract_distribution_id(distribution: Column) -> Column:
     entries = F.transform(
         distribution, lambda node: J.as_object(node, ["identifier", "%Ref:downloadURL"])
     )
-    return F.get(F.transform(F.filter(F.transform(entries, reference), decides), named_id), 0)
+    return F.get(F.transform(F.filter(F.transform(entries, pointer), decides), named_id), 0)
 
 
 def extract_dataset_uuid(distribution: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakeline.functions.evaluation import evaluate_once
+from stakeline.functions.evaluation import evaluate_once, with_value
 from stakeline.functions.json_values import STRING_CONTENT, parse_strictly
 from stakeline.home_health import DCAT, PDC
 
@@ -27,36 +27,27 @@ def decode_pages(pages: DataFrame) -> DataFrame:
     Both are null for an unreadable response, which is never mistaken for an empty page. ``pdc``
     keeps its records under ``results``; ``dcat`` sends them bare or under ``data``.
     """
-    body = F.col("body")
-    is_fragile = F.col("_is_fragile")
-    text = F.col("_text")
-    enveloped = F.when(text.rlike(r"\A\s*+\["), F.concat(F.lit('{"data":'), text, F.lit("}")))
-    by_portal = F.when(F.col("portal") == PDC, _records_under(text, "results")).when(
-        F.col("portal") == DCAT, _records_under(enveloped.otherwise(text), "data")
-    )
+    body, is_fragile = F.col("body"), F.col("_is_fragile")
     marked = F.regexp_replace(body, _UP_TO_FRAGILE_NUMBER, f'$1"{_NUMBER_MARK}$2"')
-    found = F.col("_found")
-    records = (
-        F.when(F.exists(found, F.isnull), None)
-        .when(is_fragile, F.transform(found, _unmark_numbers))
-        .otherwise(found)
-    )
-    return (
-        pages.withColumn("_is_fragile", body.rlike(rf":\s*+{_FRAGILE_NUMBER}"))
-        .withColumn("_text", F.when(is_fragile, marked).otherwise(body))
-        .withColumn("_found", evaluate_once(by_portal))
-        .select(*pages.columns, records.alias("records"))
-        .withColumn("record_count", F.array_size("records").cast("bigint"))
-    )
+    flagged = pages.withColumn("_is_fragile", body.rlike(rf":\s*+{_FRAGILE_NUMBER}"))
+    parsed = _parse(flagged, F.when(is_fragile, marked).otherwise(body), "map<string, string>")
+    records = F.col("records")
+    unmarked = F.when(is_fragile, F.transform(records, _unmark_numbers)).otherwise(records)
+    return parsed.withColumn("records", unmarked).drop("_is_fragile")
+
+
+def count_records(pages: DataFrame) -> DataFrame:
+    """:func:`decode_pages` without ``records``. Skipping over their fields is much faster."""
+    return _parse(pages, F.col("body"), "struct<>").drop("records")
 
 
 def unreadable_pages(decoded: DataFrame) -> DataFrame:
-    """The responses that :func:`decode_pages` could not read, as they landed."""
+    """The decoded or counted responses that could not be read, as they landed."""
     return decoded.where(F.col("record_count").isNull()).drop("records", "record_count")
 
 
 def page_records(decoded: DataFrame) -> DataFrame:
-    """One row per record, with its ``position`` on the page. A repeated field keeps its last value."""
+    """One row per record, with its ``position``. A repeated field keeps its last value."""
     record = F.col("record")
     names = F.map_keys(record)
     last_entries = F.filter(
@@ -73,12 +64,24 @@ def page_records(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _records_under(text: Column, name: str) -> Column:
-    envelope = parse_strictly(text, f"struct<{name}: array<map<string, string>>>")
-    return F.transform(
-        F.array(envelope),
-        lambda found: F.when(found.isNotNull(), F.coalesce(found[name], F.array())),
-    )[0]
+def _parse(pages: DataFrame, body: Column, record_type: str) -> DataFrame:
+    def records_under(name: str, text: Column) -> Column:
+        envelope = parse_strictly(text, f"struct<{name}: array<{record_type}>>")
+        return with_value(
+            envelope, lambda value: F.when(value.isNotNull(), F.coalesce(value[name], F.array()))
+        )
+
+    text, found = F.col("_text"), F.col("_found")
+    enveloped = F.when(text.rlike(r"\A\s*+\["), F.concat(F.lit('{"data":'), text, F.lit("}")))
+    by_portal = F.when(F.col("portal") == PDC, records_under("results", text)).when(
+        F.col("portal") == DCAT, records_under("data", enveloped.otherwise(text))
+    )
+    return (
+        pages.withColumn("_text", body)
+        .withColumn("_found", evaluate_once(by_portal))
+        .select(*pages.columns, F.when(~F.exists(found, F.isnull), found).alias("records"))
+        .withColumn("record_count", F.array_size("records").cast("bigint"))
+    )
 
 
 def _unmark_numbers(record: Column) -> Column:

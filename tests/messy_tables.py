@@ -16,7 +16,8 @@ PULL_DATES = [quarter(n) for n in (24, 25, 26, 27)]
 
 AGENCIES = 24
 STARS = ["1", "2.5", "3", "3", "3", "3.5", "3.5", "4", "\xa04.5", "5.", "+.3e1"]
-ODD_NUMBERS = [None, "", "-", "Not Available", "NaN", "3f", "0x1p1", "50%", "4,5", "0", "-2", "3\n1"]
+SUPPRESSED = [None, "", "-", "Not Available"]
+ODD_NUMBERS = [*SUPPRESSED, "NaN", "3f", "0x1p1", "50%", "4,5", "0", "-2", "3\n1"]
 STAKES = ["100", "51", "62.5", "50", "49.995", "25", "33.335", "0", "1,000", "-INF", "", None]
 OWNER_TYPES = [
     *["INDIVIDUAL"] * 9,
@@ -45,7 +46,8 @@ NAMES = [
     " ".join(f"partner{n}" for n in range(2, 41)),
     None,
 ]
-DAYS = ["2023-02-28", "02/29/2024", " 2024-07-01\t", "2023-02-30", "2/3/2023", "0000-01-01", "", None]
+REAL_DAYS = ["2023-02-28", "02/29/2024", " 2024-07-01\t"]
+DAYS = [*REAL_DAYS, "2023-02-30", "2/3/2023", "0000-01-01", "", None]
 UUIDS = [f"{n:08x}-aaaa-BBBB-cccc-0123456789ab" for n in range(12)]
 
 
@@ -75,7 +77,8 @@ def _ccn(rng: random.Random, agency: int) -> str | None:
 
 
 def _enrollment(rng: random.Random, number: int) -> str | None:
-    return rng.choice([*["E{}"] * 20, " E{}\xa0", "e{}", " ", "?"]).format(number).strip("?") or None
+    spelling = rng.choice([*["E{}"] * 20, " E{}\xa0", "e{}", " ", "?"])
+    return spelling.format(number).strip("?") or None
 
 
 def _star(rng: random.Random) -> str | None:
@@ -178,7 +181,7 @@ def _catalogs(rng: random.Random) -> list[dict]:
         '{"identifier": "inside a string"}',
         {},
         {"identifier": 5, "%Ref:downloadURL": "not reached"},
-        {"identifier": "", "%Ref:downloadURL": "from reference"},
+        {"identifier": "", "%Ref:downloadURL": "from download"},
         {"identifier": [], "%Ref:downloadURL": [{"identifier": "from list"}, {"identifier": "no"}]},
         {"identifier": None, "%Ref:downloadURL": [{"identifier": 3}]},
         {"%Ref:downloadURL": []},
@@ -190,7 +193,9 @@ def _catalogs(rng: random.Random) -> list[dict]:
 
     def filler():
         item = {
-            "title": rng.choice(["Agency Ratings (old)", "Ex-Owner list", 'Say "$1" \\', "", 5, None]),
+            "title": rng.choice(
+                ["Agency Ratings (old)", "Ex-Owner list", 'Say "$1" \\', "", 5, None]
+            ),
             "modified": rng.choice(["2020-01-01", "2020-01-01", "2020-06", 2030, None]),
             "distribution": rng.choice([rng.sample(entries, 3)] * 5 + [None, "[1]", {"a": 1}]),
         }
@@ -242,7 +247,10 @@ def _pages(rng: random.Random, snapshots: dict[str, list[dict]]) -> list[dict]:
             ("pdc", published("quality_snapshots", {"PRVDR NUM": ccn, "Star-Rating": star})),
             ("dcat", published("owner_snapshots", {
                 "EnrollmentID": "enrollment_id", "Type (Owner)": "type_owner", **owner_id})),
-            ("dcat", published("enrollment_snapshots", {enrollment: "enrollment_id", "CCN": "ccn"})),
+            (
+                "dcat",
+                published("enrollment_snapshots", {enrollment: "enrollment_id", "CCN": "ccn"}),
+            ),
             ("pdc", odd * 6 + ['{"a": 1}'] * (turn == 1)),
             ("pdc", [["{}"], [], odd, odd * 9][turn]),
             ("ftp", odd),
@@ -250,7 +258,8 @@ def _pages(rng: random.Random, snapshots: dict[str, list[dict]]) -> list[dict]:
         for number, (portal, records) in enumerate(datasets):
             for offset in range(0, len(records) + 25, 10):
                 array = f"[{', '.join(records[offset : offset + rng.choice([10, 10, 10, 13])])}]"
-                shapes = ['{"results": %s, "data": 1}'] if portal == "pdc" else ["\n%s", '{"data":%s}']
+                is_pdc = portal == "pdc"
+                shapes = ['{"results": %s, "data": 1}'] if is_pdc else ["\n%s", '{"data":%s}']
                 good = rng.choice(shapes) % array if offset < len(records) else "{}"
                 attempts = [[good]] * 3 + [[rng.choice(broken), good], [good, '{"data": null}']]
                 if number >= 3 and turn == 3:
@@ -284,7 +293,11 @@ def _archive(rng: random.Random) -> list[dict]:
         ("hha_quality", 5, {}),
         ("hha_owners", 0, {"ENRLMT_ID": "link", "Pct. Ownership": "star"}),
         ("hha_owners", 1, {"EnrollmentID": "link", "Associate ID": "star", "Owner Type": "text"}),
-        ("hha_owners", 3, {"enrollment id": "link", "Role Text Owner": "text", "type owner": "text"}),
+        (
+            "hha_owners",
+            3,
+            {"enrollment id": "link", "Role Text Owner": "text", "type owner": "text"},
+        ),
         ("hha_enrollments", 1, {"Enrollment ID": "link", "CCN": "key"}),
         ("hha_enrollments", 2, {"Enrollment ID": "link", "Provider Number": "key"}),
         ("hha_enrollments", 3, {"Enrollment ID": "link", "Certification #": "key"}),
@@ -293,7 +306,8 @@ def _archive(rng: random.Random) -> list[dict]:
     rows = []
     for source, number, headers in releases:
         for _ in range(14):
-            cells = [(h, values[kind]()) for h, kind in [*headers.items()] * 2 if rng.random() < 0.7]
+            twice = [*headers.items()] * 2
+            cells = [(header, values[kind]()) for header, kind in twice if rng.random() < 0.7]
             cells = [{"raw_header": h, "raw_value": v} for h, v in [*cells, (None, "x")]] + [None]
             rng.shuffle(cells)
             cells = rng.choice([cells] * 10 + [[], None])

@@ -115,9 +115,13 @@ def test_suggestions_equal_a_search_over_all_titles(spark, data_dir):
         if source["reason"] != "no_match":
             continue
         wanted, place = source["title_match"], (source["portal"], source["pull_date"])
-        titles = [i["title"] for i in items if i["title"] and (i["portal"], i["pull_date"]) == place]
-        scores = {t: 1 - Fraction(edit_distance(wanted, t), max(len(wanted), len(t))) for t in titles}
-        close = sorted((-score, title) for title, score in scores.items() if score >= Fraction(3, 10))
+        listed = [item["title"] for item in items if (item["portal"], item["pull_date"]) == place]
+        titles = [title for title in listed if title]
+        scores = {
+            title: 1 - Fraction(edit_distance(wanted, title), max(len(wanted), len(title)))
+            for title in titles
+        }
+        close = sorted((-score, title) for title, score in scores.items() if 10 * score >= 3)
         found = [(title, float(-score), "similar") for score, title in close] or [
             (title, None, "first_word")
             for title in scores

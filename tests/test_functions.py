@@ -1,5 +1,6 @@
 import datetime as dt
 import math
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +56,12 @@ def test_identifiers_are_repaired(check):
     )
 
 
+def test_every_short_identifier_is_padded_like_zfill(check):
+    alphabet = "0-.\U00020000"
+    written = ["".join(raw) for size in range(1, 8) for raw in product(alphabet, repeat=size)]
+    check(values.clean_identifier, {raw: raw.removesuffix(".0").zfill(6) for raw in written})
+
+
 def test_identifiers_may_be_numbers_or_wider(check):
     check(values.clean_identifier, {197001: "197001", 12: "000012"}, "bigint")
     check(values.clean_identifier, {197001.0: "197001"}, "double")
@@ -108,7 +115,8 @@ def test_labels_are_never_blank(check):
 def test_strict_parsing_takes_exactly_one_value_of_the_schema(check):
     # The malformed texts are made up for the test.
     malformed = ["[1", "[1] x", "[1],[2]", '["a"]', "{}", "['1']", "[1,]", "[1]]}", "", None]
-    check(lambda body: parse_strictly(body, "array<int>"), {" [1]\n": [1]} | dict.fromkeys(malformed))
+    expected = {" [1]\n": [1]} | dict.fromkeys(malformed)
+    check(lambda body: parse_strictly(body, "array<int>"), expected)
 
 
 def test_draws_have_their_distribution(spark):

@@ -36,8 +36,8 @@ def panel_of(folder: str) -> list[tuple]:
     return [tuple(row.values()) for row in defined("build_panel", folder)]
 
 
-def as_table_rows(folder: str, source: str, date: dt.date, records: list[dict]) -> list[dict] | None:
-    """One release's records in the layout of its snapshot table; None if it lacks a required field."""
+def as_table_rows(folder: str, source: str, date: dt.date, records: list[dict]) -> list | None:
+    """A release's records in the layout of its snapshot table; None without a required field."""
     columns = {snake_case_name(header): header for record in records for header in record}
     rows = [{"row_ord": n, "snapshot_date": date} for n in range(len(records))]
     for field in defined("field_aliases", folder):
@@ -115,7 +115,8 @@ def test_records_as_json_hold_the_same_fields_as_the_long_form(spark, data_dir):
     scanned = scan_result_pages(spark, data_dir).union(scan_data_pages(spark, data_dir)).collect()
     expected = records_by_page(data_dir)
     assert all(json.loads(row.record) == expected[row.page_id][row.row_ord] for row in scanned)
-    assert len(scanned) == sum(page["record_count"] or 0 for page in defined("limit_pages", data_dir))
+    pages = defined("limit_pages", data_dir)
+    assert len(scanned) == sum(page["record_count"] or 0 for page in pages)
 
 
 def test_an_increment_marks_what_differs_from_the_earlier_panel(spark, data_dir, tmp_path):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from support import assert_same_rows, data_folder, defined, quarter, read_rows, rows_of
 
+from stakeline.analysis.events import pooled_cohort_effects
 from stakeline.home_health import RATINGS
 from stakeline.models import (
     bootstrap,
@@ -36,7 +37,7 @@ def make_panel(spark):
         """A panel from (agency, wave, is financial, rating) in which both ratings are equal."""
         return small_table(
             spark,
-            [(str(ccn), quarter(wave), 1, flag, star, star, None) for ccn, wave, flag, star in rows],
+            [(str(n), quarter(wave), 1, flag, star, star, None) for n, wave, flag, star in rows],
             "ccn string, snapshot_date date, owner_count bigint, any_financial_owner boolean, "
             "quality_star double, survey_star double, declared_ownership_type string",
         )
@@ -46,7 +47,7 @@ def make_panel(spark):
 
 @pytest.fixture(scope="module")
 def planted(make_panel):
-    """A quarter of 400 agencies are acquired and lose half a star. A fifth of ratings are missing."""
+    """Of 400 agencies, 100 are acquired and lose half a star. A fifth of ratings are missing."""
     rng = np.random.default_rng(0)
     rows = []
     for agency in range(400):
@@ -83,7 +84,8 @@ def test_fixed_effects_equal_a_regression_on_all_dummies(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "is_financial", [lambda agency, wave: agency == 0, lambda agency, wave: wave > 0, lambda *_: False]
+    "is_financial",
+    [lambda agency, wave: agency == 0, lambda agency, wave: wave > 0, lambda *_: False],
 )
 def test_an_effect_that_agencies_or_dates_explain_is_null(make_panel, is_financial):
     rows = [(a, w, is_financial(a, w), 1.0 + a * w % 4) for a in range(3) for w in range(3)]
@@ -129,6 +131,31 @@ def test_propensities_meet_the_conditions_of_the_penalized_optimum(spark, data_d
     assert x @ weights == pytest.approx(log_odds) and gradient == pytest.approx(0, abs=1e-8)
 
 
+def test_weighting_removes_a_planted_preference_of_acquirers(make_panel):
+    rng = np.random.default_rng(0)
+    stars = rng.uniform(1, 5, 3000)
+    is_acquired = rng.random(3000) < 1 / (1 + np.exp(3 - 0.6 * stars))
+    rows = [(n, 0, False, star) for n, star in enumerate(stars)]
+    rows += [(n, 1, bool(flag), None) for n, flag in enumerate(is_acquired)]
+    unusable = {"quality_star_delta": F.lit(math.inf), "max_owner_pct": F.lit(1000.0)}
+    balance = propensity.covariate_balance(make_panel(rows).withColumns(unusable))
+    found = {row.covariate: row for row in balance.collect()}
+
+    gap = (stars[is_acquired].mean() - stars[~is_acquired].mean()) / stars.std()
+    assert gap > 0.5 and found["star"].raw_difference == pytest.approx(gap)
+    assert abs(found["star"].weighted_difference) < 0.05
+    assert abs(found["survey_star"].weighted_difference) < 0.05
+    assert found["log_owners"].raw_difference is None and "largest_stake" not in found
+
+
+def test_pooled_cohorts_recover_a_planted_effect_and_no_earlier_trend(planted):
+    estimates = pooled_cohort_effects(planted).where(F.col("outcome") == "quality_star").collect()
+    assert {row.relative_wave for row in estimates} == set(range(-7, 7)) - {-1}
+    for row in estimates:
+        truth = PLANTED_EFFECT if row.relative_wave >= 0 else 0
+        assert abs(row.effect - truth) < 3.5 * row.std_error < 0.25
+
+
 def test_propensities_are_null_unless_both_outcomes_occur(make_panel):
     scored = propensity.acquisition_propensity(make_panel([(1, w, False, 3.0) for w in range(2)]))
     assert rows_of(scored, "acquired_next", "propensity") == [(False, None), (None, None)]
@@ -282,7 +309,11 @@ def test_draws_predict_held_out_ratings_with_an_honest_spread(large_panel):
         .where(F.col("outcome") == "quality_star")
         .join(large_panel.where(truth.between(1, 5)), ["ccn", "snapshot_date"])
         .groupBy("ccn", "snapshot_date", truth)
-        .agg(F.avg("rating").alias("guess"), F.min("rating").alias("low"), F.max("rating").alias("high"))
+        .agg(
+            F.avg("rating").alias("guess"),
+            F.min("rating").alias("low"),
+            F.max("rating").alias("high"),
+        )
     )
     error, spread, covered, lowest, highest = checked.agg(
         F.sqrt(F.avg(F.pow(F.col("guess") - truth, 2))),
@@ -312,7 +343,8 @@ def test_synthetic_controls_recover_a_planted_effect_and_placebos_show_none(plan
 
 def test_without_an_effect_placebo_p_values_are_spread_evenly(planted):
     restored = F.col("quality_star") - PLANTED_EFFECT * F.col("any_financial_owner").cast("int")
-    found = synthetic_control.synthetic_control_effects(planted.withColumn("quality_star", restored))
+    unaffected = planted.withColumn("quality_star", restored)
+    found = synthetic_control.synthetic_control_effects(unaffected)
     p_values = found.toPandas().p_value.dropna()
     assert p_values.mean() == pytest.approx(0.5, abs=0.1) and (p_values < 0.1).mean() < 0.2
 

@@ -107,7 +107,8 @@ def test_chains_by_owner_name(spark, data_dir):
         by_id = chains_of(rows)
         for ccn, chain in chains_of(rows, "name_key").items():
             id_chains = {min(by_id[member]) for member in chain}
-            expected.append((date, ccn, min(chain), len(chain), len(id_chains), chain == by_id[ccn]))
+            is_same = chain == by_id[ccn]
+            expected.append((date, ccn, min(chain), len(chain), len(id_chains), is_same))
     assert_same_rows(queries.chains_by_owner_name(spark, data_dir).collect(), expected)
 
 
@@ -203,9 +204,12 @@ def test_a_deep_ladder_over_many_tasks_takes_few_passes(holding_tables, passes,
 def test_tight_rings_settle_at_their_smallest_solution_in_few_passes(holding_tables, passes):
     slow = [("A", "fund", 0.1), ("A", "B", 99.5), ("B", "A", 100)]
     saturating = [("C", "fund", 0.001), ("C", "C", 100)]
-    branching = [("D", "fund", 0.5), ("D", "E", 50), ("D", "F", 49), ("E", "D", 100), ("F", "D", 100)]
-    mutual = [(a, b, 49.5) for a in "GHI" for b in "GHI" if a != b] + [(a, "fund", 0.3) for a in "GHI"]
-    stakes = ladders.effective_financial_stake(*holding_tables(slow + saturating + branching + mutual))
+    branching = [("D", "fund", 0.5), ("D", "E", 50), ("D", "F", 49)]
+    branching += [("E", "D", 100), ("F", "D", 100)]
+    mutual = [(a, b, 49.5) for a in "GHI" for b in "GHI" if a != b]
+    mutual += [(a, "fund", 0.3) for a in "GHI"]
+    tables = holding_tables(slow + saturating + branching + mutual)
+    stakes = ladders.effective_financial_stake(*tables)
     expected = dict.fromkeys("AB", 0.2) | dict.fromkeys("DEF", 0.5) | dict.fromkeys("GHI", 0.3)
     shares = dict(rows_of(stakes, "ccn", "financial_share"))
     assert shares == pytest.approx(expected | {"C": 1.0}, abs=1e-6)
@@ -224,7 +228,8 @@ def test_communities_recover_roll_ups_under_a_national_owner(holding_tables):
     agencies = [(group, f"{group}-{n}") for group in range(12) for n in range(3 + group % 5)]
     stakes = [(ccn, f"officer {group}/{seat}", 0) for group, ccn in agencies for seat in range(2)]
     stakes += [(ccn, "national", 0) for _, ccn in agencies]
-    stakes += [("0-0", "bridge", 0), ("1-0", "bridge", 0), ("solo", "national", 0), ("off", None, 0)]
+    stakes += [("0-0", "bridge", 0), ("1-0", "bridge", 0)]
+    stakes += [("solo", "national", 0), ("off", None, 0)]
     found = communities.ownership_communities(holding_tables(stakes)[0])
     expected = [(ccn, f"{g}-0", 3 + g % 5) for g, ccn in agencies]
     expected += [("solo", "solo", 1), ("off", "off", 1)]
@@ -256,9 +261,11 @@ def similar_sets(sets: dict, threshold: Fraction) -> list[tuple]:
 def test_no_similar_name_of_any_length_is_missed(spark, threshold):
     rng = random.Random(0)
     stems = ["".join(rng.choices("abcdefg\U00020000", k=length)) for length in range(3, 80)]
-    names = {stem[cut:] + tail for stem in stems for cut in (0, 1, 4, 12) for tail in ("", "x", "yz")}
+    tails = ("", "x", "yz")
+    names = {stem[cut:] + tail for stem in stems for cut in (0, 1, 4, 12) for tail in tails}
     trigrams = {n: {n[i : i + 3] for i in range(len(n) - 2)} for n in names if len(n) >= 3}
-    found = pairs.similar_owner_names(small_table(spark, zip(names), "owner_name string"), threshold)
+    rosters = small_table(spark, zip(names), "owner_name string")
+    found = pairs.similar_owner_names(rosters, threshold)
     assert_same_rows(found.collect(), similar_sets(trigrams, threshold))
 
 

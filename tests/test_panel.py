@@ -44,10 +44,15 @@ def history(release):
 def test_an_acquisition_is_a_transition_with_its_changes(history):
     panel = history(
         [(JAN, "017001", "4.5"), (APR, "17001.0", "3.5")],
-        [(JAN, "E1", "A", PERSON, "100"), (APR, "E1", "A", PERSON, "40"), (APR, " E1", "B", FIRM, "60")],
+        [
+            (JAN, "E1", "A", PERSON, "100"),
+            (APR, "E1", "A", PERSON, "40"),
+            (APR, " E1", "B", FIRM, "60"),
+        ],
         [(JAN, "E1", "017001"), (APR, "E1 ", "17001")],
     ).panel()
-    assert rows_of(panel.drop("provider_name", "state", "survey_star", "declared_ownership_type")) == [
+    details = ["provider_name", "state", "survey_star", "declared_ownership_type"]
+    assert rows_of(panel.drop(*details)) == [
         ("017001", JAN, 4.5, 1, 0, False, 100.0, None, None, None, None, False),
         ("017001", APR, 3.5, 2, 1, True, 60.0, 4.5, -1.0, 1, 1, True),
     ]
@@ -98,7 +103,8 @@ def test_every_gain_is_a_transition_and_doubtful_ones_are_marked(history):
 
 
 def test_the_summary_rounds_ties_to_even_and_keeps_an_unknown_mean(history):
-    panel = history([(JAN, str(n), "-") for n in range(1, 33)], [(JAN, "E1", "A", FIRM, "")]).panel()
+    unrated = [(JAN, str(n), "-") for n in range(1, 33)]
+    panel = history(unrated, [(JAN, "E1", "A", FIRM, "")]).panel()
     assert [row.value for row in panel_summary(panel).collect()] == [32, 1, 32, 1, 0.0312, None, 0]
 
 

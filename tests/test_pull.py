@@ -79,7 +79,8 @@ def test_values_keep_their_text_and_a_repeated_field_its_last_value(pages):
 def test_a_page_of_megabytes_is_decoded_whole(pages):
     records = [{"note": 'say "hi": ' * 20, "id": 1e9 + n + 0.5} for n in range(10_000)]
     body = results({"long": "\\" * 500_000}, *[{"n": 1}] * 50_000, *records)
-    decoded = decode_pages(pages((JAN, 0, body))).select("record_count", F.element_at("records", -1))
+    last_record = F.element_at("records", -1)
+    decoded = decode_pages(pages((JAN, 0, body))).select("record_count", last_record)
     assert tuple(decoded.first()) == (60_001, records[-1] | {"id": "1000009999.5"})
 
 
@@ -189,6 +190,6 @@ def test_single_file_snapshots_are_imported_in_their_row_order(project, tmp_path
 
 @pytest.mark.parametrize("offsets_per_block", [1, 25])
 def test_gaps_are_found_across_blocks_of_offsets(spark, messy, offsets_per_block):
-    index = paging.page_index(decode_pages(read_table(spark, messy, "api_pages")))
+    index = paging.page_index(read_table(spark, messy, "api_pages"))
     audit = paging.page_completeness_audit(paging.limit_pages(index), offsets_per_block)
     assert_same_table(audit.toArrow(), run_sql(sql_for("page_completeness_audit"), messy))
