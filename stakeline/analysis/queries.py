@@ -1,4 +1,4 @@
-"""The analyses as queries of a session and the data folder."""
+"""The analyses as queries of a session and a folder of landed tables, or a project."""
 
 import datetime as dt
 
@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeline.analysis import durations, events, periods, rosters, sketches, tenure, trends
-from stakeline.operators.history import History
-from stakeline.plans.project import Project
+from stakeline.plans.project import Project, open_history
 from stakeline.runtime.scratch import materialize
 from stakeline.sources.tables import read_table
 
 
 def transition_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each acquired agency's ratings on the refreshes before and after its acquisition."""
-    return events.transition_outcomes(History.from_tables(spark, data_dir).panel())
+    return events.transition_outcomes(open_history(spark, data_dir).panel())
 
 
 def event_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,35 +23,35 @@ def event_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_diff_in_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each acquisition cohort's rating change against that of never-acquired agencies."""
-    return events.cohort_diff_in_diff(History.from_tables(spark, data_dir).panel())
+    return events.cohort_diff_in_diff(open_history(spark, data_dir).panel())
 
 
 def pooled_cohort_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effect of an acquisition by refreshes since it, pooled over all cohorts."""
-    return events.pooled_cohort_effects(History.from_tables(spark, data_dir).panel())
+    return events.pooled_cohort_effects(open_history(spark, data_dir).panel())
 
 
 def matched_controls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each acquired agency's rating change against that of agencies that were alike before."""
-    return events.matched_controls(History.from_tables(spark, data_dir).panel())
+    return events.matched_controls(open_history(spark, data_dir).panel())
 
 
 def acquirer_track_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each financial owner's acquisitions fared against agencies that were alike before."""
-    history = History.from_tables(spark, data_dir)
+    history = open_history(spark, data_dir)
     matched = events.matched_controls(history.panel())
     return events.acquirer_track_records(matched, history.bridged())
 
 
 def align_measure_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating with the period that it measures."""
-    ratings = History.from_tables(spark, data_dir).ratings()
+    ratings = open_history(spark, data_dir).ratings()
     return periods.align_measure_periods(ratings, read_table(spark, data_dir, "measure_periods"))
 
 
 def measure_period_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each care rating's period was spent under a financial owner."""
-    panel = History.from_tables(spark, data_dir).panel()
+    panel = open_history(spark, data_dir).panel()
     return periods.measure_period_exposure(panel, read_table(spark, data_dir, "measure_periods"))
 
 
@@ -64,57 +63,57 @@ def exposure_dose_response(spark: SparkSession, data_dir: str) -> DataFrame:
 def performance_score_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly performance score as a second outcome, next to that year's ownership."""
     scores = read_table(spark, data_dir, "performance_scores")
-    return periods.performance_score_outcomes(scores, History.from_tables(spark, data_dir).panel())
+    return periods.performance_score_outcomes(scores, open_history(spark, data_dir).panel())
 
 
 def financial_ownership_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken spells of financial ownership of each agency."""
-    return durations.financial_ownership_spells(History.from_tables(spark, data_dir).panel())
+    return durations.financial_ownership_spells(open_history(spark, data_dir).panel())
 
 
 def time_to_financial_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long agencies of each declared type stay free of financial owners."""
-    return durations.time_to_financial_ownership(History.from_tables(spark, data_dir).panel())
+    return durations.time_to_financial_ownership(open_history(spark, data_dir).panel())
 
 
 def state_ownership_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Financial ownership and ratings over time by state and declared type, with totals."""
-    return trends.state_ownership_trends(History.from_tables(spark, data_dir).panel())
+    return trends.state_ownership_trends(open_history(spark, data_dir).panel())
 
 
 def suppression_by_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether ratings are suppressed more often under some kinds of ownership."""
-    return trends.suppression_by_ownership(History.from_tables(spark, data_dir).panel())
+    return trends.suppression_by_ownership(open_history(spark, data_dir).panel())
 
 
 def rating_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of moving from one rating to another, with and without a financial owner."""
-    return trends.rating_transition_matrix(History.from_tables(spark, data_dir).panel())
+    return trends.rating_transition_matrix(open_history(spark, data_dir).panel())
 
 
 def quality_drift_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agency's long-run rating level, drift and volatility."""
-    return trends.quality_drift_slopes(History.from_tables(spark, data_dir).ratings())
+    return trends.quality_drift_slopes(open_history(spark, data_dir).ratings())
 
 
 def balanced_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating history filled out to every agency and date."""
-    return trends.balanced_panel(History.from_tables(spark, data_dir).ratings())
+    return trends.balanced_panel(open_history(spark, data_dir).ratings())
 
 
 def agency_entry_exit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agencies that enter, lapse, return or leave at each refresh."""
-    return trends.agency_entry_exit(History.from_tables(spark, data_dir).panel())
+    return trends.agency_entry_exit(open_history(spark, data_dir).panel())
 
 
 def owner_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The owners that join and leave each agency between rosters."""
-    return rosters.owner_churn(_holdings(spark, data_dir))
+    return rosters.owner_churn(open_history(spark, data_dir).bridged())
 
 
 def owner_tenure_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who held what stake when: written for the past, with the newest roster merged in."""
-    history = History.from_tables(spark, data_dir)
+    history = open_history(spark, data_dir)
     held = rosters.holdings(history.bridged())
     newest = history.rosters().agg(F.max("snapshot_date")).first()[0] or dt.date.max
     table = Project.in_scratch(spark).table("owner_tenure", tenure.TENURE_KEY)
@@ -125,52 +124,48 @@ def owner_tenure_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def control_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates on which an agency's majority stake changes hands."""
-    return rosters.control_changes(_holdings(spark, data_dir))
+    return rosters.control_changes(rosters.holdings(open_history(spark, data_dir).bridged()))
 
 
 def roster_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after a deal its new owner first shows up on a roster."""
-    return rosters.roster_reporting_lag(History.from_tables(spark, data_dir).rosters())
+    return rosters.roster_reporting_lag(open_history(spark, data_dir).rosters())
 
 
 def owner_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, reach and mean rating of every owner's portfolio on each date."""
-    history = History.from_tables(spark, data_dir)
+    history = open_history(spark, data_dir)
     return rosters.owner_portfolios(rosters.holdings(history.bridged()), history.ratings())
 
 
 def top_acquirers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten financial owners that moved into the most agencies each year."""
-    return rosters.top_acquirers(_holdings(spark, data_dir))
+    return rosters.top_acquirers(open_history(spark, data_dir).bridged())
 
 
 def state_owner_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How concentrated the control of agencies is in each state."""
-    history = History.from_tables(spark, data_dir)
+    history = open_history(spark, data_dir)
     return rosters.state_owner_concentration(rosters.holdings(history.bridged()), history.ratings())
 
 
 def owner_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings and owner ids behind each normalized owner name."""
-    return rosters.owner_name_variants(History.from_tables(spark, data_dir).rosters())
+    return rosters.owner_name_variants(open_history(spark, data_dir).rosters())
 
 
 def approx_distinct_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct owners per state and year, with totals, estimated from stored sketches."""
-    history = History.from_tables(spark, data_dir)
+    history = open_history(spark, data_dir)
     stored = materialize(sketches.owner_sketches(history.bridged(), history.ratings()), "sketches")
     return sketches.approx_distinct_owners(stored)
 
 
 def approx_stake_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of stake sizes of financial and other owners on each date."""
-    return sketches.approx_stake_quantiles(History.from_tables(spark, data_dir).rosters())
+    return sketches.approx_stake_quantiles(open_history(spark, data_dir).rosters())
 
 
 def approx_heavy_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The owners that account for at least a thousandth of all roster rows."""
-    return sketches.approx_heavy_owners(History.from_tables(spark, data_dir).rosters())
-
-
-def _holdings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rosters.holdings(History.from_tables(spark, data_dir).bridged())
+    return sketches.approx_heavy_owners(open_history(spark, data_dir).rosters())

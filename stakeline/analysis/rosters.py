@@ -1,16 +1,16 @@
 """Who holds which agencies, and how that changes from one roster to the next.
 
 A national owner, or an agency with a runaway roster, may account for a large share of all rows. So
-windows here run over one agency's dates or one holding's dates, never over an owner or a roster.
+windows and arrays here hold the dates of one agency, never an owner's agencies or a roster.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakeline.functions.evaluation import evaluate_once
 from stakeline.functions.text import category_label, name_key, strip
 from stakeline.functions.values import parse_date
-from stakeline.operators.calendars import AGENCY_DATE, agency_history, calendar
+from stakeline.operators.calendars import AGENCY_DATE, agency_history, date_set
 from stakeline.runtime.scratch import materialize
 from stakeline.runtime.skew import keep_first, lookup, top_rows
 
@@ -34,15 +34,33 @@ def holdings(bridged: DataFrame) -> DataFrame:
     )
 
 
-def holding_history() -> WindowSpec:
-    """One owner's rows at one agency, in date order."""
-    return Window.partitionBy("ccn", "owner_id").orderBy("snapshot_date")
+def stays(bridged: DataFrame) -> DataFrame:
+    """One row per agency and identified owner, with its ``dates`` and ``financial_dates`` there."""
+    financial_on = F.when(F.col("is_financial"), F.col("snapshot_date"))
+    return (
+        bridged.where(F.col("owner_id").isNotNull())
+        .groupBy("ccn", "owner_id")
+        .agg(date_set().alias("dates"), date_set(financial_on).alias("financial_dates"))
+    )
+
+
+def with_arrivals(stayed: DataFrame) -> DataFrame:
+    """Add the agency's ``roster_dates``, and as ``arrivals`` the ``dates`` that begin a run."""
+    stored = materialize(stayed, "stays")
+    agencies = (
+        stored.select("ccn", "dates")
+        .distinct()
+        .select("ccn", F.explode("dates").alias("snapshot_date"))
+        .groupBy("ccn")
+        .agg(date_set().alias("roster_dates"))
+    )
 
+    def begins_run(date: Column, place: Column) -> Column:
+        was_present = F.array_contains("dates", F.get("roster_dates", place - 1))
+        return F.array_contains("dates", date) & ((place == 0) | ~was_present)
 
-def with_roster_dates(held: DataFrame) -> DataFrame:
-    """Add the ``previous_date`` and ``next_date`` on which each holding's agency has a roster."""
-    stored = materialize(held, "holdings")
-    return lookup(stored, calendar(stored, ["ccn"]), AGENCY_DATE)
+    arrivals = F.filter("roster_dates", begins_run)
+    return lookup(stored, agencies, ["ccn"]).withColumn("arrivals", arrivals)
 
 
 def controllers(held: DataFrame) -> DataFrame:
@@ -51,7 +69,7 @@ def controllers(held: DataFrame) -> DataFrame:
     return keep_first(majorities, AGENCY_DATE, [F.desc("majority_pct"), "owner_id"])
 
 
-def owner_churn(held: DataFrame) -> DataFrame:
+def owner_churn(bridged: DataFrame) -> DataFrame:
     """Owners who joined, left and stayed since the agency's previous roster.
 
     Owners are counted by the date they were last seen before, which tells who stayed without
@@ -60,10 +78,12 @@ def owner_churn(held: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("ccn").orderBy(F.unix_date("snapshot_date"))
     previous_date = F.max("snapshot_date").over(earlier.rangeBetween(Window.unboundedPreceding, -1))
     stayed = F.col("last_seen").eqNullSafe(F.col("previous_date"))
+    is_financial = F.array_contains("financial_dates", F.col("snapshot_date"))
     rosters = (
-        held.withColumn("last_seen", F.lag("snapshot_date").over(holding_history()))
-        .groupBy(*AGENCY_DATE, "last_seen")
-        .agg(F.count("*").alias("owners"), F.count_if("is_financial").alias("financial"))
+        stays(bridged)
+        .select("*", F.posexplode("dates").alias("place", "snapshot_date"))
+        .groupBy(*AGENCY_DATE, F.get("dates", F.col("place") - 1).alias("last_seen"))
+        .agg(F.count("*").alias("owners"), F.count_if(is_financial).alias("financial"))
         .withColumn("previous_date", previous_date)
         .groupBy(*AGENCY_DATE, "previous_date")
         .agg(
@@ -123,12 +143,13 @@ def owner_portfolios(held: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
-def top_acquirers(held: DataFrame, count: int = TOP_ACQUIRERS) -> DataFrame:
+def top_acquirers(bridged: DataFrame, count: int = TOP_ACQUIRERS) -> DataFrame:
     """Per year, the financial owners that newly appeared on the rosters of the most agencies."""
     gains = (
-        with_roster_dates(held.select(*AGENCY_DATE, "owner_id", "is_financial"))
-        .withColumn("last_seen", F.lag("snapshot_date").over(holding_history()))
-        .where(F.col("is_financial") & ~F.col("last_seen").eqNullSafe(F.col("previous_date")))
+        with_arrivals(stays(bridged))
+        .where(F.size("financial_dates") > 0)
+        .withColumn("snapshot_date", F.explode(F.array_intersect("arrivals", "financial_dates")))
+        .where(F.col("snapshot_date") > F.array_min("roster_dates"))
         .groupBy(F.year("snapshot_date").alias("calendar_year"), "owner_id")
         .agg(
             F.count_distinct("ccn").alias("agencies_gained"),

@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakeline.analysis.rosters import holding_history, with_roster_dates
+from stakeline.analysis.rosters import with_arrivals
+from stakeline.operators.calendars import date_set
 from stakeline.runtime.scratch import materialize
 from stakeline.sources.keyed_table import KeyedTable
 
@@ -19,19 +20,13 @@ def tenure_versions(held: DataFrame) -> DataFrame:
 
     ``valid_to`` is the roster date after the run, exclusive, and null while the run lasts.
     """
-    history = holding_history()
-    continues = F.lag(F.struct("next_date", *_TERMS)).over(history).eqNullSafe(
-        F.struct("snapshot_date", *_TERMS)
-    )
+    stayed = held.groupBy("ccn", "owner_id", *_TERMS).agg(date_set().alias("dates"))
+    absences = F.array_except("roster_dates", "dates")
+    next_absence = F.array_min(F.filter(absences, lambda date: date > F.col("valid_from")))
     return (
-        with_roster_dates(held.drop("majority_pct"))
-        .withColumn("starts_on", F.when(~continues, F.col("snapshot_date")))
-        .withColumn("valid_from", F.max("starts_on").over(history))
-        .groupBy(*TENURE_KEY)
-        .agg(
-            F.max_by("next_date", "snapshot_date").alias("valid_to"),
-            *(F.max(term).alias(term) for term in _TERMS),
-        )
+        with_arrivals(stayed)
+        .withColumn("valid_from", F.explode("arrivals"))
+        .select(*TENURE_KEY, next_absence.alias("valid_to"), *_TERMS)
     )
 
 

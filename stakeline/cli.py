@@ -182,7 +182,7 @@ def _import_files(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    """Run a query over the landed tables."""
+    """Run a query over the landed tables, or an analysis over a project's store."""
     queries = named_queries()
     if options.name not in queries:
         raise StakelineError(f"There is no query {options.name!r}. The list command names them.")

@@ -90,11 +90,7 @@ def impute_suppressed_ratings(
     """
     rows = materialize(rostered_ratings(panel), "observations")
     drawn = materialize(draw_suppressed_ratings(rows, imputations, financial_shift), "draws")
-    # Panel 0 holds the published ratings alone.
-    published = rows.where(F.col("y").isNotNull()).withColumn(
-        "imputation", F.explode(F.sequence(F.lit(0), F.lit(imputations)))
-    )
-    panels = published.unionByName(drawn).withColumn("model", F.concat_ws("/", *_PANEL))
+    panels = _completed_panels(rows, drawn, imputations)
 
     is_completed = ~F.col("model").endswith("/0")
     completed_effect = F.when(is_completed, F.col("coefficient"))
@@ -124,6 +120,21 @@ def impute_suppressed_ratings(
     )
 
 
+def _completed_panels(rows: DataFrame, drawn: DataFrame, imputations: int) -> DataFrame:
+    """Every panel as a model ``<rating>/<imputation>``; number 0 has the published ratings alone.
+
+    Rows are gathered by agency before they are copied into each panel, so no copy is shuffled.
+    """
+    published = rows.where(F.col("y").isNotNull())
+    return (
+        published.withColumn("imputation", F.sequence(F.lit(0), F.lit(imputations)))
+        .unionByName(drawn.withColumn("imputation", F.array("imputation")))
+        .repartition("ccn")
+        .withColumn("imputation", F.explode("imputation"))
+        .withColumn("model", F.concat_ws("/", *_PANEL))
+    )
+
+
 def _with_drawn_parameters(rows: DataFrame, imputations: int, seed: int) -> DataFrame:
     """Each row once per imputation, with the part of it that dates and ownership explain."""
     panels, dates = [], []

@@ -1,4 +1,4 @@
-"""The models as queries of a session and the data folder."""
+"""The models as queries of a session and a folder of landed tables, or a project."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,64 +14,64 @@ from stakeline.models import (
     propensity,
     synthetic_control,
 )
-from stakeline.operators.history import History
+from stakeline.plans.project import open_history
 from stakeline.sources.tables import read_table
 
 
 def bootstrap_rating_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confidence intervals around the mean rating change before and after an acquisition."""
-    outcomes = transition_outcomes(History.from_tables(spark, data_dir).panel())
+    outcomes = transition_outcomes(open_history(spark, data_dir).panel())
     return bootstrap.bootstrap_rating_change(outcomes)
 
 
 def fixed_effects_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The within-agency effect of financial ownership on both ratings."""
-    return fixed_effects.fixed_effects_estimate(History.from_tables(spark, data_dir).panel())
+    return fixed_effects.fixed_effects_estimate(open_history(spark, data_dir).panel())
 
 
 def event_study_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lead and lag effects of an acquisition, to test for prior trends and trace the effect."""
-    return fixed_effects.event_study_regression(History.from_tables(spark, data_dir).panel())
+    return fixed_effects.event_study_regression(open_history(spark, data_dir).panel())
 
 
 def impute_suppressed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ownership effect pooled over several panels whose suppressed ratings were filled in."""
-    return imputation.impute_suppressed_ratings(History.from_tables(spark, data_dir).panel())
+    return imputation.impute_suppressed_ratings(open_history(spark, data_dir).panel())
 
 
 def imputed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values drawn for each suppressed rating, one per completed panel."""
-    return imputation.imputed_ratings(History.from_tables(spark, data_dir).panel())
+    return imputation.imputed_ratings(open_history(spark, data_dir).panel())
 
 
 def synthetic_control_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each acquired agency's rating against a blend of never-acquired ones, with placebo tests."""
-    return synthetic_control.synthetic_control_effects(History.from_tables(spark, data_dir).panel())
+    return synthetic_control.synthetic_control_effects(open_history(spark, data_dir).panel())
 
 
 def acquisition_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agency's chance of gaining a financial owner by its next roster."""
-    return propensity.acquisition_propensity(History.from_tables(spark, data_dir).panel())
+    return propensity.acquisition_propensity(open_history(spark, data_dir).panel())
 
 
 def covariate_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether weighting by propensity makes other agencies comparable to the acquired ones."""
-    return propensity.covariate_balance(History.from_tables(spark, data_dir).panel())
+    return propensity.covariate_balance(open_history(spark, data_dir).panel())
 
 
 def financial_owner_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every owner's chance of being financial, learnt from hand-checked labels."""
-    rosters = History.from_tables(spark, data_dir).rosters()
+    rosters = open_history(spark, data_dir).rosters()
     reviews = read_table(spark, data_dir, "owner_reviews")
     return owner_classifier.financial_owner_classifier(rosters, reviews)
 
 
 def next_rating_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agency's care rating on the newest refresh, as forecast from the earlier ones."""
-    return forecast.next_rating_forecast(History.from_tables(spark, data_dir).panel())
+    return forecast.next_rating_forecast(open_history(spark, data_dir).panel())
 
 
 def rating_trajectory_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four types of rating history, by level, drift and volatility."""
-    slopes = quality_drift_slopes(History.from_tables(spark, data_dir).ratings())
+    slopes = quality_drift_slopes(open_history(spark, data_dir).ratings())
     return clusters.rating_trajectory_clusters(slopes)

@@ -14,6 +14,7 @@ from pyspark import cloudpickle
 # Sent along with each task, so that executors need pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_PATH_STEPS = 64
 _SWEEPS_PER_CHECK = 32
 _MAX_CHECKS = 500
 _MAX_CHECKS_PER_ROW = 8
@@ -29,6 +30,19 @@ def merge_edges(edges: pd.DataFrame, scope: Sequence[str]) -> pd.DataFrame:
     return stars[root != np.arange(len(root))]
 
 
+def lower_depths(inputs: pd.DataFrame) -> pd.DataFrame:
+    """Give a settled input to every node that a settled one reaches in a fixed number of steps."""
+    is_open = inputs["source"].notna().to_numpy()
+    sources = inputs["source"].fillna(inputs["node"])
+    nodes, node, source = _number_nodes(inputs[["snapshot_date"]], inputs["node"], sources)
+    steps = inputs["steps"].to_numpy(float)
+    depth = np.full(len(nodes), np.inf)
+    for _ in range(_PATH_STEPS):
+        np.minimum.at(depth, node, steps + np.where(is_open, depth[source], 0))
+    reached = nodes.assign(steps=depth, improved=True)[np.isfinite(depth)]
+    return pd.concat([inputs[is_open], reached.astype({"steps": "int32"})])
+
+
 def raise_flows(inputs: pd.DataFrame) -> pd.DataFrame:
     """Pass shares along stake inputs until they stop rising or a fixed amount of work is spent.
 

@@ -2,9 +2,11 @@
 
 The two similarity searches are exact. They rest on prefix filtering (Bayardo et al., 2007; Xiao et
 al., 2008): with every set ordered rarest first, two sets that overlap enough must meet among their
-rarest elements. A national owner or a stock phrase comes last and so pairs nothing by itself.
+rarest elements. A national owner or a stock phrase comes last and so pairs nothing by itself. Most
+sets that do meet by chance are told apart in the join, by a 64-bit digest (Sandes et al., 2020).
 """
 
+from bisect import bisect
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +22,8 @@ NAME_SIMILARITY = Fraction(7, 10)
 ROSTER_SIMILARITY = Fraction(1, 2)
 MIN_ROSTER_SIZE = 3
 
-TRIGRAMS_PER_SIGNATURE = 3
+# Above each of these numbers of names, a signature takes one more trigram to stay rare.
+NAMES_PER_SIGNATURE_WIDTH = (30_000, 10_000_000)
 MAX_TRIGRAMS_COMBINED = 48
 
 
@@ -60,7 +63,7 @@ def similar_rosters(held: DataFrame, threshold: Fraction = ROSTER_SIMILARITY) ->
     """
     owner = ["snapshot_date", "owner_id"]
     members = materialize(held.select(*AGENCY_DATE, "owner_id"), "roster-members")
-    sizes = members.groupBy(*AGENCY_DATE).agg(F.count("*").alias("size"))
+    sizes = members.groupBy(*AGENCY_DATE).agg(F.count("*").alias("size"), _digest("owner_id"))
     spread = members.groupBy(*owner).agg(F.count("*").alias("agencies"))
     shareable = lookup(
         lookup(members, spread.where(F.col("agencies") > 1), owner),
@@ -70,7 +73,7 @@ def similar_rosters(held: DataFrame, threshold: Fraction = ROSTER_SIMILARITY) ->
     ranked = materialize(
         rank_within(shareable, AGENCY_DATE, [F.desc("agencies"), "owner_id"], "reach", "shareable")
         .where(_is_similar(F.col("shareable"), F.col("shareable"), F.col("size"), threshold))
-        .select(*owner, F.col("ccn").alias("id"), "size", "reach"),
+        .select(*owner, F.col("ccn").alias("id"), "size", "digest", "reach"),
         "ranked-owners",
     )
     candidates = _candidates(ranked, owner, ["snapshot_date"], threshold)
@@ -107,12 +110,13 @@ def similar_owner_names(rosters: DataFrame, threshold: Fraction = NAME_SIMILARIT
     ordered = materialize(
         lookup(occurrences, occurrences.groupBy("trigram").count(), ["trigram"], "left")
         .groupBy("id")
-        .agg(rarest_first.alias("trigrams"), F.count("*").alias("size")),
+        .agg(rarest_first.alias("trigrams"), F.count("*").alias("size"), _digest("trigram")),
         "ordered-trigrams",
     )
+    widest = 1 + bisect(NAMES_PER_SIGNATURE_WIDTH, names.count())
     shared = F.col("shared")
     return (
-        _candidates(_signatures(ordered, threshold), ["signature"], [], threshold)
+        _candidates(_signatures(ordered, widest, threshold), ["signature"], [], threshold)
         .withColumn(
             "shared", evaluate_once(F.size(F.array_intersect(_trigrams("id_a"), _trigrams("id_b"))))
         )
@@ -125,7 +129,7 @@ def similar_owner_names(rosters: DataFrame, threshold: Fraction = NAME_SIMILARIT
     )
 
 
-def _signatures(names: DataFrame, threshold: Fraction) -> DataFrame:
+def _signatures(names: DataFrame, widest: int, threshold: Fraction) -> DataFrame:
     """Every combination of a name's trigrams that could be the rarest it shares with a partner.
 
     There are few distinct trigrams, so among many names even a rare one is common; a combination
@@ -136,24 +140,28 @@ def _signatures(names: DataFrame, threshold: Fraction) -> DataFrame:
     least_overlap = F.ceil(size * threshold.numerator / threshold.denominator)
 
     def width_for(partner_size: Column) -> Column:
-        is_short = _is_similar(
-            F.lit(TRIGRAMS_PER_SIGNATURE - 1), partner_size, partner_size, threshold
-        )
+        is_short = _is_similar(F.lit(widest - 1), partner_size, partner_size, threshold)
         is_long = partner_size > MAX_TRIGRAMS_COMBINED
-        return F.when(is_short | is_long, 1).otherwise(TRIGRAMS_PER_SIGNATURE)
+        return F.when(is_short | is_long, 1).otherwise(widest)
 
     widths = F.array_distinct(F.transform(F.sequence(least_overlap, size), width_for))
     signatures = names.withColumn("width", F.explode(widths)).withColumns(
         {"signature": F.xxhash64(width), "position": F.lit(-1)}
     )
     position = F.col("position")
-    for chosen in range(TRIGRAMS_PER_SIGNATURE):
+    for chosen in range(widest):
         last = (size - F.greatest(least_overlap, width) + chosen).cast("int")
         onward = F.when(width > chosen, F.sequence(position + 1, last)).otherwise(F.array(position))
         signatures = signatures.withColumn("position", F.explode(onward)).withColumn(
             "signature", F.xxhash64("signature", F.get("trigrams", position))
         )
-    return signatures.select("signature", "id", size, (width + size - position - 1).alias("reach"))
+    reach = width + size - position - 1
+    return signatures.select("signature", "id", size, "digest", reach.alias("reach"))
+
+
+def _digest(element: str) -> Column:
+    """An aggregate in which each element flips one bit, so shared elements cancel out in an XOR."""
+    return F.expr(f"bit_xor(shiftleft(1L, pmod(hash({element}), 64)))").alias("digest")
 
 
 def _candidates(
@@ -167,10 +175,12 @@ def _candidates(
     smaller = _side(entries.where(_is_similar(reach, size, size, threshold)), "a", keys)
     larger = _side(entries.where(_is_similar(reach, reach, size, threshold)), "b", keys)
     size_a, size_b = F.col("size_a"), F.col("size_b")
+    unshared = F.bit_count(F.col("digest_a").bitwiseXOR(F.col("digest_b")))
+    most_overlap = F.least("reach_a", "reach_b", (size_a + size_b - unshared) / 2)
     return (
         salted_join(smaller, larger, keys, "id_a")
         .where((size_a < size_b) | ((size_a == size_b) & (F.col("id_a") < F.col("id_b"))))
-        .where(_is_similar(F.least("reach_a", "reach_b"), size_a, size_b, threshold))
+        .where(_is_similar(most_overlap, size_a, size_b, threshold))
         .select(*scope, "id_a", "id_b", size_a, size_b)
         .distinct()
     )

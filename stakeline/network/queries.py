@@ -1,59 +1,59 @@
-"""The network analyses as queries of a session and the data folder."""
+"""The network analyses as queries of a session and a folder of landed tables, or a project."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stakeline.analysis.rosters import holdings
 from stakeline.network import chains, communities, ladders, pairs
-from stakeline.operators.history import History
+from stakeline.plans.project import open_history
 
 
 def owner_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain of each agency on each date: all agencies connected by shared owner ids."""
-    return chains.owner_chains(chains.chain_members(History.from_tables(spark, data_dir).bridged()))
+    return chains.owner_chains(chains.chain_members(open_history(spark, data_dir).bridged()))
 
 
 def chain_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each chain came from the chains of the roster before."""
-    return chains.chain_growth(chains.chain_members(History.from_tables(spark, data_dir).bridged()))
+    return chains.chain_growth(chains.chain_members(open_history(spark, data_dir).bridged()))
 
 
 def chains_by_owner_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chains found by owner name, and where they disagree with those found by id."""
-    return chains.chains_by_owner_name(History.from_tables(spark, data_dir).bridged())
+    return chains.chains_by_owner_name(open_history(spark, data_dir).bridged())
 
 
 def owner_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The owner ids that belong to one owner, going by the names they were filed under."""
-    return chains.owner_identities(History.from_tables(spark, data_dir).rosters())
+    return chains.owner_identities(open_history(spark, data_dir).rosters())
 
 
 def ownership_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closely knit groups of agencies that plausibly form one roll-up."""
-    return communities.ownership_communities(History.from_tables(spark, data_dir).bridged())
+    return communities.ownership_communities(open_history(spark, data_dir).bridged())
 
 
 def indirect_financial_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many operating companies lie between each agency and a financial owner."""
-    history = History.from_tables(spark, data_dir)
+    history = open_history(spark, data_dir)
     return ladders.indirect_financial_ownership(history.bridged(), history.enrollments())
 
 
 def effective_financial_stake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The financial owners' share of each agency, with stakes multiplied through its parents."""
-    history = History.from_tables(spark, data_dir)
+    history = open_history(spark, data_dir)
     return ladders.effective_financial_stake(history.bridged(), history.enrollments())
 
 
 def co_investor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Financial owners that invest in the same agencies at the same time."""
-    return pairs.co_investor_pairs(History.from_tables(spark, data_dir).bridged())
+    return pairs.co_investor_pairs(open_history(spark, data_dir).bridged())
 
 
 def similar_owner_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owner names that are probably misspellings of each other."""
-    return pairs.similar_owner_names(History.from_tables(spark, data_dir).rosters())
+    return pairs.similar_owner_names(open_history(spark, data_dir).rosters())
 
 
 def similar_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sister agencies, whose owners and officers are largely the same."""
-    return pairs.similar_rosters(holdings(History.from_tables(spark, data_dir).bridged()))
+    return pairs.similar_rosters(holdings(open_history(spark, data_dir).bridged()))

@@ -15,7 +15,7 @@ from stakeline.home_health import (
     LOWEST_STAR,
     RATINGS,
 )
-from stakeline.operators.calendars import AGENCY_DATE, agency_history, calendar
+from stakeline.operators.calendars import AGENCY_DATE, agency_history, calendar, date_set
 from stakeline.operators.linkage import LINK, distinct_bridge, link_rosters, pair_snapshots
 from stakeline.runtime.scratch import materialize
 from stakeline.runtime.skew import keep_first, lookup
@@ -229,17 +229,15 @@ def snapshot_row_changes(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     snapshot = ["source_key", "snapshot_date"]
     rows = reduce(DataFrame.unionByName, (digests(*source) for source in tables.items()))
-    last_seen = F.lag("snapshot_date").over(
-        Window.partitionBy("source_key", "content").orderBy("snapshot_date")
-    )
     sizes = (
-        rows.distinct()
-        .select(*snapshot, last_seen.alias("last_seen"))
+        rows.groupBy("source_key", "content")
+        .agg(date_set().alias("dates"))
+        .withColumn("snapshot_date", F.explode("dates"))
         .join(F.broadcast(calendar(rows, ["source_key"])), snapshot)
         .groupBy(*snapshot, "previous_date")
         .agg(
             F.count("*").alias("size"),
-            F.count_if(F.col("last_seen") == F.col("previous_date")).alias("kept_rows"),
+            F.count_if(F.array_contains("dates", F.col("previous_date"))).alias("kept_rows"),
         )
     )
     size_before = F.lag("size").over(Window.partitionBy("source_key").orderBy("snapshot_date"))

@@ -21,9 +21,14 @@ def agency_history() -> WindowSpec:
     return Window.partitionBy("ccn").orderBy(F.asc_nulls_last("snapshot_date"))
 
 
+def date_set(date: Column | str = "snapshot_date") -> Column:
+    """An aggregate: the distinct dates of a group, in ascending order."""
+    return F.sort_array(F.collect_set(date))
+
+
 def all_dates(frame: DataFrame, date: str = "snapshot_date") -> Column:
     """The frame's distinct dates in ascending order, as a scalar subquery."""
-    return frame.select(date).distinct().agg(F.sort_array(F.collect_list(date))).scalar()
+    return frame.agg(date_set(date)).scalar()
 
 
 def list_dates(frame: DataFrame, date: str = "snapshot_date") -> list[dt.date]:
@@ -35,10 +40,8 @@ def calendar(frame: DataFrame, by: Sequence[str] = (), date: str = "snapshot_dat
     """Each date of a group, with its ``wave`` from 0, ``previous_date`` and ``next_date``."""
     wave = F.col("wave")
     return (
-        frame.select(*by, date)
-        .distinct()
-        .groupBy(*by)
-        .agg(F.sort_array(F.collect_list(date)).alias("dates"))
+        frame.groupBy(*by)
+        .agg(date_set(date).alias("dates"))
         .select(*by, "dates", F.posexplode("dates").alias("wave", date))
         .select(
             *by,

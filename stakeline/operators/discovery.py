@@ -19,7 +19,11 @@ MIN_SIMILARITY_PERCENT = 30
 
 
 def match_titles(registry: DataFrame, items: DataFrame) -> DataFrame:
-    """Every item on a source's portal whose title contains its pattern, ignoring case."""
+    """Every item on a source's portal whose title contains its pattern, ignoring case.
+
+    A registry is kept by hand, so Spark finds it small enough to broadcast and the items are
+    matched where they are read. Only matches leave the join.
+    """
     patterns = registry.select("source_key", "portal", F.lower("title_match").alias("_pattern"))
     return (
         items.withColumn("_title", F.lower("title"))

@@ -10,7 +10,7 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakeline.operators.calendars import AGENCY_DATE
+from stakeline.operators.calendars import AGENCY_DATE, date_set
 from stakeline.runtime.skew import lookup
 from stakeline.runtime.small_tables import small_table
 
@@ -30,22 +30,17 @@ def pair_snapshots(rosters: DataFrame, enrollments: DataFrame, as_of: bool = Fal
     A roster without enrollments of its own date falls back on the newest ones, even if they are
     later. With ``as_of`` it takes the last ones known at the time, so history never changes.
     """
-    dates = (
-        rosters.select("snapshot_date", F.lit(True).alias("is_roster"))
-        .unionByName(enrollments.select("snapshot_date", F.lit(False).alias("is_roster")))
-        .distinct()
-    )
     date = F.col("snapshot_date")
+    dates = rosters.select(date.alias("roster")).unionByName(
+        enrollments.select(date.alias("bridge")), allowMissingColumns=True
+    )
     if as_of:
         bridge_date = F.array_max(F.filter("bridges", lambda bridge: bridge <= date))
     else:
         has_own = F.array_contains("bridges", date)
         bridge_date = F.when(has_own, date).otherwise(F.array_max("bridges"))
     return (
-        dates.agg(
-            F.collect_list(F.when(F.col("is_roster"), date)).alias("rosters"),
-            F.collect_list(F.when(~F.col("is_roster"), date)).alias("bridges"),
-        )
+        dates.agg(date_set("roster").alias("rosters"), date_set("bridge").alias("bridges"))
         .select(F.explode("rosters").alias("snapshot_date"), "bridges")
         .select(date, bridge_date.alias("bridge_date"))
     )

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stakeline.functions.evaluation import evaluate_once
 from stakeline.functions.text import snake_case
 from stakeline.home_health import PANEL_FIELDS, Field
 from stakeline.runtime.skew import lookup
@@ -108,8 +109,11 @@ def bind_releases(
     headers = profiles.where(of_source & F.col("is_usable")).select(
         "snapshot_date", *(header_of(field).alias(f"header_of_{field.name}") for field in fields)
     )
-    return lookup(archive.where(of_source), headers, ["snapshot_date"]).select(
-        "row_ord", "snapshot_date", *(value_of(field).alias(field.name) for field in fields)
+    values = F.struct(*(value_of(field).alias(field.name) for field in fields))
+    return (
+        lookup(archive.where(of_source), headers, ["snapshot_date"])
+        .withColumn("bound", evaluate_once(values))
+        .select("row_ord", "snapshot_date", "bound.*")
     )
 
 

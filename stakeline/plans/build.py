@@ -1,6 +1,7 @@
 """Stage three: from the snapshot history to the published panel and its summary."""
 
 import logging
+from itertools import compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,10 @@ from stakeline.operators.history import History
 from stakeline.operators.panel import PANEL_SCHEMA, SUMMARY_METRICS, order_panel, panel_summary
 from stakeline.operators.releases import profile_releases, unusable_releases
 from stakeline.plans.project import Project
-from stakeline.runtime import files
+from stakeline.runtime.concurrency import run_concurrently
 from stakeline.runtime.scratch import materialize
 from stakeline.runtime.small_tables import collect_bounded
+from stakeline.sources.outputs import is_complete, overwrite
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +26,11 @@ def build(project: Project, history: History) -> DataFrame:
     Without a quality snapshot there is nothing to build. Without owners or enrollments the panel
     is built from ratings alone, with a warning.
     """
-    pulled = [key for key in PANEL_SOURCES if history.has(key) and not history.raw(key).isEmpty()]
+
+    def has_rows(key: str) -> bool:
+        return history.has(key) and not history.raw(key).isEmpty()
+
+    pulled = list(compress(PANEL_SOURCES, run_concurrently(project.spark, has_rows, PANEL_SOURCES)))
     panel = history.only(pulled).panel()
     if absent := [key for key in (OWNERS, ENROLLMENTS) if key not in pulled]:
         log.warning("No snapshot of %s: ownership is absent and zero-filled.", " or ".join(absent))
@@ -62,8 +68,7 @@ def write_panel_outputs(project: Project, panel: DataFrame) -> DataFrame:
 
     The summary is taken from the written copy, so the panel is computed only once.
     """
-    order_panel(panel).write.mode("overwrite").parquet(project.panel)
-    published = read_panel(project)
+    published = overwrite(order_panel(panel), project.panel)
     write_summary(project, published)
     return published
 
@@ -75,12 +80,12 @@ def write_summary(project: Project, panel: DataFrame) -> None:
 
 def is_built(project: Project) -> bool:
     """Whether a build has finished writing the panel."""
-    return files.exists(project.spark, f"{project.panel}/_SUCCESS")
+    return is_complete(project.spark, project.panel)
 
 
 def read_panel(project: Project) -> DataFrame:
     """The published panel."""
-    if not files.exists(project.spark, project.panel):
+    if not is_built(project):
         raise MissingInputError(f"{project.root} has no panel. Run the build stage first.")
     return project.spark.read.schema(PANEL_SCHEMA).parquet(project.panel)
 

@@ -7,17 +7,12 @@ from pyspark.sql import functions as F
 
 from stakeline.errors import MissingInputError, UnresolvedSourceError
 from stakeline.home_health import PORTALS
-from stakeline.operators.discovery import (
-    SOURCE_RUN,
-    resolve_sources,
-    source_outcomes,
-    suggest_titles,
-)
+from stakeline.operators.discovery import resolve_sources, source_outcomes, suggest_titles
 from stakeline.plans.project import Project
-from stakeline.runtime import files
 from stakeline.runtime.scratch import materialize
-from stakeline.runtime.small_tables import collect_bounded
-from stakeline.sources.catalogs import scan_catalogs
+from stakeline.runtime.small_tables import collect_bounded, report
+from stakeline.sources.catalogs import scan_catalogs, unreadable_documents
+from stakeline.sources.outputs import is_complete, overwrite
 
 log = logging.getLogger(__name__)
 
@@ -33,39 +28,44 @@ def discover(
 
     A date on which a required source is unresolved, or on which any portal is unknown, yields no
     ids at all: half a refresh would pair new ratings with old owners. Every such failure is logged
-    with suggested titles. With ``strict`` they are raised instead, and nothing is saved.
+    with suggested titles. With ``strict`` they are raised instead, and no ids are saved.
     """
-    outcomes = materialize(
-        source_outcomes(registry, documents, scan_catalogs(documents)), "source-outcomes"
-    )
-    if failures := _explain_failures(outcomes.where("stops_run"), documents):
+    report_unreadable_catalogs(project, documents)
+    items = scan_catalogs(documents)
+    outcomes = materialize(source_outcomes(registry, documents, items), "source-outcomes")
+    if failures := _explain_failures(outcomes.where("stops_run"), items):
         if strict:
             raise UnresolvedSourceError("\n".join(failures))
         for failure in failures:
             log.error(failure)
-    resolve_sources(outcomes).write.mode("overwrite").parquet(project.resolved_sources)
-    return load_resolved(project)
+    return overwrite(resolve_sources(outcomes), project.resolved_sources)
 
 
 def load_resolved(project: Project) -> DataFrame:
     """The ids that :func:`discover` saved last."""
-    if not files.exists(project.spark, project.resolved_sources):
+    if not is_complete(project.spark, project.resolved_sources):
         raise MissingInputError(
             f"No dataset ids are saved in {project.root}. Run the discover stage first."
         )
     return project.spark.read.schema(_RESOLVED_SCHEMA).parquet(project.resolved_sources)
 
 
-def _explain_failures(stoppers: DataFrame, documents: DataFrame) -> list[str]:
+def report_unreadable_catalogs(project: Project, documents: DataFrame) -> None:
+    """List the documents that could not be read, since a missing title may be in one of them."""
+    folder = project.report("unreadable_catalogs")
+    report(unreadable_documents(documents), folder, "unreadable catalog documents")
+
+
+def _explain_failures(stoppers: DataFrame, items: DataFrame) -> list[str]:
     failures = collect_bounded(stoppers, "unresolved sources")
     dates = {failure.pull_date for failure in failures if failure.reason == "no_match"}
     titles = {(failure.pull_date, failure.source_key): [] for failure in failures}
     if dates:
-        items = scan_catalogs(documents.where(F.col("pull_date").isin(*dates)))
-        suggestions = collect_bounded(suggest_titles(stoppers, items), "suggested titles")
+        listed = items.where(F.col("pull_date").isin(*dates))
+        suggestions = collect_bounded(suggest_titles(stoppers, listed), "suggested titles")
         for row in sorted(suggestions, key=lambda row: row.suggestion_rank):
             titles[row.pull_date, row.source_key].append(row.title)
-    return sorted(_explain(row, titles[tuple(row[key] for key in SOURCE_RUN)]) for row in failures)
+    return sorted(_explain(row, titles[row.pull_date, row.source_key]) for row in failures)
 
 
 def _explain(failure: Row, suggestions: list[str]) -> str:

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from stakeline.operators.history import History
+from stakeline.runtime import files
 from stakeline.runtime.scratch import new_folder
 from stakeline.sources.keyed_table import KeyedTable
 from stakeline.sources.store import SnapshotStore
@@ -58,3 +60,11 @@ class Project:
     def table(self, name: str, keys: list[str]) -> KeyedTable:
         """A table that is kept current by upserts."""
         return KeyedTable(self.spark, f"{self.root}/tables/{name}", keys)
+
+
+def open_history(spark: SparkSession, folder: str) -> History:
+    """The history in a folder: a project's snapshot store if it has one, else the landed tables."""
+    store = Project(spark, folder).store
+    if files.exists(spark, store.root):
+        return History.from_store(store)
+    return History.from_tables(spark, folder)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stakeline.errors import SchemaDriftError
 from stakeline.functions.text import snake_case_name
 from stakeline.home_health import Field
+from stakeline.operators.calendars import list_dates
 from stakeline.operators.headers import bind_fields
 from stakeline.operators.paging import counting_pages, limit_pages
 from stakeline.operators.releases import FieldsBySource
@@ -20,6 +21,7 @@ from stakeline.plans.project import Project
 from stakeline.runtime.concurrency import run_concurrently
 from stakeline.runtime.scratch import materialize
 from stakeline.runtime.small_tables import collect_bounded, small_table
+from stakeline.sources.outputs import overwrite
 from stakeline.sources.pages import PAGE_SLOT, PULL, decode_pages, page_records
 from stakeline.sources.store import SNAPSHOT, STAMPS, SnapshotKey, SnapshotStore, stored_name
 
@@ -118,15 +120,15 @@ def pull(
         "source_key string, snapshot_date date, dataset_id string, status string, column_count int",
     )
     is_written = F.col("status") == "written"
-    manifest = verdicts.join(project.store.row_counts(), SNAPSHOT, "left").select(
+    stored = project.store.row_counts({snapshot.key for snapshot in plan.snapshots})
+    manifest = verdicts.join(stored, SNAPSHOT, "left").select(
         *SNAPSHOT,
         "dataset_id",
         "status",
         F.when(is_written, F.col("row_count")).otherwise(0).alias("row_count"),
         F.when(is_written, F.col("column_count")).otherwise(0).alias("column_count"),
     )
-    manifest.coalesce(1).write.mode("overwrite").parquet(project.manifest)
-    return project.spark.read.schema(manifest.schema).parquet(project.manifest)
+    return overwrite(manifest.coalesce(1), project.manifest)
 
 
 def plan_pull(
@@ -140,7 +142,8 @@ def plan_pull(
     resolved = load_resolved(project).select("source_key", *PULL)
     if only is not None:
         resolved = resolved.where(F.col("source_key").isin(*only))
-    decoded = decode_pages(pages.join(resolved, PULL, "left_semi")).select(
+    on_their_dates = F.col("pull_date").isin(*list_dates(resolved, "pull_date"))
+    decoded = decode_pages(pages.where(on_their_dates).join(resolved, PULL, "left_semi")).select(
         *PAGE_SLOT,
         "page_id",
         "page_size",

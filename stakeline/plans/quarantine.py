@@ -9,6 +9,7 @@ from stakeline.operators.audits import validate_quality_rows
 from stakeline.operators.conform import conform_quality, type_quality
 from stakeline.operators.headers import select_by_alias
 from stakeline.plans.project import Project
+from stakeline.sources.outputs import overwrite
 
 
 def quarantine_quality_rows(project: Project, raw: DataFrame) -> DataFrame:
@@ -17,15 +18,15 @@ def quarantine_quality_rows(project: Project, raw: DataFrame) -> DataFrame:
     Raises unless the quarantined rows and those that the build keeps add up to the input.
     """
     bound = select_by_alias(raw, PANEL_FIELDS[QUALITY])
-    problems = _save(validate_quality_rows(type_quality(bound)), project.report("quality_problems"))
+    found = validate_quality_rows(type_quality(bound))
+    problems = overwrite(found, project.report("quality_problems"))
     reasons = (
         problems.where("is_dropped")
         .groupBy("row_ord", "snapshot_date")
         .agg(F.sort_array(F.collect_set("problem")).alias("problems"))
     )
-    dropped = _save(
-        raw.join(reasons, ["row_ord", "snapshot_date"]), project.report("quarantined_quality_rows")
-    ).count()
+    set_aside = raw.join(reasons, ["row_ord", "snapshot_date"])
+    dropped = overwrite(set_aside, project.report("quarantined_quality_rows")).count()
     kept, total = conform_quality(bound).count(), raw.count()
     if kept + dropped != total:
         raise StakelineError(
@@ -33,8 +34,3 @@ def quarantine_quality_rows(project: Project, raw: DataFrame) -> DataFrame:
             "Is row_ord unique within each snapshot?"
         )
     return problems
-
-
-def _save(frame: DataFrame, folder: str) -> DataFrame:
-    frame.write.mode("overwrite").parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

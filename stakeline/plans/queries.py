@@ -71,7 +71,7 @@ def scan_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = History.from_store(_project_with_history(spark, data_dir, [QUALITY]).store)
     if stored.has(QUALITY):
         return stored.raw(QUALITY)
-    return History.from_tables(spark, data_dir).raw(QUALITY).limit(0)
+    return History.from_tables(spark, data_dir).raw(QUALITY).drop("loaded_at").limit(0)
 
 
 def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 # Applied only where spark-submit or the cluster has not chosen a value. No result depends on them.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A landed page can take a megabyte, so Spark's usual batch of 4,096 rows would take gigabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.session.timeZone": "UTC",
 }

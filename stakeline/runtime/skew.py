@@ -80,7 +80,8 @@ def combine_in_tasks(
     """Replace bounded chunks of rows by what ``combine`` makes of them, in the same schema.
 
     Rows that agree on ``near`` share a chunk as far as they fit. Spark splits a large key over many
-    tasks, so ``combine`` must be right for any subset of the rows.
+    tasks, so ``combine`` must be right for any subset of the rows. They are sorted in full, so that
+    a task which is run again after an executor is lost cuts the very same chunks.
     """
 
     def combine_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -93,7 +94,7 @@ def combine_in_tasks(
         if chunk:
             yield combine(pd.concat(chunk, ignore_index=True))
 
-    gathered = frame.hint("rebalance", *near).sortWithinPartitions(*near)
+    gathered = frame.hint("rebalance", *near).sortWithinPartitions(*near, *frame.columns)
     return gathered.mapInPandas(combine_chunks, frame.schema.toNullable())
 
 

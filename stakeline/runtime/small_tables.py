@@ -4,7 +4,8 @@ import logging
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -13,7 +14,6 @@ from stakeline.errors import SizeBoundError
 log = logging.getLogger(__name__)
 
 MAX_COLLECTED_ROWS = 1_000_000
-_EXAMPLES_LOGGED = 5
 
 
 def collect_bounded(frame: DataFrame, what: str, bound: int = MAX_COLLECTED_ROWS) -> list[Row]:
@@ -32,11 +32,9 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def report(problems: DataFrame, folder: str, what: str) -> int:
-    """Save all problem rows as Parquet, log their number with a few examples, and return it."""
-    problems.write.mode("overwrite").parquet(folder)
-    saved = problems.sparkSession.read.schema(problems.schema).parquet(folder)
-    count = saved.count()
-    if count:
-        examples = "".join(f"\n  {row.asDict()}" for row in saved.take(_EXAMPLES_LOGGED))
-        log.warning("%d %s, all listed in %s. For example:%s", count, what, folder, examples)
+    """Save all problem rows as Parquet, and log and return their number."""
+    saved = Observation()
+    problems.observe(saved, F.count("*").alias("rows")).write.mode("overwrite").parquet(folder)
+    if count := saved.get["rows"]:
+        log.warning("%d %s, all listed in %s.", count, what, folder)
     return count

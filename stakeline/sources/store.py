@@ -7,7 +7,7 @@ columns. Folders left by an interrupted job have none, and readers pass over the
 
 import datetime as dt
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Container, Iterable, Mapping
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -89,9 +89,9 @@ class SnapshotStore:
         """The newest snapshot of a source, or None. No file of an older one is opened."""
         return next(iter(self.read(self.snapshots(source_key)[-1:])), None)
 
-    def row_counts(self) -> DataFrame:
-        """``row_count`` per complete snapshot, counted from the files as they are now."""
-        rows = self._scan([snapshot.folder for snapshot in self.snapshots()], ())
+    def row_counts(self, keys: Container[SnapshotKey] | None = None) -> DataFrame:
+        """``row_count`` of the given complete snapshots or of all, counted from their files."""
+        rows = self._scan([s.folder for s in self.snapshots() if keys is None or s.key in keys], ())
         counts = collect_bounded(rows.groupBy(*SNAPSHOT).count(), "snapshots")
         schema = "source_key string, snapshot_date date, row_count bigint"
         return small_table(self.spark, counts, schema)

@@ -17,6 +17,15 @@ from stakeline.sql_definitions import sql_for
 
 JAN, APR, JUL, OCT = (dt.date(2026, month, 1) for month in (1, 4, 7, 10))
 
+# Settings under which small tables are planned and split as large ones would be.
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+TINY_PARTITIONS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+    "spark.sql.shuffle.partitions": "32",
+}
+
 
 def data_folder(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
@@ -57,6 +66,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, frame.select(*(columns or ["*"])).collect()), key=_sort_key)
 
 
+def executed_plan(frame: DataFrame) -> str:
+    """The plan as adaptive execution left it."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     for found, wanted in zip(actual, expected):

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from support import assert_same_rows, defined, read_rows, rows_of, write_tables
 
 from stakeline import cli
-from stakeline.errors import SchemaDriftError
+from stakeline.analysis import events
+from stakeline.errors import MissingInputError, SchemaDriftError
 from stakeline.functions.text import snake_case_name
 from stakeline.functions.values import load_time
 from stakeline.operators.history import History
@@ -168,6 +169,12 @@ def test_a_build_overwrites_a_sorted_panel_and_one_summary_file(spark, sample, p
     assert summary.read_text().splitlines() == ["metric,value", *lines]
 
 
+def test_a_panel_whose_write_failed_is_not_read_as_an_empty_one(project):
+    Path(project.panel, "_temporary").mkdir(parents=True)
+    with pytest.raises(MissingInputError, match="Run the build stage first"):
+        build.read_panel(project)
+
+
 def test_dropped_rows_are_quarantined_with_their_raw_values(spark, messy, project):
     raw = read_table(spark, messy, "quality_snapshots")
     quarantine_quality_rows(project, raw)
@@ -194,6 +201,12 @@ def test_the_stages_run_alone_or_together_from_the_command_line(spark, sample, p
     assert rows_of(build.read_panel(project)) == staged
     assert set(Path(project.store.root).rglob("*")) == snapshots
 
+    assert run("profile") == 0
+    assert "distinct_count" in capsys.readouterr().out
+    of_store = cli.named_queries()["event_study"](spark, project.root)
+    of_panel = events.event_study(events.transition_outcomes(build.read_panel(project)))
+    assert_same_rows(of_store.collect(), of_panel.collect())
+
 
 def test_a_query_is_run_by_name_from_the_command_line(spark, sample, tmp_path):
     out = str(tmp_path / "result")

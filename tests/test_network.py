@@ -138,7 +138,9 @@ def test_owner_identities(spark, data_dir):
     assert_same_rows(queries.owner_identities(spark, data_dir).collect(), expected)
 
 
-def test_indirect_financial_ownership(spark, data_dir):
+@pytest.mark.parametrize("chunk", [10_000, 20])
+def test_indirect_financial_ownership(spark, data_dir, scatter, chunk):
+    scatter(chunk)
     companies, expected = stands_for(data_dir), []
     for date, rows in bridged_by_date(data_dir).items():
         depths, depth = {}, 0
@@ -258,7 +260,9 @@ def similar_sets(sets: dict, threshold: Fraction) -> list[tuple]:
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(7, 10), Fraction(9, 10)])
-def test_no_similar_name_of_any_length_is_missed(spark, threshold):
+@pytest.mark.parametrize("width", [1, 2, 3])
+def test_no_similar_name_of_any_length_is_missed(spark, monkeypatch, threshold, width):
+    monkeypatch.setattr(pairs, "NAMES_PER_SIGNATURE_WIDTH", [0] * (width - 1))
     rng = random.Random(0)
     stems = ["".join(rng.choices("abcdefg\U00020000", k=length)) for length in range(3, 80)]
     tails = ("", "x", "yz")

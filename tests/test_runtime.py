@@ -5,21 +5,13 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-from support import rows_of
+from support import NO_BROADCASTS, TINY_PARTITIONS, executed_plan, rows_of
 
 from stakeline.errors import SizeBoundError, StakelineError
-from stakeline.runtime import scratch
-from stakeline.runtime.skew import keep_first, lookup, rank_within, salted_join
+from stakeline.runtime import scratch, skew
+from stakeline.runtime.skew import combine_in_tasks, keep_first, lookup, rank_within, salted_join
 from stakeline.runtime.small_tables import collect_bounded, report, small_table
 
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-TINY_PARTITIONS = {
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
-    "spark.sql.shuffle.partitions": "32",
-}
-
 
 @pytest.fixture
 def skewed(spark):
@@ -28,11 +20,6 @@ def skewed(spark):
     return spark.range(0, 30_000, numPartitions=8).select("id", key.alias("key"))
 
 
-def executed_plan(frame) -> str:
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 def folder_of(stored) -> Path:
     return Path(urlparse(stored.inputFiles()[0]).path).parent
 
@@ -73,6 +60,21 @@ def test_rank_within_equals_a_window_when_a_key_spans_many_ranges(skewed, settin
     assert rows_of(rank_within(skewed, ["key"], order, "rank", "total")) == rows_of(expected)
 
 
+def test_chunks_are_bounded_and_the_same_in_any_order_of_arrival(skewed, settings, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_CHUNK", 1000)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "500"})
+
+    def label_by_chunk(chunk):
+        return chunk.assign(key=chunk["id"].min())
+
+    chunked, reordered = (
+        combine_in_tasks(rows, ["key"], label_by_chunk)
+        for rows in (skewed, scratch.materialize(skewed.orderBy(F.hash("id")), "shuffled"))
+    )
+    assert rows_of(chunked) == rows_of(reordered)
+    assert rows_of(chunked.groupBy("key").count(), "count") == [(1000,)] * 30
+
+
 def test_intermediate_tables_go_to_the_configured_folder(spark):
     stored = scratch.materialize(spark.range(3), "numbers")
     assert folder_of(stored).parent == Path(spark.conf.get("spark.checkpoint.dir"))
