@@ -9,6 +9,8 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Sent along with each task, so that executors need pandas but not this package.
@@ -81,7 +83,9 @@ def _number_nodes(
 ) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
     """The distinct nodes in ascending order, and the place among them of both ends of each edge."""
     ends = pd.concat([scopes.assign(node=first), scopes.assign(node=second)])
-    places = ends.groupby(list(ends.columns), dropna=False).ngroup().to_numpy()
+    # Arrow compares text as Spark does, where pandas would stop at a NUL character.
+    ranked = ends.assign(node=pc.rank(pa.array(ends["node"]), tiebreaker="dense").to_numpy())
+    places = ranked.groupby(list(ends.columns), dropna=False).ngroup().to_numpy()
     return ends.iloc[np.unique(places, return_index=True)[1]], *np.split(places, 2)
 
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stakeline.errors import MissingInputError
 from stakeline.home_health import (
@@ -18,11 +19,11 @@ from stakeline.home_health import (
     QUALITY,
 )
 from stakeline.operators.conform import conform_enrollments, conform_owners, conform_quality
-from stakeline.operators.headers import normalize_headers, union_snapshots
+from stakeline.operators.headers import bind_fields, normalize_headers, union_snapshots
 from stakeline.operators.linkage import bridge_owners, ownership_rollup
 from stakeline.operators.panel import build_panel
 from stakeline.operators.releases import FieldsBySource, bind_releases
-from stakeline.sources.store import SnapshotStore
+from stakeline.sources.store import Snapshot, SnapshotStore
 from stakeline.sources.tables import SNAPSHOT_TABLES, read_table
 
 
@@ -53,19 +54,30 @@ class History:
     def from_frames(
         cls, releases: Mapping[str, Sequence[DataFrame]], fields: FieldsBySource = ALL_FIELDS
     ) -> History:
-        """The history held in frames with published headers, ``snapshot_date`` and ``row_ord``."""
+        """The history held in frames with headers as published and a ``snapshot_date``.
+
+        Of repeated rows the first wins: by ``row_ord`` if a frame has it, else by its own order.
+        """
 
         def read(key: str) -> DataFrame | None:
-            return union_snapshots(map(normalize_headers, releases.get(key, ())), fields[key])
+            return union_snapshots(map(_stamped, releases.get(key, ())), fields[key])
 
         return cls(cache(read))
 
     @classmethod
     def from_store(cls, store: SnapshotStore, fields: FieldsBySource = ALL_FIELDS) -> History:
-        """The history held in a snapshot store. Each snapshot binds its own columns."""
+        """The history held in a snapshot store.
+
+        Each snapshot binds its own columns. Those that bind alike share a scan, whatever other
+        columns they have.
+        """
+
+        def bound(snapshot: Snapshot) -> Snapshot:
+            columns = bind_fields(snapshot.columns, fields[snapshot.source_key]).values()
+            return replace(snapshot, columns=tuple(sorted(set(columns))))
 
         def read(key: str) -> DataFrame | None:
-            return union_snapshots(store.read(store.snapshots(key)), fields[key])
+            return union_snapshots(store.read(map(bound, store.snapshots(key))), fields[key])
 
         return cls(cache(read))
 
@@ -120,3 +132,10 @@ class History:
         """The panel. Ownership is zero-filled if owners or enrollments are absent."""
         has_ownership = self.has(OWNERS) and self.has(ENROLLMENTS)
         return build_panel(self.ratings(), self.ownership() if has_ownership else None)
+
+
+def _stamped(release: DataFrame) -> DataFrame:
+    rows = normalize_headers(release)
+    if "row_ord" not in rows.columns:
+        rows = rows.withColumn("row_ord", F.monotonically_increasing_id())
+    return rows.withColumn("snapshot_date", F.to_date("snapshot_date"))

@@ -9,8 +9,8 @@ from stakeline.operators import audits, conform, discovery, linkage, paging, pan
 from stakeline.operators.calendars import AGENCY_DATE
 from stakeline.operators.history import History
 from stakeline.runtime.scratch import materialize, new_folder
-from stakeline.runtime.small_tables import report
 from stakeline.sources import catalogs
+from stakeline.sources.outputs import report
 from stakeline.sources.pages import PAGE_SLOT, count_records, decode_pages, unreadable_pages
 from stakeline.sources.tables import read_snapshot_tables, read_table
 

@@ -10,9 +10,9 @@ from stakeline.home_health import PORTALS
 from stakeline.operators.discovery import resolve_sources, source_outcomes, suggest_titles
 from stakeline.plans.project import Project
 from stakeline.runtime.scratch import materialize
-from stakeline.runtime.small_tables import collect_bounded, report
+from stakeline.runtime.small_tables import collect_bounded
 from stakeline.sources.catalogs import scan_catalogs, unreadable_documents
-from stakeline.sources.outputs import is_complete, overwrite
+from stakeline.sources.outputs import is_complete, overwrite, report
 
 log = logging.getLogger(__name__)
 
@@ -30,8 +30,9 @@ def discover(
     ids at all: half a refresh would pair new ratings with old owners. Every such failure is logged
     with suggested titles. With ``strict`` they are raised instead, and no ids are saved.
     """
-    report_unreadable_catalogs(project, documents)
-    items = scan_catalogs(documents)
+    unreadable = unreadable_documents(documents)
+    report(unreadable, project.report("unreadable_catalogs"), "unreadable catalog documents")
+    items = materialize(scan_catalogs(documents), "catalog-items")
     outcomes = materialize(source_outcomes(registry, documents, items), "source-outcomes")
     if failures := _explain_failures(outcomes.where("stops_run"), items):
         if strict:
@@ -50,12 +51,6 @@ def load_resolved(project: Project) -> DataFrame:
     return project.spark.read.schema(_RESOLVED_SCHEMA).parquet(project.resolved_sources)
 
 
-def report_unreadable_catalogs(project: Project, documents: DataFrame) -> None:
-    """List the documents that could not be read, since a missing title may be in one of them."""
-    folder = project.report("unreadable_catalogs")
-    report(unreadable_documents(documents), folder, "unreadable catalog documents")
-
-
 def _explain_failures(stoppers: DataFrame, items: DataFrame) -> list[str]:
     failures = collect_bounded(stoppers, "unresolved sources")
     dates = {failure.pull_date for failure in failures if failure.reason == "no_match"}

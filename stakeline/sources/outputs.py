@@ -1,9 +1,13 @@
 """The Parquet folders that a stage replaces as a whole on every run."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stakeline.runtime import files
 
+log = logging.getLogger(__name__)
+
 
 def overwrite(frame: DataFrame, folder: str) -> DataFrame:
     """Replace an output, and return it as read back."""
@@ -15,3 +19,10 @@ def overwrite(frame: DataFrame, folder: str) -> DataFrame:
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the last :func:`overwrite` finished. One that failed looks like an empty table."""
     return files.exists(spark, f"{folder}/_SUCCESS")
+
+
+def report(problems: DataFrame, folder: str, what: str) -> int:
+    """Save all problem rows, and log and return their number."""
+    if count := overwrite(problems, folder).count():
+        log.warning("%d %s, all listed in %s.", count, what, folder)
+    return count

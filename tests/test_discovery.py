@@ -1,10 +1,12 @@
 import json
 from fractions import Fraction
+from pathlib import Path
 
 import pytest
 from support import APR, JAN, assert_same_rows, defined, rows_of
 
 from stakeline.errors import MissingInputError, UnresolvedSourceError
+from stakeline.home_health import PANEL_SOURCES
 from stakeline.operators.queries import suggest_titles
 from stakeline.plans.discover import discover, load_resolved
 from stakeline.runtime.small_tables import small_table
@@ -99,6 +101,20 @@ def test_a_registry_can_be_kept_in_a_json_file(spark, tmp_path):
     assert rows_of(read_registry(spark, str(file))) == [("k", "pdc", "T", None, None)]
 
 
+def test_the_example_registry_needs_only_the_panel_sources(spark, documents, project):
+    listed = [
+        {"title": f"Home Health Agency {kind}", "distribution": [{"accessURL": f"/dataset/{UUID}"}]}
+        for kind in ("All Owners", "Enrollments")
+    ]
+    catalogs = documents(
+        ("pdc", JAN, json.dumps([pdc_item("Home Health Care Agencies", None, "ratings")])),
+        ("dcat", JAN, json.dumps({"dataset": listed})),
+    )
+    registry = read_registry(spark, str(Path(__file__).parents[1] / "examples" / "sources.json"))
+    resolved = discover(project, registry, catalogs, strict=True)
+    assert rows_of(resolved, "source_key") == sorted(zip(PANEL_SOURCES))
+
+
 def edit_distance(a: str, b: str) -> int:
     costs = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

@@ -191,6 +191,13 @@ def test_a_long_shuffled_path_is_one_component_after_few_passes(
     assert least <= len(passes) <= most
 
 
+def test_members_compare_by_code_point_and_in_full(spark):
+    links = [("a\0b", 1), ("z", 1), ("a\0c", 2), ("y", 2), ("\U00020000", 3), ("\uffee", 3)]
+    memberships = small_table(spark, links, "member string, link int")
+    labelled = with_component(memberships, memberships, [], "member", "link")
+    assert set(rows_of(labelled, "link", "component")) == {(1, "a\0b"), (2, "a\0c"), (3, "\uffee")}
+
+
 def test_a_deep_ladder_over_many_tasks_takes_few_passes(holding_tables, passes, scatter):
     scatter(5)
     ladder = [("L0", "fund", 100)] + [(f"L{n}", f"L{n - 1}", 99) for n in range(1, 200)]

@@ -70,6 +70,13 @@ def test_the_first_of_repeated_rows_wins_even_if_unrated(history):
     assert rows_of(ratings, "ccn", "quality_star") == [("007001", None)]
 
 
+def test_a_frame_may_have_dates_as_text_and_no_order_column(spark):
+    rows = [("7001", 2.0, str(JAN)), ("007001", 4.0, str(JAN)), ("7001.0", 3.0, str(APR))]
+    quality = small_table(spark, rows, "CCN string, `Star Rating` double, snapshot_date string")
+    panel = History.from_frames({QUALITY: [quality]}).panel()
+    assert rows_of(panel, "snapshot_date", "quality_star_delta") == [(JAN, None), (APR, 1.0)]
+
+
 def test_owners_are_counted_by_id_and_financial_owners_by_row(history):
     owners = [(JAN, "E1", "A", FIRM, "50%")] * 3 + [(JAN, "E1", None, PERSON, None)] * 2
     unlinked = [(JAN, None, "B", FIRM, "1"), (JAN, "e1", "C", FIRM, "1")]

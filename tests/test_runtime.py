@@ -10,7 +10,8 @@ from support import NO_BROADCASTS, TINY_PARTITIONS, executed_plan, rows_of
 from stakeline.errors import SizeBoundError, StakelineError
 from stakeline.runtime import scratch, skew
 from stakeline.runtime.skew import combine_in_tasks, keep_first, lookup, rank_within, salted_join
-from stakeline.runtime.small_tables import collect_bounded, report, small_table
+from stakeline.runtime.small_tables import collect_bounded, small_table
+from stakeline.sources.outputs import report
 
 
 @pytest.fixture
