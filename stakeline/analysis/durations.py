@@ -16,7 +16,7 @@ def financial_ownership_spells(panel: DataFrame) -> DataFrame:
     history = agency_history()
     flag, date = F.col("any_financial_owner"), F.col("snapshot_date")
     return (
-        panel.where(has_roster())
+        panel.where(has_roster(panel))
         .withColumns(
             {"was_flagged": F.lag(flag).over(history), "next_date": F.lead(date).over(history)}
         )
@@ -44,7 +44,7 @@ def time_to_financial_ownership(panel: DataFrame) -> DataFrame:
     """
     date = F.col("snapshot_date")
     agencies = (
-        panel.where(has_roster())
+        panel.where(has_roster(panel))
         .groupBy("ccn")
         .agg(
             category_label(F.min_by("declared_ownership_type", date)).alias("declared_type"),

@@ -28,7 +28,7 @@ def with_events(panel: DataFrame) -> DataFrame:
         return F.min(F.when(condition, F.col(column))).over(Window.partitionBy("ccn"))
 
     is_financial = F.col("any_financial_owner")
-    first_roster, first_financial = first(has_roster(), "wave"), first(is_financial, "wave")
+    first_roster, first_financial = first(has_roster(panel), "wave"), first(is_financial, "wave")
     is_acquired = first_roster < first_financial
     return with_waves(panel).withColumns(
         {

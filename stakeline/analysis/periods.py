@@ -52,7 +52,7 @@ def measure_period_exposure(panel: DataFrame, measure_periods: DataFrame) -> Dat
     """
     periods = rating_periods(measure_periods).where(F.col("measure_code") == "quality_star")
     later_rows = agency_history().rowsBetween(1, Window.unboundedFollowing)
-    next_roster = F.min(F.when(has_roster(), F.col("snapshot_date"))).over(later_rows)
+    next_roster = F.min(F.when(has_roster(panel), F.col("snapshot_date"))).over(later_rows)
     stretch = F.struct(
         F.col("snapshot_date").alias("first_day"),
         F.date_sub("next_roster", 1).alias("last_day"),
@@ -67,7 +67,7 @@ def measure_period_exposure(panel: DataFrame, measure_periods: DataFrame) -> Dat
 
         return F.aggregate(stretches, F.lit(0), add_overlap)
 
-    stretches = F.collect_list(F.when(has_roster(), stretch)).over(Window.partitionBy("ccn"))
+    stretches = F.collect_list(F.when(has_roster(panel), stretch)).over(Window.partitionBy("ccn"))
     financial = F.filter("stretches", lambda stretch: stretch.is_financial)
     return (
         panel.withColumn("next_roster", next_roster)
@@ -120,7 +120,7 @@ def performance_score_outcomes(scores: DataFrame, panel: DataFrame) -> DataFrame
         revisions, agency_year, [F.desc_nulls_last("published_on"), F.desc("score_id")]
     )
     years = panel.groupBy("ccn", F.year("snapshot_date").alias("performance_year")).agg(
-        F.max_by("any_financial_owner", F.when(has_roster(), F.col("snapshot_date"))).alias(
+        F.max_by("any_financial_owner", F.when(has_roster(panel), F.col("snapshot_date"))).alias(
             "any_financial_owner"
         ),
         F.avg("quality_star").alias("mean_quality_star"),

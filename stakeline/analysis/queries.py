@@ -13,7 +13,7 @@ from stakeline.sources.tables import read_table
 
 def transition_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each acquired agency's ratings on the refreshes before and after its acquisition."""
-    return events.transition_outcomes(open_history(spark, data_dir).panel())
+    return events.transition_outcomes(open_history(spark, data_dir).status_panel())
 
 
 def event_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,23 +23,23 @@ def event_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_diff_in_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each acquisition cohort's rating change against that of never-acquired agencies."""
-    return events.cohort_diff_in_diff(open_history(spark, data_dir).panel())
+    return events.cohort_diff_in_diff(open_history(spark, data_dir).status_panel())
 
 
 def pooled_cohort_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effect of an acquisition by refreshes since it, pooled over all cohorts."""
-    return events.pooled_cohort_effects(open_history(spark, data_dir).panel())
+    return events.pooled_cohort_effects(open_history(spark, data_dir).status_panel())
 
 
 def matched_controls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each acquired agency's rating change against that of agencies that were alike before."""
-    return events.matched_controls(open_history(spark, data_dir).panel())
+    return events.matched_controls(open_history(spark, data_dir).status_panel())
 
 
 def acquirer_track_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each financial owner's acquisitions fared against agencies that were alike before."""
     history = open_history(spark, data_dir)
-    matched = events.matched_controls(history.panel())
+    matched = events.matched_controls(history.status_panel())
     return events.acquirer_track_records(matched, history.bridged())
 
 
@@ -51,7 +51,7 @@ def align_measure_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_period_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each care rating's period was spent under a financial owner."""
-    panel = open_history(spark, data_dir).panel()
+    panel = open_history(spark, data_dir).status_panel()
     return periods.measure_period_exposure(panel, read_table(spark, data_dir, "measure_periods"))
 
 
@@ -63,32 +63,32 @@ def exposure_dose_response(spark: SparkSession, data_dir: str) -> DataFrame:
 def performance_score_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly performance score as a second outcome, next to that year's ownership."""
     scores = read_table(spark, data_dir, "performance_scores")
-    return periods.performance_score_outcomes(scores, open_history(spark, data_dir).panel())
+    return periods.performance_score_outcomes(scores, open_history(spark, data_dir).status_panel())
 
 
 def financial_ownership_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken spells of financial ownership of each agency."""
-    return durations.financial_ownership_spells(open_history(spark, data_dir).panel())
+    return durations.financial_ownership_spells(open_history(spark, data_dir).status_panel())
 
 
 def time_to_financial_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long agencies of each declared type stay free of financial owners."""
-    return durations.time_to_financial_ownership(open_history(spark, data_dir).panel())
+    return durations.time_to_financial_ownership(open_history(spark, data_dir).status_panel())
 
 
 def state_ownership_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Financial ownership and ratings over time by state and declared type, with totals."""
-    return trends.state_ownership_trends(open_history(spark, data_dir).panel())
+    return trends.state_ownership_trends(open_history(spark, data_dir).status_panel())
 
 
 def suppression_by_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether ratings are suppressed more often under some kinds of ownership."""
-    return trends.suppression_by_ownership(open_history(spark, data_dir).panel())
+    return trends.suppression_by_ownership(open_history(spark, data_dir).status_panel())
 
 
 def rating_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of moving from one rating to another, with and without a financial owner."""
-    return trends.rating_transition_matrix(open_history(spark, data_dir).panel())
+    return trends.rating_transition_matrix(open_history(spark, data_dir).status_panel())
 
 
 def quality_drift_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def balanced_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agency_entry_exit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agencies that enter, lapse, return or leave at each refresh."""
-    return trends.agency_entry_exit(open_history(spark, data_dir).panel())
+    return trends.agency_entry_exit(open_history(spark, data_dir).status_panel())
 
 
 def owner_churn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +124,7 @@ def owner_tenure_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def control_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates on which an agency's majority stake changes hands."""
-    return rosters.control_changes(rosters.holdings(open_history(spark, data_dir).bridged()))
+    return rosters.control_changes(open_history(spark, data_dir).bridged())
 
 
 def roster_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +135,7 @@ def roster_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def owner_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, reach and mean rating of every owner's portfolio on each date."""
     history = open_history(spark, data_dir)
-    return rosters.owner_portfolios(rosters.holdings(history.bridged()), history.ratings())
+    return rosters.owner_portfolios(history.bridged(), history.ratings())
 
 
 def top_acquirers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +146,7 @@ def top_acquirers(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_owner_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How concentrated the control of agencies is in each state."""
     history = open_history(spark, data_dir)
-    return rosters.state_owner_concentration(rosters.holdings(history.bridged()), history.ratings())
+    return rosters.state_owner_concentration(history.bridged(), history.ratings())
 
 
 def owner_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def holdings(bridged: DataFrame) -> DataFrame:
         .groupBy(*AGENCY_DATE, "owner_id")
         .agg(
             F.max(pct).alias("pct"),
-            F.max(F.when((pct > 50) & (pct <= 100), pct)).alias("majority_pct"),
+            F.max(F.when(_is_majority(), pct)).alias("majority_pct"),
             F.max("is_financial").alias("is_financial"),
         )
     )
@@ -63,8 +63,9 @@ def with_arrivals(stayed: DataFrame) -> DataFrame:
     return lookup(stored, agencies, ["ccn"]).withColumn("arrivals", arrivals)
 
 
-def controllers(held: DataFrame) -> DataFrame:
+def controllers(bridged: DataFrame) -> DataFrame:
     """The holding of each agency's majority owner on each date that has one."""
+    held = holdings(bridged.where(_is_majority() | F.col("is_financial")))
     majorities = held.where(F.col("majority_pct").isNotNull())
     return keep_first(majorities, AGENCY_DATE, [F.desc("majority_pct"), "owner_id"])
 
@@ -107,11 +108,11 @@ def owner_churn(bridged: DataFrame) -> DataFrame:
     )
 
 
-def control_changes(held: DataFrame) -> DataFrame:
+def control_changes(bridged: DataFrame) -> DataFrame:
     """The dates on which an agency's majority owner differs from its last known one."""
     history = agency_history()
     return (
-        controllers(held)
+        controllers(bridged)
         .select(
             *AGENCY_DATE,
             F.lag("snapshot_date").over(history).alias("previous_date"),
@@ -125,12 +126,12 @@ def control_changes(held: DataFrame) -> DataFrame:
     )
 
 
-def owner_portfolios(held: DataFrame, ratings: DataFrame) -> DataFrame:
+def owner_portfolios(bridged: DataFrame, ratings: DataFrame) -> DataFrame:
     """Size, reach and mean rating of every owner's portfolio on each date."""
     state = F.nullif(F.upper(strip("state")), F.lit(""))
     details = ratings.select(*AGENCY_DATE, state.alias("state"), "quality_star")
     return (
-        lookup(held, details, AGENCY_DATE, "left")
+        lookup(holdings(bridged), details, AGENCY_DATE, "left")
         .groupBy("owner_id", "snapshot_date")
         .agg(
             F.count("*").alias("agencies"),
@@ -162,7 +163,7 @@ def top_acquirers(bridged: DataFrame, count: int = TOP_ACQUIRERS) -> DataFrame:
     )
 
 
-def state_owner_concentration(held: DataFrame, ratings: DataFrame) -> DataFrame:
+def state_owner_concentration(bridged: DataFrame, ratings: DataFrame) -> DataFrame:
     """Largest share, four-firm share and Herfindahl index of control in each state and date.
 
     An agency without a majority owner is a group of its own. Groups are counted by size, and a
@@ -174,7 +175,7 @@ def state_owner_concentration(held: DataFrame, ratings: DataFrame) -> DataFrame:
     larger_groups = F.sum(groups).over(Window.partitionBy(*market).orderBy(size.desc())) - groups
     agencies = F.sum(size * groups)
     return (
-        ratings.join(controllers(held), AGENCY_DATE, "left")
+        ratings.join(controllers(bridged), AGENCY_DATE, "left")
         .groupBy("snapshot_date", category_label("state").alias("state"), "owner_id")
         .count()
         .groupBy(*market, F.when(is_independent, 1).otherwise(F.col("count")).alias("size"))
@@ -256,3 +257,7 @@ def owner_name_variants(rosters: DataFrame) -> DataFrame:
             F.min_by("owner_name", F.when(is_spelling, commonest_first)).alias("usual_spelling"),
         )
     )
+
+
+def _is_majority() -> Column:
+    return (F.col("pct") > 50) & (F.col("pct") <= 100)

@@ -21,7 +21,7 @@ def state_ownership_trends(panel: DataFrame) -> DataFrame:
         category_label("declared_ownership_type").alias("declared_type"),
     ).agg(
         F.count("*").alias("agencies"),
-        F.count_if(has_roster()).alias("with_roster"),
+        F.count_if(has_roster(panel)).alias("with_roster"),
         F.count_if("any_financial_owner").alias("financially_owned"),
         F.count_if("became_financially_owned").alias("transitions"),
         F.sum("quality_star").alias("quality_sum"),
@@ -54,7 +54,7 @@ def state_ownership_trends(panel: DataFrame) -> DataFrame:
 def suppression_by_ownership(panel: DataFrame) -> DataFrame:
     """How often ratings are missing under each kind of ownership, against the date's own rate."""
     group = (
-        F.when(~has_roster(), "no_roster")
+        F.when(~has_roster(panel), "no_roster")
         .when(F.col("any_financial_owner"), "financial")
         .otherwise("other")
     )
@@ -81,7 +81,8 @@ def rating_transition_matrix(panel: DataFrame) -> DataFrame:
     """The chance of each move between consecutive ratings, with and without a financial owner."""
     origin = Window.partitionBy("any_financial_owner", "from_star")
     return (
-        panel.where(has_roster() & F.isnotnull("prev_quality_star") & F.isnotnull("quality_star"))
+        panel.where(has_roster(panel))
+        .dropna(subset=["prev_quality_star", "quality_star"])
         .groupBy(
             "any_financial_owner",
             F.col("prev_quality_star").alias("from_star"),
@@ -158,7 +159,7 @@ def agency_entry_exit(panel: DataFrame) -> DataFrame:
     """Per date, the agencies that enter, return, lapse for a while, or leave for good."""
     history = agency_history()
     before, after = F.col("seen_before"), F.col("seen_after")
-    last_status = F.last(F.when(has_roster(), F.col("any_financial_owner")), ignorenulls=True)
+    last_status = F.last(F.when(has_roster(panel), F.col("any_financial_owner")), ignorenulls=True)
     arrivals = {
         "agencies": F.lit(True),
         "entered": before.isNull(),

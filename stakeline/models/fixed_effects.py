@@ -151,7 +151,7 @@ def rostered_ratings(panel: DataFrame) -> DataFrame:
     """The rows with a roster, with each rating as a model. ``y`` is null where it is not finite."""
     finite = per_outcome("y", lambda rating: F.when(is_finite(rating), F.col(rating)))
     term = F.when(F.col("any_financial_owner"), FINANCIAL).alias("term")
-    rows = panel.where(has_roster()).select(*AGENCY_DATE, term, finite)
+    rows = panel.where(has_roster(panel)).select(*AGENCY_DATE, term, finite)
     return rows.withColumnRenamed("outcome", "model")
 
 

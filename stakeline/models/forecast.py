@@ -67,7 +67,7 @@ def _steps(panel: DataFrame) -> DataFrame:
     history = agency_history()
     star = valid_star("quality_star")
     last = F.last(star, ignorenulls=True).over(history)
-    flag = F.when(has_roster(), F.col("any_financial_owner").cast("double"))
+    flag = F.when(has_roster(panel), F.col("any_financial_owner").cast("double"))
     is_financial = F.last(flag, ignorenulls=True).over(history)
 
     def mean_of_last(rows: int, value: Column) -> Column:

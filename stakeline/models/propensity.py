@@ -108,7 +108,7 @@ def _score_rosters(panel: DataFrame, *carried: str) -> DataFrame:
     star = valid_star("quality_star")
     is_proprietary = F.lower(strip("declared_ownership_type")).eqNullSafe("proprietary")
     at_risk = materialize(
-        panel.where(has_roster())
+        panel.where(has_roster(panel))
         .withColumn("acquired_next", F.lead("any_financial_owner").over(agency_history()))
         .where(~F.col("any_financial_owner"))
         .select(

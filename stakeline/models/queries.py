@@ -20,33 +20,33 @@ from stakeline.sources.tables import read_table
 
 def bootstrap_rating_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confidence intervals around the mean rating change before and after an acquisition."""
-    outcomes = transition_outcomes(open_history(spark, data_dir).panel())
+    outcomes = transition_outcomes(open_history(spark, data_dir).status_panel())
     return bootstrap.bootstrap_rating_change(outcomes)
 
 
 def fixed_effects_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The within-agency effect of financial ownership on both ratings."""
-    return fixed_effects.fixed_effects_estimate(open_history(spark, data_dir).panel())
+    return fixed_effects.fixed_effects_estimate(open_history(spark, data_dir).status_panel())
 
 
 def event_study_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lead and lag effects of an acquisition, to test for prior trends and trace the effect."""
-    return fixed_effects.event_study_regression(open_history(spark, data_dir).panel())
+    return fixed_effects.event_study_regression(open_history(spark, data_dir).status_panel())
 
 
 def impute_suppressed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ownership effect pooled over several panels whose suppressed ratings were filled in."""
-    return imputation.impute_suppressed_ratings(open_history(spark, data_dir).panel())
+    return imputation.impute_suppressed_ratings(open_history(spark, data_dir).status_panel())
 
 
 def imputed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values drawn for each suppressed rating, one per completed panel."""
-    return imputation.imputed_ratings(open_history(spark, data_dir).panel())
+    return imputation.imputed_ratings(open_history(spark, data_dir).status_panel())
 
 
 def synthetic_control_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each acquired agency's rating against a blend of never-acquired ones, with placebo tests."""
-    return synthetic_control.synthetic_control_effects(open_history(spark, data_dir).panel())
+    return synthetic_control.synthetic_control_effects(open_history(spark, data_dir).status_panel())
 
 
 def acquisition_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def financial_owner_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_rating_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agency's care rating on the newest refresh, as forecast from the earlier ones."""
-    return forecast.next_rating_forecast(open_history(spark, data_dir).panel())
+    return forecast.next_rating_forecast(open_history(spark, data_dir).status_panel())
 
 
 def rating_trajectory_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

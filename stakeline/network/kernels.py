@@ -62,13 +62,14 @@ def raise_flows(inputs: pd.DataFrame) -> pd.DataFrame:
     while len(moving) and budget > 0:
         budget -= max(len(moving), _FEW_ROWS)
         before = flow[moving]
-        flow[moving] = _sweep(node[moving], source[moving], before, *terms[moving].T)
+        flow[moving] = _sweep(node[moving], source[moving], before, terms[moving])
         has_risen = flow[moving] > before * (1 + _CONVERGED)
         moving = moving[np.isin(part[moving], part[moving][has_risen])]
     return inputs.assign(flow=flow, improved=inputs["improved"] | (flow > inputs["flow"]))
 
 
-def _sweep(node, source, flow, base, gain, cap, adds_up) -> np.ndarray:
+def _sweep(node: np.ndarray, source: np.ndarray, flow: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    base, gain, cap, adds_up = terms.T
     used, codes = np.unique(np.concatenate([node, source]), return_inverse=True)
     node, source = np.split(codes, 2)
     for _ in range(_SWEEPS_PER_CHECK):

@@ -20,8 +20,8 @@ from stakeline.home_health import (
 )
 from stakeline.operators.conform import conform_enrollments, conform_owners, conform_quality
 from stakeline.operators.headers import bind_fields, normalize_headers, union_snapshots
-from stakeline.operators.linkage import bridge_owners, ownership_rollup
-from stakeline.operators.panel import build_panel
+from stakeline.operators.linkage import bridge_owners, ownership_rollup, ownership_status
+from stakeline.operators.panel import build_panel, build_status_panel
 from stakeline.operators.releases import FieldsBySource, bind_releases
 from stakeline.sources.store import Snapshot, SnapshotStore
 from stakeline.sources.tables import SNAPSHOT_TABLES, read_table
@@ -130,8 +130,17 @@ class History:
 
     def panel(self) -> DataFrame:
         """The panel. Ownership is zero-filled if owners or enrollments are absent."""
-        has_ownership = self.has(OWNERS) and self.has(ENROLLMENTS)
-        return build_panel(self.ratings(), self.ownership() if has_ownership else None)
+        return build_panel(self.ratings(), self.ownership() if self._has_ownership() else None)
+
+    def status_panel(self) -> DataFrame:
+        """The cheapest panel for an analysis that needs neither owner counts nor stakes."""
+        if not self._has_ownership():
+            return self.panel()
+        status = ownership_status(self.rosters(), self.enrollments())
+        return build_status_panel(self.ratings(), status)
+
+    def _has_ownership(self) -> bool:
+        return self.has(OWNERS) and self.has(ENROLLMENTS)
 
 
 def _stamped(release: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Working out which panel rows newly arrived data changes, without rebuilding the rest."""
 
 import datetime as dt
-from collections import defaultdict
 from collections.abc import Callable
 from functools import reduce
 
@@ -21,14 +20,23 @@ from stakeline.runtime.small_tables import collect_bounded
 DatesBySource = dict[str, set[dt.date]]
 
 
-def recompute_touched_rows(history: History, is_new: Column) -> DataFrame:
+def snapshot_dates(history: History) -> DatesBySource:
+    """The dates on which each source has rows."""
+    stamps = (history.raw(key).select(F.lit(key), "snapshot_date") for key in PANEL_SOURCES)
+    snapshots = collect_bounded(reduce(DataFrame.union, stamps).distinct(), "snapshots")
+    return {key: {date for source, date in snapshots if source == key} for key in PANEL_SOURCES}
+
+
+def recompute_touched_rows(
+    history: History, is_new: Column, old: DatesBySource, new: DatesBySource
+) -> DataFrame:
     """Ratings and ownership of every agency and date that the new raw rows can have changed.
 
     Those are the keys of new quality rows, the agencies of new roster rows, the agencies of new
     links on each roster date that uses them, and every key of a roster date that has moved to
     another enrollment snapshot. Only their dates are scanned and only their rows are aggregated.
+    ``old`` and ``new`` are the :func:`snapshot_dates` of the earlier rows and of the new ones.
     """
-    old, new = _old_and_new_dates(history, is_new)
     before = pair_dates(old[OWNERS], old[ENROLLMENTS])
     now = pair_dates(old[OWNERS] | new[OWNERS], old[ENROLLMENTS] | new[ENROLLMENTS])
     moved = [date for date in before if before[date] != now[date]]
@@ -85,12 +93,3 @@ def changed_panel_rows(
         .where(~F.struct(*columns).eqNullSafe(F.col("old")))
         .select(*columns, kind.alias("change_kind"))
     )
-
-
-def _old_and_new_dates(history: History, is_new: Column) -> tuple[DatesBySource, DatesBySource]:
-    stamps = (history.raw(key).select(is_new, F.lit(key), "snapshot_date") for key in PANEL_SOURCES)
-    snapshots = reduce(DataFrame.union, stamps).distinct()
-    old, new = defaultdict(set), defaultdict(set)
-    for has_new_rows, source_key, date in collect_bounded(snapshots, "snapshots"):
-        (new if has_new_rows else old)[source_key].add(date)
-    return old, new

@@ -64,8 +64,7 @@ def paired_enrollments(enrollments: DataFrame, pairing: Mapping[dt.date, dt.date
 
 def distinct_bridge(enrollments: DataFrame) -> DataFrame:
     """The distinct links from enrollment to agency, so that repeated rows multiply nothing."""
-    links = enrollments.select(F.col("snapshot_date").alias("bridge_date"), "enrollment_id", "ccn")
-    return links.where(F.col("enrollment_id").isNotNull() & F.col("ccn").isNotNull()).distinct()
+    return _links(enrollments).distinct()
 
 
 def link_multiplicity(links: DataFrame) -> DataFrame:
@@ -90,6 +89,19 @@ def bridge_owners(rosters: DataFrame, enrollments: DataFrame, as_of: bool = Fals
     return link_rosters(rosters, pairing, distinct_bridge(enrollments))
 
 
+def ownership_status(rosters: DataFrame, enrollments: DataFrame) -> DataFrame:
+    """``any_financial_owner`` of each agency on each date on which it has a roster.
+
+    No owners are counted, so a roster shrinks to one row before it is first shuffled.
+    """
+    filings = rosters.groupBy(*ROSTER).agg(F.max("is_financial").alias("is_financial"))
+    return (
+        link_rosters(filings, pair_snapshots(rosters, enrollments), _links(enrollments))
+        .groupBy(*AGENCY_DATE)
+        .agg(F.max("is_financial").alias("any_financial_owner"))
+    )
+
+
 def ownership_rollup(bridged: DataFrame, keys: Sequence[str] = tuple(AGENCY_DATE)) -> DataFrame:
     """Ownership measures per agency and date.
 
@@ -121,3 +133,8 @@ def rollup_owner_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
         (F.sum("financial_rows") > 0).alias("any_financial_owner"),
         F.max("pct").alias("max_owner_pct"),
     )
+
+
+def _links(enrollments: DataFrame) -> DataFrame:
+    links = enrollments.select(F.col("snapshot_date").alias("bridge_date"), "enrollment_id", "ccn")
+    return links.where("enrollment_id IS NOT NULL AND ccn IS NOT NULL")

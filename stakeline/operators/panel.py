@@ -75,21 +75,34 @@ def build_panel(ratings: DataFrame, ownership: DataFrame | None = None) -> DataF
     return add_changes(attach_ownership(ratings, ownership))
 
 
+def build_status_panel(ratings: DataFrame, status: DataFrame) -> DataFrame:
+    """The panel's rows with ``has_roster`` in place of owner counts and stakes.
+
+    Most analyses need no more, and accept either. ``status`` is from ``ownership_status``.
+    """
+    flag = F.col("any_financial_owner")
+    levels = ratings.join(status, AGENCY_DATE, "left").withColumns(
+        {"has_roster": flag.isNotNull(), "any_financial_owner": F.coalesce(flag, F.lit(False))}
+    )
+    changes = lag_deltas(levels, ["quality_star"])
+    return changes.withColumn("became_financially_owned", rising_edge(flag))
+
+
 def order_panel(panel: DataFrame) -> DataFrame:
     """Sort by agency and date. Written so, a lookup of one agency opens one or two files."""
     return panel.orderBy("ccn", F.asc_nulls_last("snapshot_date"))
 
 
-def has_roster() -> Column:
-    """Whether a panel row's ownership was observed rather than filled in."""
-    return F.col("owner_count") > 0
+def has_roster(panel: DataFrame) -> Column:
+    """Whether a row's ownership was observed rather than filled in, in either kind of panel."""
+    return F.col("has_roster") if "has_roster" in panel.columns else F.col("owner_count") > 0
 
 
 def panel_summary(panel: DataFrame) -> DataFrame:
     """The seven ``metric`` and ``value`` lines that show whether a build is plausible."""
     agencies = panel.groupBy("ccn").agg(
         F.count("*").alias("rows"),
-        F.max(has_roster()).alias("has_owners"),
+        F.max(has_roster(panel)).alias("has_owners"),
         F.count_if("any_financial_owner").alias("flagged"),
         F.sum("quality_star").alias("stars"),
         F.count("quality_star").alias("rated"),
@@ -110,7 +123,7 @@ def panel_summary(panel: DataFrame) -> DataFrame:
 def roster_transitions(panel: DataFrame) -> DataFrame:
     """Whether each agency gained or lost its financial owners since its previous roster."""
     flag = F.col("any_financial_owner")
-    return panel.where(has_roster()).select(
+    return panel.where(has_roster(panel)).select(
         *AGENCY_DATE,
         flag,
         rising_edge(flag).alias("gained_financial_owner"),

@@ -229,7 +229,7 @@ def lag_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rising_edge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gains and losses of a financial owner between rosters, which a missing roster cannot fake."""
-    return panel.roster_transitions(History.from_tables(spark, data_dir).panel())
+    return panel.roster_transitions(History.from_tables(spark, data_dir).status_panel())
 
 
 def order_panel(spark: SparkSession, data_dir: str) -> DataFrame:

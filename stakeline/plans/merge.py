@@ -1,5 +1,6 @@
 """Keeping a panel table current by merging only what was loaded since the last merge."""
 
+import datetime as dt
 from collections.abc import Callable
 from functools import reduce
 
@@ -10,7 +11,11 @@ from stakeline.functions.values import load_time
 from stakeline.home_health import PANEL_SOURCES
 from stakeline.operators.calendars import AGENCY_DATE
 from stakeline.operators.history import History
-from stakeline.operators.increments import changed_panel_rows, recompute_touched_rows
+from stakeline.operators.increments import (
+    changed_panel_rows,
+    recompute_touched_rows,
+    snapshot_dates,
+)
 from stakeline.operators.panel import add_changes, attach_ownership
 from stakeline.plans.build import write_summary
 from stakeline.plans.project import Project
@@ -53,14 +58,23 @@ def upsert_panel(
     derive: Callable[[DataFrame], DataFrame] = add_changes,
     note: dict | None = None,
 ) -> None:
-    """Bring a panel table that reflects all rows but the new ones up to the whole history."""
+    """Bring a panel table that reflects all rows but the new ones up to the whole history.
+
+    The table remembers the snapshot dates it has seen, so old rows are not scanned to learn them.
+    """
     versions = table.versions()
     if version in versions:
         return
+    seen = table.note().get("dates", {})
+    old = {key: set(map(dt.date.fromisoformat, seen.get(key, ()))) for key in PANEL_SOURCES}
+    new = snapshot_dates(history.where(is_new))
     if versions:
-        recomputed = recompute_touched_rows(history, is_new)
+        recomputed = recompute_touched_rows(history, is_new, old, new)
         changes = changed_panel_rows(table.read(recomputed.select("ccn")), recomputed, derive)
     else:
         panel = derive(attach_ownership(history.ratings(), history.ownership()))
         changes = panel.withColumn("change_kind", F.lit("inserted"))
-    table.upsert(changes.withColumn("changed_in", F.lit(version)), version, note=note)
+
+    dates = {key: sorted(map(str, old[key] | new[key])) for key in PANEL_SOURCES}
+    stamped = changes.withColumn("changed_in", F.lit(version))
+    table.upsert(stamped, version, note={**(note or {}), "dates": dates})

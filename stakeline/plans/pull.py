@@ -161,6 +161,7 @@ def plan_pull(
         .groupBy(*PULL, "raw_header")
         .agg(
             F.max(F.col("record_count").isNull()).alias("is_broken"),
+            F.max("has_end").alias("has_end"),
             F.max("page_offset").alias("last_offset"),
             F.max("record_count").alias("largest_page"),
             F.bit_xor("digest").alias("digest"),
@@ -198,6 +199,8 @@ def _assess(headers: list[Row], fields: Sequence[Field]) -> PlannedSnapshot:
             status, why = "rejected", str(drift)
     if why:
         log.warning("%s of %s is not stored. %s", first.source_key, first.pull_date, why)
+    elif not first.has_end:
+        log.warning("%s of %s may be cut off: no page is short.", first.source_key, first.pull_date)
 
     return PlannedSnapshot(
         source_key=first.source_key,

@@ -1,4 +1,6 @@
-"""The Spark session of the command line."""
+"""The Spark session of the command line, and sessions with settings for one job."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -20,3 +22,13 @@ def start_session(app_name: str = "stakeline") -> SparkSession:
         if not chosen.contains(name):
             spark.conf.set(name, value)
     return spark
+
+
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster that differs in some settings. The given one is untouched."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session

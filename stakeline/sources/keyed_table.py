@@ -50,11 +50,13 @@ class KeyedTable:
         if not versions:
             raise MissingInputError(f"Nothing has been written to {self.folder} yet.")
         live = versions[versions.index(self._marker(versions[-1])["full_copy"]) :]
-        rows = self._scan(live)
-        if matching is not None:
-            rows = lookup(rows, matching, matching.columns, "left_semi")
-        if len(live) > 1:
-            rows = keep_first(rows, self.keys, [F.desc("version")])
+        if matching is None and len(live) > 1:
+            # The full copy is not shuffled as long as the later versions are small.
+            changed = self._scan(live[1:]).select(*self.keys)
+            unchanged = lookup(self._scan(live[:1]), changed, self.keys, "left_anti")
+            rows = unchanged.unionByName(self._newest(live[1:]))
+        else:
+            rows = self._newest(live, matching)
         return rows.where(F.col(_ACTION) != "withdraw").drop(_ACTION, "version")
 
     def improvements(self, rows: DataFrame, order: str, among: Column | str = "true") -> DataFrame:
@@ -109,6 +111,12 @@ class KeyedTable:
         content = {"full_copy": full_copy, "schema": changes.schema.jsonValue(), "note": note or {}}
         files.write_marker(self.spark, f"{self._version_folder(version)}/{_MARKER}", content)
 
+    def _newest(self, versions: list[int], matching: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(versions)
+        if matching is not None:
+            rows = lookup(rows, matching, matching.columns, "left_semi")
+        return keep_first(rows, self.keys, [F.desc("version")]) if len(versions) > 1 else rows
+
     def _scan(self, versions: list[int]) -> DataFrame:
         schema = StructType.fromJson(self._marker(versions[-1])["schema"]).add("version", "long")
         reader = self.spark.read.schema(schema).option("basePath", self.folder)

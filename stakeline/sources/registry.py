@@ -1,6 +1,6 @@
 """A source registry kept by hand in a JSON file."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeline.errors import MissingInputError
@@ -20,7 +20,7 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
         raise MissingInputError(f"There is no source registry at {path}.")
     document = spark.read.schema(_FILE_SCHEMA).json(path, multiLine=True, mode="FAILFAST")
 
-    def mandatory(name: str):
+    def mandatory(name: str) -> Column:
         return F.coalesce(name, F.raise_error(f"A source in {path} has no {name}."))
 
     return document.select(F.inline("sources")).select(

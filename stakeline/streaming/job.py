@@ -16,7 +16,12 @@ from stakeline.runtime import files
 from stakeline.sources.keyed_table import KeyedTable
 from stakeline.sources.tables import SCHEMAS, SNAPSHOT_TABLES
 
-MAX_BYTES_PER_BATCH = 2**40
+INBOX_OPTIONS = {
+    "maxBytesPerTrigger": 2**40,
+    "recursiveFileLookup": True,
+    # By default Spark passes over a file that is a week older than the newest it has seen.
+    "maxFileAge": "36500d",
+}
 
 
 class StreamingJob(ABC):
@@ -73,8 +78,7 @@ class StreamingJob(ABC):
         spark, folder = self.project.spark, self.project.inbox(table)
         if not files.exists(spark, folder):
             raise MissingInputError(f"{self.name} reads {folder}, which does not exist yet.")
-        options = {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH, "recursiveFileLookup": True}
-        return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder)
+        return spark.readStream.schema(SCHEMAS[table]).options(**INBOX_OPTIONS).parquet(folder)
 
     def landed_sources(self, *source_keys: str) -> DataFrame:
         """The rows of panel sources as one stream, bound to fields and marked by ``source_key``."""

@@ -7,9 +7,13 @@ from stakeline.functions.text import strip
 from stakeline.functions.values import clean_identifier
 from stakeline.home_health import OWNERS, PANEL_SOURCES, QUALITY
 from stakeline.plans.project import Project
+from stakeline.runtime.session import with_settings
 from stakeline.sources.tables import SNAPSHOT_TABLES
 from stakeline.streaming.job import StreamingJob
 
+# Every partition of the state writes files in every batch, however few rows it holds.
+STATE_PARTITIONS = "2"
+
 _DAY = ["source_key", "load_date"]
 
 
@@ -24,7 +28,8 @@ class LoadMonitor(StreamingJob):
     inputs = tuple(SNAPSHOT_TABLES.values())
 
     def __init__(self, project: Project):
-        super().__init__(project)
+        spark = with_settings(project.spark, {"spark.sql.shuffle.partitions": STATE_PARTITIONS})
+        super().__init__(Project(spark, project.root))
         self.table = self.own_table("daily_loads", _DAY)
 
     def stream(self) -> DataFrame:

@@ -4,7 +4,15 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
-from support import JAN, NO_BROADCASTS, TINY_PARTITIONS, executed_plan, read_rows, rows_of
+from support import (
+    JAN,
+    NO_BROADCASTS,
+    TINY_PARTITIONS,
+    assert_same_rows,
+    executed_plan,
+    read_rows,
+    rows_of,
+)
 
 from stakeline.cli import named_queries
 from stakeline.home_health import ENROLLMENTS, OWNERS
@@ -50,6 +58,22 @@ def test_the_panel_reads_only_the_columns_that_it_needs(spark, sample, explained
     assert not re.search("footnote|owner_name|organization_name|loaded_at", "".join(schemas))
 
 
+def test_the_status_panel_has_the_panels_rows_without_reading_owner_ids(spark, messy, explained):
+    history = History.from_tables(spark, messy)
+    status = history.status_panel()
+    full = history.panel().withColumn("has_roster", F.col("owner_count") > 0)
+    assert_same_rows(status.collect(), full.select(*status.columns).collect())
+    assert not re.search("associate_id_owner|percentage_ownership", explained(status))
+
+
+def test_a_table_with_few_changes_is_read_without_a_shuffle(spark, project, explained):
+    table = project.table("numbers", ["id"])
+    table.upsert(spark.range(1000).withColumn("value", F.lit(0)), 0)
+    table.upsert(spark.range(3).withColumn("value", F.lit(1)), 1)
+    assert "hashpartitioning" not in explained(table.read())
+    assert rows_of(table.read().groupBy("value").count()) == [(0, 997), (1, 3)]
+
+
 def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, sample, explained, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
     archive = archive_history(read_table(spark, sample, "archive_rows"))
@@ -82,7 +106,9 @@ def test_an_increment_scans_only_the_dates_that_it_touches(spark, sample, explai
     monkeypatch.setattr(increments, "materialize", record_scans)
     dates = {row["snapshot_date"] for row in read_rows(sample, "quality_snapshots")}
     history = History.from_tables(spark, sample)
-    increments.recompute_touched_rows(history, F.col("snapshot_date") == min(dates))
+    is_new = F.col("snapshot_date") == min(dates)
+    old, new = (increments.snapshot_dates(history.where(rows)) for rows in (~is_new, is_new))
+    increments.recompute_touched_rows(history, is_new, old, new)
     pushed = [re.search("PushedFilters: .*", scan).group() for scan in scans]
     assert pushed and all(str(min(dates)) in filters for filters in pushed)
     assert not any(str(max(dates)) in filters for filters in pushed)

@@ -99,12 +99,13 @@ def test_overlapping_pages_rank_by_offset_and_then_position(resolved, pages):
     assert [key for _, key in stored_keys(resolved)] == [1, 2, 3, 4]
 
 
-def test_a_full_pull_replaces_a_capped_one(resolved, pages):
+def test_a_full_pull_replaces_a_capped_one(resolved, pages, caplog):
     landed = pages((JAN, 0, rated(1, 2)), (JAN, 2, rated(3, 4)))
     pull(resolved, landed, max_pages=1)
     assert len(stored_keys(resolved)) == 2
     pull(resolved, landed, max_pages=0)
     assert len(stored_keys(resolved)) == 4
+    assert "may be cut off" in caplog.text
 
 
 def test_a_second_pull_replaces_its_own_date_and_touches_no_other(resolved, pages):

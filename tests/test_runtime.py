@@ -9,6 +9,7 @@ from support import NO_BROADCASTS, TINY_PARTITIONS, executed_plan, rows_of
 
 from stakeline.errors import SizeBoundError, StakelineError
 from stakeline.runtime import scratch, skew
+from stakeline.runtime.session import with_settings
 from stakeline.runtime.skew import combine_in_tasks, keep_first, lookup, rank_within, salted_join
 from stakeline.runtime.small_tables import collect_bounded, small_table
 from stakeline.sources.outputs import report
@@ -76,6 +77,13 @@ def test_chunks_are_bounded_and_the_same_in_any_order_of_arrival(skewed, setting
     assert rows_of(chunked.groupBy("key").count(), "count") == [(1000,)] * 30
 
 
+def test_settings_for_one_job_leave_the_callers_session_alone(spark, settings):
+    settings({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    session = with_settings(spark, {"spark.sql.shuffle.partitions": "3"})
+    assert session.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert [s.conf.get("spark.sql.shuffle.partitions") for s in (spark, session)] == ["8", "3"]
+
+
 def test_intermediate_tables_go_to_the_configured_folder(spark):
     stored = scratch.materialize(spark.range(3), "numbers")
     assert folder_of(stored).parent == Path(spark.conf.get("spark.checkpoint.dir"))

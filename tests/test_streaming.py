@@ -1,6 +1,8 @@
 """Keyed tables, and streaming jobs under crashes and other batch boundaries."""
 
 import datetime as dt
+import os
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -138,14 +140,17 @@ def test_a_job_refuses_tables_whose_progress_is_lost(spark, sample, project, pai
         replay(job, sample)
 
 
-def test_the_command_line_catches_up_with_the_inbox(spark, sample, project, capsys):
+def test_the_command_line_catches_up_with_files_of_any_age(spark, sample, project, capsys):
     command = ["stream", "conformed_quality", "--project", project.root]
     assert cli.main(command) == 1
     assert "does not exist yet" in capsys.readouterr().err
 
     rows = spark.read.parquet(f"{sample}/quality_snapshots.parquet")
-    for half in ("row_ord % 2 = 1", "row_ord % 2 = 0"):
-        rows.where(half).write.parquet(project.inbox("quality_snapshots"), "append")
+    for half, age_in_days in enumerate([0, 700]):
+        folder = Path(project.inbox("quality_snapshots"), str(half))
+        rows.where(f"row_ord % 2 = {half}").write.parquet(str(folder))
+        for file in folder.iterdir():
+            os.utime(file, (0, file.stat().st_mtime - age_in_days * 86_400))
         assert cli.main(command) == 0
     stored = ConformedQuality(project).table.read()
     assert_same_table(stored.toArrow(), run_sql(sql_for("stream_conform_quality"), sample))
