@@ -21,6 +21,7 @@ def clean_identifier(raw: Column | str, width: int = 6) -> Column:
     one. Longer values are never cut. Only the markers in ``MISSING_IDENTIFIERS`` give null.
     """
     raw = _as_text(raw)
+    # Most values need no repair: they are long enough, and digits with or without capitals.
     is_clean = raw.rlike(rf"\A(?=\D*+\d)[\dA-Z]{{{width},}}+\z")
     text = F.upper(strip(raw))
     return F.when(is_clean, raw).when(~text.isin(*MISSING_IDENTIFIERS), _zero_fill(text, width))

@@ -124,12 +124,14 @@ def _completed_panels(rows: DataFrame, drawn: DataFrame, imputations: int) -> Da
     """Every panel as a model ``<rating>/<imputation>``; number 0 has the published ratings alone.
 
     Rows are gathered by agency before they are copied into each panel, so no copy is shuffled.
+    The number of tasks is fixed, or Spark would choose it by the size before the copying.
     """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     published = rows.where(F.col("y").isNotNull())
     return (
         published.withColumn("imputation", F.sequence(F.lit(0), F.lit(imputations)))
         .unionByName(drawn.withColumn("imputation", F.array("imputation")))
-        .repartition("ccn")
+        .repartition(tasks, "ccn")
         .withColumn("imputation", F.explode("imputation"))
         .withColumn("model", F.concat_ws("/", *_PANEL))
     )

@@ -1,4 +1,4 @@
-"""Joins and rankings that hold up when one key has a third of all rows."""
+"""Joins, rankings and per-task work that hold up when one key has a third of all rows."""
 
 from collections.abc import Callable, Iterator, Sequence
 

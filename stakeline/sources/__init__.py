@@ -1 +1 @@
-"""Readers and writers: landed JSON, archived releases, the snapshot store and keyed tables."""
+"""Readers and writers: landed tables and JSON, the snapshot store, outputs and keyed tables."""
