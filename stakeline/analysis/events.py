@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stakeline.functions.values import is_finite
 from stakeline.home_health import RATINGS
-from stakeline.operators.calendars import AGENCY_DATE, with_waves
+from stakeline.operators.calendars import AGENCY_DATE, agency_history, with_waves
 from stakeline.operators.panel import has_roster
 from stakeline.runtime.scratch import materialize
 from stakeline.runtime.skew import lookup
@@ -78,6 +78,17 @@ def event_study(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def divestiture_study(panel: DataFrame) -> DataFrame:
+    """The :func:`event_study` around an agency's first roster that has lost all financial owners.
+
+    If ownership is what moves the ratings, they should move back once it ends. A missing roster is
+    no divestiture, and agencies that were financially owned from the start count too.
+    """
+    is_financial = F.col("any_financial_owner")
+    is_divested = has_roster(panel) & ~is_financial & F.max(is_financial).over(agency_history())
+    return event_study(transition_outcomes(panel.withColumn("any_financial_owner", is_divested)))
+
+
 def cohort_diff_in_diff(panel: DataFrame) -> DataFrame:
     """Each cohort's change since its base date, minus the controls' change over the same dates."""
     return _compare_cohorts(_cohort_changes(with_events(panel))).drop("relative_wave")

@@ -125,10 +125,47 @@ def performance_score_outcomes(scores: DataFrame, panel: DataFrame) -> DataFrame
         ),
         F.avg("quality_star").alias("mean_quality_star"),
     )
-    year = F.col("performance_year").cast("bigint")
-    year_before = Window.partitionBy("ccn").orderBy(year).rangeBetween(-1, -1)
     return (
         final.select(*agency_year, parse_number("total_performance_score").alias("score"))
-        .withColumn("score_change", F.col("score") - F.max("score").over(year_before))
+        .withColumn("score_change", F.col("score") - _year_before("score"))
         .join(years, agency_year, "left")
     )
+
+
+def score_diff_in_diff(outcomes: DataFrame) -> DataFrame:
+    """Each year's mean score change by what happened to ownership since the year before.
+
+    ``outcomes`` is from :func:`performance_score_outcomes`. An agency is ``acquired``, ``held`` or
+    ``divested``, or ``independent`` if it had no financial owner in either year. ``effect`` is the
+    difference from the independent agencies. Those without a roster in either year are left out.
+    """
+    now, before = F.col("any_financial_owner"), F.col("was_financial")
+    path = F.when(before & now, "held").when(before, "divested").when(now, "acquired")
+    is_control = F.col("ownership_path") == "independent"
+
+    def of_controls(column: str) -> Column:
+        same_year = Window.partitionBy("performance_year")
+        return F.when(~is_control, F.max(F.when(is_control, F.col(column))).over(same_year))
+
+    return (
+        outcomes.withColumn("was_financial", _year_before("any_financial_owner"))
+        .where(is_finite("score_change") & now.isNotNull() & before.isNotNull())
+        .groupBy("performance_year", path.otherwise("independent").alias("ownership_path"))
+        .agg(
+            F.count("*").alias("agencies"),
+            F.avg("score_change").alias("mean_change"),
+            (F.var_samp("score_change") / F.count("*")).alias("variance"),
+        )
+        .withColumns(
+            {
+                "effect": F.col("mean_change") - of_controls("mean_change"),
+                "std_error": F.sqrt(F.col("variance") + of_controls("variance")),
+            }
+        )
+        .drop("variance")
+    )
+
+
+def _year_before(column: str) -> Column:
+    year = F.col("performance_year").cast("bigint")
+    return F.max(column).over(Window.partitionBy("ccn").orderBy(year).rangeBetween(-1, -1))

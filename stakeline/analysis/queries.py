@@ -5,7 +5,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakeline.analysis import durations, events, periods, rosters, sketches, tenure, trends
+from stakeline.analysis import (
+    durations,
+    events,
+    keywords,
+    name_links,
+    periods,
+    rosters,
+    sketches,
+    tenure,
+    trends,
+)
 from stakeline.plans.project import Project, open_history
 from stakeline.runtime.scratch import materialize
 from stakeline.sources.tables import read_table
@@ -21,6 +31,11 @@ def event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.event_study(transition_outcomes(spark, data_dir))
 
 
+def divestiture_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean rating change of agencies by refreshes since they lost their financial owners."""
+    return events.divestiture_study(open_history(spark, data_dir).status_panel())
+
+
 def cohort_diff_in_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each acquisition cohort's rating change against that of never-acquired agencies."""
     return events.cohort_diff_in_diff(open_history(spark, data_dir).status_panel())
@@ -66,6 +81,11 @@ def performance_score_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.performance_score_outcomes(scores, open_history(spark, data_dir).status_panel())
 
 
+def score_diff_in_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly score change of acquired, held and divested agencies against independent ones."""
+    return periods.score_diff_in_diff(performance_score_outcomes(spark, data_dir))
+
+
 def financial_ownership_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken spells of financial ownership of each agency."""
     return durations.financial_ownership_spells(open_history(spark, data_dir).status_panel())
@@ -154,6 +174,24 @@ def owner_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return rosters.owner_name_variants(open_history(spark, data_dir).rosters())
 
 
+def name_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many links from agency to enrollment a match on names would miss or make up."""
+    history = open_history(spark, data_dir)
+    return name_links.name_link_audit(history.ratings(), history.enrollments())
+
+
+def keyword_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often hand reviews bear out each financial-owner phrase, and what it alone finds."""
+    reviews = read_table(spark, data_dir, "owner_reviews")
+    return keywords.keyword_accuracy(open_history(spark, data_dir).rosters(), reviews)
+
+
+def keyword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that would catch the financial owners whom the phrases miss."""
+    reviews = read_table(spark, data_dir, "owner_reviews")
+    return keywords.keyword_candidates(open_history(spark, data_dir).rosters(), reviews)
+
+
 def approx_distinct_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct owners per state and year, with totals, estimated from stored sketches."""
     history = open_history(spark, data_dir)

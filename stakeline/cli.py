@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeline.errors import StakelineError
-from stakeline.home_health import PANEL_FIELDS
 from stakeline.operators.history import History
 from stakeline.plans import backfill, build
 from stakeline.plans.discover import discover
@@ -25,6 +24,7 @@ from stakeline.runtime.scratch import temporary_tables
 from stakeline.runtime.session import start_session
 from stakeline.sources.registry import read_registry
 from stakeline.sources.tables import read_snapshot_tables, read_table
+from stakeline.sources.vocabulary import BUILT_IN, Vocabulary, read_vocabulary
 from stakeline.streaming.alerts import TransitionAlerts
 from stakeline.streaming.monitor import LoadMonitor
 from stakeline.streaming.ownership import OwnershipFeatures
@@ -50,6 +50,7 @@ _OPTIONS = {
     "--data": {"required": True, "help": "folder of the landed input tables"},
     "--files": {"required": True, "help": "folder of <source_key>__<date>.parquet files"},
     "--registry": {"help": "JSON file of sources, in place of the source_registry table"},
+    "--vocabulary": {"help": "JSON file of financial-owner phrases and further header aliases"},
     "--pull-date": {"type": dt.date.fromisoformat, "help": "use only this date's catalogs"},
     "--max-pages": {"type": int, "default": 0, "help": "pages per dataset; 0 means all"},
     "--strict": {"action": "store_true", "help": "fail instead of skipping what is unusable"},
@@ -88,15 +89,15 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _parser() -> argparse.ArgumentParser:
     catalog = ["--project", "--data", "--registry", "--pull-date", "--strict"]
     commands = {
-        "refresh": (_refresh, [*catalog, "--max-pages"]),
+        "refresh": (_refresh, [*catalog, "--max-pages", "--vocabulary"]),
         "discover": (_discover, catalog),
-        "pull": (_pull, ["--project", "--data", "--max-pages"]),
-        "build": (_build, ["--project"]),
+        "pull": (_pull, ["--project", "--data", "--max-pages", "--vocabulary"]),
+        "build": (_build, ["--project", "--vocabulary"]),
         "status": (_status, ["--project"]),
         "profile": (_profile, ["--project"]),
         "merge": (_merge, ["--project", "--data"]),
         "stream": (_stream, ["job", "--project", "--interval"]),
-        "build-archive": (_build_archive, ["--project", "--data", "--strict"]),
+        "build-archive": (_build_archive, ["--project", "--data", "--strict", "--vocabulary"]),
         "import-tables": (_import_tables, ["--project", "--data"]),
         "import-files": (_import_files, ["--project", "--files"]),
         "query": (_query, ["name", "--data", "--out"]),
@@ -115,8 +116,8 @@ def _parser() -> argparse.ArgumentParser:
 def _refresh(options: argparse.Namespace) -> None:
     """Discover, pull and build in one go."""
     project = _project(options)
-    pages = _table(options, "api_pages")
-    refresh(project, *_catalog_inputs(options), pages, options.max_pages, options.strict)
+    tables = (*_catalog_inputs(options), _table(options, "api_pages"))
+    refresh(project, *tables, options.max_pages, options.strict, _vocabulary(options))
     _show(build.read_summary(project))
 
 
@@ -127,13 +128,14 @@ def _discover(options: argparse.Namespace) -> None:
 
 def _pull(options: argparse.Namespace) -> None:
     """Store the landed pages of the saved dataset ids as snapshots."""
-    _show(pull(_project(options), _table(options, "api_pages"), options.max_pages, PANEL_FIELDS))
+    fields = _vocabulary(options).fields
+    _show(pull(_project(options), _table(options, "api_pages"), options.max_pages, fields))
 
 
 def _build(options: argparse.Namespace) -> None:
     """Publish the panel and its summary from the stored snapshots."""
     project = _project(options)
-    build.build_from_store(project)
+    build.build_from_store(project, _vocabulary(options))
     _show(build.read_summary(project))
 
 
@@ -164,7 +166,8 @@ def _stream(options: argparse.Namespace) -> None:
 def _build_archive(options: argparse.Namespace) -> None:
     """Publish the panel and its summary from archived releases."""
     project = _project(options)
-    build.build_from_archive(project, _table(options, "archive_rows"), options.strict)
+    archive = _table(options, "archive_rows")
+    build.build_from_archive(project, archive, options.strict, _vocabulary(options))
     _show(build.read_summary(project))
 
 
@@ -216,5 +219,9 @@ def _catalog_inputs(options: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
     return _table(options, "source_registry"), documents
 
 
+def _vocabulary(options: argparse.Namespace) -> Vocabulary:
+    return read_vocabulary(start_session(), options.vocabulary) if options.vocabulary else BUILT_IN
+
+
 def _show(frame: DataFrame) -> None:
     frame.show(SHOWN_ROWS, truncate=60)

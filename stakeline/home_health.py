@@ -1,7 +1,7 @@
 """The home health vocabulary: source names, header aliases and keyword lists.
 
 Operators take these as defaults. To follow a renamed column or to try another keyword list, pass
-your own values instead of editing this module.
+your own values or a vocabulary file instead of editing this module.
 """
 
 from dataclasses import dataclass
@@ -102,5 +102,9 @@ ALL_FIELDS = {
         Field("role_code", ("role_code_owner",)),
         Field("association_date", ("association_date_owner",)),
     ),
-    ENROLLMENTS: (*PANEL_FIELDS[ENROLLMENTS], Field("company_id", ("associate_id",))),
+    ENROLLMENTS: (
+        *PANEL_FIELDS[ENROLLMENTS],
+        Field("company_id", ("associate_id",)),
+        Field("organization_name", ("organization_name", "legal_business_name")),
+    ),
 }

@@ -8,10 +8,11 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stakeline.analysis.keywords import standing_reviews
 from stakeline.functions.text import words_of
 from stakeline.models.propensity import sigmoid
 from stakeline.runtime.scratch import materialize
-from stakeline.runtime.skew import keep_first, lookup
+from stakeline.runtime.skew import lookup
 from stakeline.runtime.small_tables import collect_bounded, small_table
 
 log = logging.getLogger(__name__)
@@ -32,13 +33,9 @@ def financial_owner_classifier(
     model. The others only measure it, which is logged next to the keyword flag's result.
     """
     identified = rosters.where(F.col("owner_id").isNotNull())
-    verdicts = keep_first(
-        reviews.where(F.col("is_financial").isNotNull()),
-        ["associate_id_owner"],
-        [F.desc("reviewed_on"), F.desc("review_id")],
-    ).select(
-        F.col("associate_id_owner").alias("owner_id"),
-        F.col("is_financial").alias("reviewed_label"),
+    verdicts = standing_reviews(reviews).select(
+        "owner_id",
+        "reviewed_label",
         F.when(F.col("reviewed_on") < test_from, "train").otherwise("test").alias("data_split"),
     )
     traits = materialize(_traits(identified), "owner-traits")

@@ -11,26 +11,37 @@ from stakeline.functions.text import first_word
 from stakeline.home_health import PORTALS
 from stakeline.operators.calendars import all_dates, calendar
 from stakeline.runtime.scratch import materialize
-from stakeline.runtime.skew import keep_first, lookup, rank_within, top_rows
+from stakeline.runtime.skew import keep_first, lookup, rank_within, salted_join, top_rows
 
 SOURCE_RUN = ["pull_date", "source_key"]
 MAX_SUGGESTIONS = 5
 MIN_SIMILARITY_PERCENT = 30
 
+# A registry within both bounds is broadcast. Beyond them, titles are indexed by pieces of text.
+MAX_BROADCAST_SOURCES = 1000
+MAX_BROADCAST_CHARACTERS = 1_000_000
+PIECE_LENGTH = 8
+
 
 def match_titles(registry: DataFrame, items: DataFrame) -> DataFrame:
     """Every item on a source's portal whose title contains its pattern, ignoring case.
 
-    A registry is kept by hand, so Spark finds it small enough to broadcast and the items are
-    matched where they are read. Only matches leave the join.
+    The registry is measured first. A small one is broadcast, and the items are matched where they
+    are read. In a large one, each pattern meets only the titles that contain its rarest piece.
     """
     patterns = registry.select("source_key", "portal", F.lower("title_match").alias("_pattern"))
-    return (
-        items.withColumn("_title", F.lower("title"))
-        .join(patterns, "portal")
-        .where(F.col("_title").contains(F.col("_pattern")))
-        .drop("_title", "_pattern")
-    )
+    titled = items.withColumn("_title", F.lower("title"))
+    sources, characters, piece_lengths = patterns.agg(
+        F.count("*"),
+        F.coalesce(F.sum(F.length(F.concat_ws("", *patterns.columns))), F.lit(0)),
+        F.collect_set(_piece_length()),
+    ).first()
+    if sources <= MAX_BROADCAST_SOURCES and characters <= MAX_BROADCAST_CHARACTERS:
+        matches = titled.join(F.broadcast(patterns), "portal").where(_contains_pattern())
+    else:
+        titles = materialize(titled.select("portal", "_title").distinct(), "titles")
+        matches = titled.join(_match_by_piece(patterns, titles, piece_lengths), titles.columns)
+    return matches.drop("_title", "_pattern")
 
 
 def rank_matches(matches: DataFrame) -> DataFrame:
@@ -107,12 +118,14 @@ def suggest_titles(outcomes: DataFrame, items: DataFrame) -> DataFrame:
         ["doc_id", "item_pos"],
     )
     longer = F.greatest(F.length("title"), F.length("title_match")).cast("bigint")
+    shorter = F.least(F.length("title"), F.length("title_match")).cast("bigint")
     edits = F.col("edits")
+    may_be_close = 100 * shorter >= MIN_SIMILARITY_PERCENT * longer
     is_close = 100 * (longer - edits) >= MIN_SIMILARITY_PERCENT * longer
     is_similar = F.col("similarity").isNotNull()
     candidates = (
         titles.join(unmatched, ["portal", "pull_date"])
-        .withColumn("edits", F.levenshtein("title_match", "title"))
+        .withColumn("edits", F.when(may_be_close, F.levenshtein("title_match", "title")))
         .withColumn("similarity", F.when(is_close, 1 - edits / longer))
         .where(is_similar | F.lower("title").contains(F.lower(first_word("title_match"))))
     )
@@ -164,5 +177,34 @@ def dataset_id_rotation(items: DataFrame) -> DataFrame:
     )
 
 
+def _match_by_piece(patterns: DataFrame, titles: DataFrame, piece_lengths: list[int]) -> DataFrame:
+    """All matching pairs. None is missed, since a title with a pattern has each of its pieces."""
+    key = ["portal", "_piece"]
+    title_pieces = F.concat(*(_pieces("_title", F.lit(length)) for length in piece_lengths))
+    index = materialize(titles.withColumn("_piece", F.explode(title_pieces)), "title-pieces")
+    offered = patterns.withColumn("_piece", F.explode(_pieces("_pattern", _piece_length())))
+    rarest = keep_first(
+        lookup(offered, index.groupBy(*key).count(), key, "left"),
+        ["source_key"],
+        [F.asc_nulls_first("count"), "_piece"],
+    )
+    met = salted_join(index, rarest.drop("count"), key, "_title")
+    return met.where(_contains_pattern()).drop("_piece")
+
+
+def _pieces(text: str, length: Column) -> Column:
+    last_start = F.length(text) - length + 1
+    starts = F.when(last_start > 0, F.sequence(F.lit(1), last_start)).otherwise(F.array())
+    return F.array_distinct(F.transform(starts, lambda start: F.substring(text, start, length)))
+
+
+def _piece_length() -> Column:
+    return F.least(F.length("_pattern"), F.lit(PIECE_LENGTH))
+
+
+def _contains_pattern() -> Column:
+    return F.col("_title").contains(F.col("_pattern"))
+
+
 def _newest_first() -> list[Column]:
     return [F.desc_nulls_last("modified"), F.asc("doc_id"), F.asc("item_pos")]

@@ -29,7 +29,7 @@ def bind_fields(columns: Sequence[str], fields: Iterable[Field]) -> dict[str, st
     if missing := [field.name for field, names in present.items() if field.required and not names]:
         raise SchemaDriftError(
             f"No column carries {', '.join(missing)}. Columns seen: {sorted(columns)}. "
-            "If the publisher renamed it, add the new header to the field's aliases."
+            "If the publisher renamed it, add the new header to the aliases in a vocabulary file."
         )
     return {field.name: names[0] for field, names in present.items() if names}
 

@@ -20,7 +20,7 @@ from stakeline.home_health import (
 )
 from stakeline.operators.conform import conform_enrollments, conform_owners, conform_quality
 from stakeline.operators.headers import bind_fields, normalize_headers, union_snapshots
-from stakeline.operators.linkage import bridge_owners, ownership_rollup, ownership_status
+from stakeline.operators.linkage import bridge_owners, ownership_features, ownership_status
 from stakeline.operators.panel import build_panel, build_status_panel
 from stakeline.operators.releases import FieldsBySource, bind_releases
 from stakeline.sources.store import Snapshot, SnapshotStore
@@ -32,7 +32,7 @@ class History:
     """Raw rows bound to logical fields, and the tables derived from them.
 
     ``read`` gives the rows of a source key, or None if it was never pulled; a source is opened only
-    when it is needed. Nothing is computed here: every method returns a plan.
+    when it is needed. Every method returns a plan; ``ownership`` counts the links to choose one.
     """
 
     read: Callable[[str], DataFrame | None]
@@ -124,9 +124,9 @@ class History:
         """Every roster row, once for each agency that it belongs to."""
         return bridge_owners(self.rosters(), self.enrollments(), as_of)
 
-    def ownership(self) -> DataFrame:
+    def ownership(self, as_of: bool = False) -> DataFrame:
         """Ownership measures per agency and roster date."""
-        return ownership_rollup(self.bridged())
+        return ownership_features(self.rosters(), self.enrollments(), as_of)
 
     def panel(self) -> DataFrame:
         """The panel. Ownership is zero-filled if owners or enrollments are absent."""

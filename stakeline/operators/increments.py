@@ -11,7 +11,13 @@ from stakeline.home_health import ENROLLMENTS, OWNERS, PANEL_SOURCES, QUALITY
 from stakeline.operators.calendars import AGENCY_DATE
 from stakeline.operators.conform import dedupe_keep_first, type_quality
 from stakeline.operators.history import History
-from stakeline.operators.linkage import ROSTER, ownership_rollup, pair_dates, paired_enrollments
+from stakeline.operators.linkage import (
+    ROSTER,
+    agency_ownership,
+    as_owner_totals,
+    pair_dates,
+    paired_enrollments,
+)
 from stakeline.operators.panel import LEVEL_COLUMNS, add_changes, attach_ownership
 from stakeline.runtime.scratch import materialize
 from stakeline.runtime.skew import lookup
@@ -56,11 +62,10 @@ def recompute_touched_rows(
 
     # Stored, so that Spark knows when they are few and then leaves the rosters unshuffled.
     touched_links = materialize(
-        lookup(links, touched, AGENCY_DATE, "left_semi").select(*ROSTER, "ccn").distinct(),
-        "touched-links",
+        lookup(links, touched, AGENCY_DATE, "left_semi").select(*ROSTER, "ccn"), "touched-links"
     )
     ratings = dedupe_keep_first(quality).join(touched, AGENCY_DATE, "left_semi")
-    ownership = ownership_rollup(rosters.join(touched_links, ROSTER))
+    ownership = agency_ownership(as_owner_totals(rosters), touched_links)
     return materialize(attach_ownership(ratings, ownership), "recomputed-rows")
 
 

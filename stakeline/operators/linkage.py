@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.operators.calendars import AGENCY_DATE, date_set
+from stakeline.runtime.scratch import materialize
 from stakeline.runtime.skew import lookup
 from stakeline.runtime.small_tables import small_table
 
@@ -23,6 +24,9 @@ OWNERSHIP_MEASURES = [
     "max_owner_pct",
 ]
 
+# Up to this many agencies of one enrollment, copying its roster to each is the cheaper plan.
+MAX_ROSTER_COPIES = 16
+
 
 def pair_snapshots(rosters: DataFrame, enrollments: DataFrame, as_of: bool = False) -> DataFrame:
     """The ``bridge_date`` of each roster date; null if no enrollment snapshot qualifies.
@@ -102,6 +106,35 @@ def ownership_status(rosters: DataFrame, enrollments: DataFrame) -> DataFrame:
     )
 
 
+def ownership_features(
+    rosters: DataFrame, enrollments: DataFrame, as_of: bool = False
+) -> DataFrame:
+    """Ownership measures per agency and roster date; with ``as_of``, also its ``bridge_date``."""
+    pairing = pair_snapshots(rosters, enrollments, as_of)
+    paired = rosters.join(F.broadcast(pairing), "snapshot_date")
+    keys = [*AGENCY_DATE, "bridge_date"] if as_of else AGENCY_DATE
+    return agency_ownership(as_owner_totals(paired), _links(enrollments), keys)
+
+
+def agency_ownership(
+    totals: DataFrame, links: DataFrame, keys: Sequence[str] = tuple(AGENCY_DATE)
+) -> DataFrame:
+    """The :func:`ownership_rollup` of each agency, from the owner totals of its enrollments.
+
+    ``links`` has ``ccn`` and the columns that name an enrollment in ``totals``; both may repeat.
+    The links are counted first, because a placeholder id can tie a large share of all owners to a
+    large share of all agencies. The result is the same under either plan.
+    """
+    on = [name for name in links.columns if name != "ccn"]
+
+    def is_crowded(rows: DataFrame) -> bool:
+        return not rows.groupBy(*on).count().where(F.col("count") > MAX_ROSTER_COPIES).isEmpty()
+
+    if is_crowded(links) and is_crowded(links.distinct()):
+        return _rollup_around_largest_roster(totals, links.distinct(), on, keys)
+    return rollup_owner_totals(merge_owner_totals(totals.join(links.distinct(), on), keys), keys)
+
+
 def ownership_rollup(bridged: DataFrame, keys: Sequence[str] = tuple(AGENCY_DATE)) -> DataFrame:
     """Ownership measures per agency and date.
 
@@ -118,6 +151,11 @@ def owner_totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def as_owner_totals(rows: DataFrame) -> DataFrame:
+    """Each roster row as the :func:`owner_totals` of itself alone, which takes no shuffle."""
+    return rows.withColumn("financial_rows", F.col("is_financial").cast("bigint"))
+
+
 def merge_owner_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Combine :func:`owner_totals` of separate sets of rows."""
     return totals.groupBy(*keys, "owner_id").agg(
@@ -135,6 +173,39 @@ def rollup_owner_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _rollup_around_largest_roster(
+    totals: DataFrame, links: DataFrame, on: list[str], keys: Sequence[str]
+) -> DataFrame:
+    """Measure every roster once, and give the agencies its measures instead of its rows.
+
+    Only ``owner_count`` does not add up over an agency's rosters. It is the size of the largest,
+    plus those owners of the others that the largest lacks, so the largest is never copied.
+    """
+    roster = list(dict.fromkeys([*ROSTER, *on]))
+    membership = [*ROSTER, "owner_id"]
+    owners = materialize(merge_owner_totals(totals, roster), "roster-owners")
+    linked = materialize(lookup(links, rollup_owner_totals(owners, roster), on), "linked-rosters")
+    agencies = linked.groupBy(*keys).agg(
+        F.max(F.struct("owner_count", "enrollment_id")).alias("largest"),
+        F.sum("financial_owner_count").alias("financial_owner_count"),
+        F.max("any_financial_owner").alias("any_financial_owner"),
+        F.max("max_owner_pct").alias("max_owner_pct"),
+    )
+    other_owners = (
+        lookup(linked.select(*keys, "enrollment_id"), agencies.select(*keys, "largest"), keys)
+        .where(F.col("enrollment_id") != F.col("largest.enrollment_id"))
+        .join(owners.select(*membership), ROSTER)
+        .select(*keys, "largest.enrollment_id", "owner_id")
+        .distinct()
+    )
+    further = lookup(other_owners, owners.select(*membership), membership, "left_anti")
+    return (
+        agencies.join(further.groupBy(*keys).count(), list(keys), "left")
+        .withColumn("owner_count", F.col("largest.owner_count") + F.coalesce("count", F.lit(0)))
+        .select(*keys, *OWNERSHIP_MEASURES)
+    )
+
+
 def _links(enrollments: DataFrame) -> DataFrame:
     links = enrollments.select(F.col("snapshot_date").alias("bridge_date"), "enrollment_id", "ccn")
     return links.where("enrollment_id IS NOT NULL AND ccn IS NOT NULL")

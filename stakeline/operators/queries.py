@@ -211,8 +211,7 @@ def ownership_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ownership_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ownership measures from only those enrollments that were known by each roster date."""
-    bridged = History.from_tables(spark, data_dir).bridged(as_of=True)
-    return linkage.ownership_rollup(bridged, [*AGENCY_DATE, "bridge_date"])
+    return History.from_tables(spark, data_dir).ownership(as_of=True)
 
 
 def attach_ownership(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Stage three: from the snapshot history to the published panel and its summary."""
 
 import logging
+from dataclasses import replace
 from itertools import compress
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from stakeline.runtime.concurrency import run_concurrently
 from stakeline.runtime.scratch import materialize
 from stakeline.runtime.small_tables import collect_bounded
 from stakeline.sources.outputs import is_complete, overwrite
+from stakeline.sources.vocabulary import BUILT_IN, Vocabulary
 
 log = logging.getLogger(__name__)
 
@@ -37,19 +39,24 @@ def build(project: Project, history: History) -> DataFrame:
     return write_panel_outputs(project, panel)
 
 
-def build_from_store(project: Project) -> DataFrame:
+def build_from_store(project: Project, vocabulary: Vocabulary = BUILT_IN) -> DataFrame:
     """:func:`build` over the project's own snapshot store."""
-    return build(project, History.from_store(project.store))
+    history = History.from_store(project.store, vocabulary.fields)
+    return build(project, replace(history, phrases=vocabulary.financial_phrases))
 
 
-def build_from_archive(project: Project, archive: DataFrame, strict: bool = False) -> DataFrame:
+def build_from_archive(
+    project: Project, archive: DataFrame, strict: bool = False, vocabulary: Vocabulary = BUILT_IN
+) -> DataFrame:
     """Build and publish the panel from archived releases, each with its own headers."""
-    return write_panel_outputs(project, archive_history(archive, strict).panel())
+    return write_panel_outputs(project, archive_history(archive, strict, vocabulary).panel())
 
 
-def archive_history(archive: DataFrame, strict: bool = False) -> History:
+def archive_history(
+    archive: DataFrame, strict: bool = False, vocabulary: Vocabulary = BUILT_IN
+) -> History:
     """The usable releases of an archive. The others are logged or, with ``strict``, raised."""
-    profiles = materialize(profile_releases(archive), "release-profiles")
+    profiles = materialize(profile_releases(archive, vocabulary.fields), "release-profiles")
     problems = sorted(
         f"{row.source_key} of {row.snapshot_date} is unusable. "
         f"Missing fields: {row.missing_fields}. Colliding columns: {row.colliding_columns}. "
@@ -60,7 +67,8 @@ def archive_history(archive: DataFrame, strict: bool = False) -> History:
         raise SchemaDriftError("\n".join(problems))
     for problem in problems:
         log.warning(problem)
-    return History.from_archive(archive, profiles)
+    history = History.from_archive(archive, profiles, vocabulary.fields)
+    return replace(history, phrases=vocabulary.financial_phrases)
 
 
 def write_panel_outputs(project: Project, panel: DataFrame) -> DataFrame:

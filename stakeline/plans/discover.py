@@ -9,6 +9,7 @@ from stakeline.errors import MissingInputError, UnresolvedSourceError
 from stakeline.home_health import PORTALS
 from stakeline.operators.discovery import resolve_sources, source_outcomes, suggest_titles
 from stakeline.plans.project import Project
+from stakeline.runtime.concurrency import run_together
 from stakeline.runtime.scratch import materialize
 from stakeline.runtime.small_tables import collect_bounded
 from stakeline.sources.catalogs import scan_catalogs, unreadable_documents
@@ -30,9 +31,12 @@ def discover(
     ids at all: half a refresh would pair new ratings with old owners. Every such failure is logged
     with suggested titles. With ``strict`` they are raised instead, and no ids are saved.
     """
-    unreadable = unreadable_documents(documents)
-    report(unreadable, project.report("unreadable_catalogs"), "unreadable catalog documents")
-    items = materialize(scan_catalogs(documents), "catalog-items")
+    unreadable, listed_in = unreadable_documents(documents), project.report("unreadable_catalogs")
+    items, _ = run_together(
+        project.spark,
+        lambda: materialize(scan_catalogs(documents), "catalog-items"),
+        lambda: report(unreadable, listed_in, "unreadable catalog documents"),
+    )
     outcomes = materialize(source_outcomes(registry, documents, items), "source-outcomes")
     if failures := _explain_failures(outcomes.where("stops_run"), items):
         if strict:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,7 +17,18 @@ Result = TypeVar("Result")
 def run_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """``job`` applied to each item, in order. Job groups and tags carry over to the threads."""
+    """``job`` applied to each item, in order.
+
+    Job groups, tags and an enclosing ``temporary_tables`` block carry over to the threads.
+    """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """The results of different jobs, of which none needs another's output."""
+    return run_concurrently(spark, lambda job: job(), jobs)

@@ -2,8 +2,10 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from stakeline.errors import MissingInputError
 from stakeline.home_health import ENROLLMENTS, OWNERS, PANEL_SOURCES, QUALITY
 
 SCHEMAS = {
@@ -50,7 +52,14 @@ SNAPSHOT_TABLES = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One landed table, read with its declared schema so that no footer has to be sampled."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    try:
+        return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise MissingInputError(
+            f"{data_dir} has no {name}.parquet. Land that table there, or name another folder."
+        ) from error
 
 
 def read_snapshot_tables(

@@ -1,6 +1,6 @@
 """Keeping each agency's ownership measures current as roster rows arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.home_health import OWNERS
@@ -8,8 +8,10 @@ from stakeline.operators import linkage
 from stakeline.operators.calendars import AGENCY_DATE, list_dates
 from stakeline.operators.conform import conform_owners
 from stakeline.operators.history import History
+from stakeline.operators.linkage import ROSTER
 from stakeline.plans.project import Project
 from stakeline.runtime.scratch import materialize, temporary_tables
+from stakeline.runtime.skew import lookup
 from stakeline.streaming.job import StreamingJob
 
 
@@ -17,8 +19,8 @@ class OwnershipFeatures(StreamingJob):
     """Keeps the ownership measures of each agency and roster date.
 
     Rows are linked through conformed enrollments that are known from the start, by default those
-    of the project's store. Totals are kept per owner, so that one whose rows come in several
-    batches is counted once.
+    of the project's store. Totals are kept per enrollment and owner, so that an owner whose rows
+    come in several batches is counted once, and a roster that agencies share is stored once.
     """
 
     name = "ownership_features"
@@ -30,7 +32,7 @@ class OwnershipFeatures(StreamingJob):
             enrollments = History.from_store(project.store).enrollments()
         self.enrollments = enrollments
         self.bridge_dates = list_dates(enrollments)
-        self.owners = self.own_table("owner_totals", [*AGENCY_DATE, "owner_id"])
+        self.owners = self.own_table("owner_totals", [*ROSTER, "owner_id"])
         self.table = self.own_table("ownership_features", AGENCY_DATE)
 
     def stream(self) -> DataFrame:
@@ -40,18 +42,19 @@ class OwnershipFeatures(StreamingJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         pairing = linkage.pair_dates(list_dates(batch), self.bridge_dates)
         on_its_dates = F.col("snapshot_date").isin(*pairing)
-        links = linkage.paired_enrollments(self.enrollments, pairing)
-        bridged = conform_owners(batch).join(
-            links.select(*linkage.ROSTER, "ccn").distinct(), linkage.ROSTER
-        )
+        self._merge_owner_totals(batch, batch_id, on_its_dates)
 
-        totals = linkage.owner_totals(bridged, AGENCY_DATE)
+        links = linkage.paired_enrollments(self.enrollments, pairing).select(*ROSTER, "ccn")
+        amended = self.owners.written_by(batch_id).select(*ROSTER).distinct()
+        touched = lookup(links, amended, ROSTER, "left_semi").select(*AGENCY_DATE).distinct()
+        their_links = materialize(lookup(links, touched, AGENCY_DATE, "left_semi"), "touched-links")
+        their_owners = self.owners.read(their_links.select(*ROSTER).distinct()).where(on_its_dates)
+        self.table.upsert(linkage.agency_ownership(their_owners, their_links), batch_id)
+
+    def _merge_owner_totals(self, batch: DataFrame, batch_id: int, on_its_dates: Column) -> None:
+        totals = linkage.owner_totals(conform_owners(batch).dropna(subset="enrollment_id"), ROSTER)
         if self.owners.versions():
             arrived = materialize(totals, "owner-totals")
             stored = self.owners.read(arrived.select(*self.owners.keys)).where(on_its_dates)
-            totals = linkage.merge_owner_totals(arrived.unionByName(stored), AGENCY_DATE)
+            totals = linkage.merge_owner_totals(arrived.unionByName(stored), ROSTER)
         self.owners.upsert(totals, batch_id)
-
-        touched = self.owners.written_by(batch_id).select(*AGENCY_DATE).distinct()
-        their_owners = self.owners.read(touched).where(on_its_dates)
-        self.table.upsert(linkage.rollup_owner_totals(their_owners, AGENCY_DATE), batch_id)

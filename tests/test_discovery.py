@@ -1,4 +1,5 @@
 import json
+import random
 from fractions import Fraction
 from pathlib import Path
 
@@ -7,6 +8,7 @@ from support import APR, JAN, assert_same_rows, defined, rows_of
 
 from stakeline.errors import MissingInputError, UnresolvedSourceError
 from stakeline.home_health import PANEL_SOURCES
+from stakeline.operators import discovery
 from stakeline.operators.queries import suggest_titles
 from stakeline.plans.discover import discover, load_resolved
 from stakeline.runtime.small_tables import small_table
@@ -147,3 +149,26 @@ def test_suggestions_equal_a_search_over_all_titles(spark, data_dir):
         expected += [(*run, rank, *suggestion) for rank, suggestion in enumerate(found[:5], 1)]
     assert {row[-1] for row in expected} == {"similar", "first_word"}
     assert_same_rows(suggest_titles(spark, data_dir).collect(), expected)
+
+
+def test_a_registry_too_large_to_broadcast_matches_the_same_titles(spark):
+    draw = random.Random(3)
+
+    def listing(most_words: int) -> tuple[str, str]:
+        words = ["Home", "CARE", "owner", "100%", "a_b", "(x)", "Móvil", "\U0001f3e0", " ", "aaaa"]
+        text = " ".join(draw.choices(words, k=draw.randint(0, most_words)))
+        return draw.choice(["pdc", "dcat"]), text
+
+    sources = [(str(key), *listing(4)) for key in range(discovery.MAX_BROADCAST_SOURCES + 1)]
+    titles = [(position, *listing(8)) for position in range(120)]
+    registry = small_table(spark, sources, "source_key string, portal string, title_match string")
+    items = small_table(spark, titles, "item_pos int, portal string, title string")
+    assert_same_rows(
+        rows_of(discovery.match_titles(registry, items), "source_key", "item_pos"),
+        [
+            (key, position)
+            for key, portal, pattern in sources
+            for position, listed_on, title in titles
+            if portal == listed_on and pattern.lower() in title.lower()
+        ],
+    )

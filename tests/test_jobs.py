@@ -213,3 +213,8 @@ def test_a_query_is_run_by_name_from_the_command_line(spark, sample, tmp_path):
     assert cli.main(["query", "top_acquirers", "--data", sample, "--out", out]) == 0
     assert spark.read.parquet(out).count() == len(defined("top_acquirers", sample))
     assert cli.main(["query", "no_such_query", "--data", sample]) == 1
+
+
+def test_a_table_that_has_not_landed_is_named_without_a_traceback(spark, tmp_path, capsys):
+    assert cli.main(["query", "conform_quality", "--data", str(tmp_path)]) == 1
+    assert "has no quality_snapshots.parquet" in capsys.readouterr().err

@@ -1,11 +1,14 @@
 """The panel's rules, on a few rows each, from frames with headers as published."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 from support import APR, JAN, JUL, OCT, quarter, rows_of
 
 from stakeline.errors import SchemaDriftError
 from stakeline.home_health import ENROLLMENTS, OWNERS, PANEL_FIELDS, QUALITY
+from stakeline.operators import linkage
 from stakeline.operators.conform import attach_entity_key
 from stakeline.operators.headers import normalize_headers, select_by_alias, union_snapshots
 from stakeline.operators.history import History
@@ -92,6 +95,23 @@ def test_a_roster_without_enrollments_uses_the_newest_unless_asked_not_to_look_a
     assert rows_of(linked.bridged(as_of=True), "ccn", "bridge_date") == [("000001", JAN)]
 
 
+@pytest.mark.parametrize("as_of", [False, True])
+def test_widely_shared_enrollments_give_the_measures_of_the_plain_join(history, as_of):
+    pick = random.Random(5).choice
+    ids = ["", "", "", " ", "N/A", "N/A", None, *(f"E{number}" for number in range(30))]
+    owner_ids = [None, *map(str, range(40))]
+    owners = [
+        (pick([JAN, APR, JUL]), pick(ids), pick(owner_ids), pick([FIRM, PERSON]), pick(["", "7"]))
+        for _ in range(400)
+    ]
+    links = [(pick([JAN, JUL]), pick(ids), str(pick(range(150)))) for _ in range(600)]
+    shared = history(None, owners, links)
+    measured = shared.ownership(as_of)
+    assert any("linked-rosters" in file for file in measured.inputFiles())
+    keys = measured.columns[: -len(linkage.OWNERSHIP_MEASURES)]
+    assert rows_of(measured) == rows_of(linkage.ownership_rollup(shared.bridged(as_of), keys))
+
+
 def test_changes_step_over_absent_dates_but_not_over_suppressed_ratings(history):
     ratings = [(JAN, "1", "4"), (APR, "1", "*"), (JUL, "1", "3"), (JAN, "2", "4"), (OCT, "2", "3")]
     panel = order_panel(history(ratings).panel().repartition(3))

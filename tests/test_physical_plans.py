@@ -96,6 +96,17 @@ def test_an_enrollment_with_a_third_of_all_owners_is_split_over_tasks(spark, set
     assert rows_of(ownership, "ccn", "owner_count")[0] == ("000000", 10_000)
 
 
+def test_an_enrollment_with_a_third_of_all_owners_and_agencies_is_not_multiplied_out(spark):
+    rows = spark.range(0, 300_000, numPartitions=8).select(
+        F.lit(JAN).alias("snapshot_date"),
+        F.when(F.col("id") % 3 == 0, "").otherwise(F.col("id").cast("string")).alias("enrlmt_id"),
+        F.col("id").alias("associate_id_owner"),
+        F.col("id").alias("ccn"),
+    )
+    ownership = History.from_frames({OWNERS: [rows], ENROLLMENTS: [rows]}).ownership()
+    assert rows_of(ownership.groupBy("owner_count").count()) == [(1, 200_000), (100_000, 100_000)]
+
+
 def test_an_increment_scans_only_the_dates_that_it_touches(spark, sample, explained, monkeypatch):
     scans = []
 

@@ -9,6 +9,7 @@ from support import NO_BROADCASTS, TINY_PARTITIONS, executed_plan, rows_of
 
 from stakeline.errors import SizeBoundError, StakelineError
 from stakeline.runtime import scratch, skew
+from stakeline.runtime.concurrency import run_together
 from stakeline.runtime.session import with_settings
 from stakeline.runtime.skew import combine_in_tasks, keep_first, lookup, rank_within, salted_join
 from stakeline.runtime.small_tables import collect_bounded, small_table
@@ -122,3 +123,11 @@ def test_a_report_saves_every_row_and_logs_the_count(spark, tmp_path, caplog):
     assert report(problems, str(tmp_path / "pages"), "bad pages") == 9
     assert spark.read.parquet(str(tmp_path / "pages")).count() == 9
     assert "9 bad pages" in caplog.text
+
+
+def test_tables_of_concurrent_jobs_go_with_the_block_that_started_them(spark):
+    with scratch.temporary_tables():
+        (stored,) = run_together(spark, lambda: scratch.materialize(spark.range(3), "numbers"))
+        folder = folder_of(stored)
+        assert folder.exists()
+    assert not folder.exists()
