@@ -144,7 +144,8 @@ def owner_tenure_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def control_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates on which an agency's majority stake changes hands."""
-    return rosters.control_changes(open_history(spark, data_dir).bridged())
+    history = open_history(spark, data_dir)
+    return rosters.control_changes(history.rosters(), history.links())
 
 
 def roster_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +167,8 @@ def top_acquirers(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_owner_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How concentrated the control of agencies is in each state."""
     history = open_history(spark, data_dir)
-    return rosters.state_owner_concentration(history.bridged(), history.ratings())
+    controlled = rosters.controllers(history.rosters(), history.links())
+    return rosters.state_owner_concentration(controlled, history.ratings())
 
 
 def owner_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,8 +197,8 @@ def keyword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct owners per state and year, with totals, estimated from stored sketches."""
     history = open_history(spark, data_dir)
-    stored = materialize(sketches.owner_sketches(history.bridged(), history.ratings()), "sketches")
-    return sketches.approx_distinct_owners(stored)
+    sketched = sketches.owner_sketches(history.rosters(), history.links(), history.ratings())
+    return sketches.approx_distinct_owners(materialize(sketched, "sketches"))
 
 
 def approx_stake_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

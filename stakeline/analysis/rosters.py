@@ -11,6 +11,7 @@ from stakeline.functions.evaluation import evaluate_once
 from stakeline.functions.text import category_label, name_key, strip
 from stakeline.functions.values import parse_date
 from stakeline.operators.calendars import AGENCY_DATE, agency_history, date_set
+from stakeline.operators.linkage import ROSTER
 from stakeline.runtime.scratch import materialize
 from stakeline.runtime.skew import keep_first, lookup, top_rows
 
@@ -63,11 +64,15 @@ def with_arrivals(stayed: DataFrame) -> DataFrame:
     return lookup(stored, agencies, ["ccn"]).withColumn("arrivals", arrivals)
 
 
-def controllers(bridged: DataFrame) -> DataFrame:
-    """The holding of each agency's majority owner on each date that has one."""
-    held = holdings(bridged.where(_is_majority() | F.col("is_financial")))
-    majorities = held.where(F.col("majority_pct").isNotNull())
-    return keep_first(majorities, AGENCY_DATE, [F.desc("majority_pct"), "owner_id"])
+def controllers(rosters: DataFrame, links: DataFrame) -> DataFrame:
+    """Each agency's majority owner and its ``pct``, on each date that has one.
+
+    Only the leader of a roster can lead one of its agencies, so no other row is linked.
+    """
+    greatest_first = [F.desc("pct"), "owner_id"]
+    majorities = rosters.where(_is_majority()).select(*ROSTER, "owner_id", "pct").dropna()
+    leaders = lookup(links, keep_first(majorities, ROSTER, greatest_first), ROSTER)
+    return keep_first(leaders.drop("enrollment_id"), AGENCY_DATE, greatest_first)
 
 
 def owner_churn(bridged: DataFrame) -> DataFrame:
@@ -108,17 +113,22 @@ def owner_churn(bridged: DataFrame) -> DataFrame:
     )
 
 
-def control_changes(bridged: DataFrame) -> DataFrame:
+def control_changes(rosters: DataFrame, links: DataFrame) -> DataFrame:
     """The dates on which an agency's majority owner differs from its last known one."""
     history = agency_history()
+    membership = [*ROSTER, "owner_id"]
+    flagged = rosters.where("is_financial").select(*membership, "is_financial").distinct()
+    controlled = lookup(links, controllers(rosters, links), AGENCY_DATE)
     return (
-        controllers(bridged)
+        lookup(controlled, flagged, membership, "left")
+        .groupBy(*AGENCY_DATE, "owner_id", "pct")
+        .agg((F.count("is_financial") > 0).alias("is_financial"))
         .select(
             *AGENCY_DATE,
             F.lag("snapshot_date").over(history).alias("previous_date"),
             F.lag("owner_id").over(history).alias("seller_id"),
             F.col("owner_id").alias("buyer_id"),
-            F.col("majority_pct").alias("buyer_pct"),
+            F.col("pct").alias("buyer_pct"),
             F.lag("is_financial").over(history).alias("seller_financial"),
             F.col("is_financial").alias("buyer_financial"),
         )
@@ -163,11 +173,11 @@ def top_acquirers(bridged: DataFrame, count: int = TOP_ACQUIRERS) -> DataFrame:
     )
 
 
-def state_owner_concentration(bridged: DataFrame, ratings: DataFrame) -> DataFrame:
+def state_owner_concentration(controlled: DataFrame, ratings: DataFrame) -> DataFrame:
     """Largest share, four-firm share and Herfindahl index of control in each state and date.
 
-    An agency without a majority owner is a group of its own. Groups are counted by size, and a
-    market of n agencies has fewer than the square root of 2n different sizes to rank.
+    ``controlled`` is from :func:`controllers`; any other agency is a group of its own. Groups are
+    counted by size, and a market of n agencies has fewer than the square root of 2n sizes to rank.
     """
     market = ["snapshot_date", "state"]
     size, groups = F.col("size"), F.col("groups")
@@ -175,7 +185,7 @@ def state_owner_concentration(bridged: DataFrame, ratings: DataFrame) -> DataFra
     larger_groups = F.sum(groups).over(Window.partitionBy(*market).orderBy(size.desc())) - groups
     agencies = F.sum(size * groups)
     return (
-        ratings.join(controllers(bridged), AGENCY_DATE, "left")
+        ratings.join(controlled, AGENCY_DATE, "left")
         .groupBy("snapshot_date", category_label("state").alias("state"), "owner_id")
         .count()
         .groupBy(*market, F.when(is_independent, 1).otherwise(F.col("count")).alias("size"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stakeline.functions.text import category_label
 from stakeline.operators.calendars import AGENCY_DATE
+from stakeline.operators.linkage import ROSTER
 from stakeline.runtime.skew import lookup
 
 # 2^14 buckets give HyperLogLog a standard error of 0.8%.
@@ -13,16 +14,21 @@ PERCENTILE_POINTS = [10, 25, 50, 75, 90, 99]
 HEAVY_OWNER_SHARE = 0.001
 
 
-def owner_sketches(bridged: DataFrame, ratings: DataFrame) -> DataFrame:
-    """A mergeable sketch of the owner ids, and the exact row count, of each state and year."""
-    identified = bridged.where(F.col("owner_id").isNotNull())
+def owner_sketches(rosters: DataFrame, links: DataFrame, ratings: DataFrame) -> DataFrame:
+    """A mergeable sketch of the owner ids, and the exact row count, of each state and year.
+
+    A roster row is given to each state of its agencies once, and weighs as many as they are.
+    """
+    reach = (
+        lookup(links, ratings.select(*AGENCY_DATE, "state"), AGENCY_DATE, "left")
+        .groupBy(*ROSTER, category_label("state").alias("state"))
+        .agg(F.count("*").alias("agencies"))
+    )
     return (
-        lookup(identified, ratings.select(*AGENCY_DATE, "state"), AGENCY_DATE, "left")
-        .groupBy(
-            category_label("state").alias("state"), F.year("snapshot_date").alias("calendar_year")
-        )
+        lookup(rosters.select(*ROSTER, "owner_id").dropna(), reach, ROSTER)
+        .groupBy("state", F.year("snapshot_date").alias("calendar_year"))
         .agg(
-            F.count("*").alias("roster_rows"),
+            F.sum("agencies").alias("roster_rows"),
             F.hll_sketch_agg(F.xxhash64("owner_id"), SKETCH_BUCKETS_LOG2).alias("owners"),
         )
     )

@@ -9,17 +9,17 @@ from stakeline.plans.project import open_history
 
 def owner_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain of each agency on each date: all agencies connected by shared owner ids."""
-    return chains.owner_chains(chains.chain_members(open_history(spark, data_dir).bridged()))
+    return chains.owner_chains(chains.chain_members(_connecting_rows(spark, data_dir)))
 
 
 def chain_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each chain came from the chains of the roster before."""
-    return chains.chain_growth(chains.chain_members(open_history(spark, data_dir).bridged()))
+    return chains.chain_growth(chains.chain_members(_connecting_rows(spark, data_dir)))
 
 
 def chains_by_owner_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chains found by owner name, and where they disagree with those found by id."""
-    return chains.chains_by_owner_name(open_history(spark, data_dir).bridged())
+    return chains.chains_by_owner_name(_connecting_rows(spark, data_dir))
 
 
 def owner_identities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +57,8 @@ def similar_owner_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sister agencies, whose owners and officers are largely the same."""
     return pairs.similar_rosters(holdings(open_history(spark, data_dir).bridged()))
+
+
+def _connecting_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    history = open_history(spark, data_dir)
+    return chains.connecting_rows(history.rosters(), history.enrollments())

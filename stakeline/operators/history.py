@@ -20,7 +20,12 @@ from stakeline.home_health import (
 )
 from stakeline.operators.conform import conform_enrollments, conform_owners, conform_quality
 from stakeline.operators.headers import bind_fields, normalize_headers, union_snapshots
-from stakeline.operators.linkage import bridge_owners, ownership_features, ownership_status
+from stakeline.operators.linkage import (
+    bridge_owners,
+    ownership_features,
+    ownership_status,
+    roster_links,
+)
 from stakeline.operators.panel import build_panel, build_status_panel
 from stakeline.operators.releases import FieldsBySource, bind_releases
 from stakeline.sources.store import Snapshot, SnapshotStore
@@ -120,6 +125,10 @@ class History:
         """Every enrollment row, with clean keys."""
         return conform_enrollments(self.raw(ENROLLMENTS))
 
+    def links(self) -> DataFrame:
+        """The agencies that each enrollment leads to on each roster date."""
+        return roster_links(self.rosters(), self.enrollments())
+
     def bridged(self, as_of: bool = False) -> DataFrame:
         """Every roster row, once for each agency that it belongs to."""
         return bridge_owners(self.rosters(), self.enrollments(), as_of)

@@ -66,9 +66,15 @@ def paired_enrollments(enrollments: DataFrame, pairing: Mapping[dt.date, dt.date
     )
 
 
+def bridge_rows(enrollments: DataFrame) -> DataFrame:
+    """The enrollment rows that have both keys, repeats included, dated by ``bridge_date``."""
+    links = enrollments.select(F.col("snapshot_date").alias("bridge_date"), "enrollment_id", "ccn")
+    return links.where("enrollment_id IS NOT NULL AND ccn IS NOT NULL")
+
+
 def distinct_bridge(enrollments: DataFrame) -> DataFrame:
     """The distinct links from enrollment to agency, so that repeated rows multiply nothing."""
-    return _links(enrollments).distinct()
+    return bridge_rows(enrollments).distinct()
 
 
 def link_multiplicity(links: DataFrame) -> DataFrame:
@@ -93,6 +99,28 @@ def bridge_owners(rosters: DataFrame, enrollments: DataFrame, as_of: bool = Fals
     return link_rosters(rosters, pairing, distinct_bridge(enrollments))
 
 
+def roster_links(rosters: DataFrame, enrollments: DataFrame) -> DataFrame:
+    """The distinct links under the date of each roster that uses them.
+
+    With these a job can reduce a roster to what it needs before giving it to the agencies.
+    """
+    pairing = F.broadcast(pair_snapshots(rosters, enrollments))
+    return distinct_bridge(enrollments).join(pairing, "bridge_date").select(*ROSTER, "ccn")
+
+
+def has_crowded_enrollment(links: DataFrame) -> bool:
+    """Whether an enrollment, named by all columns but ``ccn``, has too many agencies to copy to.
+
+    A placeholder id can tie a large share of all owners to a large share of all agencies. Counting
+    rows with their repeats is the cheaper test, and usually rules that out.
+    """
+    enrollment = links.drop("ccn").columns
+    return not any(
+        rows.groupBy(*enrollment).count().where(F.col("count") > MAX_ROSTER_COPIES).isEmpty()
+        for rows in (links, links.distinct())
+    )
+
+
 def ownership_status(rosters: DataFrame, enrollments: DataFrame) -> DataFrame:
     """``any_financial_owner`` of each agency on each date on which it has a roster.
 
@@ -100,7 +128,7 @@ def ownership_status(rosters: DataFrame, enrollments: DataFrame) -> DataFrame:
     """
     filings = rosters.groupBy(*ROSTER).agg(F.max("is_financial").alias("is_financial"))
     return (
-        link_rosters(filings, pair_snapshots(rosters, enrollments), _links(enrollments))
+        link_rosters(filings, pair_snapshots(rosters, enrollments), bridge_rows(enrollments))
         .groupBy(*AGENCY_DATE)
         .agg(F.max("is_financial").alias("any_financial_owner"))
     )
@@ -113,7 +141,7 @@ def ownership_features(
     pairing = pair_snapshots(rosters, enrollments, as_of)
     paired = rosters.join(F.broadcast(pairing), "snapshot_date")
     keys = [*AGENCY_DATE, "bridge_date"] if as_of else AGENCY_DATE
-    return agency_ownership(as_owner_totals(paired), _links(enrollments), keys)
+    return agency_ownership(as_owner_totals(paired), bridge_rows(enrollments), keys)
 
 
 def agency_ownership(
@@ -122,15 +150,10 @@ def agency_ownership(
     """The :func:`ownership_rollup` of each agency, from the owner totals of its enrollments.
 
     ``links`` has ``ccn`` and the columns that name an enrollment in ``totals``; both may repeat.
-    The links are counted first, because a placeholder id can tie a large share of all owners to a
-    large share of all agencies. The result is the same under either plan.
+    The links are counted first to choose between two plans with the same result.
     """
-    on = [name for name in links.columns if name != "ccn"]
-
-    def is_crowded(rows: DataFrame) -> bool:
-        return not rows.groupBy(*on).count().where(F.col("count") > MAX_ROSTER_COPIES).isEmpty()
-
-    if is_crowded(links) and is_crowded(links.distinct()):
+    on = links.drop("ccn").columns
+    if has_crowded_enrollment(links):
         return _rollup_around_largest_roster(totals, links.distinct(), on, keys)
     return rollup_owner_totals(merge_owner_totals(totals.join(links.distinct(), on), keys), keys)
 
@@ -204,8 +227,3 @@ def _rollup_around_largest_roster(
         .withColumn("owner_count", F.col("largest.owner_count") + F.coalesce("count", F.lit(0)))
         .select(*keys, *OWNERSHIP_MEASURES)
     )
-
-
-def _links(enrollments: DataFrame) -> DataFrame:
-    links = enrollments.select(F.col("snapshot_date").alias("bridge_date"), "enrollment_id", "ccn")
-    return links.where("enrollment_id IS NOT NULL AND ccn IS NOT NULL")

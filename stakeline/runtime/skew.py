@@ -31,7 +31,7 @@ def keep_first(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Attach the columns of a table with one row per key. Null keys match each other.
+    """Attach the columns of a table with one or a few rows per key. Null keys match each other.
 
     An aggregate joined back this way replaces a window over a key that may be hot. Adaptive
     execution splits a hot partition only if both sides come straight from a shuffle and nothing

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from stakeline.runtime import files
+from stakeline.runtime.concurrency import run_concurrently
 from stakeline.runtime.small_tables import collect_bounded, small_table
 
 SNAPSHOT = ["source_key", "snapshot_date"]
@@ -107,10 +108,13 @@ class SnapshotStore:
         self.write_unmarked(rows)
         columns = [name for name in rows.columns if name not in STAMPS]
         dates = ",".join({date.isoformat() for _, date in fingerprints})
-        for folder in files.glob(self.spark, f"{self.root}/source_key=*/snapshot_date={{{dates}}}"):
-            if (key := _key_of(folder)) in fingerprints:
-                content = {"columns": columns, "fingerprint": fingerprints[key]}
-                files.write_marker(self.spark, f"{folder}/{_MARKER}", content)
+
+        def mark(folder: str) -> None:
+            content = {"columns": columns, "fingerprint": fingerprints[_key_of(folder)]}
+            files.write_marker(self.spark, f"{folder}/{_MARKER}", content)
+
+        folders = files.glob(self.spark, f"{self.root}/source_key=*/snapshot_date={{{dates}}}")
+        run_concurrently(self.spark, mark, [f for f in folders if _key_of(f) in fingerprints])
 
     def write_unmarked(self, rows: DataFrame) -> None:
         """The first half of :meth:`write`: the files are in place but invisible to readers.

@@ -1,9 +1,10 @@
 import pytest
 from messy_tables import messy_tables
 from pyspark.sql import SparkSession
-from support import data_folder, write_tables
+from support import data_folder, read_rows, write_tables
 
 from stakeline.plans.project import Project
+from stakeline.sources.tables import SNAPSHOT_TABLES
 
 # Tests run thousands of tiny jobs, whose generated code is never worth optimizing.
 SHORT_RUN_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -58,6 +59,17 @@ def messy(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def crowded(spark, sample, tmp_path_factory):
+    """The sample with a third of all roster rows and of all links under a blank enrollment id."""
+    tables = {name: read_rows(sample, name) for name in SNAPSHOT_TABLES.values()}
+    for row in tables["owner_snapshots"][::3]:
+        row["enrollment_id"] = ""
+    links = tables["enrollment_snapshots"]
+    links += [row | {"row_ord": -1 - row["row_ord"], "enrollment_id": " "} for row in links[::2]]
+    return write_tables(tmp_path_factory.mktemp("crowded"), **tables)
+
+
 @pytest.fixture(scope="session")
 def empty(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

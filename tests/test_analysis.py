@@ -54,7 +54,7 @@ def test_sketches_of_a_later_roster_are_simply_appended(spark, sample):
     history = History.from_tables(spark, sample)
     is_early = F.col("snapshot_date") < dt.date(2024, 6, 1)
     early, late, whole = (
-        sketches.owner_sketches(history.bridged().where(part), history.ratings())
+        sketches.owner_sketches(history.rosters().where(part), history.links(), history.ratings())
         for part in (is_early, ~is_early, F.lit(True))
     )
     appended = sketches.approx_distinct_owners(early.union(late))
