@@ -92,7 +92,11 @@ def _number_nodes(
 
 def _lowest_connected(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """For each node number, the lowest that the edges connect it to."""
-    root = np.arange(max(first.max(), second.max()) + 1)
+    return join_roots(np.arange(max(first.max(), second.max()) + 1), first, second)
+
+
+def join_roots(root: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Each node's lowest connected node after more edges are added. ``root`` is used up."""
     while (is_apart := root[first] != root[second]).any():
         first, second = root[first[is_apart]], root[second[is_apart]]
         np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))

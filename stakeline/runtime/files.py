@@ -36,11 +36,16 @@ def read_marker(spark: SparkSession, path: str) -> dict:
 
 def write_marker(spark: SparkSession, path: str, content: dict) -> None:
     """Create a JSON file that appears whole or not at all."""
+    write_bytes(spark, path, json.dumps(content).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file that appears whole or not at all."""
     draft = f"{path}.{uuid.uuid4().hex}.tmp"
     file_system, location = locate(spark, draft)
     stream = file_system.create(location, False)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
     publish(spark, draft, path)

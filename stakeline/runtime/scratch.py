@@ -8,9 +8,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +46,13 @@ def temporary_tables() -> Iterator[None]:
             _remove(spark, own_folder)
 
 
+def distill(compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store the frame that ``compute`` returns, and remove the tables that it made on the way."""
+    outside = copy_context()
+    with temporary_tables():
+        return outside.run(materialize, compute(), label)
+
+
 def spread(stored: DataFrame) -> DataFrame:
     """Deal a stored table over all cores if it has too few files, ahead of costly work per row."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
