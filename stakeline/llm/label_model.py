@@ -45,7 +45,7 @@ class LabelModel:
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) -> LabelModel:
-    """Fit to rows of votes that occur ``counts`` times, until the likelihood stops rising.
+    """Fit to rows of votes that occur ``counts`` times, until the penalized likelihood stalls.
 
     ``known`` is a row's true label, or NaN. No label needs to be known.
     """
@@ -57,6 +57,7 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) ->
         against, in_favour = model.log_joint(votes)
         if_known = np.where(known == 1, in_favour, against)
         fit = counts @ np.where(is_hidden, np.logaddexp(against, in_favour), if_known)
+        fit -= _edge_cost(counts.sum()) * np.count_nonzero(model.parents >= 0)
         if fit - best <= _LIKELIHOOD_TOLERANCE * counts.sum():
             return model
         best, belief = fit, np.where(is_hidden, sigmoid(in_favour - against), known)
@@ -72,7 +73,7 @@ def _maximize(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     expected = np.einsum("lia,ljb,l->lijab", singles, singles, 1 / (sizes + 1e-12))
 
     information = (pairs * np.log((pairs + 1e-12) / (expected + 1e-12))).sum(axis=(0, 3, 4))
-    parents = _heaviest_forest(information - np.log(sizes.sum() + np.e))
+    parents = _heaviest_forest(information - _edge_cost(sizes.sum()))
     without_parent = np.stack([singles, np.zeros_like(singles)], axis=2)
     tallies = np.where((parents >= 0)[:, None, None], pairs[:, parents, voters], without_parent)
     overall = (singles[..., 1] + _PRIOR_FIRING[:, None]) / (sizes[:, None] + 1)
@@ -88,6 +89,11 @@ def _maximize(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     )
 
 
+def _edge_cost(rows: float) -> float:
+    """The log likelihood that a dependency must gain, by the Bayesian information criterion."""
+    return np.log(rows + np.e)
+
+
 def _heaviest_forest(gains: np.ndarray) -> np.ndarray:
     """Each node's parent in a maximum spanning forest of the edges with a positive gain."""
     parents = np.full(len(gains), -1)

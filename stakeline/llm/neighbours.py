@@ -25,8 +25,8 @@ QUERIES_PER_BLOCK = 1024
 
 # Half a window's width over the radius. Near this value, collisions tell distances apart best.
 _HALF_WIDTH = 1.1
-_GROWTH = 2.0
-_MIN_RADIUS = 1e-3
+_GROWTH = 1.4
+_MIN_RADIUS = 0.02
 # The first radius is a little below the median k-th distance of this many queries of a block.
 _PILOT_QUERIES = 5
 

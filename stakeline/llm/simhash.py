@@ -132,11 +132,11 @@ def _cells(fingerprints: DataFrame, max_distance: int, max_cell_size: int) -> It
     undealt = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask"))
     largest = [(0, fingerprints.count())]
     while largest:
-        finer = [
+        finer = {
             (mask, wider)
             for mask, size in largest
             for wider in _wider_masks(mask, size / usual_size, max_distance)
-        ]
+        }
         masks = small_table(fingerprints.sparkSession, finer, "mask long, wider long")
         cell = F.xxhash64("wider", F.col("fingerprint").bitwiseAND(F.col("wider")))
         dealt = undealt.join(F.broadcast(masks), "mask").select(

@@ -89,7 +89,7 @@ _LEXICONS = {
 }
 # Turns of phrase that are abusive whatever the words around them.
 _PATTERNS = {
-    "name_calling": r"\byou(?:'re| are)? (?:such )?(?:an? )?(?:idiot|moron|fool|joke|loser|pig)\b",
+    "name_calling": r"\byou(?:'re| are)? (?:such )?(?:an? )?\W?(?:idiot|moron|fool|joke|loser)\b",
     "dismissal": r"\b(?:shut up|shut your mouth|go to hell|get lost|nobody (?:likes|wants) you)\b",
     "threat": r"\b(?:i(?:'ll| will) (?:kill|hurt|destroy) you|kill yourself|hope you die)\b",
     "hatred": r"\b(?:i hate (?:you|all)|people like you|go back to your country)\b",
