@@ -11,20 +11,19 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stakeline.errors import StakelineError
 from stakeline.functions.draws import uniform_draw
 from stakeline.runtime.scratch import materialize
 from stakeline.runtime.small_tables import collect_bounded
 
 CLUSTERS = 4
 RESTARTS = 32
-FINALISTS = 8
-MAX_PASSES = 30
+MAX_PASSES = 500
 
 # The standardized column for each measure of ``quality_drift_slopes``.
 _AXES = {"level_z": "mean_star", "drift_z": "slope_per_year", "volatility_z": "star_stddev"}
 _UNIT = 1e-7
 _CONSTANT_BELOW = 1e-12
-_PASSES_BEFORE_FINAL = 4
 _CONVERGED_GAIN = 2e-3
 
 Centres = list[list[int]]
@@ -72,32 +71,32 @@ def _seed(points: DataFrame, clusters: int) -> list[Centres]:
 
 
 def _best_centres(points: DataFrame, runs: list[Centres]) -> Centres:
-    """Lloyd's passes for all runs; the centres of the best assignment without an empty cluster."""
+    """The centres of the best assignment without an empty cluster that any run reaches.
+
+    Each run takes Lloyd's passes until a pass no longer tightens its own clusters.
+    """
     best, best_explained = runs[0], -1
-    for done in range(1, MAX_PASSES + 1):
+    for _ in range(MAX_PASSES):
         summary = _nearest(points, runs).groupBy("run", "cluster").agg(
             F.count("*"), F.sum("distance"), *map(_mean, _AXES)
         )
-        means, explained, spread = defaultdict(list), defaultdict(int), defaultdict(float)
-        for run, _, size, distance, *mean in sorted(collect_bounded(summary, "clusters")):
+        means, explained = defaultdict(list), defaultdict(int)
+        gain, spread = defaultdict(int), defaultdict(float)
+        for run, cluster, size, distance, *mean in sorted(collect_bounded(summary, "clusters")):
             means[run].append(mean)
             explained[run] += size * sum(coordinate**2 for coordinate in mean)
+            gain[run] += size * sum((a - b) ** 2 for a, b in zip(mean, runs[run][cluster - 1]))
             spread[run] += distance
 
-        # The total sum of squares is fixed, so means that explain more have tighter clusters.
         whole = [run for run in means if len(means[run]) == len(runs[run])]
-        ranking = sorted(whole, key=lambda run: -explained[run])
-        if not ranking:
-            break
-        gain = explained[ranking[0]] - best_explained
-        if gain > 0:
-            best, best_explained = runs[ranking[0]], explained[ranking[0]]
-        if done >= _PASSES_BEFORE_FINAL:
-            if gain <= _CONVERGED_GAIN * spread[ranking[0]]:
-                break
-            ranking = ranking[:FINALISTS]
-        runs = [means[run] for run in ranking]
-    return best
+        for run in whole:
+            # The total sum of squares is fixed, so means that explain more have tighter clusters.
+            if explained[run] > best_explained:
+                best, best_explained = runs[run], explained[run]
+        runs = [means[run] for run in whole if gain[run] > _CONVERGED_GAIN * spread[run]]
+        if not runs:
+            return best
+    raise StakelineError(f"{len(runs)} runs of k-means did not converge in {MAX_PASSES} passes.")
 
 
 def _nearest(points: DataFrame, runs: list[Centres]) -> DataFrame:

@@ -8,6 +8,10 @@ from pyspark import cloudpickle
 # Sent along with each task, so that executors need numpy but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_MAX_NEWTON_STEPS = 200
+_CENTRING = 0.1
+_STEP_TO_BOUNDARY = 0.99
+
 
 def resampled_sums(
     values: np.ndarray,
@@ -29,25 +33,39 @@ def resampled_sums(
 
 
 def blend_weights(
-    donors: np.ndarray, targets: np.ndarray, penalties: np.ndarray, steps: int
+    donors: np.ndarray, targets: np.ndarray, penalties: np.ndarray, max_gap: float
 ) -> np.ndarray:
     """Non-negative weights that add up to 1 and best fit each target, for a batch of problems.
 
-    Minimizes ``|weights @ donors - target|^2 + sum(penalties * weights^2)`` by accelerated
-    projected gradient steps. An infinite penalty bars a donor. The shapes are (problem, donor,
-    wave), (problem, wave) and (problem, donor).
+    Minimizes ``|weights @ donors - target|^2 + sum(penalties * weights^2)`` by interior-point
+    steps, until the relative duality gap is at most ``max_gap``. An infinite penalty bars a donor,
+    and a problem without any gets NaN. The shapes are (problem, donor, wave), (problem, wave) and
+    (problem, donor).
     """
     is_barred = np.isinf(penalties)
-    penalties = np.where(is_barred, 0.0, penalties)
-    misses = np.where(is_barred[:, :, None], 0.0, donors - targets[:, None, :])
-    curvature = (np.square(misses).sum(axis=(1, 2)) + penalties.max(axis=1) + 1e-12)[:, None]
-    weights = ahead = _onto_simplex(np.zeros_like(penalties), is_barred)
-    for step in range(steps):
-        error = ahead[:, None, :] @ misses
-        slope = (misses @ error.transpose(0, 2, 1))[:, :, 0] + penalties * ahead
-        moved = _onto_simplex(ahead - slope / curvature, is_barred)
-        weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
-    return weights
+    misses = donors - targets[:, None, :]
+    identity = np.eye(penalties.shape[1])
+    # Adding 1 everywhere moves no optimum, as the weights add up to 1. The best weights are then
+    # proportional to the non-negative point that minimizes point @ loss @ point / 2 - sum(point).
+    loss = misses @ misses.transpose(0, 2, 1) + 1
+    loss[is_barred[:, :, None] | is_barred[:, None, :]] = 0
+    loss += identity * np.where(is_barred, 1.0, penalties)[:, None, :]
+    reward = np.where(is_barred, -1.0, 1.0)
+
+    weights = np.full(penalties.shape, np.nan)
+    unsolved = np.flatnonzero(~is_barred.all(axis=1))
+    points, slacks = np.ones((2, len(unsolved), penalties.shape[1]))
+    for _ in range(_MAX_NEWTON_STEPS):
+        points, slacks = _newton_step(loss[unsolved], reward[unsolved], points, slacks)
+        blend = np.where(is_barred[unsolved], 0.0, points)
+        weights[unsolved] = blend = blend / blend.sum(axis=1, keepdims=True)
+        slopes = (loss[unsolved] @ blend[:, :, None])[:, :, 0]
+        steepest = np.where(is_barred[unsolved], np.inf, slopes).min(axis=1)
+        is_solved = steepest >= (1 - max_gap) * (blend * slopes).sum(axis=1)
+        if is_solved.all():
+            return weights
+        unsolved, points, slacks = unsolved[~is_solved], points[~is_solved], slacks[~is_solved]
+    raise ArithmeticError(f"{len(unsolved)} blends did not reach a duality gap of {max_gap}.")
 
 
 def synthetic_paths(
@@ -56,7 +74,7 @@ def synthetic_paths(
     pools: dict[str, np.ndarray],
     event_wave: int,
     ridge: float,
-    steps: int,
+    max_gap: float,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The blended donor path of each agency, and the effective number of agencies in the blend.
 
@@ -78,16 +96,20 @@ def synthetic_paths(
         donors[:, :, :event_wave] * is_fitted[:, None],
         np.nan_to_num(paths[:, :event_wave]),
         np.where(members > 0, ridge / np.maximum(members, 1), np.inf),
-        steps,
+        max_gap,
     )
-    weights[members.sum(axis=1) == 0] = np.nan
     concentration = (np.square(weights) / np.maximum(members, 1)).sum(axis=1)
     return (weights[:, None, :] @ donors)[:, 0], 1 / concentration
 
 
-def _onto_simplex(points: np.ndarray, is_barred: np.ndarray) -> np.ndarray:
-    """The nearest non-negative rows that add up to 1 (Duchi et al., 2008)."""
-    points = np.where(is_barred, -1e6, points)
-    running = np.cumsum(-np.sort(-points, axis=1), axis=1)
-    shift = ((running - 1) / np.arange(1, points.shape[1] + 1)).max(axis=1, keepdims=True)
-    return np.maximum(points - shift, 0)
+def _newton_step(
+    loss: np.ndarray, reward: np.ndarray, points: np.ndarray, slacks: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Move towards ``slacks = loss @ points - reward`` and ``points * slacks = 0``, from above."""
+    aim = _CENTRING * (points * slacks).mean(axis=1, keepdims=True) / points
+    system = loss + np.eye(points.shape[1]) * (slacks / points)[:, None, :]
+    moves = np.linalg.solve(system, (aim + reward)[:, :, None] - loss @ points[:, :, None])[:, :, 0]
+    slack_moves = aim - slacks - slacks / points * moves
+    shrinkage = np.maximum(-moves / points, -slack_moves / slacks).max(axis=1, keepdims=True)
+    length = _STEP_TO_BOUNDARY / np.maximum(shrinkage, _STEP_TO_BOUNDARY)
+    return points + length * moves, slacks + length * slack_moves

@@ -4,7 +4,7 @@ import datetime as dt
 import logging
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,19 +18,20 @@ from stakeline.runtime.small_tables import collect_bounded, small_table
 log = logging.getLogger(__name__)
 
 TEST_FROM = dt.date(2026, 1, 1)
-VOCABULARY_SIZE = 20_000
+FEATURES = 1 << 18
 
 # Weights are kept as whole multiples of this unit, so that a score is the same in any row order.
 _WEIGHT_UNIT = 1e-3
 
 
 def financial_owner_classifier(
-    rosters: DataFrame, reviews: DataFrame, test_from: dt.date = TEST_FROM
+    rosters: DataFrame, reviews: DataFrame, test_from: dt.date = TEST_FROM, features: int = FEATURES
 ) -> DataFrame:
     """Score every owner by a logistic model over the words of its names and types, and its roles.
 
     An owner's label is its latest decided review. Labels dated before ``test_from`` train the
     model. The others only measure it, which is logged next to the keyword flag's result.
+    Every word counts, however rare: it is hashed to one of ``features`` weights.
     """
     identified = rosters.where(F.col("owner_id").isNotNull())
     verdicts = standing_reviews(reviews).select(
@@ -39,14 +40,16 @@ def financial_owner_classifier(
         F.when(F.col("reviewed_on") < test_from, "train").otherwise("test").alias("data_split"),
     )
     traits = materialize(_traits(identified), "owner-traits")
-    intercept, weights = _fit(
-        lookup(traits, verdicts.where(F.col("data_split") == "train"), ["owner_id"])
-    )
+    # HashingTF puts an integer term at the same place as pmod(hash(term), features) does.
+    traits = traits.withColumn("term", F.hash("trait"))
+    traits = traits.withColumn("feature", F.pmod(F.hash("term"), F.lit(features)))
+    training = lookup(traits, verdicts.where(F.col("data_split") == "train"), ["owner_id"])
+    intercept, weights = _fit(training, features)
 
-    known = small_table(rosters.sparkSession, weights.items(), "trait string, weight bigint")
+    known = small_table(rosters.sparkSession, weights.items(), "feature int, weight bigint")
     log_odds = (intercept + F.coalesce(F.sum("weight"), F.lit(0))) * _WEIGHT_UNIT
     scored = materialize(
-        traits.join(F.broadcast(known), "trait", "left")
+        traits.join(F.broadcast(known), "feature", "left")
         .groupBy("owner_id")
         .agg(
             F.max(F.col("trait") == "keyword:true").alias("keyword_flag"),
@@ -109,23 +112,22 @@ def _traits(rosters: DataFrame) -> DataFrame:
     )
 
 
-def _fit(training: DataFrame) -> tuple[int, dict[str, int]]:
-    """The intercept and the weight of each trait that several training owners have."""
-    training = materialize(training, "training-traits")
-    common = training.groupBy("trait").count().where(F.col("count") > 1)
-    commonest = common.orderBy(F.desc("count"), "trait").take(VOCABULARY_SIZE)
-    vocabulary = [row.trait for row in commonest]
-    if not vocabulary or training.select("reviewed_label").distinct().count() < 2:
-        return 0, {}
-
-    words = small_table(training.sparkSession, zip(vocabulary), "word string")
-    examples = (
-        training.join(F.broadcast(words), F.col("trait") == F.col("word"), "left")
+def _fit(training: DataFrame, features: int) -> tuple[int, dict[int, int]]:
+    """The intercept and the weights that are not zero. An owner lists one term per feature."""
+    examples = materialize(
+        training.groupBy("owner_id", "reviewed_label", "feature")
+        .agg(F.min("term").alias("term"))
         .groupBy("owner_id", F.col("reviewed_label").cast("double").alias("label"))
-        .agg(F.collect_set("word").alias("words"))
+        .agg(F.collect_list("term").alias("terms")),
+        "training-owners",
     )
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    learner = LogisticRegression(regParam=1 / examples.count(), standardization=False)
+    sizes = dict(collect_bounded(examples.groupBy("label").count(), "labels"))
+    if len(sizes) < 2:
+        return 0, {}
+
+    vectorizer = HashingTF(numFeatures=features, inputCol="terms", outputCol="features")
+    learner = LogisticRegression(regParam=1 / sum(sizes.values()), standardization=False)
     model = learner.fit(vectorizer.transform(examples))
-    units = [round(weight / _WEIGHT_UNIT) for weight in model.coefficients.toArray()]
-    return round(model.intercept / _WEIGHT_UNIT), dict(zip(vocabulary, units))
+    units = (round(weight / _WEIGHT_UNIT) for weight in model.coefficients.toArray().tolist())
+    weights = {feature: weight for feature, weight in enumerate(units) if weight}
+    return round(model.intercept / _WEIGHT_UNIT), weights

@@ -22,18 +22,19 @@ from stakeline.runtime.small_tables import collect_bounded
 
 MIN_WAVES_BEFORE = 2
 RIDGE = 0.5
-SOLVER_STEPS = 150
+MAX_DUALITY_GAP = 1e-12
 
 _POOL_WIDTH = 0.5
 _MIN_MISFIT = 0.05
 
 
-def synthetic_control_effects(panel: DataFrame) -> DataFrame:
+def synthetic_control_effects(panel: DataFrame, max_gap: float = MAX_DUALITY_GAP) -> DataFrame:
     """One row per acquired agency: its mean rating after the event, its twin's, and their gap.
 
     Every control is also fitted as a placebo for every cohort, against pools without itself.
     ``p_value`` is the share of those placebos, the agency included, whose misfit grows at least as
     much after the event. Agencies with too few ratings or no controls stay, with null estimates.
+    Each blend is solved to a duality gap of ``max_gap``, and the job fails if one cannot be.
     """
     rating = F.struct("wave", valid_star("quality_star"))
     agencies = materialize(
@@ -48,7 +49,7 @@ def synthetic_control_effects(panel: DataFrame) -> DataFrame:
         "rating-paths",
     )
     units = _units(agencies)
-    fitted = materialize(_misfits(_with_twins(units, _pools(units))), "synthetic-fits")
+    fitted = materialize(_misfits(_with_twins(units, _pools(units), max_gap)), "synthetic-fits")
     acquired = agencies.where(~F.col("is_control")).select("ccn", "event_date")
     return acquired.join(_with_p_values(fitted), "ccn", "left").select(
         "ccn",
@@ -111,14 +112,14 @@ def _pools(units: DataFrame) -> dict[int, dict[str, np.ndarray]]:
     return pools
 
 
-def _with_twins(units: DataFrame, pools: dict[int, dict[str, np.ndarray]]) -> DataFrame:
+def _with_twins(
+    units: DataFrame, pools: dict[int, dict[str, np.ndarray]], max_gap: float
+) -> DataFrame:
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for wave, cohort in batch.groupby("event_wave"):
                 paths, own_pools = np.stack(cohort["path"]), cohort["pool"].to_numpy()
-                twins, donors = synthetic_paths(
-                    paths, own_pools, pools[wave], wave, RIDGE, SOLVER_STEPS
-                )
+                twins, donors = synthetic_paths(paths, own_pools, pools[wave], wave, RIDGE, max_gap)
                 yield cohort.assign(twin=list(twins), effective_donors=donors)
 
     with_donors = units.where(F.col("event_wave").isin(*map(int, pools)))

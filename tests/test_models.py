@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from support import assert_same_rows, data_folder, defined, quarter, read_rows, rows_of
 
 from stakeline.analysis.events import pooled_cohort_effects
+from stakeline.errors import StakelineError
 from stakeline.home_health import RATINGS
 from stakeline.models import (
     bootstrap,
@@ -329,7 +330,8 @@ def test_draws_predict_held_out_ratings_with_an_honest_spread(large_panel):
 def test_blend_weights_find_an_exact_blend_and_respect_barred_donors():
     donors = np.array([[[1.0, 1, 1], [3, 5, 3], [5, 1, 1], [2, 3, 2]]])
     penalties = np.array([[0, 0, 0, np.inf]])
-    weights = kernels.blend_weights(donors, np.array([[2.0, 3, 2]]), penalties, steps=500)
+    target, gap = np.array([[2.0, 3, 2]]), synthetic_control.MAX_DUALITY_GAP
+    weights = kernels.blend_weights(donors, target, penalties, gap)
     assert weights[0] == pytest.approx([0.5, 0.5, 0, 0], abs=1e-4)
 
 
@@ -353,3 +355,41 @@ def test_an_acquired_agency_without_controls_stays_without_an_estimate(make_pane
     panel = make_panel([(1, wave, wave >= 2, 3.0) for wave in range(4)])
     found = synthetic_control.synthetic_control_effects(panel)
     assert rows_of(found, "ccn", "event_date", "effect") == [("1", quarter(2), None)]
+
+
+def test_a_tighter_gap_moves_no_synthetic_effect(planted):
+    usual, tighter = (
+        rows_of(synthetic_control.synthetic_control_effects(planted, gap), "ccn", "effect")
+        for gap in (synthetic_control.MAX_DUALITY_GAP, synthetic_control.MAX_DUALITY_GAP / 20)
+    )
+    assert_same_rows(usual, tighter, 1e-5)
+
+
+def test_a_blend_that_cannot_reach_its_gap_is_an_error():
+    with pytest.raises(ArithmeticError, match="duality gap"):
+        kernels.blend_weights(np.eye(3)[None], np.ones((1, 3)), np.ones((1, 3)), max_gap=-1)
+
+
+def test_clusters_that_have_not_converged_are_an_error(spark, sample, monkeypatch):
+    monkeypatch.setattr(clusters, "MAX_PASSES", 1)
+    with pytest.raises(StakelineError, match="did not converge"):
+        queries.rating_trajectory_clusters(spark, sample)
+
+
+def test_the_rarest_of_very_many_words_moves_an_owners_score(spark):
+    common = " ".join(f"word{number}" for number in range(21_000))
+    names = [f"{common} rare"] * 2 + [common] * 2 + ["rare", "unseen"]
+    rosters = small_table(
+        spark,
+        [(str(number), name, None, None, None, False) for number, name in enumerate(names)],
+        "owner_id string, owner_name string, owner_type string, role_code string, pct double, "
+        "is_financial boolean",
+    )
+    reviews = small_table(
+        spark,
+        [(number, str(number), number < 2, quarter(0)) for number in range(4)],
+        "review_id bigint, associate_id_owner string, is_financial boolean, reviewed_on date",
+    )
+    scored = owner_classifier.financial_owner_classifier(rosters, reviews)
+    scores = dict(rows_of(scored, "owner_id", "score"))
+    assert scores["4"] > scores["5"] + 0.1
