@@ -4,6 +4,8 @@ Left alone, ``from_json`` accepts text after the value, wraps a lone object into
 cannot tell the string ``"5"`` from the number ``5``. These helpers close those gaps.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,16 +20,31 @@ _STRICT = {
     "columnNameOfCorruptRecord": "rejected",
 }
 _STRING_TAG = "$"
+# Numbers that no body can know, so that none can close the frame around it and open another.
+_SECRET = [secrets.randbits(31) for _ in range(4)]
+_SECRET_NAME = "_".join(map(str, _SECRET))
 
 
 def parse_strictly(text: Column, schema: str) -> Column:
-    """The text as a value of ``schema``, or null unless it is exactly one such JSON value."""
-    framed = F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(framed, f"found array<{schema}>, closed boolean, rejected string", _STRICT)
+    """The text as a value of ``schema``, or null unless it is exactly one such JSON value.
+
+    ``schema`` is a struct, or an array of strings or integers. The text is parsed inside an array,
+    whose second and last element must be a secret value of the same type.
+    """
+    is_struct = schema.startswith("struct<")
+    if is_struct:
+        schema = schema.replace("struct<", f"struct<`{_SECRET_NAME}`: boolean, ", 1)
+    end = f'{{"{_SECRET_NAME}":true}}' if is_struct else _SECRET
+    framed = F.concat(F.lit(f'{{"{_SECRET_NAME}":['), text, F.lit(f",{end}]}}"))
+    parsed = F.from_json(framed, f"`{_SECRET_NAME}` array<{schema}>, rejected string", _STRICT)
 
     def only_value(frame: Column) -> Column:
-        is_whole = frame.closed & frame.rejected.isNull() & (F.size(frame.found) == 1)
-        return F.when(is_whole, F.get(frame.found, 0))
+        value, last = (F.get(frame[_SECRET_NAME], place) for place in (0, 1))
+        if is_struct:
+            value, is_end = value.dropFields(f"`{_SECRET_NAME}`"), last[_SECRET_NAME]
+        else:
+            is_end = last == F.lit(_SECRET).cast(schema)
+        return F.when(is_end & frame.rejected.isNull(), value)
 
     return with_value(parsed, only_value)
 

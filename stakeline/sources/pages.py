@@ -11,12 +11,11 @@ PULL = ["portal", "dataset_id", "pull_date"]
 PAGE_SLOT = [*PULL, "page_offset"]
 
 # from_json prints a fraction as Java does, which turns the id 1234567890.0 into 1.23456789E9.
-# Field values of that kind cross it inside a marked string, and so keep their published text.
-_FRAGILE_NUMBER = (
-    r"-?(?=\d{8,}\.|0\.000|[\d.]+[eE][+-]?\d\d)(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-)
+# Numbers with a fraction or exponent cross it inside a marked string, and so keep their text.
+_FRAGILE_NUMBER = r"(?=-0|-?\d++[.eE])-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}])"
 _UP_TO_FRAGILE_NUMBER = (
-    rf'\G((?:"{STRING_CONTENT}"|[^":]++|:(?!\s*+{_FRAGILE_NUMBER}))*+:\s*+)({_FRAGILE_NUMBER})'
+    rf'\G((?:"{STRING_CONTENT}"|[^":,\[]++|[:,\[](?!\s*+{_FRAGILE_NUMBER}))*+[:,\[]\s*+)'
+    rf"({_FRAGILE_NUMBER})"
 )
 _NUMBER_MARK = "\ufdd0number\ufdd0"
 
@@ -29,7 +28,7 @@ def decode_pages(pages: DataFrame) -> DataFrame:
     """
     body, is_fragile = F.col("body"), F.col("_is_fragile")
     marked = F.regexp_replace(body, _UP_TO_FRAGILE_NUMBER, f'$1"{_NUMBER_MARK}$2"')
-    flagged = pages.withColumn("_is_fragile", body.rlike(rf":\s*+{_FRAGILE_NUMBER}"))
+    flagged = pages.withColumn("_is_fragile", body.rlike(rf"[:,\[]\s*+{_FRAGILE_NUMBER}"))
     parsed = _parse(flagged, F.when(is_fragile, marked).otherwise(body), "map<string, string>")
     records = F.col("records")
     unmarked = F.when(is_fragile, F.transform(records, _unmark_numbers)).otherwise(records)

@@ -115,6 +115,7 @@ def test_labels_are_never_blank(check):
 def test_strict_parsing_takes_exactly_one_value_of_the_schema(check):
     # The malformed texts are made up for the test.
     malformed = ["[1", "[1] x", "[1],[2]", '["a"]', "{}", "['1']", "[1,]", "[1]]}", "", None]
+    malformed += ['[1]],"x":[[1]', '[1],[2]],"x":[[1]', '[1]],"found":[[2]']
     expected = {" [1]\n": [1]} | dict.fromkeys(malformed)
     check(lambda body: parse_strictly(body, "array<int>"), expected)
 
