@@ -14,6 +14,7 @@ from stakeline.functions.values import is_finite
 from stakeline.home_health import RATINGS
 from stakeline.operators.calendars import AGENCY_DATE, agency_history, with_waves
 from stakeline.operators.panel import has_roster
+from stakeline.operators.pools import POOL, pool_rosters
 from stakeline.runtime.scratch import materialize
 from stakeline.runtime.skew import lookup
 
@@ -164,27 +165,42 @@ def matched_controls(panel: DataFrame, follow_up_waves: int = FOLLOW_UP_WAVES) -
     )
 
 
-def acquirer_track_records(matched: DataFrame, bridged: DataFrame) -> DataFrame:
+def acquirer_track_records(matched: DataFrame, rosters: DataFrame, links: DataFrame) -> DataFrame:
     """How the agencies that each financial owner acquired fared against their matched controls.
 
-    An acquisition counts for every financial owner that is on the roster of its event date.
+    An acquisition counts for every financial owner that is on the roster of its event date. Only
+    the deals are linked to rosters, and those of a pool are added up before they meet its owners.
     """
-    deal = ["ccn", "event_date"]
-    buyers = (
-        bridged.where(F.col("is_financial") & F.col("owner_id").isNotNull())
-        .select("ccn", F.col("snapshot_date").alias("event_date"), "owner_id")
-        .distinct()
-    )
     effect = F.col("effect")
+    deals = matched.select("ccn", "event_date", F.when(is_finite(effect), effect))
+    deals = materialize(deals.toDF(*AGENCY_DATE, "effect"), "deals")
+    of_deals = links.join(deals, AGENCY_DATE, "left_semi")
+    buyers = pool_rosters(rosters.where("is_financial"), of_deals).identified()
+    buyers = buyers.per_owner(F.count("*").alias("rows"))
+
+    sums = [
+        F.count("*").alias("deals"),
+        F.count(effect).alias("measured"),
+        F.sum(effect).alias("total"),
+        F.sum(effect * effect).alias("squares"),
+    ]
+    further = lookup(buyers.own_beside_shared().where(F.isnull("shared")), deals, AGENCY_DATE)
+    own = further.groupBy("owner_id", "snapshot_date").agg(*sums)
+    of_pools = buyers.members.join(deals, AGENCY_DATE).groupBy(*POOL).agg(*sums)
+
+    measured = F.sum("measured")
+    mean = F.try_divide(F.sum("total"), measured)
+    # Rounding leaves equal effects without any spread.
+    spread = F.abs(F.round(F.try_divide(F.sum("squares"), measured) - mean * mean, 13))
     return (
-        lookup(buyers, matched.withColumn("effect", F.when(is_finite(effect), effect)), deal)
+        own.union(lookup(buyers.shared, of_pools, POOL).select(*own.columns))
         .groupBy("owner_id")
         .agg(
-            F.count("*").alias("acquisitions"),
-            F.max("event_date").alias("latest_event_date"),
-            F.count(effect).alias("measured"),
-            F.avg(effect).alias("mean_effect"),
-            _standard_error("effect"),
+            F.sum("deals").alias("acquisitions"),
+            F.max("snapshot_date").alias("latest_event_date"),
+            measured.alias("measured"),
+            mean.alias("mean_effect"),
+            F.sqrt(F.try_divide(spread, measured - 1)).alias("std_error"),
         )
     )
 

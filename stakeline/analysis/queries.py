@@ -55,7 +55,7 @@ def acquirer_track_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each financial owner's acquisitions fared against agencies that were alike before."""
     history = open_history(spark, data_dir)
     matched = events.matched_controls(history.status_panel())
-    return events.acquirer_track_records(matched, history.bridged())
+    return events.acquirer_track_records(matched, history.rosters(), history.links())
 
 
 def align_measure_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def agency_entry_exit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def owner_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The owners that join and leave each agency between rosters."""
-    return rosters.owner_churn(open_history(spark, data_dir).bridged())
+    return rosters.owner_churn(open_history(spark, data_dir).pooled())
 
 
 def owner_tenure_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,12 +156,12 @@ def roster_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def owner_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, reach and mean rating of every owner's portfolio on each date."""
     history = open_history(spark, data_dir)
-    return rosters.owner_portfolios(history.bridged(), history.ratings())
+    return rosters.owner_portfolios(history.pooled(), history.ratings())
 
 
 def top_acquirers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten financial owners that moved into the most agencies each year."""
-    return rosters.top_acquirers(open_history(spark, data_dir).bridged())
+    return rosters.top_acquirers(open_history(spark, data_dir).pooled())
 
 
 def state_owner_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,27 +12,23 @@ from stakeline.functions.text import category_label, name_key, strip
 from stakeline.functions.values import parse_date
 from stakeline.operators.calendars import AGENCY_DATE, agency_history, date_set
 from stakeline.operators.linkage import ROSTER
+from stakeline.operators.pools import POOL, PooledRosters
 from stakeline.runtime.scratch import materialize
 from stakeline.runtime.skew import keep_first, lookup, top_rows
 
 TOP_ACQUIRERS = 10
 
+_POOL_BEFORE = ["pool_before", "date_before"]
+_POOL_STEP = [*POOL, *_POOL_BEFORE]
+
 
 def holdings(bridged: DataFrame) -> DataFrame:
     """One row per agency, date and identified owner, however many roles and enrollments it has.
 
     ``majority_pct`` is the owner's greatest stake above 50 and at most 100, if it has one.
     """
-    pct = F.col("pct")
-    return (
-        bridged.where(F.col("owner_id").isNotNull())
-        .groupBy(*AGENCY_DATE, "owner_id")
-        .agg(
-            F.max(pct).alias("pct"),
-            F.max(F.when(_is_majority(), pct)).alias("majority_pct"),
-            F.max("is_financial").alias("is_financial"),
-        )
-    )
+    identified = bridged.where(F.col("owner_id").isNotNull())
+    return identified.groupBy(*AGENCY_DATE, "owner_id").agg(*_terms())
 
 
 def stays(bridged: DataFrame) -> DataFrame:
@@ -45,16 +41,17 @@ def stays(bridged: DataFrame) -> DataFrame:
     )
 
 
-def with_arrivals(stayed: DataFrame) -> DataFrame:
-    """Add the agency's ``roster_dates``, and as ``arrivals`` the ``dates`` that begin a run."""
+def with_arrivals(stayed: DataFrame, further_rosters: DataFrame | None = None) -> DataFrame:
+    """Add the agency's ``roster_dates``, and as ``arrivals`` the ``dates`` that begin a run.
+
+    An agency has a roster on the dates of its stays, and on those in ``further_rosters``.
+    """
     stored = materialize(stayed, "stays")
-    agencies = (
-        stored.select("ccn", "dates")
-        .distinct()
-        .select("ccn", F.explode("dates").alias("snapshot_date"))
-        .groupBy("ccn")
-        .agg(date_set().alias("roster_dates"))
-    )
+    rosters = stored.select("ccn", "dates").distinct()
+    rosters = rosters.select("ccn", F.explode("dates").alias("snapshot_date"))
+    if further_rosters is not None:
+        rosters = rosters.union(further_rosters.select(*AGENCY_DATE))
+    agencies = rosters.groupBy("ccn").agg(date_set().alias("roster_dates"))
 
     def begins_run(date: Column, place: Column) -> Column:
         was_present = F.array_contains("dates", F.get("roster_dates", place - 1))
@@ -75,21 +72,36 @@ def controllers(rosters: DataFrame, links: DataFrame) -> DataFrame:
     return keep_first(leaders.drop("enrollment_id"), AGENCY_DATE, greatest_first)
 
 
-def owner_churn(bridged: DataFrame) -> DataFrame:
+def owner_churn(pooled: PooledRosters) -> DataFrame:
     """Owners who joined, left and stayed since the agency's previous roster.
 
     Owners are counted by the date they were last seen before, which tells who stayed without
-    joining one roster to another.
+    joining one roster to another. Shared owners are counted once per step between two pools.
     """
+    held = pooled.identified()
+    is_financial = F.array_contains("financial_dates", F.col("snapshot_date"))
+    own = (
+        _weighted_stays(held)
+        .select("*", F.posexplode("dates").alias("place", "snapshot_date"))
+        .groupBy(*AGENCY_DATE, F.get("dates", F.col("place") - 1).alias("last_seen"))
+        .agg(
+            F.sum("weight").alias("owners"),
+            F.sum(F.col("weight") * is_financial.cast("int")).alias("financial"),
+        )
+    )
+    steps = _with_pool_before(held.members_with_rows())
+    last_seen = F.when(F.col("was_shared"), F.col("date_before")).alias("last_seen")
+    shared = (
+        _shared_owners(held, steps.select(*_POOL_STEP).distinct())
+        .groupBy(*_POOL_STEP, last_seen)
+        .agg(F.count("*").alias("owners"), F.count_if("is_financial").alias("financial"))
+    )
+
     earlier = Window.partitionBy("ccn").orderBy(F.unix_date("snapshot_date"))
     previous_date = F.max("snapshot_date").over(earlier.rangeBetween(Window.unboundedPreceding, -1))
     stayed = F.col("last_seen").eqNullSafe(F.col("previous_date"))
-    is_financial = F.array_contains("financial_dates", F.col("snapshot_date"))
     rosters = (
-        stays(bridged)
-        .select("*", F.posexplode("dates").alias("place", "snapshot_date"))
-        .groupBy(*AGENCY_DATE, F.get("dates", F.col("place") - 1).alias("last_seen"))
-        .agg(F.count("*").alias("owners"), F.count_if(is_financial).alias("financial"))
+        own.union(lookup(steps, shared, _POOL_STEP).select(*own.columns))
         .withColumn("previous_date", previous_date)
         .groupBy(*AGENCY_DATE, "previous_date")
         .agg(
@@ -136,36 +148,76 @@ def control_changes(rosters: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def owner_portfolios(bridged: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Size, reach and mean rating of every owner's portfolio on each date."""
+def owner_portfolios(pooled: PooledRosters, ratings: DataFrame) -> DataFrame:
+    """Size, reach and mean rating of every owner's portfolio on each date.
+
+    A shared owner gets the totals of its pool in each state, not a row per member.
+    """
+    held = pooled.identified().per_owner(*_terms())
     state = F.nullif(F.upper(strip("state")), F.lit(""))
     details = ratings.select(*AGENCY_DATE, state.alias("state"), "quality_star")
+    is_further, has_majority = F.isnull("shared"), F.isnotnull("majority_pct")
+    own = lookup(held.own_beside_shared(), details, AGENCY_DATE, "left").select(
+        "owner_id",
+        "snapshot_date",
+        "is_financial",
+        "state",
+        is_further.cast("bigint").alias("agencies"),
+        (has_majority & F.isnull("shared.majority_pct")).cast("bigint").alias("majorities"),
+        (is_further & F.isnotnull("quality_star")).cast("bigint").alias("rated"),
+        F.when(is_further, F.col("quality_star")).alias("stars"),
+    )
+    reach = (
+        lookup(held.members, details, AGENCY_DATE, "left")
+        .groupBy(*POOL, "state")
+        .agg(
+            F.count("*").alias("agencies"),
+            F.count("quality_star").alias("rated"),
+            F.sum("quality_star").alias("stars"),
+        )
+    )
+    majorities = has_majority.cast("bigint") * F.col("agencies")
+    shared = lookup(held.shared, reach, POOL).withColumn("majorities", majorities)
     return (
-        lookup(holdings(bridged), details, AGENCY_DATE, "left")
+        own.union(shared.select(*own.columns))
         .groupBy("owner_id", "snapshot_date")
         .agg(
-            F.count("*").alias("agencies"),
-            F.count("majority_pct").alias("majority_agencies"),
+            F.sum("agencies").alias("agencies"),
+            F.sum("majorities").alias("majority_agencies"),
             F.max("is_financial").alias("is_financial"),
             F.count_distinct("state").alias("states"),
-            F.count("quality_star").alias("rated_agencies"),
-            F.avg("quality_star").alias("mean_quality_star"),
+            F.sum("rated").alias("rated_agencies"),
+            F.try_divide(F.sum("stars"), F.sum("rated")).alias("mean_quality_star"),
         )
     )
 
 
-def top_acquirers(bridged: DataFrame, count: int = TOP_ACQUIRERS) -> DataFrame:
+def top_acquirers(pooled: PooledRosters, count: int = TOP_ACQUIRERS) -> DataFrame:
     """Per year, the financial owners that newly appeared on the rosters of the most agencies."""
-    gains = (
-        with_arrivals(stays(bridged))
+    held = pooled.identified()
+    later_arrivals = F.filter("arrivals", lambda date: date > F.array_min("roster_dates"))
+    own = (
+        with_arrivals(_weighted_stays(held), held.members_with_rows())
         .where(F.size("financial_dates") > 0)
-        .withColumn("snapshot_date", F.explode(F.array_intersect("arrivals", "financial_dates")))
-        .where(F.col("snapshot_date") > F.array_min("roster_dates"))
-        .groupBy(F.year("snapshot_date").alias("calendar_year"), "owner_id")
+        .select("owner_id", "weight", F.array_intersect(later_arrivals, "financial_dates"))
+    )
+    year = F.year("gain_date")
+    is_first_of_year = ~F.year(F.get("gains", F.col("place") - 1)).eqNullSafe(year)
+    gains = (
+        _shared_gains(held)
+        .union(own)
+        .select("*", F.posexplode("gains").alias("place", "gain_date"))
+        .groupBy("owner_id", "gain_date")
+        .agg(
+            F.sum("weight").alias("gained"),
+            F.sum(F.col("weight") * is_first_of_year.cast("int")).alias("first_of_year"),
+        )
+        .groupBy(year.alias("calendar_year"), "owner_id")
         .agg(
-            F.count_distinct("ccn").alias("agencies_gained"),
-            F.min("snapshot_date").alias("first_gain_date"),
+            F.sum("first_of_year").alias("agencies_gained"),
+            F.min(F.when(F.col("gained") > 0, F.col("gain_date"))).alias("first_gain_date"),
         )
+        .where(F.col("agencies_gained") > 0)
     )
     order = [F.desc("agencies_gained"), "owner_id"]
     return top_rows(gains, ["calendar_year"], order, count, "acquirer_rank").select(
@@ -269,5 +321,67 @@ def owner_name_variants(rosters: DataFrame) -> DataFrame:
     )
 
 
+def _weighted_stays(held: PooledRosters) -> DataFrame:
+    """The stays to count beside those of all shared owners, each with a ``weight`` of 1 or -1.
+
+    An owner that an agency has both ways counts with its whole stay, and its shared part is taken
+    back.
+    """
+    echoes = held.per_owner(F.max("is_financial").alias("is_financial")).echoes()
+    whole = stays(held.own.select(*echoes.columns).union(echoes))
+    return whole.withColumn("weight", F.lit(1)).union(stays(echoes).withColumn("weight", F.lit(-1)))
+
+
+def _with_pool_before(rosters: DataFrame) -> DataFrame:
+    earlier = (F.lag(column).over(agency_history()) for column in POOL)
+    return rosters.withColumns(dict(zip(_POOL_BEFORE, earlier, strict=True)))
+
+
+def _shared_owners(held: PooledRosters, steps: DataFrame) -> DataFrame:
+    """Each step once per owner of its pool, and whether that ``was_shared`` in the pool before."""
+    owners = held.per_owner(F.max("is_financial").alias("is_financial")).shared
+    earlier = [*_POOL_BEFORE, "owner_id"]
+    before = owners.select(*POOL, "owner_id", F.lit(True)).toDF(*earlier, "was_shared")
+    return lookup(lookup(owners, steps, POOL), before, earlier, "left").fillna(False, "was_shared")
+
+
+def _shared_gains(held: PooledRosters) -> DataFrame:
+    """The dates of a shared owner's ``gains`` in a year, and the number of agencies as ``weight``.
+
+    Agencies that pass through the same pools in a year are taken together.
+    """
+    pooled = held.members_with_rows()
+    unpooled = lookup(held.own, pooled.select("ccn").distinct(), ["ccn"], "left_semi")
+    rosters = (
+        pooled.unionByName(unpooled.select(*AGENCY_DATE), allowMissingColumns=True)
+        .groupBy(*AGENCY_DATE)
+        .agg(F.max("pool").alias("pool"))
+    )
+    years = (
+        _with_pool_before(rosters)
+        .dropna(subset=["pool", "date_before"])
+        .groupBy("ccn", F.year("snapshot_date"))
+        .agg(F.sort_array(F.collect_list(F.struct(*_POOL_STEP))).alias("steps"))
+        .groupBy("steps")
+        .agg(F.count("*").alias("weight"))
+        .select(F.md5(F.to_json("steps")).alias("course"), "weight", F.inline("steps"))
+    )
+    return (
+        _shared_owners(held, years)
+        .where(F.col("is_financial") & ~F.col("was_shared"))
+        .groupBy("course", "owner_id", "weight")
+        .agg(date_set().alias("gains"))
+        .drop("course")
+    )
+
+
+def _terms() -> list[Column]:
+    return [
+        F.max("pct").alias("pct"),
+        F.max(F.when(_is_majority(), F.col("pct"))).alias("majority_pct"),
+        F.max("is_financial").alias("is_financial"),
+    ]
+
+
 def _is_majority() -> Column:
     return (F.col("pct") > 50) & (F.col("pct") <= 100)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from stakeline.functions.text import name_key
 from stakeline.network.components import with_component
-from stakeline.operators import linkage
 from stakeline.operators.calendars import AGENCY_DATE, agency_history, with_waves
+from stakeline.operators.linkage import pooled_owners
+from stakeline.operators.pools import POOL
 from stakeline.runtime.scratch import materialize
 from stakeline.runtime.skew import lookup
 
@@ -16,22 +17,18 @@ _CHAIN = ["snapshot_date", "chain_id"]
 def connecting_rows(rosters: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Bridged rows that connect and flag exactly the agencies that all bridged rows would.
 
-    If very many agencies share an enrollment, only the lowest of each enrollment gets its roster.
-    The others get one row with an id and a name from it, which ties them to that agency.
+    Only the lowest member of a pool gets its shared rows. The others get one row with an id and a
+    name from them, which ties them to that agency.
     """
-    links = linkage.bridge_rows(enrollments)
-    if not linkage.has_crowded_enrollment(links):
-        return linkage.bridge_owners(rosters, enrollments)
-    pairing = linkage.pair_snapshots(rosters, enrollments)
-    lowest = links.groupBy(*linkage.LINK).agg(F.min("ccn").alias("ccn"))
-    whole = lookup(rosters.join(F.broadcast(pairing), "snapshot_date"), lowest, linkage.LINK)
-    delegates = rosters.groupBy(*linkage.ROSTER).agg(
+    pooled = pooled_owners(rosters, enrollments)
+    lowest = pooled.members.groupBy(*POOL).agg(F.min("ccn").alias("ccn"))
+    ties = pooled.inherited(
         F.min("owner_id").alias("owner_id"),
         F.min_by("owner_name", name_key("owner_name")).alias("owner_name"),
         F.max("is_financial").alias("is_financial"),
     )
-    ties = linkage.link_rosters(delegates, pairing, links)
-    return ties.unionByName(whole.select(*ties.columns))
+    whole = pooled.own.unionByName(lookup(pooled.shared, lowest, POOL).drop("pool"))
+    return whole.select(*ties.columns).union(ties)
 
 
 def chain_members(bridged: DataFrame) -> DataFrame:

@@ -1,113 +1,157 @@
 """Closely knit groups of agencies inside the giant chain that national owners create.
 
 An owner of n agencies ties each of them to each other one with a weight of 1 / (n - 1), as in
-Newman's collaboration networks, and up to twice that where it holds a stake. So a shared officer
-is a strong tie and a national operator a faint one, but no owner is left out. Labels spread
-through the owners, and ties between agencies are never spelled out.
+Newman's collaboration networks, and up to twice that if it holds stakes in them. So a shared
+officer is a strong tie and a national operator a faint one, but no owner is left out. Labels spread
+through the owners, and ties between agencies are never spelled out. What moves is a *unit*: an
+agency, or all members of a pool together.
+
+Every pass raises the sum of the ties inside communities, so the passes end by themselves.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakeline.operators.calendars import AGENCY_DATE
+from stakeline.operators.calendars import AGENCY_DATE, list_dates
+from stakeline.operators.pools import POOL, PooledRosters
 from stakeline.runtime.scratch import IterationState, materialize
 from stakeline.runtime.skew import keep_first, lookup
 
 MIN_DENSITY = 0.05
-MAX_PASSES = 6
 
 _OWNER = ["snapshot_date", "owner_id"]
+_UNIT = ["snapshot_date", "unit"]
 _COMMUNITY = ["snapshot_date", "label"]
 
 
-def ownership_communities(
-    bridged: DataFrame, min_density: float = MIN_DENSITY, max_passes: int = MAX_PASSES
-) -> DataFrame:
+def ownership_communities(pooled: PooledRosters, min_density: float = MIN_DENSITY) -> DataFrame:
     """Put every agency of every roster date into one community, possibly of itself alone.
 
-    An agency joins the community it is tied to most, provided its mean tie to the members reaches
-    ``min_density``. Lower it for larger, looser groups. ``community_id`` is the lowest member,
-    ``anchor_owner_id`` the shared owner present in the most members, and ``cohesion`` the share of
-    the agency's ties that stay inside the community, null if it shares no owner at all.
+    An agency's surplus in a community is its ties to the members, less ``min_density`` for each of
+    them. It moves where both its ties and its surplus are greater, and the surplus is not
+    negative, until no agency has such an offer. Lower the density for larger, looser groups.
+
+    ``community_id`` is the lowest member, ``anchor_owner_id`` the shared owner present in the most
+    members, and ``cohesion`` the share of the unit's ties that stay inside the community, null if
+    it shares no owner at all.
     """
-    stake = F.when(F.col("pct").between(0, 100), F.col("pct") / 100).otherwise(0)
-    held = materialize(
-        bridged.groupBy(*AGENCY_DATE, "owner_id").agg(
-            F.max(stake).alias("stake"), F.max("is_financial").alias("is_financial")
-        ),
-        "holdings",
-    )
+    agencies, held = _units(pooled)
+    # Decimal weights add up exactly, so equal offers are equal under any partitioning.
+    portfolio = F.sum("held")
+    weight = F.try_divide(1 + F.sum("stakes").cast("double") / portfolio, portfolio - 1)
     shared_owners = (
-        held.where(F.col("owner_id").isNotNull())
-        .groupBy(*_OWNER)
-        .agg(F.count("*").alias("portfolio"))
+        held.groupBy(*_OWNER)
+        .agg(portfolio.alias("portfolio"), weight.cast("decimal(13, 12)").alias("weight"))
         .where(F.col("portfolio") > 1)
     )
-    # Decimal weights add up exactly, so equal offers are equal under any partitioning.
-    weight = ((1 + F.col("stake")) / (F.col("portfolio") - 1)).cast("decimal(18, 15)")
-
-    state = IterationState("community-labels")
-    ties = state.advance(
-        lookup(held, shared_owners, _OWNER).select(
-            *AGENCY_DATE,
-            "owner_id",
-            "portfolio",
-            weight.alias("weight"),
-            F.col("ccn").alias("label"),
-        )
-    )
-    for _ in range(max_passes):
-        ties = state.advance(_move_to_best_offer(ties, min_density))
-        if ties.where("moved").isEmpty():
-            break
-    return _describe(held, ties)
-
-
-def _move_to_best_offer(ties: DataFrame, min_density: float) -> DataFrame:
-    """Each owner offers the label that most of its agencies have; each agency takes the best."""
-    sizes = ties.groupBy(*_COMMUNITY).agg(F.count_distinct("ccn").alias("size"))
-    favourites = keep_first(_presence(ties), _OWNER, [F.desc("present"), "label"])
-    offers = lookup(favourites, sizes, _COMMUNITY).withColumnRenamed("label", "offer")
-    itself = (F.col("offer") == F.col("label")).cast("int")
-    dense_offers = (
-        lookup(ties, offers, _OWNER)
-        .groupBy(*AGENCY_DATE, "offer")
+
+    labels, offers = IterationState("community-labels"), IterationState("community-offers")
+    ties = labels.advance(lookup(held, shared_owners, _OWNER).withColumn("label", F.col("unit")))
+    better = offers.advance(better_offers(ties, min_density))
+    while unsettled := list_dates(better):
+        moved = lookup(ties, _without_crossings(better), _UNIT, "left")
+        ties = labels.advance(moved.withColumn("label", F.coalesce("offer", "label")).drop("offer"))
+        in_play = ties.where(F.col("snapshot_date").isin(*unsettled))
+        better = offers.advance(better_offers(in_play, min_density))
+    return _describe(agencies, ties)
+
+
+def better_offers(ties: DataFrame, min_density: float) -> DataFrame:
+    """Each unit's best ``offer``, if it would ``gain`` by it. On a tie a unit stays.
+
+    Each owner offers the label that most of its agencies have.
+    """
+    presence = _presence(ties)
+    units = ties.select(*_UNIT, "label", "size").distinct()
+    sizes = units.groupBy(*_COMMUNITY).agg(F.sum("size").alias("members"))
+    favourites = keep_first(presence, _OWNER, [F.desc("present"), "label"])
+    as_offer = {"label": "offer", "present": "offered"}
+    favourites = lookup(favourites, sizes, _COMMUNITY).withColumnsRenamed(as_offer)
+
+    weight, held, size = F.col("weight"), F.col("held"), F.col("size")
+    surplus = F.col("pull") - min_density * size * F.col("members")
+    is_open = (F.col("offer") != F.col("label")) & (surplus >= 0)
+    bid = F.struct((-surplus).alias("deficit"), "offer", "pull")
+    stronger = (
+        lookup(lookup(ties, presence, [*_OWNER, "label"]), favourites, _OWNER)
+        .groupBy(*_UNIT, "size", "label", "offer", "members")
         .agg(
-            F.sum(F.col("weight") * (F.col("present") - itself)).alias("pull"),
-            F.max(F.col("size") - itself).alias("others"),
+            F.sum(weight * (held * F.col("offered"))).alias("pull"),
+            F.sum(weight * (held * (F.col("present") - held))).alias("hold"),
         )
-        .where((F.col("pull") > 0) & (F.col("pull") >= min_density * F.col("others")))
+        .groupBy(*_UNIT, "size", "label")
+        .agg(F.min(F.when(is_open, bid)).alias("best"), F.sum("hold").alias("hold"))
+        .withColumn("gain", F.col("best.pull") - F.col("hold"))
+        .where(F.col("gain") > 0)
     )
-    best = keep_first(dense_offers, AGENCY_DATE, [F.desc("pull"), "offer"])
-    label = F.coalesce("offer", "ccn")
+    own_surplus = F.col("hold") - min_density * size * (F.col("members") - size)
     return (
-        lookup(ties, best.select(*AGENCY_DATE, "offer"), AGENCY_DATE, "left")
-        .withColumns({"moved": label != F.col("label"), "label": label})
-        .drop("offer")
+        lookup(stronger, sizes, _COMMUNITY)
+        .where(-F.col("best.deficit") > own_surplus)
+        .select(*_UNIT, "label", "best.offer", "gain")
     )
 
 
+def _without_crossings(offers: DataFrame) -> DataFrame:
+    """The offers that can be taken at once, as no community both loses and gains members.
+
+    Neighbours that moved past each other could swap labels for ever. So a community lets members go
+    only if they gain more than those who would join it. Some offer always leads from such a
+    community to another kind, because gains cannot exceed each other all around a cycle.
+    """
+    gain, descends = F.col("gain"), F.xxhash64("label") > F.xxhash64("offer")
+    leaving = offers.select(*_COMMUNITY, gain, descends.alias("descends"))
+    senders = (
+        leaving.union(offers.select("snapshot_date", "offer", -gain, F.lit(False)))
+        .groupBy(*_COMMUNITY)
+        .agg(((F.sum(gain) > 0) | ((F.sum(gain) == 0) & F.max("descends"))).alias("sends"))
+        .where("sends")
+    )
+    offers = lookup(offers, senders, _COMMUNITY, "left_semi")
+    closed = senders.withColumnRenamed("label", "offer")
+    return lookup(offers, closed, ["snapshot_date", "offer"], "left_anti").select(*_UNIT, "offer")
+
+
+def _units(pooled: PooledRosters) -> tuple[DataFrame, DataFrame]:
+    """Each agency's ``unit``, and in how many of each unit's agencies each owner is ``held``."""
+    stake = F.when(F.col("pct").between(0, 100), F.col("pct") / 100).otherwise(0)
+    is_financial = F.max("is_financial").alias("is_financial")
+    owners = pooled.per_owner(F.max(stake).cast("decimal(7, 6)").alias("stake"), is_financial)
+    shared, tied_members = owners.identified().shared, owners.identified().members_with_rows()
+    pools = tied_members.groupBy(*POOL).agg(F.min("ccn").alias("unit"), F.count("*").alias("size"))
+    inherited = owners.members.join(owners.inherited(is_financial), AGENCY_DATE)
+    rows = owners.own_beside_shared().unionByName(inherited, allowMissingColumns=True)
+    alone = {"unit": F.coalesce("unit", "ccn"), "size": F.coalesce("size", F.lit(1))}
+    rows = materialize(lookup(rows, pools, POOL, "left").withColumns(alone), "holdings")
+
+    tie = [*_UNIT, "size", "owner_id"]
+    further = (
+        rows.where(F.isnotnull("owner_id") & F.isnull("shared"))
+        .groupBy(*tie)
+        .agg(F.count("*").alias("held"), F.sum("stake").alias("stakes"))
+    )
+    of_pools = lookup(shared, pools, POOL).select(*tie, "size", F.col("size") * F.col("stake"))
+    return rows.groupBy(*AGENCY_DATE, "unit").agg(is_financial), further.union(of_pools)
+
+
 def _presence(ties: DataFrame) -> DataFrame:
     """In how many agencies of each community each owner is present."""
-    return ties.groupBy(*_OWNER, "label").agg(F.count("*").alias("present"))
+    return ties.groupBy(*_OWNER, "label").agg(F.sum("held").alias("present"))
 
 
-def _describe(held: DataFrame, ties: DataFrame) -> DataFrame:
+def _describe(agencies: DataFrame, ties: DataFrame) -> DataFrame:
     presence = _presence(ties)
-    inside = F.sum(F.col("weight") * (F.col("present") - 1)).cast("double")
-    overall = F.sum(F.col("weight") * (F.col("portfolio") - 1)).cast("double")
+    inside, overall = (
+        F.sum(F.col("weight") * (F.col("held") * (F.col(among) - 1))).cast("double")
+        for among in ("present", "portfolio")
+    )
     tied = (
         lookup(ties, presence, [*_OWNER, "label"])
-        .groupBy(*AGENCY_DATE)
-        .agg(F.max("label").alias("label"), F.try_divide(inside, overall).alias("cohesion"))
-    )
-    members = materialize(
-        held.groupBy(*AGENCY_DATE)
-        .agg(F.max("is_financial").alias("is_financial"))
-        .join(tied, AGENCY_DATE, "left")
-        .withColumn("label", F.coalesce("label", "ccn")),
-        "communities",
+        .groupBy(*_UNIT, "label")
+        .agg(F.try_divide(inside, overall).alias("cohesion"))
     )
+    members = lookup(agencies, tied, _UNIT, "left").withColumn("label", F.coalesce("label", "unit"))
+    members = materialize(members, "communities")
     anchors = keep_first(
         presence.where(F.col("present") > 1), _COMMUNITY, [F.desc("present"), "owner_id"]
     )

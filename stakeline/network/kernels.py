@@ -5,7 +5,7 @@ that follow decide the result; these only save most of them.
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -16,12 +16,15 @@ from pyspark import cloudpickle
 # Sent along with each task, so that executors need pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A relative rise below this is rounding noise.
+ROUNDING = 1e-14
+MAX_RING_NODES = 512
+
 _PATH_STEPS = 64
-_SWEEPS_PER_CHECK = 32
-_MAX_CHECKS = 500
-_MAX_CHECKS_PER_ROW = 8
+_FIRST_SWEEPS = 64
+_MAX_ROW_SWEEPS = 1 << 27
 _FEW_ROWS = 1000
-_CONVERGED = 1e-13
+_MAX_GAIN = 1e100
 
 
 def merge_edges(edges: pd.DataFrame, scope: Sequence[str]) -> pd.DataFrame:
@@ -46,10 +49,10 @@ def lower_depths(inputs: pd.DataFrame) -> pd.DataFrame:
 
 
 def raise_flows(inputs: pd.DataFrame) -> pd.DataFrame:
-    """Pass shares along stake inputs until they stop rising or a fixed amount of work is spent.
+    """Pass shares along stake inputs, and solve the rings in which they keep rising.
 
     Inputs that are elsewhere can only add to a share, so no flow overshoots. Connected parts drop
-    out as they settle, which makes thousands of sweeps around a tight ring cheap.
+    out as they settle. One whose ring is too large to solve is left to the passes after a while.
     """
     sources = inputs["source"].fillna(inputs["node"])
     _, node, source = _number_nodes(inputs[["snapshot_date"]], inputs["node"], sources)
@@ -57,28 +60,93 @@ def raise_flows(inputs: pd.DataFrame) -> pd.DataFrame:
     terms = inputs[["base", "gain", "cap", "adds_up"]].astype(float).fillna(0.0).to_numpy()
     flow = inputs["flow"].to_numpy(copy=True)
 
-    moving = np.arange(len(flow))
-    budget = _MAX_CHECKS_PER_ROW * len(flow) + _MAX_CHECKS * _FEW_ROWS
-    while len(moving) and budget > 0:
-        budget -= max(len(moving), _FEW_ROWS)
-        before = flow[moving]
-        flow[moving] = _sweep(node[moving], source[moving], before, terms[moving])
-        has_risen = flow[moving] > before * (1 + _CONVERGED)
-        moving = moving[np.isin(part[moving], part[moving][has_risen])]
+    moving, sweeps = np.arange(len(flow)), _FIRST_SWEEPS
+    while len(moving) and sweeps * max(len(moving), _FEW_ROWS) <= _MAX_ROW_SWEEPS:
+        swept = node[moving], source[moving], terms[moving]
+        halfway = _sweep(*swept, flow[moving], sweeps // 2)
+        flow[moving] = _sweep(*swept, halfway, sweeps // 2)
+        rising = moving[flow[moving] > halfway * (1 + sweeps * ROUNDING)]
+        for rows in _rings(node, source, rising):
+            flow[rows] = _solve_ring(node[rows], source[rows], terms[rows], flow[rows])
+        moving, sweeps = moving[np.isin(part[moving], part[rising])], 2 * sweeps
     return inputs.assign(flow=flow, improved=inputs["improved"] | (flow > inputs["flow"]))
 
 
-def _sweep(node: np.ndarray, source: np.ndarray, flow: np.ndarray, terms: np.ndarray) -> np.ndarray:
+def _shares(node: np.ndarray, flow: np.ndarray, adds_up: np.ndarray, count: int) -> np.ndarray:
+    shares = np.minimum(np.bincount(node, flow * adds_up, count), 1.0)
+    np.maximum.at(shares, node, flow)
+    return shares
+
+
+def _sweep(
+    node: np.ndarray, source: np.ndarray, terms: np.ndarray, flow: np.ndarray, sweeps: int
+) -> np.ndarray:
     base, gain, cap, adds_up = terms.T
     used, codes = np.unique(np.concatenate([node, source]), return_inverse=True)
     node, source = np.split(codes, 2)
-    for _ in range(_SWEEPS_PER_CHECK):
-        shares = np.minimum(np.bincount(node, flow * adds_up, len(used)), 1.0)
-        np.maximum.at(shares, node, flow)
+    for _ in range(sweeps):
+        shares = _shares(node, flow, adds_up, len(used))
         flow = np.maximum(flow, np.minimum(cap, base + gain * shares[source]))
     return flow
 
 
+def _rings(node: np.ndarray, source: np.ndarray, rising: np.ndarray) -> Iterator[np.ndarray]:
+    """For each small ring among the rising inputs, the rows of all inputs of its nodes."""
+    while True:
+        is_inner = np.isin(node[rising], source[rising]) & np.isin(source[rising], node[rising])
+        if is_inner.all():
+            break
+        rising = rising[is_inner]
+    ring = join_roots(np.arange(node.max() + 1), node[rising], source[rising])
+    is_solvable = np.isin(node, node[rising]) & (np.bincount(ring)[ring[node]] <= MAX_RING_NODES)
+    rows = np.flatnonzero(is_solvable)
+    if len(rows):
+        rows = rows[np.argsort(ring[node[rows]], kind="stable")]
+        yield from np.split(rows, np.flatnonzero(np.diff(ring[node[rows]])) + 1)
+
+
+def _solve_ring(
+    node: np.ndarray, source: np.ndarray, terms: np.ndarray, flow: np.ndarray
+) -> np.ndarray:
+    """The flows at which a ring settles if those from outside stay, by policy iteration.
+
+    As long as no input reaches its cap and no company's leading input changes, shares follow a
+    linear system. Each step solves that as far as it holds.
+    """
+    members, node = np.unique(node, return_inverse=True)
+    base, gain, cap, adds_up = terms.T
+    gain = gain * np.isin(source, members)
+    source = np.searchsorted(members, source) % len(members)
+    shares = _shares(node, flow, adds_up, len(members))
+    while True:
+        offered = base + gain * shares[source]
+        flow = np.maximum(flow, np.minimum(cap, offered))
+        reached = _shares(node, flow, adds_up, len(members))
+        rise = np.where(reached > shares * (1 + ROUNDING), reached - shares, 0)
+        if not rise.any():
+            return flow
+        is_free = (gain > 0) & (offered == flow) & (offered < cap) & (reached[node] < 1)
+        leading = np.flatnonzero(is_free & (adds_up == 0) & (flow == reached[node]))
+        leading = leading[np.unique(node[leading], return_index=True)[1]]
+        live = np.append(np.flatnonzero(is_free & (adds_up > 0)), leading)
+        gains = np.zeros((len(members), len(members)))
+        np.add.at(gains, (node[live], source[live]), gain[live])
+        room = 1 + ROUNDING - shares
+        np.minimum.at(room, source[live], np.minimum(cap - offered, gain)[live] / gain[live])
+        shares = np.maximum(reached, shares + _compounded(gains, rise, room))
+
+
+def _compounded(gains: np.ndarray, rise: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """``rise + gains @ rise + ...`` to its limit, or as far as it stays within ``room``.
+
+    Squaring doubles the terms at each step. Unlike an inversion it never overshoots, even where
+    the stakes around a ring multiply to 1 or more.
+    """
+    while ((more := rise + gains @ rise) <= room).all() and (more > rise).any():
+        rise, gains = more, np.minimum(gains @ gains, _MAX_GAIN)
+    return rise
+
+
 def _number_nodes(
     scopes: pd.DataFrame, first: pd.Series, second: pd.Series
 ) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:

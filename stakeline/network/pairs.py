@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from stakeline.functions.evaluation import evaluate_once
 from stakeline.functions.text import name_key
-from stakeline.operators.calendars import AGENCY_DATE
+from stakeline.operators.calendars import AGENCY_DATE, date_set
+from stakeline.operators.pools import POOL, PooledRosters
 from stakeline.runtime.scratch import materialize
 from stakeline.runtime.skew import lookup, rank_within, salted_join
 
@@ -27,62 +28,81 @@ NAMES_PER_SIGNATURE_WIDTH = (30_000, 10_000_000)
 MAX_TRIGRAMS_COMBINED = 48
 
 
-def co_investor_pairs(bridged: DataFrame) -> DataFrame:
+def co_investor_pairs(pooled: PooledRosters) -> DataFrame:
     """Financial owners that are in the same agency on the same date, and how often.
 
     Each investment is reduced to one row with its dates before the join, so two owners are
-    compared once per agency rather than once per roster.
+    compared once per agency rather than once per roster. Two shared owners are compared only once
+    for all agencies that pass through the same pools.
     """
-    investments = materialize(
-        bridged.where(F.col("is_financial") & F.col("owner_id").isNotNull())
-        .groupBy("ccn", "owner_id")
-        .agg(F.collect_set("snapshot_date").alias("dates")),
-        "investments",
-    )
-    portfolios = investments.groupBy("owner_id").agg(F.count("*").alias("agencies"))
-    sized = lookup(investments, portfolios, ["owner_id"]).withColumnRenamed("owner_id", "owner")
-    met_on = F.array_intersect("dates_a", "dates_b")
+    own, shared = _investments(pooled)
+    portfolios = own.unionByName(shared, allowMissingColumns=True).groupBy("owner")
+    portfolios = portfolios.agg(F.sum("weight").alias("agencies"))
+    own, shared = (lookup(investments, portfolios, ["owner"]) for investments in (own, shared))
+
+    def meetings(first: DataFrame, second: DataFrame, place: str) -> DataFrame:
+        sides = _side(first, "a", [place]), _side(second, "b", [place])
+        return salted_join(*sides, [place], "owner_a").where(F.arrays_overlap("dates_a", "dates_b"))
+
+    is_ordered = F.col("owner_a") < F.col("owner_b")
+    unless_shared = (~F.arrays_overlap("shared_dates_a", "shared_dates_b")).cast("bigint")
+    also_own = own.select("ccn", "owner").toDF("ccn_a", "owner_b")
+    mixed = meetings(own.dropna(subset="course"), shared, "course")
+    figures = [
+        F.least("owner_a", "owner_b").alias("owner_a"),
+        F.greatest("owner_a", "owner_b").alias("owner_b"),
+        F.array_intersect("dates_a", "dates_b").alias("met_on"),
+        F.least("agencies_a", "agencies_b").alias("agencies"),
+    ]
     return (
-        salted_join(_side(sized, "a", ["ccn"]), _side(sized, "b", ["ccn"]), ["ccn"], "owner_a")
-        .where((F.col("owner_a") < F.col("owner_b")) & F.arrays_overlap("dates_a", "dates_b"))
+        meetings(own, own, "ccn")
+        .where(is_ordered)
+        .select(*figures, unless_shared.alias("weight"))
+        .union(mixed.join(also_own, also_own.columns, "left_anti").select(*figures, unless_shared))
+        .union(meetings(shared, shared, "course").where(is_ordered).select(*figures, "weight_a"))
         .groupBy("owner_a", "owner_b")
         .agg(
-            F.count("*").alias("shared_agencies"),
-            F.min(F.array_min(met_on)).alias("first_date"),
-            F.max(F.array_max(met_on)).alias("last_date"),
-            (F.count("*") / F.min(F.least("agencies_a", "agencies_b"))).alias("overlap"),
+            F.sum("weight").alias("shared_agencies"),
+            F.min(F.array_min("met_on")).alias("first_date"),
+            F.max(F.array_max("met_on")).alias("last_date"),
+            (F.sum("weight") / F.min("agencies")).alias("overlap"),
         )
     )
 
 
-def similar_rosters(held: DataFrame, threshold: Fraction = ROSTER_SIMILARITY) -> DataFrame:
+def similar_rosters(pooled: PooledRosters, threshold: Fraction = ROSTER_SIMILARITY) -> DataFrame:
     """Agencies whose sets of owners on a date have a Jaccard similarity of at least ``threshold``.
 
     A roster has no size limit, so it is never gathered into an array: owners are ranked with a
     range sort, and candidates are verified by joining their rows.
     """
     owner = ["snapshot_date", "owner_id"]
-    members = materialize(held.select(*AGENCY_DATE, "owner_id"), "roster-members")
-    sizes = members.groupBy(*AGENCY_DATE).agg(F.count("*").alias("size"), _digest("owner_id"))
+    members = materialize(_weighted_owners(pooled), "roster-members")
+    sizes = members.groupBy(*AGENCY_DATE).agg(
+        F.sum("weight").alias("size"), (F.max("weight") - 1).alias("merged"), _digest("owner_id")
+    )
     spread = members.groupBy(*owner).agg(F.count("*").alias("agencies"))
     shareable = lookup(
         lookup(members, spread.where(F.col("agencies") > 1), owner),
         sizes.where(F.col("size") >= MIN_ROSTER_SIZE),
         AGENCY_DATE,
     )
+    commonest_first = [F.desc("weight"), F.desc("agencies"), "owner_id"]
+    reach, most = (F.col(count) + F.col("merged") for count in ("rank", "shareable"))
     ranked = materialize(
-        rank_within(shareable, AGENCY_DATE, [F.desc("agencies"), "owner_id"], "reach", "shareable")
-        .where(_is_similar(F.col("shareable"), F.col("shareable"), F.col("size"), threshold))
-        .select(*owner, F.col("ccn").alias("id"), "size", "digest", "reach"),
+        rank_within(shareable, AGENCY_DATE, commonest_first, "rank", "shareable")
+        .where(_is_similar(most, most, F.col("size"), threshold))
+        .select(*owner, F.col("ccn").alias("id"), "weight", "size", "digest", reach.alias("reach")),
         "ranked-owners",
     )
-    candidates = _candidates(ranked, owner, ["snapshot_date"], threshold)
+    candidates = materialize(_candidates(ranked, owner, ["snapshot_date"], threshold), "candidates")
+    first, second = (_side(ranked.select(*owner, "id", "weight"), side, owner) for side in "ab")
     shared = F.col("shared_owners")
     return (
-        candidates.join(_side(ranked.select(*owner, "id"), "a", owner), ["snapshot_date", "id_a"])
-        .join(_side(ranked.select(*owner, "id"), "b", owner), [*owner, "id_b"], "left_semi")
+        salted_join(candidates, first, ["snapshot_date", "id_a"], "id_b")
+        .join(second, [*owner, "id_b"], "left_semi")
         .groupBy(*candidates.columns)
-        .agg(F.count("*").alias("shared_owners"))
+        .agg(F.sum("weight_a").alias("shared_owners"))
         .where(_is_similar(shared, F.col("size_a"), F.col("size_b"), threshold))
         .select(
             "snapshot_date",
@@ -129,6 +149,48 @@ def similar_owner_names(rosters: DataFrame, threshold: Fraction = NAME_SIMILARIT
     )
 
 
+def _investments(pooled: PooledRosters) -> tuple[DataFrame, DataFrame]:
+    """The ``dates`` of each financial owner in each agency, and in each ``course`` through pools.
+
+    ``shared_dates`` are those of them that come from a pool. ``weight`` is the number of agencies
+    that a row adds to the owner's portfolio.
+    """
+    held = pooled.identified().transform(lambda rows: rows.where("is_financial"))
+    held = held.per_owner(F.lit(False).alias("is_shared"))
+    courses = held.members.groupBy("ccn").agg(F.collect_list(F.struct(*POOL)).alias("pools"))
+    courses = courses.withColumn("course", F.md5(F.to_json(F.sort_array("pools"))))
+    shared_on = F.when(F.col("is_shared"), F.col("snapshot_date"))
+    own = (
+        held.own.unionByName(held.echoes().withColumn("is_shared", F.lit(True)))
+        .groupBy("ccn", F.col("owner_id").alias("owner"))
+        .agg(date_set().alias("dates"), date_set(shared_on).alias("shared_dates"))
+        .withColumn("weight", (F.size("shared_dates") == 0).cast("bigint"))
+    )
+    pools = courses.groupBy("course").agg(F.count("*"), F.first("pools"))
+    pools = pools.toDF("course", "weight", "pools").select("course", "weight", F.inline("pools"))
+    shared = (
+        lookup(held.shared, pools, POOL)
+        .groupBy("course", "weight", F.col("owner_id").alias("owner"))
+        .agg(date_set().alias("dates"), date_set().alias("shared_dates"))
+    )
+    own = lookup(own, courses.drop("pools"), ["ccn"], "left")
+    return materialize(own, "investments"), materialize(shared, "shared-investments")
+
+
+def _weighted_owners(pooled: PooledRosters) -> DataFrame:
+    """Each agency's owners. Those that only its pool has are merged, and counted in ``weight``."""
+    owner = ["snapshot_date", "owner_id"]
+    held = pooled.identified().per_owner(F.lit(1).cast("bigint").alias("weight"))
+    further = held.own_beside_shared().where(F.isnull("shared")).drop("pool", "shared")
+    holders = held.shared.select(*owner).union(further.select(*owner)).groupBy(*owner).count()
+    merged = (
+        lookup(held.shared, holders, owner)
+        .groupBy(*POOL, F.when(F.col("count") > 1, F.col("owner_id")).alias("apart"))
+        .agg(F.min("owner_id").alias("owner_id"), F.count("*").alias("weight"))
+    )
+    return further.union(salted_join(held.members, merged, POOL, "ccn").select(*further.columns))
+
+
 def _signatures(names: DataFrame, widest: int, threshold: Fraction) -> DataFrame:
     """Every combination of a name's trigrams that could be the rarest it shares with a partner.
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stakeline.analysis.rosters import holdings
 from stakeline.network import chains, communities, ladders, pairs
 from stakeline.plans.project import open_history
 
@@ -29,24 +28,24 @@ def owner_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ownership_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closely knit groups of agencies that plausibly form one roll-up."""
-    return communities.ownership_communities(open_history(spark, data_dir).bridged())
+    return communities.ownership_communities(open_history(spark, data_dir).pooled())
 
 
 def indirect_financial_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many operating companies lie between each agency and a financial owner."""
     history = open_history(spark, data_dir)
-    return ladders.indirect_financial_ownership(history.bridged(), history.enrollments())
+    return ladders.indirect_financial_ownership(history.pooled(), history.enrollments())
 
 
 def effective_financial_stake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The financial owners' share of each agency, with stakes multiplied through its parents."""
     history = open_history(spark, data_dir)
-    return ladders.effective_financial_stake(history.bridged(), history.enrollments())
+    return ladders.effective_financial_stake(history.pooled(), history.enrollments())
 
 
 def co_investor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Financial owners that invest in the same agencies at the same time."""
-    return pairs.co_investor_pairs(open_history(spark, data_dir).bridged())
+    return pairs.co_investor_pairs(open_history(spark, data_dir).pooled())
 
 
 def similar_owner_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +55,7 @@ def similar_owner_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sister agencies, whose owners and officers are largely the same."""
-    return pairs.similar_rosters(holdings(open_history(spark, data_dir).bridged()))
+    return pairs.similar_rosters(open_history(spark, data_dir).pooled())
 
 
 def _connecting_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,9 +110,12 @@ def suggest_titles(outcomes: DataFrame, items: DataFrame) -> DataFrame:
     unmatched = outcomes.where(F.col("reason") == "no_match").select(
         *SOURCE_RUN, "portal", "title_match"
     )
+    # There are at most two catalogs per date, so their list is safe to broadcast.
+    catalogs = unmatched.where(F.col("portal").isin(*PORTALS)).select("portal", "pull_date")
+    catalogs = catalogs.distinct()
     titles = keep_first(
         items.where(F.col("title") != "")
-        .join(unmatched, ["portal", "pull_date"], "left_semi")
+        .join(F.broadcast(catalogs), ["portal", "pull_date"], "left_semi")
         .select("portal", "pull_date", "title", "doc_id", "item_pos"),
         ["portal", "pull_date", "title"],
         ["doc_id", "item_pos"],
@@ -124,7 +127,7 @@ def suggest_titles(outcomes: DataFrame, items: DataFrame) -> DataFrame:
     is_close = 100 * (longer - edits) >= MIN_SIMILARITY_PERCENT * longer
     is_similar = F.col("similarity").isNotNull()
     candidates = (
-        titles.join(unmatched, ["portal", "pull_date"])
+        salted_join(materialize(titles, "titles"), unmatched, ["portal", "pull_date"], "title")
         .withColumn("edits", F.when(may_be_close, F.levenshtein("title_match", "title")))
         .withColumn("similarity", F.when(is_close, 1 - edits / longer))
         .where(is_similar | F.lower("title").contains(F.lower(first_word("title_match"))))

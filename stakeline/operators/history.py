@@ -24,9 +24,11 @@ from stakeline.operators.linkage import (
     bridge_owners,
     ownership_features,
     ownership_status,
+    pooled_owners,
     roster_links,
 )
-from stakeline.operators.panel import build_panel, build_status_panel
+from stakeline.operators.panel import build_panel, build_status_panel, order_panel
+from stakeline.operators.pools import PooledRosters
 from stakeline.operators.releases import FieldsBySource, bind_releases
 from stakeline.sources.store import Snapshot, SnapshotStore
 from stakeline.sources.tables import SNAPSHOT_TABLES, read_table
@@ -133,6 +135,10 @@ class History:
         """Every roster row, once for each agency that it belongs to."""
         return bridge_owners(self.rosters(), self.enrollments(), as_of)
 
+    def pooled(self) -> PooledRosters:
+        """The same rows, with a roster that many agencies share held once for all of them."""
+        return pooled_owners(self.rosters(), self.enrollments())
+
     def ownership(self, as_of: bool = False) -> DataFrame:
         """Ownership measures per agency and roster date."""
         return ownership_features(self.rosters(), self.enrollments(), as_of)

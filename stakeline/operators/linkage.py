@@ -7,12 +7,12 @@ too much between the two systems to be used. All inputs here are conformed.
 import datetime as dt
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.operators.calendars import AGENCY_DATE, date_set
-from stakeline.runtime.scratch import materialize
-from stakeline.runtime.skew import lookup
+from stakeline.operators.pools import PooledRosters, pool_rosters
+from stakeline.runtime.skew import lookup, salted_join
 from stakeline.runtime.small_tables import small_table
 
 LINK = ["bridge_date", "enrollment_id"]
@@ -24,9 +24,6 @@ OWNERSHIP_MEASURES = [
     "max_owner_pct",
 ]
 
-# Up to this many agencies of one enrollment, copying its roster to each is the cheaper plan.
-MAX_ROSTER_COPIES = 16
-
 
 def pair_snapshots(rosters: DataFrame, enrollments: DataFrame, as_of: bool = False) -> DataFrame:
     """The ``bridge_date`` of each roster date; null if no enrollment snapshot qualifies.
@@ -86,7 +83,7 @@ def link_multiplicity(links: DataFrame) -> DataFrame:
 
 
 def link_rosters(rosters: DataFrame, pairing: DataFrame, links: DataFrame) -> DataFrame:
-    """Give each roster row to every agency that its enrollment has on the paired date.
+    """Give a row per roster to every agency that its enrollment has on the paired date.
 
     All dates are linked in one join. The links grow with the data, so they get no broadcast hint.
     """
@@ -95,8 +92,14 @@ def link_rosters(rosters: DataFrame, pairing: DataFrame, links: DataFrame) -> Da
 
 def bridge_owners(rosters: DataFrame, enrollments: DataFrame, as_of: bool = False) -> DataFrame:
     """Roster rows with their ``ccn`` and ``bridge_date``. Rows without a link are dropped."""
-    pairing = pair_snapshots(rosters, enrollments, as_of)
-    return link_rosters(rosters, pairing, distinct_bridge(enrollments))
+    paired = rosters.join(F.broadcast(pair_snapshots(rosters, enrollments, as_of)), "snapshot_date")
+    return salted_join(distinct_bridge(enrollments), paired, LINK, "ccn")
+
+
+def pooled_owners(rosters: DataFrame, enrollments: DataFrame) -> PooledRosters:
+    """The rows of :func:`bridge_owners`, with a roster that many agencies share held only once."""
+    paired = rosters.join(F.broadcast(pair_snapshots(rosters, enrollments)), "snapshot_date")
+    return pool_rosters(paired, bridge_rows(enrollments))
 
 
 def roster_links(rosters: DataFrame, enrollments: DataFrame) -> DataFrame:
@@ -108,19 +111,6 @@ def roster_links(rosters: DataFrame, enrollments: DataFrame) -> DataFrame:
     return distinct_bridge(enrollments).join(pairing, "bridge_date").select(*ROSTER, "ccn")
 
 
-def has_crowded_enrollment(links: DataFrame) -> bool:
-    """Whether an enrollment, named by all columns but ``ccn``, has too many agencies to copy to.
-
-    A placeholder id can tie a large share of all owners to a large share of all agencies. Counting
-    rows with their repeats is the cheaper test, and usually rules that out.
-    """
-    enrollment = links.drop("ccn").columns
-    return not any(
-        rows.groupBy(*enrollment).count().where(F.col("count") > MAX_ROSTER_COPIES).isEmpty()
-        for rows in (links, links.distinct())
-    )
-
-
 def ownership_status(rosters: DataFrame, enrollments: DataFrame) -> DataFrame:
     """``any_financial_owner`` of each agency on each date on which it has a roster.
 
@@ -150,12 +140,18 @@ def agency_ownership(
     """The :func:`ownership_rollup` of each agency, from the owner totals of its enrollments.
 
     ``links`` has ``ccn`` and the columns that name an enrollment in ``totals``; both may repeat.
-    The links are counted first to choose between two plans with the same result.
     """
-    on = links.drop("ccn").columns
-    if has_crowded_enrollment(links):
-        return _rollup_around_largest_roster(totals, links.distinct(), on, keys)
-    return rollup_owner_totals(merge_owner_totals(totals.join(links.distinct(), on), keys), keys)
+    flagged_rows, pct = F.sum("financial_rows").alias("financial_rows"), F.max("pct").alias("pct")
+    dates = [F.max(key).alias(key) for key in keys if key not in AGENCY_DATE]
+    owners = pool_rosters(totals, links).per_owner(flagged_rows, pct, *dates)
+    is_further = F.isnull("shared").cast("bigint").alias("owners")
+    return (
+        owners.own_beside_shared()
+        .select(*keys, is_further, "financial_rows", "pct")
+        .unionByName(owners.inherited(F.count("*").alias("owners"), flagged_rows, pct, *dates))
+        .groupBy(*keys)
+        .agg(F.sum("owners").alias("owner_count"), *_stake_measures())
+    )
 
 
 def ownership_rollup(bridged: DataFrame, keys: Sequence[str] = tuple(AGENCY_DATE)) -> DataFrame:
@@ -164,7 +160,8 @@ def ownership_rollup(bridged: DataFrame, keys: Sequence[str] = tuple(AGENCY_DATE
     ``owner_count`` counts distinct ids, with all null ids as one more owner.
     ``financial_owner_count`` counts flagged rows, so an owner with two roles counts twice.
     """
-    return rollup_owner_totals(owner_totals(bridged, keys), keys)
+    totals = owner_totals(bridged, keys)
+    return totals.groupBy(*keys).agg(F.count("*").alias("owner_count"), *_stake_measures())
 
 
 def owner_totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -186,44 +183,9 @@ def merge_owner_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def rollup_owner_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Ownership measures from one row of :func:`owner_totals` per owner."""
-    return totals.groupBy(*keys).agg(
-        F.count("*").alias("owner_count"),
+def _stake_measures() -> list[Column]:
+    return [
         F.sum("financial_rows").alias("financial_owner_count"),
         (F.sum("financial_rows") > 0).alias("any_financial_owner"),
         F.max("pct").alias("max_owner_pct"),
-    )
-
-
-def _rollup_around_largest_roster(
-    totals: DataFrame, links: DataFrame, on: list[str], keys: Sequence[str]
-) -> DataFrame:
-    """Measure every roster once, and give the agencies its measures instead of its rows.
-
-    Only ``owner_count`` does not add up over an agency's rosters. It is the size of the largest,
-    plus those owners of the others that the largest lacks, so the largest is never copied.
-    """
-    roster = list(dict.fromkeys([*ROSTER, *on]))
-    membership = [*ROSTER, "owner_id"]
-    owners = materialize(merge_owner_totals(totals, roster), "roster-owners")
-    linked = materialize(lookup(links, rollup_owner_totals(owners, roster), on), "linked-rosters")
-    agencies = linked.groupBy(*keys).agg(
-        F.max(F.struct("owner_count", "enrollment_id")).alias("largest"),
-        F.sum("financial_owner_count").alias("financial_owner_count"),
-        F.max("any_financial_owner").alias("any_financial_owner"),
-        F.max("max_owner_pct").alias("max_owner_pct"),
-    )
-    other_owners = (
-        lookup(linked.select(*keys, "enrollment_id"), agencies.select(*keys, "largest"), keys)
-        .where(F.col("enrollment_id") != F.col("largest.enrollment_id"))
-        .join(owners.select(*membership), ROSTER)
-        .select(*keys, "largest.enrollment_id", "owner_id")
-        .distinct()
-    )
-    further = lookup(other_owners, owners.select(*membership), membership, "left_anti")
-    return (
-        agencies.join(further.groupBy(*keys).count(), list(keys), "left")
-        .withColumn("owner_count", F.col("largest.owner_count") + F.coalesce("count", F.lit(0)))
-        .select(*keys, *OWNERSHIP_MEASURES)
-    )
+    ]

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from stakeline.runtime.scratch import materialize
 
 ROWS_PER_SALT = 256
-MAX_SALTED_KEYS = 10_000
 ROWS_PER_CHUNK = 1_000_000
 
 
@@ -54,15 +53,13 @@ def salted_join(
 
     Such a key is small going in and large coming out, so adaptive execution does not notice it.
     Its left rows are dealt into salts by ``spread_by`` and its right rows are copied to each salt.
-    The list of salted keys is bounded so that it can be broadcast; keys beyond it are joined
-    unsalted, and the result is that of a plain join either way.
+    The list of such keys is stored first, so Spark broadcasts it only if it has proved small.
     """
-    hot_keys = F.broadcast(
+    hot_keys = materialize(
         left.groupBy(*keys)
         .agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), *keys)
-        .limit(MAX_SALTED_KEYS)
+        .where(F.col("_salts") > 1),
+        "hot-keys",
     )
     salts = F.coalesce("_salts", F.lit(1))
     dealt = left.join(hot_keys, list(keys), "left").select(

@@ -1,24 +1,83 @@
 """Jobs that do not copy a roster to each of its agencies give the same results as if they did."""
 
+import random
+
 import pytest
-from support import assert_same_table, rows_of, run_sql
+from pyspark.sql import functions as F
+from support import (
+    APR,
+    JAN,
+    assert_same_rows,
+    assert_same_table,
+    quarter,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 
+from stakeline.analysis import events, rosters
 from stakeline.cli import named_queries
-from stakeline.network import chains
-from stakeline.operators import linkage
+from stakeline.home_health import ENROLLMENTS, OWNERS, QUALITY
+from stakeline.network import chains, communities, ladders, pairs
+from stakeline.operators import pools
 from stakeline.operators.history import History
+from stakeline.operators.pools import PooledRosters
+from stakeline.runtime.concurrency import run_concurrently, run_together
 from stakeline.sql_definitions import sql_for
 
+ANALYSES = {
+    "churn": lambda pooled, history: rosters.owner_churn(pooled),
+    "portfolios": lambda pooled, history: rosters.owner_portfolios(pooled, history.ratings()),
+    "acquirers": lambda pooled, history: rosters.top_acquirers(pooled, count=1000),
+    "co_investors": lambda pooled, history: pairs.co_investor_pairs(pooled),
+    "sisters": lambda pooled, history: pairs.similar_rosters(pooled),
+    "depths": lambda pooled, h: ladders.indirect_financial_ownership(pooled, h.enrollments()),
+    "stakes": lambda pooled, h: ladders.effective_financial_stake(pooled, h.enrollments()),
+}
+
 
 @pytest.fixture(autouse=True)
 def never_copy(monkeypatch):
-    """Takes the plans for crowded enrollments in every batch, however few links it has."""
-    monkeypatch.setattr(linkage, "MAX_ROSTER_COPIES", 1)
+    """Pools every enrollment of two or more agencies, in every batch, however few links it has."""
+    monkeypatch.setattr(pools, "MAX_ROSTER_COPIES", 1)
+
+
+@pytest.fixture(scope="module")
+def tangled(spark, tmp_path_factory):
+    """Agencies that wander in and out of shared enrollments, whose owners they also have alone."""
+    rng, owners, links, ratings = random.Random(2), [], [], []
+    for date in map(quarter, range(7)):
+        stamp = {"snapshot_date": date, "row_ord": 0}
+        for ccn in map(str, range(1, 25)):
+            rating = {"quality_of_patient_care_star_rating": rng.choice("345*")}
+            rating |= {"cms_certification_number_ccn": ccn, "state": rng.choice(["QA", "QB", ""])}
+            ratings.append(stamp | rating)
+            for enrollment in rng.sample([ccn, ccn, "", "N/A", "none", "other"], 2):
+                links.append(stamp | {"enrollment_id": enrollment, "ccn": ccn, "associate_id": ccn})
+        for enrollment in [""] * 8 + ["N/A"] * 4 + [str(rng.randint(1, 24)) for _ in range(80)]:
+            owner = {
+                "enrollment_id": enrollment,
+                "associate_id_owner": rng.choice([None, *map(str, range(18, 30)), *enrollment]),
+                "type_owner": "Private equity" if date > quarter(1) and rng.random() < 0.3 else "",
+                "role_code_owner": rng.choice(["10", "10", "20"]),
+                "percentage_ownership": rng.choice([None, "5", "10", "25", "60"]),
+            }
+            owners.append(stamp | owner)
+        owners += [stamp | {"enrollment_id": "", "associate_id_owner": lone} for lone in "xyz"]
+        owners.append(stamp | {"enrollment_id": "none"})
+    tables = {"owner_snapshots": owners, "enrollment_snapshots": links}
+    return write_tables(tmp_path_factory.mktemp("tangled"), quality_snapshots=ratings, **tables)
 
 
 @pytest.mark.parametrize(
     "name",
-    ["build_panel", "stream_ownership_features", "control_changes", "state_owner_concentration"],
+    [
+        "build_panel",
+        "stream_ownership_features",
+        "control_changes",
+        "state_owner_concentration",
+        "bridge_owners",
+    ],
 )
 def test_query_equals_its_definition(spark, crowded, name):
     result = named_queries()[name](spark, crowded)
@@ -36,3 +95,63 @@ def test_far_fewer_rows_give_the_same_chains(spark, crowded):
     assert few.count() < every.count() / 2
     for find_chains in (chains.chain_members, chains.chains_by_owner_name):
         assert rows_of(find_chains(few)) == rows_of(find_chains(every))
+
+
+@pytest.mark.parametrize("name", ANALYSES)
+def test_pools_give_the_results_of_copied_rosters(spark, tangled, name):
+    history = History.from_tables(spark, tangled)
+    both = history.pooled(), PooledRosters.without_pools(history.bridged())
+    pooled, copied = run_concurrently(spark, lambda r: ANALYSES[name](r, history).collect(), both)
+    assert len(copied) > 10
+    assert_same_rows(pooled, copied)
+
+
+def test_the_deals_of_a_pool_count_for_each_of_its_investors(spark, tangled):
+    history = History.from_tables(spark, tangled)
+    deals = history.ratings().select("ccn", "snapshot_date", F.col("quality_star").alias("effect"))
+    buyers = history.bridged().where("is_financial").select("ccn", "snapshot_date", "owner_id")
+    expected = buyers.dropna().distinct().join(deals, ["ccn", "snapshot_date"]).groupBy("owner_id")
+    spread = F.avg("effect"), F.stddev("effect") / F.sqrt(F.count("effect"))
+    expected = expected.agg(F.count("*"), F.max("snapshot_date"), F.count("effect"), *spread)
+    matched = deals.withColumnRenamed("snapshot_date", "event_date")
+    found = events.acquirer_track_records(matched, history.rosters(), history.links())
+    assert_same_rows(found.collect(), expected.collect())
+
+
+def test_no_analysis_multiplies_a_third_of_all_owners_by_a_third_of_all_agencies(spark):
+    """The plain join would have over a billion rows."""
+    number = F.col("id")
+    rows = spark.range(0, 75_000, numPartitions=4).select(
+        F.explode(F.lit([JAN, APR])).alias("snapshot_date"),
+        F.when(number % 3 == 0, "").otherwise(number.cast("string")).alias("enrollment_id"),
+        (number + F.month("snapshot_date") * 10**6).alias("associate_id_owner"),
+        F.when(number < 30, "Private equity").alias("type_owner"),
+        F.lit("10").alias("role_code_owner"),
+        F.lit("1").alias("percentage_ownership"),
+        F.lit("3").alias("star_rating"),
+        number.alias("ccn"),
+    )
+    history = History.from_frames(dict.fromkeys([QUALITY, OWNERS, ENROLLMENTS], [rows]))
+    pooled = history.pooled()
+    deals = history.ratings().select("ccn", F.col("snapshot_date").alias("event_date"), F.lit(1.0))
+    deals = deals.toDF("ccn", "event_date", "effect")
+    expected = {
+        "churn": ("owners_joined = 25000", 25_000),
+        "portfolios": ("agencies = 25000", 50_000),
+        "acquirers": ("agencies_gained = 25000", 10),
+        "co_investors": ("shared_agencies = 25000", 90),
+        "depths": ("shell_depth = 0", 50_040),
+        "stakes": ("financial_share > 0.09", 50_000),
+    }
+
+    def count_matches(name: str) -> int:
+        return ANALYSES[name](pooled, history).where(expected[name][0]).count()
+
+    assert run_concurrently(spark, count_matches, expected) == [n for _, n in expected.values()]
+    groups, records = run_together(
+        spark,
+        lambda: communities.ownership_communities(pooled),
+        lambda: events.acquirer_track_records(deals, history.rosters(), history.links()),
+    )
+    assert groups.where("community_size = 25000").count() == 50_000
+    assert records.where("acquisitions = 25000").count() == 20

@@ -11,6 +11,7 @@ from support import JAN, assert_same_rows, data_folder, defined, read_rows, rows
 
 from stakeline.network import communities, ladders, pairs, queries
 from stakeline.network.components import with_component
+from stakeline.operators.pools import PooledRosters
 from stakeline.runtime import skew
 from stakeline.runtime.scratch import IterationState
 from stakeline.runtime.small_tables import small_table
@@ -83,7 +84,8 @@ def holding_tables(spark):
             "ccn string, snapshot_date date, owner_id string, role_code string, pct double, "
             "is_financial boolean",
         )
-        return bridged, bridged.select("snapshot_date", "ccn", F.col("ccn").alias("company_id"))
+        companies = bridged.select("snapshot_date", "ccn", F.col("ccn").alias("company_id"))
+        return PooledRosters.without_pools(bridged), companies
 
     return build
 
@@ -225,6 +227,15 @@ def test_tight_rings_settle_at_their_smallest_solution_in_few_passes(holding_tab
     assert len(passes) <= 30
 
 
+@pytest.mark.parametrize("outside", [0.005, 0.000005])
+def test_a_ring_that_leaks_almost_nothing_is_solved_at_once(holding_tables, passes, outside):
+    ring = [(a, b, 50 - outside) for a in "GHI" for b in "GHI" if a != b]
+    ring += [(a, "fund", outside) for a in "GHI"]
+    stakes = ladders.effective_financial_stake(*holding_tables([*ring, ("J", "G", 100)]))
+    assert_same_rows(rows_of(stakes, "financial_share"), [(0.5,)] * 4, 1e-7)
+    assert len(passes) <= 4
+
+
 def test_a_ring_too_large_for_one_task_is_settled_by_passes(holding_tables, monkeypatch, scatter):
     monkeypatch.setattr(ladders, "PASSES_BEFORE_RING_SEARCH", 6)
     scatter(2)
@@ -246,7 +257,12 @@ def test_communities_recover_roll_ups_under_a_national_owner(holding_tables):
     assert found.where(F.col("community_size") > 1).agg(F.min("cohesion")).first()[0] > 0.5
 
 
-def test_communities_split_the_giant_chain_and_never_span_two(spark):
+def test_communities_settle_split_the_giant_chain_and_never_span_two(spark, monkeypatch, passes):
+    def describe_if_settled(agencies, ties, describe=communities._describe):
+        assert communities.better_offers(ties, communities.MIN_DENSITY).isEmpty()
+        return describe(agencies, ties)
+
+    monkeypatch.setattr(communities, "_describe", describe_if_settled)
     folder = data_folder("sf0.01")
     chains = {date: chains_of(rows) for date, rows in bridged_by_date(folder).items()}
     found = queries.ownership_communities(spark, folder).collect()
@@ -256,6 +272,7 @@ def test_communities_split_the_giant_chain_and_never_span_two(spark):
     grouped = [row for row in found if row.community_size > 1]
     assert max(row.community_size for row in grouped) < giant / 3
     assert sum(row.cohesion for row in grouped) / len(grouped) > 0.6
+    assert len(passes) <= 24
 
 
 def similar_sets(sets: dict, threshold: Fraction) -> list[tuple]:
@@ -290,4 +307,5 @@ def test_no_similar_roster_is_missed_and_large_owners_count(spark):
     held = small_table(spark, rows, "ccn string, snapshot_date date, owner_id string")
     expected = similar_sets({c: o for c, o in rosters.items() if len(o) >= 3}, Fraction(1, 2))
     assert len(expected) > 100
-    assert_same_rows(rows_of(pairs.similar_rosters(held), "ccn_a", "ccn_b", "similarity"), expected)
+    found = pairs.similar_rosters(PooledRosters.without_pools(held))
+    assert_same_rows(rows_of(found, "ccn_a", "ccn_b", "similarity"), expected)

@@ -107,7 +107,7 @@ def test_widely_shared_enrollments_give_the_measures_of_the_plain_join(history,
     links = [(pick([JAN, JUL]), pick(ids), str(pick(range(150)))) for _ in range(600)]
     shared = history(None, owners, links)
     measured = shared.ownership(as_of)
-    assert any("linked-rosters" in file for file in measured.inputFiles())
+    assert any("pool-members" in file for file in measured.inputFiles())
     keys = measured.columns[: -len(linkage.OWNERSHIP_MEASURES)]
     assert rows_of(measured) == rows_of(linkage.ownership_rollup(shared.bridged(as_of), keys))
 
