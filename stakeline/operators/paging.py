@@ -8,14 +8,27 @@ from pyspark.sql import functions as F
 
 from stakeline.runtime.scratch import materialize
 from stakeline.runtime.skew import keep_first, lookup, top_rows
-from stakeline.sources.pages import PAGE_SLOT, PULL, count_records, page_records
+from stakeline.sources.pages import PAGE_SLOT, PULL, count_records, decode_pages, page_records
 
 OFFSETS_PER_BLOCK = 1_000_000
 
 
-def counting_pages(decoded: DataFrame) -> DataFrame:
+def counting_pages(counted: DataFrame) -> DataFrame:
     """One response per offset: the first readable attempt, else an unreadable one."""
-    return keep_first(decoded, PAGE_SLOT, [F.col("record_count").isNull(), "page_id"])
+    return keep_first(counted, PAGE_SLOT, [F.col("record_count").isNull(), "page_id"])
+
+
+def counting_responses(landed: DataFrame, deliveries: DataFrame | None = None) -> DataFrame:
+    """The :func:`counting_pages` as they landed. Only offsets with several responses are shuffled.
+
+    ``deliveries`` has the ``count`` of responses of each offset, if that is known already.
+    """
+    if deliveries is None:
+        deliveries = landed.groupBy(*PAGE_SLOT).count()
+    contested = materialize(deliveries.where(F.col("count") > 1).select(*PAGE_SLOT), "retries")
+    rivals = count_records(lookup(landed, contested, PAGE_SLOT, "left_semi"))
+    winners = counting_pages(rivals).drop("record_count")
+    return lookup(landed, contested, PAGE_SLOT, "left_anti").unionByName(winners)
 
 
 def page_index(landed: DataFrame) -> DataFrame:
@@ -24,17 +37,24 @@ def page_index(landed: DataFrame) -> DataFrame:
     return materialize(counting_pages(sizes), "page-index")
 
 
-def scan_records(decoded: DataFrame) -> DataFrame:
+def scan_records(landed: DataFrame) -> DataFrame:
     """One row per record on a counting page. ``row_ord`` is the record's offset in its dataset."""
-    pages = counting_pages(decoded.select(*PAGE_SLOT, "page_id", "records", "record_count"))
+    pages = decode_pages(counting_responses(landed)).select(*PAGE_SLOT, "page_id", "records")
     row_ord = F.col("page_offset") + F.col("position")
     return page_records(pages).select("page_id", *PULL, row_ord.alias("row_ord"), "record")
 
 
-def scan_pages(decoded: DataFrame) -> DataFrame:
+def scan_pages(landed: DataFrame) -> DataFrame:
     """:func:`scan_records` with one row per field, so that any two datasets fit one schema."""
     fields = F.explode("record").alias("raw_header", "raw_value")
-    return scan_records(decoded).select("page_id", *PULL, "row_ord", fields)
+    return scan_records(landed).select("page_id", *PULL, "row_ord", fields)
+
+
+def first_offsets(slots: DataFrame, max_pages: int | None) -> DataFrame:
+    """Of one row per offset, those of each pull's ``max_pages`` lowest; 0 and None mean all."""
+    if not max_pages:
+        return slots
+    return top_rows(slots, PULL, ["page_offset"], max_pages, "_page").drop("_page")
 
 
 def limit_pages(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
@@ -50,7 +70,7 @@ def limit_pages(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
     limits = pages.groupBy(*PULL).agg(F.min(F.when(is_short, offset)).alias("_end"))
     within_cap = F.lit(True)
     if max_pages:
-        lowest = top_rows(pages.select(*PAGE_SLOT), PULL, [offset], max_pages, "_page")
+        lowest = first_offsets(pages.select(*PAGE_SLOT), max_pages)
         limits = limits.join(lowest.groupBy(*PULL).agg(F.max(offset).alias("_cap")), PULL)
         within_cap = offset <= F.col("_cap")
     in_scan = F.coalesce(offset <= F.col("_end"), F.lit(True))

@@ -11,8 +11,8 @@ from stakeline.operators.history import History
 from stakeline.runtime.scratch import materialize, new_folder
 from stakeline.sources import catalogs
 from stakeline.sources.outputs import report
-from stakeline.sources.pages import PAGE_SLOT, count_records, decode_pages, unreadable_pages
-from stakeline.sources.tables import read_snapshot_tables, read_table
+from stakeline.sources.pages import PAGE_SLOT, count_records, unreadable_pages
+from stakeline.sources.tables import read_table
 
 SMOKE_TEST_PAGES = 2
 
@@ -79,7 +79,7 @@ def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = _pages(spark, data_dir)
     unreadable = unreadable_pages(count_records(landed)).select("page_id", *PAGE_SLOT)
     report(unreadable, new_folder(spark, "report"), "unreadable responses")
-    return paging.scan_pages(decode_pages(landed))
+    return paging.scan_pages(landed)
 
 
 def scan_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,8 +280,8 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, data_dir: str, portal: str) -> DataFrame:
-    decoded = decode_pages(_pages(spark, data_dir).where(F.col("portal") == portal))
-    return paging.scan_records(decoded).drop("portal").withColumn("record", F.to_json("record"))
+    landed = _pages(spark, data_dir).where(F.col("portal") == portal)
+    return paging.scan_records(landed).drop("portal").withColumn("record", F.to_json("record"))
 
 
 def _release_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,15 @@
-"""Stage two: from the landed pages of every resolved dataset to dated snapshots."""
+"""Stage two: from the landed pages of every resolved dataset to dated snapshots.
+
+The responses are first reduced to a digest per offset, without being parsed. The page cap is
+applied to those, and a pull whose digests are those of its stored snapshot ends there. Of the
+others, one response per offset is decoded, once and where it lies.
+"""
 
 import datetime as dt
 import logging
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,7 +19,7 @@ from stakeline.functions.text import snake_case_name
 from stakeline.home_health import Field
 from stakeline.operators.calendars import list_dates
 from stakeline.operators.headers import bind_fields
-from stakeline.operators.paging import counting_pages, limit_pages
+from stakeline.operators.paging import counting_responses, first_offsets, limit_pages
 from stakeline.operators.releases import FieldsBySource
 from stakeline.plans.discover import load_resolved
 from stakeline.plans.project import Project
@@ -23,7 +28,16 @@ from stakeline.runtime.scratch import materialize
 from stakeline.runtime.small_tables import collect_bounded, small_table
 from stakeline.sources.outputs import overwrite
 from stakeline.sources.pages import PAGE_SLOT, PULL, decode_pages, page_records
-from stakeline.sources.store import SNAPSHOT, STAMPS, SnapshotKey, SnapshotStore, stored_name
+from stakeline.sources.store import (
+    SNAPSHOT,
+    STAMPS,
+    Origin,
+    Snapshot,
+    SnapshotKey,
+    SnapshotStore,
+    published_name,
+    stored_name,
+)
 
 log = logging.getLogger(__name__)
 
@@ -40,11 +54,12 @@ class PlannedSnapshot:
     portal: str
     dataset_id: str
     snapshot_date: dt.date
-    status: str
-    raw_headers: tuple[str, ...]
+    origin: Origin
     last_offset: int | None
-    largest_page: int | None
-    fingerprint: str
+    status: str = "written"
+    is_stored: bool = False
+    raw_headers: tuple[str, ...] = ()
+    largest_page: int | None = None
 
     @property
     def key(self) -> SnapshotKey:
@@ -58,12 +73,11 @@ class PullPlan:
     records: DataFrame
     snapshots: list[PlannedSnapshot]
 
-    def pending(self, store: SnapshotStore) -> list[list[PlannedSnapshot]]:
+    def pending(self) -> list[list[PlannedSnapshot]]:
         """The sound snapshots that the store lacks in this form, grouped by their headers."""
-        stored = {snapshot.key: snapshot.fingerprint for snapshot in store.snapshots()}
         groups = defaultdict(list)
         for snapshot in self.snapshots:
-            if snapshot.status == "written" and stored.get(snapshot.key) != snapshot.fingerprint:
+            if snapshot.status == "written" and not snapshot.is_stored:
                 groups[snapshot.raw_headers].append(snapshot)
         return list(groups.values())
 
@@ -93,7 +107,7 @@ class PullPlan:
         """Store groups of :meth:`pending`, each in one Spark job."""
 
         def write_group(group: Sequence[PlannedSnapshot]) -> None:
-            store.write(self.rows(group), {member.key: member.fingerprint for member in group})
+            store.write(self.rows(group), {member.key: member.origin for member in group})
 
         run_concurrently(store.spark, write_group, groups)
 
@@ -104,6 +118,7 @@ def pull(
     max_pages: int | None = None,
     fields: FieldsBySource | None = None,
     only: Sequence[str] | None = None,
+    replace_complete: bool = False,
 ) -> DataFrame:
     """Store a snapshot of every resolved source and date, save the manifest, and return it.
 
@@ -111,9 +126,12 @@ def pull(
     removed, for one whose status is ``missing`` (no page landed), ``failed`` (an unreadable page or
     colliding headers), ``empty``, or ``rejected`` (it lacks a required one of ``fields``).
     Snapshots already stored from the same pages are skipped, so a stopped pull is simply run again.
+
+    A snapshot that ``max_pages`` cuts short is marked as such. Where a complete one is stored, that
+    is ``kept`` instead, unless ``replace_complete`` is set.
     """
-    plan = plan_pull(project, pages, max_pages, fields, only)
-    plan.write(project.store, plan.pending(project.store))
+    plan = plan_pull(project, pages, max_pages, fields, only, replace_complete)
+    plan.write(project.store, plan.pending())
     verdicts = small_table(
         project.spark,
         [(*s.key, s.dataset_id, s.status, len(s.raw_headers)) for s in plan.snapshots],
@@ -137,26 +155,85 @@ def plan_pull(
     max_pages: int | None = None,
     fields: FieldsBySource | None = None,
     only: Sequence[str] | None = None,
+    replace_complete: bool = False,
 ) -> PullPlan:
-    """Decode the pages of the saved dataset ids once, and assess each snapshot by their sizes."""
+    """Decode the pages of those saved dataset ids that have news, and assess each snapshot."""
     resolved = load_resolved(project).select("source_key", *PULL)
     if only is not None:
         resolved = resolved.where(F.col("source_key").isin(*only))
     on_their_dates = F.col("pull_date").isin(*list_dates(resolved, "pull_date"))
-    decoded = decode_pages(pages.where(on_their_dates).join(resolved, PULL, "left_semi")).select(
+    slots = _digest_offsets(pages.where(on_their_dates).join(resolved, PULL, "left_semi"))
+    stored = {snapshot.key: snapshot for snapshot in project.store.snapshots()}
+
+    unchanged, changed = [], []
+    for landed in _landed_snapshots(resolved, slots, max_pages):
+        old = stored.get(landed.key)
+        if old is not None and old.origin.landed == landed.origin.landed:
+            headers = tuple(map(published_name, old.columns))
+            unchanged.append(replace(landed, origin=old.origin, raw_headers=headers))
+        else:
+            changed.append(landed)
+
+    decoded = _decode(pages, slots, changed)
+    by_pull = _header_figures(decoded)
+    assessed = [_assess(s, by_pull[s.portal, s.dataset_id, s.snapshot_date]) for s in changed]
+    admitted = [
+        _admit(new, stored.get(new.key), (fields or {}).get(new.source_key, ()), replace_complete)
+        for new in sorted(unchanged + assessed, key=lambda snapshot: snapshot.key)
+    ]
+    return PullPlan(page_records(decoded), admitted)
+
+
+def _digest_offsets(landed: DataFrame) -> DataFrame:
+    """The ``count`` of each offset's responses, and a ``digest`` of the different ones."""
+    digest = F.xxhash64("page_offset", "page_id", "page_size", "body").alias("digest")
+    responses = landed.groupBy(*PAGE_SLOT, digest).count()
+    totals = F.sum("count").alias("count"), F.bit_xor("digest").alias("digest")
+    return materialize(responses.groupBy(*PAGE_SLOT).agg(*totals), "page-digests")
+
+
+def _landed_snapshots(
+    resolved: DataFrame, slots: DataFrame, max_pages: int | None
+) -> list[PlannedSnapshot]:
+    """What is known without parsing. For now, a snapshot is cut if any page lies beyond the cap."""
+    within_cap = first_offsets(slots, max_pages).groupBy(*PULL)
+    within_cap = within_cap.agg(F.max("page_offset"), F.bit_xor("digest"))
+    ends = slots.groupBy(*PULL).agg(F.max("page_offset").alias("end"))
+    pulls = resolved.join(within_cap.join(ends, PULL), PULL, "left")
+    snapshots = []
+    for portal, dataset_id, date, source_key, last, digest, end in collect_bounded(pulls, "pulls"):
+        origin = Origin(landed=f"{portal}:{dataset_id}:{digest}", is_cut=last != end)
+        snapshots.append(PlannedSnapshot(source_key, portal, dataset_id, date, origin, last))
+    return snapshots
+
+
+def _decode(pages: DataFrame, slots: DataFrame, snapshots: Sequence[PlannedSnapshot]) -> DataFrame:
+    """Store the records and headers of the snapshots' counting pages, up to their last offsets."""
+    limits = {(s.portal, s.dataset_id, s.snapshot_date, s.last_offset) for s in snapshots}
+    schema = "portal string, dataset_id string, pull_date date, last_offset bigint"
+    limits = F.broadcast(small_table(pages.sparkSession, limits, schema))
+    pages, slots = (
+        rows.where(F.col("pull_date").isin(*{snapshot.snapshot_date for snapshot in snapshots}))
+        .join(limits, PULL)
+        .where("page_offset <= last_offset")
+        for rows in (pages, slots)
+    )
+    decoded = decode_pages(counting_responses(pages, slots)).select(
         *PAGE_SLOT,
-        "page_id",
         "page_size",
         "record_count",
         "records",
+        F.array_distinct(F.flatten(F.transform("records", F.map_keys))).alias("headers"),
         F.xxhash64("page_offset", "body").alias("digest"),
     )
-    headers = F.array_distinct(F.flatten(F.transform("records", F.map_keys)))
-    counting = materialize(counting_pages(decoded).withColumn("headers", headers), "pages")
+    return materialize(decoded, "pages")
 
+
+def _header_figures(decoded: DataFrame) -> dict[tuple, list[Row]]:
+    """Per pull and header, figures on the pages that hold the header and belong to the pull."""
     per_header = (
-        limit_pages(counting.drop("records"), max_pages)
-        .where("in_capped_scan")
+        limit_pages(decoded.drop("records"))
+        .where("in_scan")
         .withColumn("raw_header", F.explode_outer("headers"))
         .groupBy(*PULL, "raw_header")
         .agg(
@@ -167,49 +244,56 @@ def plan_pull(
             F.bit_xor("digest").alias("digest"),
         )
     )
-    by_snapshot = defaultdict(list)
-    for row in collect_bounded(resolved.join(per_header, PULL, "left"), "snapshot headers"):
-        by_snapshot[row.source_key, row.pull_date].append(row)
-    assessed = [
-        _assess(by_snapshot[key], (fields or {}).get(key[0], ())) for key in sorted(by_snapshot)
-    ]
-    return PullPlan(page_records(counting), assessed)
+    by_pull = defaultdict(list)
+    for row in collect_bounded(per_header, "snapshot headers"):
+        by_pull[row[: len(PULL)]].append(row)
+    return by_pull
 
 
-def _assess(headers: list[Row], fields: Sequence[Field]) -> PlannedSnapshot:
-    """The verdict on one snapshot, from the figures of the pages that hold each of its headers."""
-    first = headers[0]
+def _assess(landed: PlannedSnapshot, headers: list[Row]) -> PlannedSnapshot:
+    """The verdict on one snapshot's pages, from its :func:`_header_figures`."""
+    if not headers:
+        return _refused(landed, "missing", "No page has landed.")
     raw_headers = tuple(sorted(row.raw_header for row in headers if row.raw_header is not None))
-    columns = [snake_case_name(header) for header in raw_headers]
     largest_page = max(row.largest_page or 0 for row in headers)
+    if any(row.is_broken for row in headers):
+        return _refused(landed, "failed", "A page is unreadable and has no good retry.")
+    if len(set(map(snake_case_name, raw_headers))) < len(raw_headers):
+        return _refused(landed, "failed", f"Two headers normalize alike: {list(raw_headers)}.")
+    if largest_page == 0:
+        return _refused(landed, "empty", "It has no records.")
 
-    status, why = "written", None
-    if first.last_offset is None:
-        status, why = "missing", "No page has landed."
-    elif any(row.is_broken for row in headers):
-        status, why = "failed", "A page is unreadable and has no good retry."
-    elif len(set(columns)) < len(columns):
-        status, why = "failed", f"Two of its headers normalize alike: {list(raw_headers)}."
-    elif largest_page == 0:
-        status, why = "empty", "It has no records."
-    else:
-        try:
-            bind_fields(columns, fields)
-        except SchemaDriftError as drift:
-            status, why = "rejected", str(drift)
-    if why:
-        log.warning("%s of %s is not stored. %s", first.source_key, first.pull_date, why)
-    elif not first.has_end:
-        log.warning("%s of %s may be cut off: no page is short.", first.source_key, first.pull_date)
-
-    return PlannedSnapshot(
-        source_key=first.source_key,
-        portal=first.portal,
-        dataset_id=first.dataset_id,
-        snapshot_date=first.pull_date,
-        status=status,
+    has_end = headers[0].has_end
+    if not has_end and not landed.origin.is_cut:
+        log.warning("%s of %s may be cut off: no page is short.", *landed.key)
+    fingerprint = f"{landed.dataset_id}:{sum(row.digest for row in headers):x}"
+    return replace(
+        landed,
+        origin=Origin(fingerprint, landed.origin.landed, landed.origin.is_cut and not has_end),
         raw_headers=raw_headers,
         last_offset=max(row.last_offset for row in headers),
         largest_page=largest_page,
-        fingerprint=f"{first.dataset_id}:{sum(row.digest or 0 for row in headers):x}",
     )
+
+
+def _admit(
+    new: PlannedSnapshot, old: Snapshot | None, fields: Sequence[Field], replace_complete: bool
+) -> PlannedSnapshot:
+    """Whether a snapshot with sound pages may take its place in the store, and needs to."""
+    if new.status != "written":
+        return new
+    try:
+        bind_fields(list(map(snake_case_name, new.raw_headers)), fields)
+    except SchemaDriftError as drift:
+        return _refused(new, "rejected", str(drift))
+    if new.origin.is_cut:
+        if old is not None and not old.origin.is_cut and not replace_complete:
+            return _refused(new, "kept", "The page cap cuts it, and a complete one is stored.")
+        log.warning("%s of %s is cut short by the page cap.", *new.key)
+    is_stored = old is not None and replace(old.origin, landed=new.origin.landed) == new.origin
+    return replace(new, is_stored=is_stored)
+
+
+def _refused(snapshot: PlannedSnapshot, status: str, why: str) -> PlannedSnapshot:
+    log.warning("%s of %s is not stored. %s", *snapshot.key, why)
+    return replace(snapshot, status=status)

@@ -6,16 +6,18 @@ columns. Folders left by an interrupted job have none, and readers pass over the
 """
 
 import datetime as dt
+import uuid
 from collections import defaultdict
 from collections.abc import Container, Iterable, Mapping
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from stakeline.runtime import files
-from stakeline.runtime.concurrency import run_concurrently
+from stakeline.runtime.concurrency import MAX_CONCURRENT_JOBS, run_concurrently
 from stakeline.runtime.small_tables import collect_bounded, small_table
 
 SNAPSHOT = ["source_key", "snapshot_date"]
@@ -28,15 +30,27 @@ _EMPTY_KEY_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 SnapshotKey = tuple[str, dt.date]
 
 
+@dataclass(frozen=True)
+class Origin:
+    """What a snapshot was written from. An imported one has a random ``fingerprint``."""
+
+    fingerprint: str = field(default_factory=lambda: uuid.uuid4().hex)
+    """A digest of the pages whose records are stored."""
+    landed: str | None = None
+    """A digest of all responses among which those pages were chosen."""
+    is_cut: bool = False
+    """Whether a page cap left out a part of the dataset."""
+
+
 @dataclass(frozen=True)
 class Snapshot:
-    """A complete snapshot. ``fingerprint`` identifies the input it was written from, if known."""
+    """A snapshot whose files are all written."""
 
     source_key: str
     snapshot_date: dt.date
     folder: str
     columns: tuple[str, ...]
-    fingerprint: str | None
+    origin: Origin
 
     @property
     def key(self) -> SnapshotKey:
@@ -65,15 +79,17 @@ class SnapshotStore:
 
     def snapshots(self, source_key: str | None = None) -> list[Snapshot]:
         """The complete snapshots of one source or of all, oldest first within a source."""
-        found = []
-        for marker in files.glob(self.spark, f"{self.root}/source_key=*/snapshot_date=*/{_MARKER}"):
-            folder = marker.removesuffix(f"/{_MARKER}")
-            source, date = _key_of(folder)
-            if source_key in (None, source):
-                content = files.read_marker(self.spark, marker)
-                columns = tuple(content["columns"])
-                found.append(Snapshot(source, date, folder, columns, content["fingerprint"]))
-        return found
+
+        def describe(folder: str) -> Snapshot:
+            content = files.read_marker(self.spark, f"{folder}/{_MARKER}")
+            columns = tuple(content.pop("columns"))
+            return Snapshot(*_key_of(folder), folder, columns, Origin(**content))
+
+        markers = files.glob(self.spark, f"{self.root}/source_key=*/snapshot_date=*/{_MARKER}")
+        folders = (marker.removesuffix(f"/{_MARKER}") for marker in markers)
+        wanted = [folder for folder in folders if source_key in (None, _key_of(folder)[0])]
+        with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+            return list(pool.map(describe, wanted))
 
     def read(self, snapshots: Iterable[Snapshot]) -> list[DataFrame]:
         """The rows of the snapshots, as one frame per distinct set of columns.
@@ -97,24 +113,24 @@ class SnapshotStore:
         schema = "source_key string, snapshot_date date, row_count bigint"
         return small_table(self.spark, counts, schema)
 
-    def write(self, rows: DataFrame, fingerprints: Mapping[SnapshotKey, str] | None = None) -> None:
+    def write(self, rows: DataFrame, origins: Mapping[SnapshotKey, Origin] | None = None) -> None:
         """Store stamped text rows, replacing the snapshots they belong to and no others.
 
-        ``fingerprints`` names every snapshot in the rows. Without it they are looked up.
+        ``origins`` names every snapshot in the rows. Without it they are looked up.
         """
-        if fingerprints is None:
+        if origins is None:
             keys = collect_bounded(rows.select(*SNAPSHOT).distinct(), "snapshots")
-            fingerprints = dict.fromkeys(map(tuple, keys))
+            origins = {tuple(key): Origin() for key in keys}
         self.write_unmarked(rows)
         columns = [name for name in rows.columns if name not in STAMPS]
-        dates = ",".join({date.isoformat() for _, date in fingerprints})
+        dates = ",".join({date.isoformat() for _, date in origins})
 
         def mark(folder: str) -> None:
-            content = {"columns": columns, "fingerprint": fingerprints[_key_of(folder)]}
+            content = {"columns": columns} | asdict(origins[_key_of(folder)])
             files.write_marker(self.spark, f"{folder}/{_MARKER}", content)
 
         folders = files.glob(self.spark, f"{self.root}/source_key=*/snapshot_date={{{dates}}}")
-        run_concurrently(self.spark, mark, [f for f in folders if _key_of(f) in fingerprints])
+        run_concurrently(self.spark, mark, [f for f in folders if _key_of(f) in origins])
 
     def write_unmarked(self, rows: DataFrame) -> None:
         """The first half of :meth:`write`: the files are in place but invisible to readers.

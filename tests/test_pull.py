@@ -65,7 +65,7 @@ def files_of(project, date="*") -> dict:
 def test_values_keep_their_text_and_a_repeated_field_its_last_value(pages):
     body = """{"results": [{"a": 1, "s": " x\\u00e9 ", "a": 2.5, "id": 1234567890.0, "no": null,
                            "nested": {"k": [true, 1], "tiny": 0.0001}, "t": ":12345678.5"}]}"""
-    fields = paging.scan_pages(decode_pages(pages((JAN, 0, body))))
+    fields = paging.scan_pages(pages((JAN, 0, body)))
     assert dict(rows_of(fields, "raw_header", "raw_value")) == {
         "a": "2.5",
         "s": " xé ",
