@@ -1,11 +1,15 @@
 """Upserts on plain Parquet, for tables that incremental and streaming jobs keep current.
 
-Each upsert writes only its changed rows, to a folder ``version=<n>``, and then a marker. A reader
-takes each key's row from the newest marked version. An upsert that stops midway is therefore
-invisible, and one that is repeated is skipped, which is what makes a replayed batch harmless.
+A table is cut into parts by the date among its keys or, without one, by a hash of them. Each upsert
+writes only its changed rows, to folders ``version=<n>/part=<p>``, and then a marker that lists the
+live folders of every part. A reader takes each key's row from the newest of those. An upsert that
+stops midway is therefore invisible, and one that is repeated is skipped, which is what makes a
+replayed batch harmless.
 """
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Collection, Iterable, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +18,15 @@ from pyspark.sql.types import StructType
 from stakeline.errors import MissingInputError, StakelineError
 from stakeline.runtime import files
 from stakeline.runtime.skew import keep_first, lookup
+from stakeline.runtime.small_tables import small_table
 
-VERSIONS_PER_FULL_COPY = 16
+MAX_FOLDERS_PER_PART = 16
+HASH_PARTS = 16
+# A reader may still be at work on folders that this many of the newest versions list.
+VERSIONS_KEPT = 4
 
 _MARKER = "_version.json"
-# Why a version holds a row: "upsert", "withdraw", or "copy" for one that a full copy carried over.
-_ACTION = "_action"
+_BOOKKEEPING = _VERSION, _IS_WITHDRAWN = "_version", "_is_withdrawn"
 
 
 class KeyedTable:
@@ -29,6 +36,7 @@ class KeyedTable:
         self.spark = spark
         self.folder = folder
         self.keys = list(keys)
+        self._own_folders: set[str] = set()
 
     def versions(self) -> list[int]:
         """The numbers of all finished upserts, ascending."""
@@ -40,34 +48,33 @@ class KeyedTable:
         versions = self.versions()
         return self._marker(versions[-1])["note"] if versions else {}
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, matching: DataFrame | None = None, dates: Collection[dt.date] | None = None
+    ) -> DataFrame:
         """The current rows, or those whose key agrees with a row of ``matching``.
 
         ``matching`` has some of the key columns, and must not repeat a row without bound. It is
-        applied before versions are reconciled, so that only the wanted rows are shuffled.
+        applied before versions are reconciled, so that only the wanted rows are shuffled. If a
+        table that is keyed by date is given ``dates``, no file of another date is opened.
         """
         versions = self.versions()
         if not versions:
             raise MissingInputError(f"Nothing has been written to {self.folder} yet.")
-        live = versions[versions.index(self._marker(versions[-1])["full_copy"]) :]
-        if matching is None and len(live) > 1:
-            # The full copy is not shuffled as long as the later versions are small.
-            changed = self._scan(live[1:]).select(*self.keys)
-            unchanged = lookup(self._scan(live[:1]), changed, self.keys, "left_anti")
-            rows = unchanged.unionByName(self._newest(live[1:]))
-        else:
-            rows = self._newest(live, matching)
-        return rows.where(F.col(_ACTION) != "withdraw").drop(_ACTION, "version")
-
-    def improvements(self, rows: DataFrame, order: str, among: Column | str = "true") -> DataFrame:
+        marker = self._marker(versions[-1])
+        wanted = marker["parts"] if dates is None else set(map(str, dates))
+        live = [folders for part, folders in marker["parts"].items() if part in wanted]
+        return self._current(live, marker, matching).drop(*_BOOKKEEPING)
+
+    def improvements(
+        self, rows: DataFrame, order: str, dates: Collection[dt.date] | None = None
+    ) -> DataFrame:
         """Each key's row with the lowest ``order``, if that is lower than the stored row's.
 
-        ``among`` is a condition on the keys that all of ``rows`` meet, such as their dates. Stored
-        files that cannot meet it are skipped.
+        ``dates`` are those of the rows, in a table that is keyed by date.
         """
         contenders = rows.withColumn("_is_new", F.lit(True))
         if self.versions():
-            stored = self.read(rows.select(*self.keys).distinct()).where(among)
+            stored = self.read(rows.select(*self.keys).distinct(), dates)
             rivals = stored.select(*self.keys, order)
             contenders = contenders.unionByName(rivals, allowMissingColumns=True)
         winners = keep_first(contenders, self.keys, [order, F.asc_nulls_first("_is_new")])
@@ -75,7 +82,9 @@ class KeyedTable:
 
     def written_by(self, version: int) -> DataFrame:
         """The rows that one upsert was given."""
-        return self._scan([version]).where(F.col(_ACTION) == "upsert").drop(_ACTION, "version")
+        marker = self._marker(version)
+        rows = self._scan(marker["changes"], marker)
+        return rows.where(~F.col(_IS_WITHDRAWN)).drop(*_BOOKKEEPING)
 
     def upsert(
         self,
@@ -86,8 +95,8 @@ class KeyedTable:
     ) -> None:
         """Insert or replace ``rows`` and take out the keys in ``withdrawn``, all or nothing.
 
-        No key may occur twice in the two frames. Every so often the whole table is written
-        instead, so that readers never reconcile more than ``VERSIONS_PER_FULL_COPY`` versions.
+        No key may occur twice in the two frames. A part that would have more than
+        ``MAX_FOLDERS_PER_PART`` live folders is compacted into one; no other is read or rewritten.
         """
         versions = self.versions()
         if version in versions:
@@ -96,34 +105,68 @@ class KeyedTable:
             raise StakelineError(
                 f"{self.folder} is at version {versions[-1]} and cannot go back to {version}."
             )
-        changes = rows.withColumn(_ACTION, F.lit("upsert"))
+        changes = rows.withColumn(_IS_WITHDRAWN, F.lit(False))
         if withdrawn is not None:
-            tombstones = withdrawn.select(*self.keys, F.lit("withdraw").alias(_ACTION))
+            tombstones = withdrawn.select(*self.keys, F.lit(True).alias(_IS_WITHDRAWN))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-
-        full_copy = self._marker(versions[-1])["full_copy"] if versions else version
-        if sum(number >= full_copy for number in versions) >= VERSIONS_PER_FULL_COPY:
-            untouched = lookup(self.read(), changes.select(*self.keys), self.keys, "left_anti")
-            changes = changes.unionByName(untouched.withColumn(_ACTION, F.lit("copy")))
-            full_copy = version
-
-        changes.write.mode("overwrite").parquet(self._version_folder(version))
-        content = {"full_copy": full_copy, "schema": changes.schema.jsonValue(), "note": note or {}}
-        files.write_marker(self.spark, f"{self._version_folder(version)}/{_MARKER}", content)
-
-    def _newest(self, versions: list[int], matching: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(versions)
+        changes = changes.withColumn(_VERSION, F.lit(version).cast("bigint"))
+
+        written = self._write(changes, f"version={version}")
+        marker = {"schema": changes.schema.jsonValue(), "changes": list(written.values())}
+        parts = self._marker(versions[-1])["parts"] if versions else {}
+        parts |= {part: [*parts.get(part, []), folder] for part, folder in written.items()}
+        if long := [part for part in written if len(parts[part]) > MAX_FOLDERS_PER_PART]:
+            whole = self._current([parts.pop(part) for part in long], marker)
+            compacted = self._write(whole, f"version={version}/compacted")
+            parts |= {part: [folder] for part, folder in compacted.items()}
+        content = marker | {"parts": parts, "note": note or {}}
+        files.write_marker(self.spark, f"{self.folder}/version={version}/{_MARKER}", content)
+        self._retire_own_folders([*versions, version][-VERSIONS_KEPT:])
+
+    def _part(self, rows: DataFrame) -> Column:
+        dates = [name for name, kind in rows.dtypes if name in self.keys and kind == "date"]
+        return F.col(dates[0]) if dates else F.pmod(F.hash(*self.keys), F.lit(HASH_PARTS))
+
+    def _write(self, rows: DataFrame, place: str) -> dict[str, str]:
+        """Write rows by part, and return the folder of each part that has any."""
+        writer = rows.withColumn("part", self._part(rows).cast("string")).write.partitionBy("part")
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.folder}/{place}")
+        paths = files.glob(self.spark, f"{self.folder}/{place}/part=*")
+        parts = [path.rpartition("=")[2] for path in paths]
+        folders = {part: f"{place}/part={part}" for part in parts}
+        self._own_folders.update(folders.values())
+        return folders
+
+    def _retire_own_folders(self, kept_versions: list[int]) -> None:
+        """Remove what this very writer wrote and no kept version lists. Other folders stay."""
+        outdated = set(self._own_folders)
+        for marker in map(self._marker, kept_versions):
+            outdated -= {*marker["changes"], *chain(*marker["parts"].values())}
+        for own_folder in outdated:
+            file_system, location = files.locate(self.spark, f"{self.folder}/{own_folder}")
+            file_system.delete(location, True)
+        self._own_folders -= outdated
+
+    def _current(
+        self, parts: list[list[str]], marker: dict, matching: DataFrame | None = None
+    ) -> DataFrame:
+        oldest = self._scan((folders[0] for folders in parts), marker)
+        later = self._scan(chain(*(folders[1:] for folders in parts)), marker)
         if matching is not None:
-            rows = lookup(rows, matching, matching.columns, "left_semi")
-        return keep_first(rows, self.keys, [F.desc("version")]) if len(versions) > 1 else rows
-
-    def _scan(self, versions: list[int]) -> DataFrame:
-        schema = StructType.fromJson(self._marker(versions[-1])["schema"]).add("version", "long")
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*map(self._version_folder, versions))
+            oldest, later = (
+                lookup(rows, matching, matching.columns, "left_semi") for rows in (oldest, later)
+            )
+        # A part's oldest folder is not shuffled as long as the later ones are small.
+        unchanged = lookup(oldest, later.select(*self.keys), self.keys, "left_anti")
+        rows = unchanged.unionByName(keep_first(later, self.keys, [F.desc(_VERSION)]))
+        return rows.where(~F.col(_IS_WITHDRAWN))
 
-    def _version_folder(self, version: int) -> str:
-        return f"{self.folder}/version={version}"
+    def _scan(self, folders: Iterable[str], marker: dict) -> DataFrame:
+        schema = StructType.fromJson(marker["schema"]).toNullable()
+        if paths := [f"{self.folder}/{folder}" for folder in folders]:
+            return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        return small_table(self.spark, [], schema.toDDL())
 
     def _marker(self, version: int) -> dict:
-        return files.read_marker(self.spark, f"{self._version_folder(version)}/{_MARKER}")
+        return files.read_marker(self.spark, f"{self.folder}/version={version}/{_MARKER}")

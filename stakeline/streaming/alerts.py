@@ -42,7 +42,7 @@ class TransitionAlerts(StreamingJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         folder = f"{self.received}/batch_id={batch_id}"
-        batch.write.mode("overwrite").partitionBy("source_key").parquet(folder)
+        batch.write.mode("overwrite").partitionBy("source_key", "snapshot_date").parquet(folder)
         is_new = F.col("batch_id") == batch_id
         upsert_panel(self.panel, self._history(batch), is_new, batch_id, _with_previous_date)
 

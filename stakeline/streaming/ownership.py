@@ -1,7 +1,8 @@
 """Keeping each agency's ownership measures current as roster rows arrive."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import datetime as dt
+
+from pyspark.sql import DataFrame
 
 from stakeline.home_health import OWNERS
 from stakeline.operators import linkage
@@ -40,21 +41,22 @@ class OwnershipFeatures(StreamingJob):
 
     @temporary_tables()
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        pairing = linkage.pair_dates(list_dates(batch), self.bridge_dates)
-        on_its_dates = F.col("snapshot_date").isin(*pairing)
-        self._merge_owner_totals(batch, batch_id, on_its_dates)
+        dates = list_dates(batch)
+        pairing = linkage.pair_dates(dates, self.bridge_dates)
+        self._merge_owner_totals(batch, batch_id, dates)
 
         links = linkage.paired_enrollments(self.enrollments, pairing).select(*ROSTER, "ccn")
         amended = self.owners.written_by(batch_id).select(*ROSTER).distinct()
         touched = lookup(links, amended, ROSTER, "left_semi").select(*AGENCY_DATE).distinct()
         their_links = materialize(lookup(links, touched, AGENCY_DATE, "left_semi"), "touched-links")
-        their_owners = self.owners.read(their_links.select(*ROSTER).distinct()).where(on_its_dates)
+        their_owners = self.owners.read(their_links.select(*ROSTER).distinct(), dates)
         self.table.upsert(linkage.agency_ownership(their_owners, their_links), batch_id)
 
-    def _merge_owner_totals(self, batch: DataFrame, batch_id: int, on_its_dates: Column) -> None:
-        totals = linkage.owner_totals(conform_owners(batch).dropna(subset="enrollment_id"), ROSTER)
+    def _merge_owner_totals(self, batch: DataFrame, batch_id: int, dates: list[dt.date]) -> None:
+        rosters = conform_owners(batch, self.vocabulary.financial_phrases)
+        totals = linkage.owner_totals(rosters.dropna(subset="enrollment_id"), ROSTER)
         if self.owners.versions():
             arrived = materialize(totals, "owner-totals")
-            stored = self.owners.read(arrived.select(*self.owners.keys)).where(on_its_dates)
+            stored = self.owners.read(arrived.select(*self.owners.keys), dates)
             totals = linkage.merge_owner_totals(arrived.unionByName(stored), ROSTER)
         self.owners.upsert(totals, batch_id)

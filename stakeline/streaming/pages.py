@@ -67,9 +67,8 @@ class PageIngest(StreamingJob):
         is_readable = F.col("record_count").isNotNull()
         responses = decoded.select("page_id", *PULL, is_readable.alias("is_readable"))
         pages = decoded.where(is_readable).select(*PAGE_SLOT, "page_id", "record_count", "records")
-        on_its_dates = F.col("pull_date").isin(*list_dates(decoded, "pull_date"))
         return {
             self.responses: responses.distinct(),
             self.quarantine: unreadable_pages(decoded).distinct(),
-            self.pages: self.pages.improvements(pages, "page_id", on_its_dates),
+            self.pages: self.pages.improvements(pages, "page_id", list_dates(decoded, "pull_date")),
         }

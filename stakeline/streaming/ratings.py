@@ -57,8 +57,7 @@ class CurrentAgencies(StreamingJob):
 def upsert_ratings(table: KeyedTable, quality: DataFrame, version: int) -> None:
     """Store the quality rows whose key is new, or that precede the stored row in source order."""
     keyed = type_quality(quality).dropna(subset="ccn").select(*QUALITY_COLUMNS, "row_ord")
-    on_their_dates = F.col("snapshot_date").isin(*list_dates(quality))
-    table.upsert(table.improvements(keyed, "row_ord", on_their_dates), version)
+    table.upsert(table.improvements(keyed, "row_ord", list_dates(quality)), version)
 
 
 def agency_directory(ratings: DataFrame) -> DataFrame:

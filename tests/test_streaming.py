@@ -2,10 +2,12 @@
 
 import datetime as dt
 import os
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from support import APR, JAN, JUL, assert_same_table, read_rows, rows_of, run_sql, write_tables
 
 from stakeline import cli
@@ -43,16 +45,37 @@ def test_upserts_replace_withdraw_and_ignore_repeats(project, pairs):
         table.upsert(pairs(a=0), 1)
 
 
-def test_readers_reconcile_only_the_versions_since_a_full_copy(project, pairs, monkeypatch):
-    monkeypatch.setattr(keyed_table, "VERSIONS_PER_FULL_COPY", 2)
+def folders_of(frame) -> set[str]:
+    return {re.search(r"version=.*(?=/)", file).group() for file in frame.inputFiles()}
+
+
+def test_only_a_part_that_changed_often_is_compacted(project, pairs, monkeypatch):
+    def on(date: dt.date, **values: int):
+        return pairs(**values).withColumn("date", F.lit(date))
+
+    monkeypatch.setattr(keyed_table, "MAX_FOLDERS_PER_PART", 2)
+    table = project.table("pairs", ["key", "date"])
+    table.upsert(on(JAN, a=0, b=0, c=0).union(on(APR, z=0)), 0)
+    table.upsert(on(JAN, a=1), 1)
+    table.upsert(on(JAN, d=2), 2, withdrawn=on(JAN, b=0))
+    table.upsert(on(JAN, d=3), 3)
+    assert rows_of(table.read(), "key", "value") == [("a", 1), ("c", 0), ("d", 3), ("z", 0)]
+    assert rows_of(table.written_by(2)) == [("d", 2, JAN)]
+    january = {f"version=2/compacted/part={JAN}", f"version=3/part={JAN}"}
+    assert folders_of(table.read()) == january | {f"version=0/part={APR}"}
+    assert folders_of(table.improvements(on(JAN, a=0), "value", [JAN])) == january
+
+
+def test_a_writer_retires_its_own_outdated_folders_and_no_others(project, pairs, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_FOLDERS_PER_PART", 1)
+    monkeypatch.setattr(keyed_table, "VERSIONS_KEPT", 2)
+    project.table("pairs", ["key"]).upsert(pairs(a=0), 0)
     table = project.table("pairs", ["key"])
-    table.upsert(pairs(a=0, b=0, c=0), 0)
-    table.upsert(pairs(a=1), 1)
-    table.upsert(pairs(d=2), 2, withdrawn=pairs(b=0))
-    table.upsert(pairs(d=3), 3)
-    assert rows_of(table.read()) == [("a", 1), ("c", 0), ("d", 3)]
-    assert rows_of(table.written_by(2)) == [("d", 2)]
-    assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"version=2", "version=3"}
+    for version in (1, 2, 3):
+        table.upsert(pairs(a=version), version)
+    left = (file.relative_to(table.folder) for file in Path(table.folder).rglob("*.parquet"))
+    assert {file.parts[0] for file in left} == {"version=0", "version=2", "version=3"}
+    assert rows_of(table.read()) == [("a", 3)]
 
 
 @pytest.mark.parametrize(
