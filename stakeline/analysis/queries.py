@@ -16,9 +16,7 @@ from stakeline.analysis import (
     tenure,
     trends,
 )
-from stakeline.plans.project import Project, open_history
-from stakeline.runtime.scratch import materialize
-from stakeline.sources.tables import read_table
+from stakeline.plans.project import Project, open_history, open_table
 
 
 def transition_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +59,13 @@ def acquirer_track_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_measure_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating with the period that it measures."""
     ratings = open_history(spark, data_dir).ratings()
-    return periods.align_measure_periods(ratings, read_table(spark, data_dir, "measure_periods"))
+    return periods.align_measure_periods(ratings, open_table(spark, data_dir, "measure_periods"))
 
 
 def measure_period_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each care rating's period was spent under a financial owner."""
     panel = open_history(spark, data_dir).status_panel()
-    return periods.measure_period_exposure(panel, read_table(spark, data_dir, "measure_periods"))
+    return periods.measure_period_exposure(panel, open_table(spark, data_dir, "measure_periods"))
 
 
 def exposure_dose_response(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +75,7 @@ def exposure_dose_response(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def performance_score_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly performance score as a second outcome, next to that year's ownership."""
-    scores = read_table(spark, data_dir, "performance_scores")
+    scores = open_table(spark, data_dir, "performance_scores")
     return periods.performance_score_outcomes(scores, open_history(spark, data_dir).status_panel())
 
 
@@ -184,21 +182,21 @@ def name_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often hand reviews bear out each financial-owner phrase, and what it alone finds."""
-    reviews = read_table(spark, data_dir, "owner_reviews")
-    return keywords.keyword_accuracy(open_history(spark, data_dir).rosters(), reviews)
+    reviews = open_table(spark, data_dir, "owner_reviews")
+    history = open_history(spark, data_dir)
+    return keywords.keyword_accuracy(history.rosters(), reviews, history.phrases)
 
 
 def keyword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that would catch the financial owners whom the phrases miss."""
-    reviews = read_table(spark, data_dir, "owner_reviews")
+    reviews = open_table(spark, data_dir, "owner_reviews")
     return keywords.keyword_candidates(open_history(spark, data_dir).rosters(), reviews)
 
 
 def approx_distinct_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct owners per state and year, with totals, estimated from stored sketches."""
-    history = open_history(spark, data_dir)
-    sketched = sketches.owner_sketches(history.rosters(), history.links(), history.ratings())
-    return sketches.approx_distinct_owners(materialize(sketched, "sketches"))
+    stored = sketches.merge_new_rosters(Project.in_scratch(spark), open_history(spark, data_dir))
+    return sketches.approx_distinct_owners(stored)
 
 
 def approx_stake_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

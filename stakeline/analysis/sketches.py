@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions.text import category_label
-from stakeline.operators.calendars import AGENCY_DATE
+from stakeline.operators.calendars import AGENCY_DATE, list_dates
+from stakeline.operators.history import History
 from stakeline.operators.linkage import ROSTER
+from stakeline.plans.project import Project
 from stakeline.runtime.skew import lookup
 
 # 2^14 buckets give HyperLogLog a standard error of 0.8%.
@@ -34,6 +36,28 @@ def owner_sketches(rosters: DataFrame, links: DataFrame, ratings: DataFrame) ->
     )
 
 
+def merge_new_rosters(project: Project, history: History) -> DataFrame:
+    """Merge the rosters of dates not seen before into the project's sketches, and return those.
+
+    The dates are committed together with the sketches, so a roster is merged exactly once, as it
+    stands at the time. Earlier rosters are neither read nor needed.
+    """
+    table = project.table("owner_sketches", ["state", "calendar_year"])
+    versions, merged = table.versions(), table.note().get("dates", [])
+    dates = [date for date in list_dates(history.rosters()) if str(date) not in merged]
+    if dates or not versions:
+        inputs = history.rosters(), history.links(), history.ratings()
+        is_new = F.col("snapshot_date").isin(dates)
+        changed = owner_sketches(*(rows.where(is_new) for rows in inputs))
+        if versions:
+            stored = table.read().where(F.col("calendar_year").isin([date.year for date in dates]))
+            changed = changed.unionByName(stored).groupBy(*table.keys).agg(
+                F.sum("roster_rows").alias("roster_rows"), F.hll_union_agg("owners").alias("owners")
+            )
+        table.upsert(changed, len(versions), note={"dates": sorted([*merged, *map(str, dates)])})
+    return table.read()
+
+
 def approx_distinct_owners(sketches: DataFrame) -> DataFrame:
     """Distinct owners per state and year, per state, per year and overall.
 

@@ -11,6 +11,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakeline.analysis import sketches
 from stakeline.errors import StakelineError
 from stakeline.operators.history import History
 from stakeline.plans import backfill, build
@@ -24,7 +25,7 @@ from stakeline.runtime.scratch import temporary_tables
 from stakeline.runtime.session import start_session
 from stakeline.sources.registry import read_registry
 from stakeline.sources.tables import read_snapshot_tables, read_table
-from stakeline.sources.vocabulary import BUILT_IN, Vocabulary, read_vocabulary
+from stakeline.sources.vocabulary import read_vocabulary
 from stakeline.streaming.alerts import TransitionAlerts
 from stakeline.streaming.monitor import LoadMonitor
 from stakeline.streaming.ownership import OwnershipFeatures
@@ -50,9 +51,10 @@ _OPTIONS = {
     "--data": {"required": True, "help": "folder of the landed input tables"},
     "--files": {"required": True, "help": "folder of <source_key>__<date>.parquet files"},
     "--registry": {"help": "JSON file of sources, in place of the source_registry table"},
-    "--vocabulary": {"help": "JSON file of financial-owner phrases and further header aliases"},
+    "--vocabulary": {"help": "JSON file of phrases and header aliases, which the project keeps"},
     "--pull-date": {"type": dt.date.fromisoformat, "help": "use only this date's catalogs"},
     "--max-pages": {"type": int, "default": 0, "help": "pages per dataset; 0 means all"},
+    "--replace-complete": {"action": "store_true", "help": "let a capped pull replace a full one"},
     "--strict": {"action": "store_true", "help": "fail instead of skipping what is unusable"},
     "--out": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
     "--interval": {"help": "such as '10 minutes'; without it the job ends when it has caught up"},
@@ -88,15 +90,17 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _parser() -> argparse.ArgumentParser:
     catalog = ["--project", "--data", "--registry", "--pull-date", "--strict"]
+    pulling = ["--max-pages", "--replace-complete", "--vocabulary"]
     commands = {
-        "refresh": (_refresh, [*catalog, "--max-pages", "--vocabulary"]),
+        "refresh": (_refresh, [*catalog, *pulling]),
         "discover": (_discover, catalog),
-        "pull": (_pull, ["--project", "--data", "--max-pages", "--vocabulary"]),
+        "pull": (_pull, ["--project", "--data", *pulling]),
         "build": (_build, ["--project", "--vocabulary"]),
         "status": (_status, ["--project"]),
         "profile": (_profile, ["--project"]),
-        "merge": (_merge, ["--project", "--data"]),
-        "stream": (_stream, ["job", "--project", "--interval"]),
+        "merge": (_merge, ["--project", "--data", "--vocabulary"]),
+        "sketch": (_sketch, ["--project"]),
+        "stream": (_stream, ["job", "--project", "--interval", "--vocabulary"]),
         "build-archive": (_build_archive, ["--project", "--data", "--strict", "--vocabulary"]),
         "import-tables": (_import_tables, ["--project", "--data"]),
         "import-files": (_import_files, ["--project", "--files"]),
@@ -117,7 +121,7 @@ def _refresh(options: argparse.Namespace) -> None:
     """Discover, pull and build in one go."""
     project = _project(options)
     tables = (*_catalog_inputs(options), _table(options, "api_pages"))
-    refresh(project, *tables, options.max_pages, options.strict, _vocabulary(options))
+    refresh(project, *tables, options.max_pages, options.strict, options.replace_complete)
     _show(build.read_summary(project))
 
 
@@ -128,14 +132,15 @@ def _discover(options: argparse.Namespace) -> None:
 
 def _pull(options: argparse.Namespace) -> None:
     """Store the landed pages of the saved dataset ids as snapshots."""
-    fields = _vocabulary(options).fields
-    _show(pull(_project(options), _table(options, "api_pages"), options.max_pages, fields))
+    project, pages = _project(options), _table(options, "api_pages")
+    fields, replaces = project.vocabulary().fields, options.replace_complete
+    _show(pull(project, pages, options.max_pages, fields, replace_complete=replaces))
 
 
 def _build(options: argparse.Namespace) -> None:
     """Publish the panel and its summary from the stored snapshots."""
     project = _project(options)
-    build.build_from_store(project, _vocabulary(options))
+    build.build_from_store(project)
     _show(build.read_summary(project))
 
 
@@ -151,12 +156,18 @@ def _profile(options: argparse.Namespace) -> None:
 
 
 def _merge(options: argparse.Namespace) -> None:
-    """Merge the rows loaded since the last merge into the panel table."""
+    """Merge the rows loaded since the last merge into the panel, and publish it."""
     project = _project(options)
     merged = merge_new_loads(project, History.from_tables(project.spark, options.data))
     _show(merged.groupBy("change_kind").count())
 
 
+def _sketch(options: argparse.Namespace) -> None:
+    """Merge newly stored rosters into the project's sketches of distinct owners."""
+    project = _project(options)
+    _show(sketches.approx_distinct_owners(sketches.merge_new_rosters(project, project.history())))
+
+
 def _stream(options: argparse.Namespace) -> None:
     """Run a streaming job over the files that land in the project's inbox."""
     job = STREAMING_JOBS[options.job](_project(options))
@@ -167,14 +178,16 @@ def _build_archive(options: argparse.Namespace) -> None:
     """Publish the panel and its summary from archived releases."""
     project = _project(options)
     archive = _table(options, "archive_rows")
-    build.build_from_archive(project, archive, options.strict, _vocabulary(options))
+    build.build_from_archive(project, archive, options.strict)
     _show(build.read_summary(project))
 
 
 def _import_tables(options: argparse.Namespace) -> None:
-    """Copy the landed snapshot tables into the store."""
-    store = _project(options).store
-    backfill.import_snapshot_tables(store, read_snapshot_tables(store.spark, options.data))
+    """Copy the landed snapshots, measure periods, scores and reviews into the project."""
+    project = _project(options)
+    snapshots = read_snapshot_tables(project.spark, options.data)
+    backfill.import_snapshot_tables(project.store, snapshots)
+    backfill.import_side_tables(project, options.data)
     _status(options)
 
 
@@ -203,7 +216,10 @@ def _list(options: argparse.Namespace) -> None:
 
 
 def _project(options: argparse.Namespace) -> Project:
-    return Project(start_session(), options.project)
+    project = Project(start_session(), options.project)
+    if getattr(options, "vocabulary", None):
+        project.save_vocabulary(read_vocabulary(project.spark, options.vocabulary))
+    return project
 
 
 def _table(options: argparse.Namespace, name: str) -> DataFrame:
@@ -219,9 +235,5 @@ def _catalog_inputs(options: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
     return _table(options, "source_registry"), documents
 
 
-def _vocabulary(options: argparse.Namespace) -> Vocabulary:
-    return read_vocabulary(start_session(), options.vocabulary) if options.vocabulary else BUILT_IN
-
-
 def _show(frame: DataFrame) -> None:
     frame.show(SHOWN_ROWS, truncate=60)

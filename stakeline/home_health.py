@@ -108,3 +108,19 @@ ALL_FIELDS = {
         Field("organization_name", ("organization_name", "legal_business_name")),
     ),
 }
+
+# Pulled sources that the panel does not need, by the input table whose rows they add to.
+SIDE_SOURCES = {"measure_periods": "hha_measure_dates", "performance_scores": "hha_scores"}
+SIDE_FIELDS = {
+    "measure_periods": (
+        Field("measure_code", ("measure_code",), required=True),
+        Field("measure_name", ("measure_name",)),
+        Field("period_start", ("period_start", "start_date", "from_date"), required=True),
+        Field("period_end", ("period_end", "end_date", "through_date"), required=True),
+    ),
+    "performance_scores": (
+        CCN,
+        Field("performance_year", ("performance_year",), required=True),
+        Field("total_performance_score", ("total_performance_score", "tps"), required=True),
+    ),
+}

@@ -14,8 +14,7 @@ from stakeline.models import (
     propensity,
     synthetic_control,
 )
-from stakeline.plans.project import open_history
-from stakeline.sources.tables import read_table
+from stakeline.plans.project import open_history, open_table
 
 
 def bootstrap_rating_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +61,7 @@ def covariate_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def financial_owner_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every owner's chance of being financial, learnt from hand-checked labels."""
     rosters = open_history(spark, data_dir).rosters()
-    reviews = read_table(spark, data_dir, "owner_reviews")
+    reviews = open_table(spark, data_dir, "owner_reviews")
     return owner_classifier.financial_owner_classifier(rosters, reviews)
 
 

@@ -1,5 +1,6 @@
 """Typing and de-duplicating rows whose fields were bound by ``select_by_alias``."""
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from stakeline.operators.calendars import AGENCY_DATE
 from stakeline.operators.headers import as_text, bind_fields, normalize_headers
 from stakeline.runtime.skew import keep_first
 
+UNDATED = dt.date(1900, 1, 1)
 QUALITY_COLUMNS = [
     *AGENCY_DATE,
     "provider_name",
@@ -66,8 +68,15 @@ def conform_owners(owners: DataFrame, phrases: Sequence[str] = FINANCIAL_PHRASES
     )
 
 
+def dated_if_undated(enrollments: DataFrame) -> DataFrame:
+    """Date enrollments without a ``snapshot_date`` before any roster, so that they link all."""
+    if "snapshot_date" in enrollments.columns:
+        return enrollments
+    return enrollments.withColumn("snapshot_date", F.lit(UNDATED))
+
+
 def conform_enrollments(enrollments: DataFrame) -> DataFrame:
     """Clean both keys of every enrollment row. Rows that lack one stay, as they date a snapshot."""
-    return enrollments.withColumns(
+    return dated_if_undated(enrollments).withColumns(
         {"enrollment_id": strip("enrollment_id"), "ccn": clean_identifier("ccn")}
     )

@@ -18,7 +18,13 @@ from stakeline.home_health import (
     PANEL_SOURCES,
     QUALITY,
 )
-from stakeline.operators.conform import conform_enrollments, conform_owners, conform_quality
+from stakeline.operators.conform import (
+    QUALITY_COLUMNS,
+    conform_enrollments,
+    conform_owners,
+    conform_quality,
+    dated_if_undated,
+)
 from stakeline.operators.headers import bind_fields, normalize_headers, union_snapshots
 from stakeline.operators.linkage import (
     bridge_owners,
@@ -39,11 +45,13 @@ class History:
     """Raw rows bound to logical fields, and the tables derived from them.
 
     ``read`` gives the rows of a source key, or None if it was never pulled; a source is opened only
-    when it is needed. Every method returns a plan; ``ownership`` counts the links to choose one.
+    when it is needed. ``published`` gives the finished panel of these very rows if there is one,
+    which is then read in their place.
     """
 
     read: Callable[[str], DataFrame | None]
     phrases: Sequence[str] = FINANCIAL_PHRASES
+    published: Callable[[], DataFrame | None] = lambda: None
 
     @classmethod
     def from_tables(
@@ -64,10 +72,12 @@ class History:
         """The history held in frames with headers as published and a ``snapshot_date``.
 
         Of repeated rows the first wins: by ``row_ord`` if a frame has it, else by its own order.
+        Enrollments need no date. Those without one count as older than all others.
         """
 
         def read(key: str) -> DataFrame | None:
-            return union_snapshots(map(_stamped, releases.get(key, ())), fields[key])
+            stamped = (_stamped(release, key) for release in releases.get(key, ()))
+            return union_snapshots(stamped, fields[key])
 
         return cls(cache(read))
 
@@ -97,13 +107,13 @@ class History:
 
     def where(self, condition: Column) -> History:
         """The same history with a filter on every source's raw rows."""
-        return replace(
-            self, read=lambda key: self.raw(key).where(condition) if self.has(key) else None
+        return History(
+            lambda key: self.raw(key).where(condition) if self.has(key) else None, self.phrases
         )
 
     def only(self, sources: Sequence[str]) -> History:
         """The same history as if no other sources had been pulled."""
-        return replace(self, read=lambda key: self.read(key) if key in sources else None)
+        return History(lambda key: self.read(key) if key in sources else None, self.phrases)
 
     def has(self, source_key: str) -> bool:
         """Whether the source is there at all."""
@@ -117,6 +127,8 @@ class History:
 
     def ratings(self) -> DataFrame:
         """One typed quality row per agency and date."""
+        if (panel := self.published()) is not None:
+            return panel.select(*QUALITY_COLUMNS)
         return conform_quality(self.raw(QUALITY))
 
     def rosters(self) -> DataFrame:
@@ -143,13 +155,16 @@ class History:
         """Ownership measures per agency and roster date."""
         return ownership_features(self.rosters(), self.enrollments(), as_of)
 
-    def panel(self) -> DataFrame:
+    def panel(self, ordered: bool = False) -> DataFrame:
         """The panel. Ownership is zero-filled if owners or enrollments are absent."""
-        return build_panel(self.ratings(), self.ownership() if self._has_ownership() else None)
+        if (panel := self.published()) is not None:
+            return order_panel(panel) if ordered else panel
+        ownership = self.ownership() if self._has_ownership() else None
+        return build_panel(self.ratings(), ownership, ordered)
 
     def status_panel(self) -> DataFrame:
         """The cheapest panel for an analysis that needs neither owner counts nor stakes."""
-        if not self._has_ownership():
+        if self.published() is not None or not self._has_ownership():
             return self.panel()
         status = ownership_status(self.rosters(), self.enrollments())
         return build_status_panel(self.ratings(), status)
@@ -158,8 +173,10 @@ class History:
         return self.has(OWNERS) and self.has(ENROLLMENTS)
 
 
-def _stamped(release: DataFrame) -> DataFrame:
+def _stamped(release: DataFrame, source_key: str) -> DataFrame:
     rows = normalize_headers(release)
+    if source_key == ENROLLMENTS:
+        rows = dated_if_undated(rows)
     if "row_ord" not in rows.columns:
         rows = rows.withColumn("row_ord", F.monotonically_increasing_id())
     return rows.withColumn("snapshot_date", F.to_date("snapshot_date"))

@@ -70,9 +70,17 @@ def add_changes(levels: DataFrame) -> DataFrame:
     )
 
 
-def build_panel(ratings: DataFrame, ownership: DataFrame | None = None) -> DataFrame:
-    """The sixteen-column panel from conformed ratings and, if there are any, ownership measures."""
-    return add_changes(attach_ownership(ratings, ownership))
+def build_panel(
+    ratings: DataFrame, ownership: DataFrame | None = None, ordered: bool = False
+) -> DataFrame:
+    """The sixteen-column panel from conformed ratings and, if there are any, ownership measures.
+
+    If ``ordered``, the shuffle that its window needs also does the work of :func:`order_panel`.
+    """
+    levels = attach_ownership(ratings, ownership)
+    if not ordered:
+        return add_changes(levels)
+    return add_changes(levels.repartitionByRange("ccn")).sortWithinPartitions(*_panel_order())
 
 
 def build_status_panel(ratings: DataFrame, status: DataFrame) -> DataFrame:
@@ -90,7 +98,7 @@ def build_status_panel(ratings: DataFrame, status: DataFrame) -> DataFrame:
 
 def order_panel(panel: DataFrame) -> DataFrame:
     """Sort by agency and date. Written so, a lookup of one agency opens one or two files."""
-    return panel.orderBy("ccn", F.asc_nulls_last("snapshot_date"))
+    return panel.orderBy(*_panel_order())
 
 
 def has_roster(panel: DataFrame) -> Column:
@@ -153,3 +161,7 @@ def filter_transitions(panel: DataFrame) -> DataFrame:
             "was_flagged_before",
         )
     )
+
+
+def _panel_order() -> list[Column]:
+    return [F.asc("ccn"), F.asc_nulls_last("snapshot_date")]

@@ -1,4 +1,4 @@
-"""Each step from landed data to the panel as a query of a session and the data folder."""
+"""Each step from landed data to the panel as a query of a session and a data folder or project."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from stakeline.home_health import DCAT, ENROLLMENTS, OWNERS, PDC, QUALITY, RATIN
 from stakeline.operators import audits, conform, discovery, linkage, paging, panel, releases
 from stakeline.operators.calendars import AGENCY_DATE
 from stakeline.operators.history import History
+from stakeline.plans.project import open_history, open_snapshot_tables, open_table
 from stakeline.runtime.scratch import materialize, new_folder
 from stakeline.sources import catalogs
 from stakeline.sources.outputs import report
@@ -127,7 +128,7 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every certification number in the ratings and enrollments, as written and as repaired."""
-    history = History.from_tables(spark, data_dir)
+    history = open_history(spark, data_dir)
     ratings, enrollments = (
         history.raw(source).select(F.lit(source).alias("source_key"), "row_ord", "ccn")
         for source in (QUALITY, ENROLLMENTS)
@@ -138,19 +139,20 @@ def clean_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_suppressed_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a rating or percentage, with the number read from it and its frequency."""
-    history = History.from_tables(spark, data_dir)
+    history = open_history(spark, data_dir)
     ratings = audits.number_spellings(history.raw(QUALITY), RATINGS)
     return ratings.union(audits.number_spellings(history.raw(OWNERS), ["pct"]))
 
 
 def flag_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wording of an owner's type, whether the keywords flag it, and how often it occurs."""
-    return audits.owner_type_flags(History.from_tables(spark, data_dir).raw(OWNERS))
+    history = open_history(spark, data_dir)
+    return audits.owner_type_flags(history.raw(OWNERS), history.phrases)
 
 
 def attach_entity_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published performance scores under a clean agency key, ready to join to the panel."""
-    return conform.attach_entity_key(read_table(spark, data_dir, "performance_scores"))
+    return conform.attach_entity_key(open_table(spark, data_dir, "performance_scores"))
 
 
 def dedupe_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,12 +163,12 @@ def dedupe_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row of ratings per agency and date."""
-    return History.from_tables(spark, data_dir).ratings()
+    return open_history(spark, data_dir).ratings()
 
 
 def conform_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every roster row, typed and flagged as financial or not."""
-    rosters = History.from_tables(spark, data_dir).rosters()
+    rosters = open_history(spark, data_dir).rosters()
     return rosters.select(
         "row_ord", "snapshot_date", "enrollment_id", "owner_id", "owner_type", "pct", "is_financial"
     )
@@ -174,13 +176,13 @@ def conform_owners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links from enrollment to agency on each date, and where they are not one-to-one."""
-    enrollments = History.from_tables(spark, data_dir).enrollments()
+    enrollments = open_history(spark, data_dir).enrollments()
     return linkage.link_multiplicity(linkage.distinct_bridge(enrollments))
 
 
 def pair_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrollment snapshot that links each roster, next to the last one known at the time."""
-    history = History.from_tables(spark, data_dir)
+    history = open_history(spark, data_dir)
     rosters, enrollments = history.raw(OWNERS), history.raw(ENROLLMENTS)
     known = linkage.pair_snapshots(rosters, enrollments, as_of=True)
     return (
@@ -192,7 +194,7 @@ def pair_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bridge_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every roster row with each agency that its enrollment leads to."""
-    bridged = History.from_tables(spark, data_dir).bridged()
+    bridged = open_history(spark, data_dir).bridged()
     return bridged.select(
         "row_ord", *AGENCY_DATE, "bridge_date", "enrollment_id", "owner_id", "pct", "is_financial"
     )
@@ -200,64 +202,65 @@ def bridge_owners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ownership_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ownership measures per enrollment as filed, including enrollments that reach no agency."""
-    rosters = History.from_tables(spark, data_dir).rosters()
+    rosters = open_history(spark, data_dir).rosters()
     return linkage.ownership_rollup(rosters, ["enrollment_id", "snapshot_date"])
 
 
 def ownership_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owners, financial owners and the largest stake of each agency on each roster date."""
-    return History.from_tables(spark, data_dir).ownership()
+    return open_history(spark, data_dir).ownership()
 
 
 def ownership_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ownership measures from only those enrollments that were known by each roster date."""
-    return History.from_tables(spark, data_dir).ownership(as_of=True)
+    return open_history(spark, data_dir).ownership(as_of=True)
 
 
 def attach_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rating with the ownership that could be known on its date, without looking ahead."""
-    ratings = History.from_tables(spark, data_dir).ratings()
+    ratings = open_history(spark, data_dir).ratings()
     return panel.attach_ownership(ratings, ownership_features_as_of(spark, data_dir))
 
 
 def lag_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change of both ratings since each agency's previous row."""
-    ratings = History.from_tables(spark, data_dir).ratings()
+    ratings = open_history(spark, data_dir).ratings()
     return panel.lag_deltas(ratings.select(*AGENCY_DATE, *RATINGS), RATINGS)
 
 
 def rising_edge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gains and losses of a financial owner between rosters, which a missing roster cannot fake."""
-    return panel.roster_transitions(History.from_tables(spark, data_dir).status_panel())
+    return panel.roster_transitions(open_history(spark, data_dir).status_panel())
 
 
 def order_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the build: the panel in its published order, with nothing written."""
-    return panel.order_panel(History.from_tables(spark, data_dir).panel())
+    return open_history(spark, data_dir).panel(ordered=True)
 
 
 def bridge_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many roster rows and agencies are lost on each date between rosters and ratings."""
-    history = History.from_tables(spark, data_dir)
+    history = open_history(spark, data_dir)
     quality = conform.type_quality(history.raw(QUALITY))
     return audits.bridge_coverage(quality, history.rosters(), history.enrollments())
 
 
 def direct_stake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the self-reported direct stakes of each enrollment add up to 100 percent."""
-    return audits.direct_stake_audit(History.from_tables(spark, data_dir).rosters())
+    return audits.direct_stake_audit(open_history(spark, data_dir).rosters())
 
 
 def keyword_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the panel's headline figures move when one financial-owner phrase is left out."""
-    history = History.from_tables(spark, data_dir)
+    history = open_history(spark, data_dir)
     quality = conform.type_quality(history.raw(QUALITY))
-    return audits.keyword_sensitivity(quality, history.rosters(), history.enrollments())
+    rosters, enrollments = history.rosters(), history.enrollments()
+    return audits.keyword_sensitivity(quality, rosters, enrollments, history.phrases)
 
 
 def snapshot_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows added, removed and kept from each raw snapshot to the next, to find stale downloads."""
-    return audits.snapshot_row_changes(read_snapshot_tables(spark, data_dir))
+    return audits.snapshot_row_changes(open_snapshot_tables(spark, data_dir))
 
 
 def _items(spark: SparkSession, data_dir: str) -> DataFrame:

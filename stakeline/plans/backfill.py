@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.operators.headers import as_text, normalize_headers
+from stakeline.plans.project import Project
 from stakeline.runtime import files
 from stakeline.runtime.concurrency import run_concurrently
+from stakeline.sources.outputs import overwrite
+from stakeline.sources.side_tables import SIDE_TABLES
 from stakeline.sources.store import STAMPS, SnapshotStore, stored_name
+from stakeline.sources.tables import read_table
 
 
 def import_snapshot_tables(store: SnapshotStore, tables: Mapping[str, DataFrame]) -> None:
@@ -25,6 +29,13 @@ def import_snapshot_tables(store: SnapshotStore, tables: Mapping[str, DataFrame]
     run_concurrently(store.spark, import_table, tables)
 
 
+def import_side_tables(project: Project, data_dir: str) -> None:
+    """Copy the measure periods, scores and reviews that have landed in a folder into a project."""
+    for name in SIDE_TABLES:
+        if files.exists(project.spark, f"{data_dir}/{name}.parquet"):
+            overwrite(read_table(project.spark, data_dir, name), project.imported(name))
+
+
 def import_snapshot_files(store: SnapshotStore, folder: str) -> int:
     """Store every single Parquet file named ``<source_key>__<date>.parquet``, and count them.
 

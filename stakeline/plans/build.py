@@ -7,16 +7,16 @@ from itertools import compress
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakeline.errors import MissingInputError, SchemaDriftError
+from stakeline.errors import SchemaDriftError
 from stakeline.home_health import ENROLLMENTS, OWNERS, PANEL_SOURCES
 from stakeline.operators.history import History
-from stakeline.operators.panel import PANEL_SCHEMA, SUMMARY_METRICS, order_panel, panel_summary
+from stakeline.operators.panel import SUMMARY_METRICS, panel_summary
 from stakeline.operators.releases import profile_releases, unusable_releases
 from stakeline.plans.project import Project
 from stakeline.runtime.concurrency import run_concurrently
 from stakeline.runtime.scratch import materialize
 from stakeline.runtime.small_tables import collect_bounded
-from stakeline.sources.outputs import is_complete, overwrite
+from stakeline.sources.outputs import overwrite
 from stakeline.sources.vocabulary import BUILT_IN, Vocabulary
 
 log = logging.getLogger(__name__)
@@ -33,23 +33,24 @@ def build(project: Project, history: History) -> DataFrame:
         return history.has(key) and not history.raw(key).isEmpty()
 
     pulled = list(compress(PANEL_SOURCES, run_concurrently(project.spark, has_rows, PANEL_SOURCES)))
-    panel = history.only(pulled).panel()
+    panel = history.only(pulled).panel(ordered=True)
     if absent := [key for key in (OWNERS, ENROLLMENTS) if key not in pulled]:
         log.warning("No snapshot of %s: ownership is absent and zero-filled.", " or ".join(absent))
     return write_panel_outputs(project, panel)
 
 
-def build_from_store(project: Project, vocabulary: Vocabulary = BUILT_IN) -> DataFrame:
-    """:func:`build` over the project's own snapshot store."""
+def build_from_store(project: Project) -> DataFrame:
+    """:func:`build` over the project's own snapshot store, with its vocabulary."""
+    project.warn_of_cut_snapshots()
+    vocabulary = project.vocabulary()
     history = History.from_store(project.store, vocabulary.fields)
     return build(project, replace(history, phrases=vocabulary.financial_phrases))
 
 
-def build_from_archive(
-    project: Project, archive: DataFrame, strict: bool = False, vocabulary: Vocabulary = BUILT_IN
-) -> DataFrame:
+def build_from_archive(project: Project, archive: DataFrame, strict: bool = False) -> DataFrame:
     """Build and publish the panel from archived releases, each with its own headers."""
-    return write_panel_outputs(project, archive_history(archive, strict, vocabulary).panel())
+    history = archive_history(archive, strict, project.vocabulary())
+    return write_panel_outputs(project, history.panel(ordered=True))
 
 
 def archive_history(
@@ -72,30 +73,32 @@ def archive_history(
 
 
 def write_panel_outputs(project: Project, panel: DataFrame) -> DataFrame:
-    """Overwrite the panel and its summary, and return the panel as read back.
+    """Overwrite the panel, in the order that it has, and its summary. Returns it as read back.
 
     The summary is taken from the written copy, so the panel is computed only once.
     """
-    published = overwrite(order_panel(panel), project.panel)
-    write_summary(project, published)
-    return published
+    written = overwrite(panel, project.panel)
+    publish(project, written, "build")
+    return written
 
 
-def write_summary(project: Project, panel: DataFrame) -> None:
-    """Overwrite the summary: one CSV file of seven lines under the header ``metric,value``."""
+def publish(project: Project, panel: DataFrame, job: str) -> None:
+    """Make a job's stored panel the published one, with a summary: one CSV file of seven lines."""
     panel_summary(panel).write.mode("overwrite").csv(project.summary, header=True)
+    project.mark_published(job)
 
 
 def is_built(project: Project) -> bool:
-    """Whether a build has finished writing the panel."""
-    return is_complete(project.spark, project.panel)
+    """Whether a build or a merge has finished publishing a panel."""
+    return project.publication() is not None
 
 
 def read_panel(project: Project) -> DataFrame:
-    """The published panel."""
-    if not is_built(project):
-        raise MissingInputError(f"{project.root} has no panel. Run the build stage first.")
-    return project.spark.read.schema(PANEL_SCHEMA).parquet(project.panel)
+    """The published panel, with a warning if the project has changed since."""
+    panel = project.published_panel()
+    if not project.has_current_panel():
+        log.warning("Snapshots or the vocabulary have changed since the panel was published.")
+    return panel
 
 
 def read_summary(project: Project) -> DataFrame:

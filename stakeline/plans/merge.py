@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections.abc import Callable
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 
 from stakeline.functions.values import load_time
 from stakeline.home_health import PANEL_SOURCES
-from stakeline.operators.calendars import AGENCY_DATE
 from stakeline.operators.history import History
 from stakeline.operators.increments import (
     changed_panel_rows,
@@ -17,34 +17,36 @@ from stakeline.operators.increments import (
     snapshot_dates,
 )
 from stakeline.operators.panel import add_changes, attach_ownership
-from stakeline.plans.build import write_summary
+from stakeline.plans.build import publish
 from stakeline.plans.project import Project
 from stakeline.runtime.scratch import temporary_tables
 from stakeline.sources.keyed_table import KeyedTable
 
 
 def merge_new_loads(project: Project, history: History) -> DataFrame:
-    """Merge the rows loaded since the last merge, refresh the summary, and return the table.
+    """Merge the rows loaded since the last merge, publish the table as the panel, and return it.
 
     ``change_kind`` tells what this merge did to each row. The newest ``loaded_at`` is committed
     together with the changed rows, so a merge that was stopped is simply run again, and one
     without new rows changes nothing. Rows must not show up with a ``loaded_at`` already merged.
+    Owners are flagged by the project's phrases. When those change, all rows count as new.
     """
-    table = project.table("panel", AGENCY_DATE)
-    version = len(table.versions())
-    merged_through = table.note().get("merged_through")
+    table, phrases = project.merged_panel, sorted(project.vocabulary().financial_phrases)
+    history = replace(history, phrases=phrases)
+    version, note = len(table.versions()), table.note()
     is_new = F.lit(True)
-    if merged_through is not None:
-        is_new = F.col("loaded_at") > load_time(merged_through)
+    if note.get("merged_through") is not None and note["phrases"] == phrases:
+        is_new = F.col("loaded_at") > load_time(note["merged_through"])
 
     loads = (history.raw(key).where(is_new).select("loaded_at") for key in PANEL_SOURCES)
     newest = reduce(DataFrame.union, loads).agg(F.max("loaded_at").cast("string")).first()[0]
     if newest is not None or version == 0:
         settled = history.where(F.col("loaded_at") <= load_time(newest))
-        upsert_panel(table, settled, is_new, version, note={"merged_through": newest})
+        note = {"merged_through": newest, "phrases": phrases}
+        upsert_panel(table, settled, is_new, version, note=note)
 
     merged = table.read()
-    write_summary(project, merged)
+    publish(project, merged, "merge")
     kind = F.when(F.col("changed_in") == version, F.col("change_kind")).otherwise("unchanged")
     return merged.withColumn("change_kind", kind).drop("changed_in")
 

@@ -2,15 +2,29 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import hashlib
+import json
+import logging
+from dataclasses import asdict, dataclass, replace
+from functools import cache, partial, reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from stakeline.errors import MissingInputError
+from stakeline.home_health import ALL_FIELDS, PANEL_SOURCES
+from stakeline.operators.calendars import AGENCY_DATE
 from stakeline.operators.history import History
+from stakeline.operators.panel import PANEL_SCHEMA
 from stakeline.runtime import files
 from stakeline.runtime.scratch import new_folder
 from stakeline.sources.keyed_table import KeyedTable
+from stakeline.sources.outputs import is_complete
+from stakeline.sources.side_tables import pulled_rows
 from stakeline.sources.store import SnapshotStore
+from stakeline.sources.tables import read_snapshot_tables, read_table
+from stakeline.sources.vocabulary import BUILT_IN, Vocabulary, read_vocabulary
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -45,6 +59,14 @@ class Project:
     def summary(self) -> str:
         return f"{self.root}/panel_summary"
 
+    @property
+    def merged_panel(self) -> KeyedTable:
+        return self.table("panel", AGENCY_DATE)
+
+    def imported(self, table: str) -> str:
+        """The folder for the copy of a landed table that is not a panel source."""
+        return f"{self.root}/imported/{table}"
+
     def report(self, name: str) -> str:
         """The folder for one kind of rejected or doubtful input."""
         return f"{self.root}/reports/{name}"
@@ -61,10 +83,100 @@ class Project:
         """A table that is kept current by upserts."""
         return KeyedTable(self.spark, f"{self.root}/tables/{name}", keys)
 
+    def vocabulary(self) -> Vocabulary:
+        """The vocabulary that was saved last, else the built-in one."""
+        saved = self._vocabulary_files()
+        return read_vocabulary(self.spark, saved[-1]) if saved else BUILT_IN
+
+    def save_vocabulary(self, vocabulary: Vocabulary) -> None:
+        """Make a vocabulary that of all later jobs and queries. Earlier ones stay on record."""
+        if _digest(asdict(vocabulary)) != _digest(asdict(self.vocabulary())):
+            path = f"{self.root}/vocabulary/{len(self._vocabulary_files()):06d}.json"
+            files.write_marker(self.spark, path, asdict(vocabulary))
+
+    def basis(self) -> str:
+        """A digest of all that a build from the store depends on."""
+        snapshots = [s for s in self.store.snapshots() if s.source_key in PANEL_SOURCES]
+        return _digest([asdict(self.vocabulary()), [(s.key, s.origin) for s in snapshots]])
+
+    def mark_published(self, job: str) -> None:
+        """Record, beside a new summary, whether a ``build`` or a ``merge`` made its panel."""
+        files.write_marker(self.spark, self._publication_file, {"job": job, "basis": self.basis()})
+
+    def publication(self) -> dict | None:
+        """What :meth:`mark_published` recorded; None unless a job has finished publishing."""
+        if not files.exists(self.spark, self._publication_file):
+            return None
+        record = files.read_marker(self.spark, self._publication_file)
+        return record if record["job"] == "merge" or is_complete(self.spark, self.panel) else None
+
+    def published_panel(self) -> DataFrame:
+        """The panel that the summary describes, whether a build or a merge made it."""
+        if (publication := self.publication()) is None:
+            raise MissingInputError(f"{self.root} has no panel. Run the build stage first.")
+        if publication["job"] == "merge":
+            return self.merged_panel.read().drop("change_kind", "changed_in")
+        return self.spark.read.schema(PANEL_SCHEMA).parquet(self.panel)
+
+    def has_current_panel(self) -> bool:
+        """Whether a panel is published, and neither snapshots nor vocabulary have changed since."""
+        publication = self.publication()
+        return publication is not None and publication["basis"] == self.basis()
+
+    def history(self) -> History:
+        """The store under the project's vocabulary. Its panel is the published one if current."""
+        vocabulary = self.vocabulary()
+        stored = History.from_store(self.store, vocabulary.extend(ALL_FIELDS))
+        current = cache(lambda: self.published_panel() if self.has_current_panel() else None)
+        return replace(stored, phrases=vocabulary.financial_phrases, published=current)
+
+    def side_table(self, name: str) -> DataFrame | None:
+        """The imported and the pulled rows of a table such as ``measure_periods``, if any."""
+        found = [pulled_rows(self.store, name, self.vocabulary())]
+        if is_complete(self.spark, self.imported(name)):
+            found.append(self.spark.read.parquet(self.imported(name)))
+        found = [rows for rows in found if rows is not None]
+        return reduce(DataFrame.unionByName, found) if found else None
+
+    def warn_of_cut_snapshots(self) -> None:
+        """Log each stored snapshot that a page cap has cut short."""
+        for snapshot in self.store.snapshots():
+            if snapshot.origin.is_cut:
+                log.warning("%s of %s is cut short. Pull it without a page cap.", *snapshot.key)
+
+    def exists(self) -> bool:
+        """Whether the root holds snapshots or a published panel, as a data folder does not."""
+        return any(files.exists(self.spark, path) for path in (self.store.root, self.summary))
+
+    @property
+    def _publication_file(self) -> str:
+        return f"{self.summary}/_published.json"
+
+    def _vocabulary_files(self) -> list[str]:
+        return files.glob(self.spark, f"{self.root}/vocabulary/*.json")
+
 
 def open_history(spark: SparkSession, folder: str) -> History:
-    """The history in a folder: a project's snapshot store if it has one, else the landed tables."""
-    store = Project(spark, folder).store
-    if files.exists(spark, store.root):
-        return History.from_store(store)
-    return History.from_tables(spark, folder)
+    """The history in a folder, which is either a project or one of landed tables."""
+    project = Project(spark, folder)
+    return project.history() if project.exists() else History.from_tables(spark, folder)
+
+
+def open_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table that is not a panel source, from a project or a folder of landed tables."""
+    project = Project(spark, folder)
+    rows = project.side_table(name) if project.exists() else None
+    return read_table(spark, folder, name) if rows is None else rows
+
+
+def open_snapshot_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Each panel source with all its published columns, from a project or from landed tables."""
+    store, tables = Project(spark, folder).store, {}
+    for key in PANEL_SOURCES:
+        if scans := store.read(store.snapshots(key)):
+            tables[key] = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
+    return tables or read_snapshot_tables(spark, folder)
+
+
+def _digest(value: object) -> str:
+    return hashlib.sha256(json.dumps(value, sort_keys=True, default=str).encode()).hexdigest()

@@ -16,7 +16,7 @@ from stakeline.plans import build, status
 from stakeline.plans.backfill import import_snapshot_tables
 from stakeline.plans.discover import discover
 from stakeline.plans.merge import merge_new_loads
-from stakeline.plans.project import Project
+from stakeline.plans.project import Project, open_history
 from stakeline.plans.pull import pull
 from stakeline.plans.quarantine import quarantine_quality_rows
 from stakeline.plans.refresh import refresh
@@ -98,7 +98,7 @@ def build_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_panel_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the panel and its summary without the build's checks for absent sources."""
-    built = History.from_tables(spark, data_dir).panel()
+    built = open_history(spark, data_dir).panel(ordered=True)
     return build.write_panel_outputs(Project.in_scratch(spark), built)
 
 
@@ -135,14 +135,12 @@ def run_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven sanity figures that are published with the panel."""
-    project = Project.in_scratch(spark)
-    build.write_panel_outputs(project, History.from_tables(spark, data_dir).panel())
-    return build.read_summary(project)
+    return build.read_summary(_with_current_panel(spark, data_dir))
 
 
 def filter_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the published panel on which an agency gained a financial owner."""
-    return panel.filter_transitions(write_panel_outputs(spark, data_dir))
+    return panel.filter_transitions(_with_current_panel(spark, data_dir).published_panel())
 
 
 def merge_panel_increment(
@@ -161,6 +159,15 @@ def validate_quality_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_quality_rows(Project.in_scratch(spark), raw)
 
 
+def _with_current_panel(spark: SparkSession, folder: str) -> Project:
+    """The folder's own project if its panel is current, else a new one with a panel of its rows."""
+    project = Project(spark, folder)
+    if not project.has_current_panel():
+        project = Project.in_scratch(spark)
+        build.write_panel_outputs(project, open_history(spark, folder).panel(ordered=True))
+    return project
+
+
 def _discover(project: Project, data_dir: str) -> DataFrame:
     registry = read_table(project.spark, data_dir, "source_registry")
     return discover(project, registry, read_table(project.spark, data_dir, "catalog_docs"))

@@ -6,7 +6,6 @@ from stakeline.plans.build import build_from_store
 from stakeline.plans.discover import discover
 from stakeline.plans.project import Project
 from stakeline.plans.pull import pull
-from stakeline.sources.vocabulary import BUILT_IN, Vocabulary
 
 
 def refresh(
@@ -16,7 +15,7 @@ def refresh(
     pages: DataFrame,
     max_pages: int | None = None,
     strict: bool = False,
-    vocabulary: Vocabulary = BUILT_IN,
+    replace_complete: bool = False,
 ) -> DataFrame:
     """Discover ids, pull new snapshots, rebuild the panel over all history, and return it.
 
@@ -24,5 +23,5 @@ def refresh(
     snapshot that lacks a required field is rejected before it can replace a good one.
     """
     discover(project, registry, documents, strict)
-    pull(project, pages, max_pages, vocabulary.fields)
-    return build_from_store(project, vocabulary)
+    pull(project, pages, max_pages, project.vocabulary().fields, replace_complete=replace_complete)
+    return build_from_store(project)

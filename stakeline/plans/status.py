@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.home_health import PANEL_SOURCES
-from stakeline.plans.build import is_built
 from stakeline.plans.project import Project
 from stakeline.runtime.small_tables import small_table
 from stakeline.sources.store import SNAPSHOT, STAMPS, SnapshotStore, published_name
@@ -17,8 +16,13 @@ log = logging.getLogger(__name__)
 
 
 def status(project: Project) -> DataFrame:
-    """Log whether the panel has been built, and return the store's :func:`snapshot_inventory`."""
-    log.info("The panel %s.", "is built" if is_built(project) else "has not been built")
+    """Log the panel's state and any cut snapshot, and return the :func:`snapshot_inventory`."""
+    if publication := project.publication():
+        state = "current" if project.has_current_panel() else "out of date"
+        log.info("The panel was published by a %s and is %s.", publication["job"], state)
+    else:
+        log.info("The panel has not been built.")
+    project.warn_of_cut_snapshots()
     return snapshot_inventory(project.store)
 
 

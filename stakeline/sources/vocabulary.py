@@ -11,13 +11,13 @@ from pyspark.sql import SparkSession
 
 from stakeline.errors import MissingInputError, StakelineError
 from stakeline.functions.text import snake_case_name
-from stakeline.home_health import FINANCIAL_PHRASES, PANEL_FIELDS, Field
+from stakeline.home_health import ALL_FIELDS, FINANCIAL_PHRASES, PANEL_FIELDS, SIDE_FIELDS, Field
 from stakeline.runtime import files
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The phrases that mark a financial owner, and further headers of the panel's fields."""
+    """The phrases that mark a financial owner, and further headers of the known fields."""
 
     financial_phrases: Sequence[str] = FINANCIAL_PHRASES
     aliases: Mapping[str, Sequence[str]] = field(default_factory=dict)
@@ -26,7 +26,7 @@ class Vocabulary:
         _require_texts("financial_phrases", self.financial_phrases)
         if not isinstance(self.aliases, Mapping):
             raise ValueError("aliases must map field names to lists of headers")
-        known = {known.name for fields in PANEL_FIELDS.values() for known in fields}
+        known = {known.name for fields in (ALL_FIELDS | SIDE_FIELDS).values() for known in fields}
         for name, headers in self.aliases.items():
             if name not in known:
                 raise ValueError(f"{name!r} is not one of the fields {', '.join(sorted(known))}")
@@ -34,13 +34,17 @@ class Vocabulary:
 
     @property
     def fields(self) -> dict[str, list[Field]]:
-        """Each source's fields. Further headers rank last, so they displace no built-in one."""
+        """The fields that the panel reads from each of its sources."""
+        return self.extend(PANEL_FIELDS)
+
+    def extend(self, by_source: Mapping[str, Sequence[Field]]) -> dict[str, list[Field]]:
+        """Add the further headers. They rank last, so they displace no built-in one."""
 
         def extended(known: Field) -> Field:
             further = map(snake_case_name, self.aliases.get(known.name, ()))
             return replace(known, aliases=(*known.aliases, *further))
 
-        return {source: list(map(extended, fields)) for source, fields in PANEL_FIELDS.items()}
+        return {source: list(map(extended, fields)) for source, fields in by_source.items()}
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> Vocabulary:

@@ -30,6 +30,7 @@ class TransitionAlerts(StreamingJob):
 
     name = "transition_alerts"
     inputs = tuple(SNAPSHOT_TABLES.values())
+    flags_owners = True
 
     def __init__(self, project: Project):
         super().__init__(project)
@@ -60,7 +61,7 @@ class TransitionAlerts(StreamingJob):
             )
             for key, fields in PANEL_FIELDS.items()
         }
-        return History(by_source.get)
+        return History(by_source.get, self.vocabulary.financial_phrases)
 
 
 def _with_previous_date(levels: DataFrame) -> DataFrame:

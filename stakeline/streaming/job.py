@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stakeline.errors import MissingInputError, StakelineError
-from stakeline.home_health import PANEL_FIELDS
 from stakeline.operators.headers import select_by_alias
 from stakeline.plans.project import Project
 from stakeline.runtime import files
@@ -28,14 +27,17 @@ class StreamingJob(ABC):
     """Keeps tables of a project current from the Parquet files that land in its inbox.
 
     ``inputs`` names the landed tables that the job reads, and ``arrival`` their time of arrival.
+    A job that ``flags_owners`` must keep to the financial phrases that it was first started with.
     """
 
     name: ClassVar[str]
     inputs: ClassVar[tuple[str, ...]]
     arrival: ClassVar[str] = "loaded_at"
+    flags_owners: ClassVar[bool] = False
 
     def __init__(self, project: Project):
         self.project = project
+        self.vocabulary = project.vocabulary()
         self._tables: list[KeyedTable] = []
 
     @abstractmethod
@@ -58,6 +60,8 @@ class StreamingJob(ABC):
                 f"The tables of {self.name} exist but its progress in {progress} is gone, so new "
                 "batches would be mistaken for old ones. Restore it, or start a new project."
             )
+        if self.flags_owners:
+            self._keep_to_first_phrases(f"{progress}-phrases.json")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.stream()
@@ -84,8 +88,18 @@ class StreamingJob(ABC):
         """The rows of panel sources as one stream, bound to fields and marked by ``source_key``."""
 
         def bound(key: str) -> DataFrame:
-            rows = select_by_alias(self.landed(SNAPSHOT_TABLES[key]), PANEL_FIELDS[key])
+            rows = select_by_alias(self.landed(SNAPSHOT_TABLES[key]), self.vocabulary.fields[key])
             return rows.withColumn("source_key", F.lit(key))
 
         streams = map(bound, source_keys)
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
+
+    def _keep_to_first_phrases(self, record: str) -> None:
+        spark, used = self.project.spark, {"phrases": sorted(self.vocabulary.financial_phrases)}
+        if not files.exists(spark, record):
+            files.write_marker(spark, record, used)
+        elif files.read_marker(spark, record) != used:
+            raise StakelineError(
+                f"{self.name} has flagged owners by the phrases in {record}, and the project now "
+                "has others. Save those again, or start a new project."
+            )

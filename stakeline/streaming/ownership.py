@@ -8,7 +8,6 @@ from stakeline.home_health import OWNERS
 from stakeline.operators import linkage
 from stakeline.operators.calendars import AGENCY_DATE, list_dates
 from stakeline.operators.conform import conform_owners
-from stakeline.operators.history import History
 from stakeline.operators.linkage import ROSTER
 from stakeline.plans.project import Project
 from stakeline.runtime.scratch import materialize, temporary_tables
@@ -26,11 +25,12 @@ class OwnershipFeatures(StreamingJob):
 
     name = "ownership_features"
     inputs = ("owner_snapshots",)
+    flags_owners = True
 
     def __init__(self, project: Project, enrollments: DataFrame | None = None):
         super().__init__(project)
         if enrollments is None:
-            enrollments = History.from_store(project.store).enrollments()
+            enrollments = project.history().enrollments()
         self.enrollments = enrollments
         self.bridge_dates = list_dates(enrollments)
         self.owners = self.own_table("owner_totals", [*ROSTER, "owner_id"])

@@ -112,6 +112,14 @@ def test_widely_shared_enrollments_give_the_measures_of_the_plain_join(history,
     assert rows_of(measured) == rows_of(linkage.ownership_rollup(shared.bridged(as_of), keys))
 
 
+@pytest.mark.parametrize("as_of", [False, True])
+def test_enrollments_without_a_date_link_every_roster(release, as_of):
+    owners = release(HEADERS[OWNERS], [(JAN, "E1", "A", PERSON, ""), (APR, "E1", "B", FIRM, "")])
+    enrollments = release(HEADERS[ENROLLMENTS], [(None, "E1", "1")]).drop("snapshot_date")
+    ownership = History.from_frames({OWNERS: [owners], ENROLLMENTS: [enrollments]}).ownership(as_of)
+    assert rows_of(ownership, "snapshot_date", "any_financial_owner") == [(JAN, False), (APR, True)]
+
+
 def test_changes_step_over_absent_dates_but_not_over_suppressed_ratings(history):
     ratings = [(JAN, "1", "4"), (APR, "1", "*"), (JUL, "1", "3"), (JAN, "2", "4"), (OCT, "2", "3")]
     panel = order_panel(history(ratings).panel().repartition(3))

@@ -66,6 +66,14 @@ def test_the_status_panel_has_the_panels_rows_without_reading_owner_ids(spark, m
     assert not re.search("associate_id_owner|percentage_ownership", explained(status))
 
 
+def test_the_published_order_takes_no_shuffle_of_its_own(spark, sample, explained, settings):
+    settings(NO_BROADCASTS)
+    history = History.from_tables(spark, sample)
+    plain, ordered = history.panel(), history.panel(ordered=True)
+    assert explained(ordered).count(") Exchange") == explained(plain).count(") Exchange")
+    assert ordered.collect() == plain.orderBy("ccn", "snapshot_date").collect()
+
+
 def test_a_table_with_few_changes_is_read_without_a_shuffle(spark, project, explained):
     table = project.table("numbers", ["id"])
     table.upsert(spark.range(1000).withColumn("value", F.lit(0)), 0)

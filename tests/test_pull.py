@@ -1,6 +1,7 @@
 """Decoding pages and storing snapshots. All bodies, the broken ones too, are made up."""
 
 import json
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,10 +16,13 @@ from stakeline.home_health import PANEL_FIELDS, QUALITY
 from stakeline.operators import paging
 from stakeline.operators.history import History
 from stakeline.plans.backfill import import_snapshot_files
-from stakeline.plans.pull import pull
+from stakeline.plans.build import build_from_store
+from stakeline.plans.pull import plan_pull, pull
+from stakeline.plans.status import status
 from stakeline.runtime import files
 from stakeline.runtime.small_tables import small_table
-from stakeline.sources.pages import decode_pages
+from stakeline.sources.catalogs import scan_catalogs
+from stakeline.sources.pages import count_records, decode_pages
 from stakeline.sources.tables import SCHEMAS, read_table
 from stakeline.sql_definitions import sql_for
 
@@ -76,6 +80,28 @@ def test_values_keep_their_text_and_a_repeated_field_its_last_value(pages):
     }
 
 
+def test_every_number_keeps_its_published_digits(pages):
+    numbers = ["1234567.123456789012345", "33.333333333333333333", "4.50", "1e3", "-0", "-1.0E+2"]
+    values = [*numbers, f"[{','.join(numbers)}]"]
+    record = ", ".join(f'"{place}": {value}' for place, value in enumerate(values))
+    fields = paging.scan_pages(pages((JAN, 0, f'{{"results": [{{{record}, "t": "[1.50,"}}]}}')))
+    assert [value for _, value in rows_of(fields, "raw_header", "raw_value")] == [*values, "[1.50,"]
+
+
+def test_a_body_that_closes_more_brackets_than_it_opened_is_unreadable(spark, pages):
+    landed = pages((JAN, 0, '{"results":[{"a":"1"}]}],"x":[1'), (JAN, 2, '{}],"found":[{}'))
+    for parse in (decode_pages, count_records):
+        assert rows_of(parse(landed), "record_count") == [(None,), (None,)]
+    documents = [(1, "pdc", JAN, '[{"title":"a"}]],"x":[1')]
+    assert scan_catalogs(small_table(spark, documents, SCHEMAS["catalog_docs"])).isEmpty()
+
+
+def test_decoded_records_cross_no_exchange(spark, sample, capsys):
+    paging.scan_pages(read_table(spark, sample, "api_pages")).explain("formatted")
+    exchanges = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert len(exchanges) == 1 and "records#" not in exchanges[0]
+
+
 def test_a_page_of_megabytes_is_decoded_whole(pages):
     records = [{"note": 'say "hi": ' * 20, "id": 1e9 + n + 0.5} for n in range(10_000)]
     body = results({"long": "\\" * 500_000}, *[{"n": 1}] * 50_000, *records)
@@ -108,6 +134,35 @@ def test_a_full_pull_replaces_a_capped_one(resolved, pages, caplog):
     assert "may be cut off" in caplog.text
 
 
+def test_a_capped_pull_replaces_no_complete_snapshot_unless_told_to(resolved, pages):
+    landed = pages((JAN, 0, rated(1, 2)), (JAN, 2, rated(3)), (APR, 0, rated(4)), (APR, 2, rated()))
+    pull(resolved, landed)
+    before = files_of(resolved)
+    manifest = pull(resolved, landed, max_pages=1)
+    assert rows_of(manifest, "snapshot_date", "status") == [(JAN, "kept"), (APR, "written")]
+    assert files_of(resolved) == before
+    pull(resolved, landed, max_pages=1, replace_complete=True)
+    assert stored_keys(resolved) == [(JAN, 1), (JAN, 2), (APR, 4)]
+    assert [snapshot.origin.is_cut for snapshot in resolved.store.snapshots()] == [True, False]
+
+
+def test_pull_build_and_status_warn_of_a_cut_snapshot(resolved, pages, caplog):
+    landed = pages((JAN, 0, rated(1, 2)), (JAN, 2, rated(3)))
+    for job in (lambda project: pull(project, landed, max_pages=1), build_from_store, status):
+        caplog.clear()
+        job(resolved)
+        assert f"{QUALITY} of {JAN} is cut short" in caplog.text
+
+
+def test_only_new_pages_within_the_cap_are_decoded(resolved, pages):
+    january = [(JAN, 0, rated(1, 2)), (JAN, 2, rated(3))]
+    assert plan_pull(resolved, pages(*january), max_pages=1).records.count() == 2
+    first = rows_of(pull(resolved, pages(*january)))
+    assert plan_pull(resolved, pages(*january)).records.isEmpty()
+    assert rows_of(pull(resolved, pages(*january))) == first
+    assert plan_pull(resolved, pages(*january, (APR, 0, rated(4)))).records.count() == 1
+
+
 def test_a_second_pull_replaces_its_own_date_and_touches_no_other(resolved, pages):
     pull(resolved, pages((JAN, 0, rated(1)), (APR, 0, rated(2))))
     january = files_of(resolved, JAN)
