@@ -142,7 +142,7 @@ def encode_in_chunks(
     draft = Ragged.from_bytes(packed, np.int32).take(codes).values
 
     ids = _repair_joins(texts, np.setdiff1d(chunks.offsets, texts.offsets), draft, encoder)
-    return Ragged(ids, np.searchsorted(offsets_of(encoder.tokens.lengths()[ids]), texts.offsets))
+    return encoder.split_like(texts, ids)
 
 
 def _repair_joins(

@@ -6,9 +6,8 @@ different word is given to it only once and the ids are put together from the an
 
 import json
 import os
-from array import array
 from functools import lru_cache
-from itertools import islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,14 +15,13 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from stakeline.errors import SizeBoundError, StakelineError
-from stakeline.llm.ragged import Ragged, offsets_of
+from stakeline.llm.ragged import Ragged, offsets_of, starts_run
+from stakeline.llm.word_cache import WordCache
 from stakeline.llm.words import BLANK_BYTES, byte_table, classify
 
 MAX_DEFINITION_BYTES = 64 << 20
 
-_MAX_REMEMBERED_WORDS = 800_000
-_MAX_REMEMBERED_WORD_BYTES = 32
-_TEXTS_PER_CALL = 4096
+_BYTES_PER_CALL = 4096
 _CLOSING_MARKS = b".,;:!?"
 _BLANK, _CLOSING, _ALPHANUMERIC, _OTHER = range(4)
 # The lead byte and length in UTF-8 of all white space beyond ASCII, and of some other characters.
@@ -40,11 +38,11 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words: dict[bytes, bytes] = {}
 
         added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
         spellings = _spellings(settings["model"]["vocab"]) | added
         self.tokens = Ragged.from_bytes([spellings.get(i, b"") for i in range(max(spellings) + 1)])
+        self._cache = WordCache(len(self.tokens) - 1)
         closing = bytes(set(_CLOSING_MARKS).difference(*added.values()))
         alphanumeric = bytes(byte for byte in range(128) if chr(byte).isalnum())
         self._kinds = byte_table(
@@ -69,12 +67,16 @@ class Encoder:
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each text, which must be valid UTF-8."""
         if not self._splits_words:
-            return Ragged.from_bytes(self._ask_library(texts.to_bytes()), np.int32)
+            return self.split_like(texts, self._ask_library(texts))
         edges = np.flatnonzero(self.is_word_edge(texts))
         words, codes = Ragged(texts.values, edges).distinct()
-        ids = Ragged.from_bytes(self._encode_words(words.to_bytes()), np.int32).take(codes)
+        ids = self._cache.encode(words, self._encode_words).take(codes)
         return Ragged(ids.values, ids.offsets[np.searchsorted(edges, texts.offsets)])
 
+    def split_like(self, texts: Ragged, ids: np.ndarray) -> Ragged:
+        """Cut the ids of all texts, laid end to end, into a row for each."""
+        return Ragged(ids, np.searchsorted(offsets_of(self.tokens.lengths()[ids]), texts.offsets))
+
     def decode(self, ids: Ragged) -> list[str]:
         """The text of each row. Unknown ids are skipped, and broken characters become U+FFFD."""
         is_known = (ids.values >= 0) & (ids.values < len(self.tokens))
@@ -82,26 +84,19 @@ class Encoder:
         texts = Ragged(pieces.values, pieces.offsets[offsets_of(is_known)[ids.offsets]])
         return [text.decode(errors="replace") for text in texts.to_bytes()]
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        if len(self._words) > _MAX_REMEMBERED_WORDS:
-            # Frequent words are met early, so the older half is the one worth keeping.
-            self._words = dict(islice(self._words.items(), _MAX_REMEMBERED_WORDS // 2))
-        encoded = list(map(self._words.get, words))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        answers = self._ask_library([words[place] for place in unknown])
-        for place, ids in zip(unknown, answers, strict=True):
-            encoded[place] = ids
-            if len(words[place]) <= _MAX_REMEMBERED_WORD_BYTES:
-                self._words[words[place]] = ids
-        return encoded
-
-    def _ask_library(self, texts: list[bytes]) -> list[bytes]:
-        encoded = []
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            batch = [text.decode() for text in texts[first : first + _TEXTS_PER_CALL]]
-            answers = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            encoded += [array("i", answer.ids).tobytes() for answer in answers]
-        return encoded
+    def _encode_words(self, words: Ragged) -> Ragged:
+        """Words share a call to the library wherever it would split them apart again."""
+        is_edge = self.is_word_edge(Ragged(words.values, words.offsets[[0, -1]]))[words.offsets]
+        opens_call = ~is_edge | starts_run(words.offsets // _BYTES_PER_CALL)
+        calls = Ragged(words.values, np.union1d(words.offsets[opens_call], len(words.values)))
+        return self.split_like(words, self._ask_library(calls))
+
+    def _ask_library(self, texts: Ragged) -> np.ndarray:
+        def ids_of(text: bytes) -> list[int]:
+            (answer,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+            return answer.ids
+
+        return np.fromiter(chain.from_iterable(map(ids_of, texts.to_bytes())), np.int32)
 
 
 class SharedEncoder:

@@ -22,6 +22,7 @@ from stakeline.llm.encoder import Encoder, SharedEncoder
 from stakeline.llm.perfect_hash import PerfectHash
 from stakeline.llm.ragged import Ragged
 from stakeline.llm.token_store import TokenStore, write_token_store
+from stakeline.llm.word_cache import WordCache
 from stakeline.runtime.small_tables import small_table
 
 TRICKY = [*" \n\t\r'.!,<|1\u00a0\u0085\u2003\u3000\x1cé漢🙂", "the", "'s", "ll", "  ", "<|endoftext|>"]
@@ -47,6 +48,24 @@ def test_chunks_and_words_give_the_ids_of_the_whole_text(texts, chunk_bytes):
     assert encoder().decode(ids) == texts
 
 
+def test_a_crowded_cache_never_confuses_words_and_spares_repeated_work():
+    asked = []
+
+    def spell(words: Ragged) -> Ragged:
+        asked.extend(words.to_bytes())
+        ids = [np.array([len(word), *word[::-2]], np.int32).tobytes() for word in words.to_bytes()]
+        return Ragged.from_bytes(ids, np.int32)
+
+    cache, random_ = WordCache(largest_id=255, slot_bits=3), random.Random(0)
+    known = ["a" * size + end for size in range(30) for end in ("b", "\0", "b\0")]
+    for _ in range(300):
+        words = as_texts(random_.sample(known, 5))
+        assert cache.encode(words, spell).to_bytes() == spell(words).to_bytes()
+    for _ in range(2):
+        cache.encode(as_texts(["new"]), spell)
+    assert asked.count(b"new") == 1
+
+
 def test_seams_widen_until_they_agree_where_merges_cross_words():
     merges = [("a", "Ġ"), ("aĠ", "aĠ"), ("Ġ", "b"), ("b", "a"), ("Ġb", "Ġb"), ("ĠbĠb", "ĠbĠb")]
     tokens = ["a", "b", "Ġ", *map("".join, merges)]
