@@ -47,23 +47,43 @@ class LabelModel:
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) -> LabelModel:
     """Fit to rows of votes that occur ``counts`` times, until the penalized likelihood stalls.
 
-    ``known`` is a row's true label, or NaN. No label needs to be known.
+    ``known`` is a row's true label, or NaN. No label needs to be known. A dependency can sustain
+    itself by explaining what the label would, so the weakest is dropped while that fits better.
     """
-    is_hidden = np.isnan(known)
-    belief = np.where(is_hidden, 1 - 0.99 * 0.6 ** votes.sum(axis=1), known)
-    best = -np.inf
+    is_banned = np.zeros((votes.shape[1],) * 2, bool)
+    model, fit = _climb(votes, counts, known, 1 - 0.99 * 0.6 ** votes.sum(axis=1), is_banned)
+    while len(children := np.flatnonzero(model.parents >= 0)):
+        child = children[np.abs(model.correlations[children, model.parents[children]]).argmin()]
+        is_banned[child, model.parents[child]] = is_banned[model.parents[child], child] = True
+        simpler, simpler_fit = _climb(votes, counts, known, model.posterior(votes), is_banned)
+        if simpler_fit <= fit:
+            break
+        model, fit = simpler, simpler_fit
+    return model
+
+
+def _climb(
+    votes: np.ndarray,
+    counts: np.ndarray,
+    known: np.ndarray,
+    belief: np.ndarray,
+    is_banned: np.ndarray,
+) -> tuple[LabelModel, float]:
+    """Expectation maximization from a first belief in label 1. Returns the model and its fit."""
+    is_hidden, best = np.isnan(known), -np.inf
     while True:
-        model = _maximize(votes, counts * np.array([1 - belief, belief]))
+        belief = np.where(is_hidden, belief, known)
+        model = _maximize(votes, counts * np.array([1 - belief, belief]), is_banned)
         against, in_favour = model.log_joint(votes)
         if_known = np.where(known == 1, in_favour, against)
         fit = counts @ np.where(is_hidden, np.logaddexp(against, in_favour), if_known)
         fit -= _edge_cost(counts.sum()) * np.count_nonzero(model.parents >= 0)
         if fit - best <= _LIKELIHOOD_TOLERANCE * counts.sum():
-            return model
-        best, belief = fit, np.where(is_hidden, sigmoid(in_favour - against), known)
+            return model, fit
+        best, belief = fit, sigmoid(in_favour - against)
 
 
-def _maximize(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
+def _maximize(votes: np.ndarray, weights: np.ndarray, is_banned: np.ndarray) -> LabelModel:
     """The best model if ``weights`` say how many of each row have label 0 and label 1."""
     voters = np.arange(votes.shape[1])
     outcomes = np.stack([~votes, votes], axis=2).astype(float)
@@ -73,7 +93,7 @@ def _maximize(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     expected = np.einsum("lia,ljb,l->lijab", singles, singles, 1 / (sizes + 1e-12))
 
     information = (pairs * np.log((pairs + 1e-12) / (expected + 1e-12))).sum(axis=(0, 3, 4))
-    parents = _heaviest_forest(information - _edge_cost(sizes.sum()))
+    parents = _heaviest_forest(np.where(is_banned, 0, information - _edge_cost(sizes.sum())))
     without_parent = np.stack([singles, np.zeros_like(singles)], axis=2)
     tallies = np.where((parents >= 0)[:, None, None], pairs[:, parents, voters], without_parent)
     overall = (singles[..., 1] + _PRIOR_FIRING[:, None]) / (sizes[:, None] + 1)

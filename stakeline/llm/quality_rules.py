@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from stakeline.llm.frames import with_derived
 from stakeline.llm.ragged import Ragged
@@ -116,9 +115,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch], bucket_bits: int) -> Iterat
 
 def _ngram_buckets(texts: Ragged, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The text and the bucket of every unigram and bigram. Punctuation counts as tokens."""
-    tokens, vocabulary = split_letters(texts, keep_marks=True)
-    owners = tokens.owners()
-    unigrams = np.fromiter(map(xxh3_64_intdigest, vocabulary.to_bytes()), np.uint64)[tokens.values]
+    tokens = split_letters(texts, keep_marks=True)
+    owners, unigrams = tokens.codes.owners(), tokens.hashes()
     is_pair = owners[:-1] == owners[1:]
     bigrams = (unigrams[:-1] * _GOLDEN_RATIO + unigrams[1:])[is_pair]
     buckets = np.concatenate([unigrams, bigrams]) >> np.uint64(64 - bucket_bits)

@@ -9,6 +9,7 @@
 The corpus is read whole to count votes and to score. Neither pass shuffles any text.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -23,22 +24,30 @@ from stakeline.llm.frames import sparing_disk
 from stakeline.llm.label_model import LabelModel, fit_label_model
 from stakeline.llm.ragged import Ragged
 from stakeline.llm.tasks import Columns, map_partitions, per_text, text_slices, utf8
-from stakeline.llm.training import MAX_LABELLED, Design, fit_logistic, sigmoid, with_labels
+from stakeline.llm.training import (
+    MAX_LABELLED,
+    Design,
+    fit_logistic,
+    sigmoid,
+    with_labels,
+    without_near_copies,
+)
 from stakeline.llm.voters import BUILT_IN_VOTERS, LexiconVoter, Terms, Voter, cast_votes
-from stakeline.runtime.scratch import materialize, temporary_tables
+from stakeline.runtime.scratch import distill, materialize, temporary_tables
 from stakeline.runtime.small_tables import collect_bounded
 
 MAX_TRAINING_DOCS = 50_000
 MAX_MINED_TERMS = 2_000
 
-# A mined term is this many times as frequent in toxic texts as in the others, occurs in this many
-# toxic texts, and has this log-likelihood ratio against being equally frequent in both.
+# A mined term is this many times as frequent in toxic texts as in the others, and occurs in this
+# many toxic texts.
 _MIN_RATE_RATIO = 10
 _MIN_TOXIC_TEXTS = 3
-_MIN_EVIDENCE = 10
 # Each mined lexicon votes at these levels of strictness: the least number and share of words.
 _STRICTNESS = {"any": (1, 0.0), "some": (2, 0.004), "many": (3, 0.008)}
 _RIDGE = 0.3
+# A term's own feature is scaled down, so that its weight only corrects the one that all share.
+_OWN_SCALE = 0.3
 _SMOOTHING_WORDS = 100
 # Weights are summed as integers, so that the order of the tasks cannot change which terms win.
 _UNIT = 1000
@@ -67,24 +76,27 @@ def fit_toxicity(
     """Learn from the votes on all documents, and from ``labels`` (``doc_id``, ``label``) if given.
 
     At most ``max_labelled`` hand labels are used; null and conflicting ones are not. The classifier
-    is trained on a hash sample of at most ``max_training_docs`` documents, and has the lexicons'
-    terms and the ``max_terms`` most telling others as its vocabulary.
+    is trained on at most ``max_training_docs`` documents, drawn by hash from the labelled and the
+    others, without near copies. Its vocabulary is the lexicons' terms and the ``max_terms`` most
+    telling others. Without any documents, every score will be 0.5.
     """
     with temporary_tables(), sparing_disk(docs.sparkSession):
         given = {term for voter in voters for term in getattr(voter, "terms", ())}
         if labels is None:
-            texts = docs.select("text", F.lit(None).cast("int").alias("label"))
+            texts = docs.select("doc_id", "text", F.lit(None).cast("int").alias("label"))
         else:
             texts = with_labels(docs, labels, max_labelled)
-            voters = (*voters, *_mined_voters(texts.where(F.isnotnull("label")), max_terms))
-        label_model, size = _fit_to_votes(texts, voters)
+        draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(docs.count(), 1)))
+        drawn = texts.where(F.isnotnull("label") | (draw < max_training_docs))
+        sample = distill(lambda: without_near_copies(drawn), "sample")
+        voters = (*voters, *_mined_voters(sample.where(F.isnotnull("label")), max_terms))
+        label_model = _fit_to_votes(texts, voters)
 
         def posterior(texts: Ragged) -> np.ndarray:
             return label_model.posterior(cast_votes(voters, texts))
 
-        drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(max(size, 1))) < max_training_docs)
         belief = per_text(posterior, "double", utf8(repaired=True))
-        examples = materialize(drawn.withColumn("label", F.coalesce("label", belief)), "examples")
+        examples = materialize(sample.withColumn("label", F.coalesce("label", belief)), "examples")
         terms = tuple(sorted(given.union(_telling_terms(examples, max_terms))))
         intercept, weights = _fit_classifier(examples, terms, max_training_docs)
     return ToxicityModel(tuple(voters), label_model, terms, intercept, weights)
@@ -117,9 +129,7 @@ def _mined_voters(labelled: DataFrame, max_terms: int) -> list[Voter]:
     ]
 
 
-def _fit_to_votes(texts: DataFrame, voters: Sequence[Voter]) -> tuple[LabelModel, int]:
-    """The label model of all texts, and their number."""
-
+def _fit_to_votes(texts: DataFrame, voters: Sequence[Voter]) -> LabelModel:
     def ballots(texts: Ragged) -> pa.Array:
         return pa.array([votes.tobytes() for votes in cast_votes(voters, texts)])
 
@@ -129,12 +139,14 @@ def _fit_to_votes(texts: DataFrame, voters: Sequence[Voter]) -> tuple[LabelModel
     votes = np.array([list(row.votes) for row in patterns], bool)
     counts = np.array([row["count"] for row in patterns], float)
     known = np.array([row.label for row in patterns], float)
-    model = fit_label_model(votes.reshape(len(patterns), len(voters)), counts, known)
-    return model, int(counts.sum())
+    return fit_label_model(votes.reshape(len(patterns), len(voters)), counts, known)
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms that are clearly more frequent in texts whose ``label`` is near 1."""
+    """The terms that are more frequent in texts whose ``label`` is near 1 than chance explains.
+
+    The more terms are tested, the greater a likelihood ratio one of them reaches by chance.
+    """
     texts = examples.select(utf8(repaired=True).alias("text"), F.col("label").cast("double"))
     tallies = map_partitions(texts, _tally_terms, "term string, toxic long, clean long, texts long")
     sums = [(F.sum(name) / _UNIT).alias(name) for name in ("toxic", "clean", "texts")]
@@ -149,7 +161,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     evidence = toxic * F.log(toxic / share) + clean * F.log(clean / (1 - share))
     evidence -= (toxic + clean) * F.log(toxic + clean)
     is_telling = toxic / totals.toxic >= _MIN_RATE_RATIO * clean / totals.clean
-    telling = frequent.where(is_telling & (evidence >= _MIN_EVIDENCE))
+    telling = frequent.where(is_telling & (evidence >= math.log(frequent.count())))
     return [row.term for row in telling.orderBy(evidence.desc(), "term").take(max_terms)]
 
 
@@ -186,7 +198,6 @@ def _fit_classifier(
     table = (
         examples.select(F.xxhash64("text", "label").alias("draw"), "label", features.alias("x"))
         .select("draw", "label", "x.*")
-        .distinct()
         .orderBy("draw")
         .limit(max_rows)
         .toArrow()
@@ -218,9 +229,10 @@ def _features(texts: Ragged, terms: Sequence[str]) -> Design:
     cells, uses = np.unique(found.owners[words] * len(terms) + matches, return_counts=True)
     rows, columns = np.divmod(cells, len(terms))
     marked, hits = np.unique(found.owners[np.unique(words)], return_counts=True)
+    own = _OWN_SCALE * np.log1p(uses * per_hundred[rows])
     return Design(
         np.concatenate([rows, marked, marked]),
         np.concatenate([columns, np.repeat([len(terms), len(terms) + 1], len(marked))]),
-        np.log1p(np.concatenate([uses * per_hundred[rows], hits * per_hundred[marked], hits])),
+        np.concatenate([own, np.log1p(hits * per_hundred[marked]), np.log1p(hits)]),
         (len(texts), len(terms) + 2),
     )

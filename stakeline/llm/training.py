@@ -3,20 +3,28 @@
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakeline.llm.ragged import Ragged, starts_run
+from stakeline.llm.tasks import per_text, utf8
+from stakeline.llm.words import split_letters
 from stakeline.runtime.scratch import materialize
+from stakeline.runtime.skew import keep_first
 
 MAX_LABELLED = 30_000
 
 _GRADIENT_TOLERANCE = 1e-3
 # A weak prior that keeps the intercept finite when all examples have the same label.
 _INTERCEPT_RIDGE = 0.01
+_SHINGLE_WORDS = 5
+_MIN_HASHES = 6
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 def with_labels(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
-    """Every document's ``text``, and a ``label`` of 0 or 1 for at most ``max_labelled`` ids.
+    """Every ``doc_id`` and ``text``, and a ``label`` of 0 or 1 for at most ``max_labelled`` ids.
 
     The ids are drawn by hash from ``labels`` (``doc_id``, ``label``). An id that is null, or whose
     labels are null or disagree, gets none. The bound allows a broadcast, so no text is shuffled.
@@ -33,7 +41,41 @@ def with_labels(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABE
         .select("doc_id", "label")
     )
     drawn = F.broadcast(materialize(drawn, "labels"))
-    return docs.select("doc_id", "text").join(drawn, "doc_id", "left").select("text", "label")
+    return docs.select("doc_id", "text").join(drawn, "doc_id", "left")
+
+
+def without_near_copies(sample: DataFrame) -> DataFrame:
+    """Thin a training sample to about one ``text`` and ``label`` of each family of near copies.
+
+    A family would otherwise pass its ordinary words off as evidence for its label. A text stays if
+    it comes first among all that share any of its min-hashes, and labelled texts come first.
+    """
+    stored = sample.select("text", "label", F.monotonically_increasing_id().alias("row"))
+    stored = materialize(stored, "sample")
+    hashed = stored.withColumn("hashes", per_text(_min_hashes, "array<long>", utf8()))
+    order = [F.isnull("label"), F.xxhash64("text", "label"), "row"]
+    entries = hashed.select("row", F.struct(*order).alias("order"), F.posexplode("hashes"))
+    wins = keep_first(entries, ["pos", "col"], ["order"]).groupBy("row").count()
+    firsts = materialize(wins.where(F.col("count") == _MIN_HASHES).select("row"), "first-copies")
+    return stored.join(firsts, "row", "left_semi").drop("row")
+
+
+def _min_hashes(texts: Ragged) -> pa.Array:
+    """The least shingle of each text under several hashes. A short text is a single shingle."""
+    tokens = split_letters(texts)
+    owners, words = tokens.codes.owners(), tokens.hashes()
+    remaining = tokens.codes.offsets[owners + 1] - np.arange(len(words))
+    shingles = np.zeros_like(words)
+    for place in range(_SHINGLE_WORDS):
+        shingles = shingles * _GOLDEN_RATIO + np.roll(words, -place) * (remaining > place)
+    is_shingle = (remaining >= _SHINGLE_WORDS) | starts_run(owners)
+    owners, shingles = owners[is_shingle], shingles[is_shingle]
+    heads = np.flatnonzero(starts_run(owners))
+    least = np.zeros((len(texts), _MIN_HASHES), np.int64)
+    for number in range(_MIN_HASHES):
+        shingles = (shingles ^ shingles >> np.uint64(32)) * _GOLDEN_RATIO
+        least[owners[heads], number] = np.minimum.reduceat(shingles.view(np.int64), heads)
+    return Ragged(least.ravel(), _MIN_HASHES * np.arange(len(texts) + 1)).to_lists()
 
 
 class Design(NamedTuple):

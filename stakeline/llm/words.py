@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
 from stakeline.llm.ragged import Ragged, starts_run
 
@@ -19,6 +20,11 @@ class Tokens(NamedTuple):
     codes: Ragged
     vocabulary: Ragged
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each token's spelling, which is the same in any slice."""
+        spellings = self.vocabulary.to_bytes()
+        return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)[self.codes.values]
+
 
 def byte_table(default: int, classes: dict[bytes, int]) -> bytes:
     """A table for :func:`classify` that gives the listed bytes their class."""

@@ -72,3 +72,18 @@ def test_labels_teach_a_new_language_and_held_out_ones_are_never_read(spark, tmp
     scored = scores(flip=0)
     assert [row.predicted for row in scored] == truth
     assert scores(flip=1) == scored
+
+
+def test_near_copies_of_a_toxic_text_do_not_taint_its_ordinary_words(spark):
+    random_ = random.Random(2)
+    harmless = [f"plant{number}" for number in range(10)]
+    original = f"{insulting(random_, ['idiot'])} {' '.join(harmless)}"
+    toxic = [f"{original} {prose(random_, 3)}" for _ in range(60)]
+    toxic += [insulting(random_, ["idiot", "scum"]) for _ in range(30)]
+    texts = toxic + [prose(random_, 80) for _ in range(400)]
+    labels = spark.range(len(texts)).selectExpr("id AS doc_id", f"id < {len(toxic)} AS label")
+    model = toxicity.fit_toxicity(documents(spark, list(enumerate(texts))), labels)
+    assert not set(harmless) & set(model.terms)
+    unseen = documents(spark, [(0, insulting(random_, harmless)), (1, original)])
+    (_, low), (_, high) = rows_of(toxicity.score_toxicity(unseen, model), "doc_id", "score")
+    assert low < 0.1 and high > 0.9
