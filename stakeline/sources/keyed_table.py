@@ -159,8 +159,9 @@ class KeyedTable:
             )
         # A part's oldest folder is not shuffled as long as the later ones are small.
         unchanged = lookup(oldest, later.select(*self.keys), self.keys, "left_anti")
-        rows = unchanged.unionByName(keep_first(later, self.keys, [F.desc(_VERSION)]))
-        return rows.where(~F.col(_IS_WITHDRAWN))
+        if any(len(folders) > 2 for folders in parts):
+            later = keep_first(later, self.keys, [F.desc(_VERSION)])
+        return unchanged.unionByName(later).where(~F.col(_IS_WITHDRAWN))
 
     def _scan(self, folders: Iterable[str], marker: dict) -> DataFrame:
         schema = StructType.fromJson(marker["schema"]).toNullable()
