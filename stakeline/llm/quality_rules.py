@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.llm.frames import with_derived
-from stakeline.llm.ragged import Ragged
+from stakeline.llm.ragged import GOLDEN_RATIO, Ragged
 from stakeline.llm.tasks import Columns, map_partitions, per_text, text_slices, utf8
 from stakeline.llm.text_counts import COUNTS_SCHEMA, count_all
 from stakeline.llm.words import split_letters
@@ -30,7 +30,6 @@ BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wo
 
 # The trusted multinomial starts from this many n-grams per bucket, spread like the raw corpus.
 _PRIOR_PER_BUCKET = 2
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 def mark_trusted(
@@ -118,6 +117,6 @@ def _ngram_buckets(texts: Ragged, bucket_bits: int) -> tuple[np.ndarray, np.ndar
     tokens = split_letters(texts, keep_marks=True)
     owners, unigrams = tokens.codes.owners(), tokens.hashes()
     is_pair = owners[:-1] == owners[1:]
-    bigrams = (unigrams[:-1] * _GOLDEN_RATIO + unigrams[1:])[is_pair]
+    bigrams = (unigrams[:-1] * GOLDEN_RATIO + unigrams[1:])[is_pair]
     buckets = np.concatenate([unigrams, bigrams]) >> np.uint64(64 - bucket_bits)
     return np.concatenate([owners, owners[1:][is_pair]]), buckets.view(np.int64)

@@ -8,6 +8,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+# The multiplier of Fibonacci hashing, by which neighbouring values are combined into one hash.
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 
 @dataclass(frozen=True)
 class Ragged:

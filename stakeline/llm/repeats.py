@@ -42,6 +42,7 @@ MAX_GROUP_SIZE = 5_000
 
 # The length of the anchors, as a share of the window, each time that windows are grouped.
 _ANCHOR_SHARES = (0.32, 0.8, 1.0)
+_STRETCHES_PER_BATCH = 1 << 15
 _DOCUMENT = "document struct<unnamed: boolean, id: long, digest: long>"
 _STRETCH = f"{_DOCUMENT}, start int, bytes binary, anchor long, uses int"
 _SPANS = "array<struct<start: int, end: int>>"
@@ -171,35 +172,39 @@ def _merge(spans: DataFrame) -> DataFrame:
     )
 
 
-def _list_anchors(
+def _stretches_of(
     batches: Iterator[pa.RecordBatch], length: int, anchor_bytes: int
-) -> Iterator[Columns]:
+) -> Iterator[tuple[pa.RecordBatch, Ragged, Stretches]]:
+    """Rows, their texts, and a bounded number of their stretches, however long a text is."""
     for batch in batches:
         for rows, texts in text_slices(batch["bytes"]):
             found = anchored_stretches(texts, length, anchor_bytes)
-            tags = batch["tag"][rows].take(found.text)
-            yield {"tag": tags, "anchor": found.anchor, "uses": found.uses}
+            for first in range(0, len(found.text), _STRETCHES_PER_BATCH):
+                yield batch[rows], texts, found.where(slice(first, first + _STRETCHES_PER_BATCH))
+
+
+def _list_anchors(
+    batches: Iterator[pa.RecordBatch], length: int, anchor_bytes: int
+) -> Iterator[Columns]:
+    for rows, _, found in _stretches_of(batches, length, anchor_bytes):
+        yield {"tag": rows["tag"].take(found.text), "anchor": found.anchor, "uses": found.uses}
 
 
 def _cut_shared_stretches(
     batches: Iterator[pa.RecordBatch], length: int, anchor_bytes: int
 ) -> Iterator[Columns]:
-    for batch in batches:
-        for rows, texts in text_slices(batch["bytes"]):
-            found = anchored_stretches(texts, length, anchor_bytes)
-            found = found.where(_is_listed(found.anchor, batch["shared"][rows]))
-            is_crowded = _is_listed(found.anchor, batch["crowded"][rows])
-            yield _stretch_rows(batch["document"][rows], texts, found) | {"crowded": is_crowded}
+    for rows, texts, found in _stretches_of(batches, length, anchor_bytes):
+        found = found.where(_is_listed(found.anchor, rows["shared"]))
+        is_crowded = _is_listed(found.anchor, rows["crowded"])
+        yield _stretch_rows(rows["document"], texts, found) | {"crowded": is_crowded}
 
 
 def _cut_all_stretches(
     batches: Iterator[pa.RecordBatch], length: int, anchor_bytes: int
 ) -> Iterator[Columns]:
-    for batch in batches:
-        for rows, texts in text_slices(batch["bytes"]):
-            found = anchored_stretches(texts, length, anchor_bytes)
-            pieces = _stretch_rows(batch["document"][rows], texts, found)
-            yield pieces | {"start": pieces["start"] + batch["start"][rows].to_numpy()[found.text]}
+    for rows, texts, found in _stretches_of(batches, length, anchor_bytes):
+        pieces = _stretch_rows(rows["document"], texts, found)
+        yield pieces | {"start": pieces["start"] + rows["start"].to_numpy()[found.text]}
 
 
 def _stretch_rows(documents: pa.Array, texts: Ragged, found: Stretches) -> dict:

@@ -7,6 +7,7 @@ Each task joins its cells through a Gray-order index and emits a spanning forest
 """
 
 import math
+import re
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import repeat
@@ -32,6 +33,8 @@ MAX_DISTANCE = 3
 MAX_CELL_SIZE = 100_000
 
 _HASH_SEED = 42
+_PIECE_BYTES = 1 << 18
+_BLANK = re.compile(rb"\s")
 _USUAL_CELL_SIZE = 2048
 
 
@@ -113,15 +116,29 @@ def _row_digest(docs: DataFrame) -> Column:
 
 
 def _fingerprints(texts: Ragged, shingle_words: int) -> np.ndarray:
-    majorities = np.zeros((len(texts), 64), bool)
+    margins = np.zeros((len(texts), 64), np.int64)
     for row, text in enumerate(texts.to_bytes()):
-        words = text.lower().split()
-        shifted = (words[place:] for place in range(min(shingle_words, len(words))))
-        shingles = map(b" ".join, zip(*shifted, strict=False))
-        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8")
-        bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-        majorities[row] = bits.sum(axis=0, dtype=np.uint32) > len(hashes) // 2
-    return np.packbits(majorities).view("<i8")
+        for words in _overlapping_words(text, shingle_words):
+            shifted = (words[place:] for place in range(min(shingle_words, len(words))))
+            shingles = map(b" ".join, zip(*shifted, strict=False))
+            hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8")
+            bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
+            margins[row] += 2 * bits.sum(axis=0, dtype=np.int32) - len(hashes)
+    return np.packbits(margins > 0).view("<i8")
+
+
+def _overlapping_words(text: bytes, shingle_words: int) -> Iterator[list[bytes]]:
+    """A text's lower-case words, a piece at a time, such that each shingle is in exactly one."""
+    words, start = [], 0
+    while start < len(text):
+        blank = _BLANK.search(text, start + _PIECE_BYTES)
+        end = blank.end() if blank else len(text)
+        more, start = text[start:end].lower().split(), end
+        if more and len(words) >= shingle_words:
+            yield words
+            words = words[len(words) - shingle_words + 1 :]
+        words += more
+    yield words
 
 
 def _cells(fingerprints: DataFrame, max_distance: int, max_cell_size: int) -> Iterator[DataFrame]:

@@ -9,12 +9,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from stakeline.llm.ragged import Ragged, run_heads, starts_run
+from stakeline.llm.ragged import GOLDEN_RATIO, Ragged, run_heads, starts_run
 
 _GRAM_BYTES = 8
 _WINDOWS_PER_BLOCK = 1 << 16
 _PLACE_BITS = np.uint64((1 << 24) - 1)
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Stretches(NamedTuple):
@@ -28,9 +27,9 @@ class Stretches(NamedTuple):
     uses: np.ndarray
     """At how many places of the stretch the anchor was chosen."""
 
-    def where(self, is_kept: np.ndarray) -> "Stretches":
-        """Only the marked stretches."""
-        return Stretches(*(field[is_kept] for field in self))
+    def where(self, kept: np.ndarray | slice) -> "Stretches":
+        """Only the marked stretches, or a range of them."""
+        return Stretches(*(field[kept] for field in self))
 
 
 def anchored_stretches(texts: Ragged, length: int, anchor_bytes: int) -> Stretches:
@@ -85,7 +84,7 @@ def _stretches_of_block(texts: Ragged, first: int, length: int, anchor_bytes: in
     choices = length - anchor_bytes + 1
     grams = _grams(data, min(_GRAM_BYTES, anchor_bytes))
     places = np.arange(len(data) - anchor_bytes + 1, dtype=np.uint64)
-    bids = (grams[: len(places)] * _GOLDEN_RATIO) & ~_PLACE_BITS | places
+    bids = (grams[: len(places)] * GOLDEN_RATIO) & ~_PLACE_BITS | places
     winners = _sliding_minimum(bids, choices)
 
     # A run of windows also ends where a text begins, and where windows begin to overhang its end.
@@ -126,6 +125,6 @@ def _hash_strings(grams: np.ndarray, starts: np.ndarray, size: int) -> np.ndarra
     last = max(size - _GRAM_BYTES, 0)
     hashes = np.zeros(len(starts), np.uint64)
     for offset in (*range(0, last, _GRAM_BYTES), last):
-        hashes = (hashes + grams[starts + offset]) * _GOLDEN_RATIO
+        hashes = (hashes + grams[starts + offset]) * GOLDEN_RATIO
         hashes ^= hashes >> np.uint64(29)
     return hashes.view(np.int64)

@@ -4,7 +4,7 @@ import string
 
 import numpy as np
 
-from stakeline.llm.ragged import Ragged, starts_run
+from stakeline.llm.ragged import GOLDEN_RATIO, Ragged, starts_run
 from stakeline.llm.words import BLANK_BYTES, byte_table, classify, split_words
 
 REPEAT_WINDOW_WORDS = 5
@@ -53,12 +53,13 @@ def count_all(texts: Ragged) -> dict[str, np.ndarray]:
 
 
 def _count_characters(texts: Ragged) -> dict[str, np.ndarray]:
-    width = _UNCOUNTED + 1
-    cells = np.repeat(width * np.arange(len(texts)), texts.lengths())
-    cells += classify(texts.values, _CLASSES)
-    table = np.bincount(cells, minlength=width * len(texts)).reshape(-1, width)
-    counts = {name: table[:, kind] for kind, name in enumerate(_COUNTED_CHARACTERS)}
-    return counts | {"word_chars": table[:, :_UNCOUNTED].sum(axis=1)}
+    classes = classify(texts.values, _CLASSES)
+
+    def count(kind: int) -> np.ndarray:
+        return np.diff(np.searchsorted(np.flatnonzero(classes == kind), texts.offsets))
+
+    counts = {name: count(kind) for kind, name in enumerate(_COUNTED_CHARACTERS)}
+    return counts | {"word_chars": texts.lengths() - count(_UNCOUNTED)}
 
 
 def _count_words(texts: Ragged) -> dict[str, np.ndarray]:
@@ -74,8 +75,7 @@ def _count_words(texts: Ragged) -> dict[str, np.ndarray]:
 
 
 def _is_in_repeated_window(codes: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    reach = REPEAT_WINDOW_WORDS - 1
-    starts = np.flatnonzero(owners[:-reach] == owners[reach:])
+    starts = _windows_that_hash_alike(codes, owners)
     members = [codes[starts + place] for place in range(REPEAT_WINDOW_WORDS)]
     windows = np.column_stack([owners[starts].astype(codes.dtype), *members])
     _, kinds = Ragged(windows.ravel(), windows.shape[1] * np.arange(len(starts) + 1)).distinct()
@@ -85,6 +85,18 @@ def _is_in_repeated_window(codes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return is_covered
 
 
+def _windows_that_hash_alike(codes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The first words of the few windows that are worth comparing in full."""
+    reach = REPEAT_WINDOW_WORDS - 1
+    starts = np.flatnonzero(owners[:-reach] == owners[reach:])
+    hashes = owners[starts].view(np.uint64)
+    for place in range(REPEAT_WINDOW_WORDS):
+        hashes = hashes * GOLDEN_RATIO + codes[place:][starts].view(np.uint32)
+    order = np.argsort(hashes)
+    is_head = np.append(starts_run(hashes[order]), True)
+    return starts[order[~(is_head[:-1] & is_head[1:])]]
+
+
 def _count_lines(texts: Ragged) -> dict[str, np.ndarray]:
     table = np.zeros((len(texts), 3), np.int64)
     for row, text in enumerate(texts.to_bytes()):

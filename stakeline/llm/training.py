@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakeline.llm.ragged import Ragged, starts_run
+from stakeline.llm.ragged import GOLDEN_RATIO, Ragged, starts_run
 from stakeline.llm.tasks import per_text, utf8
 from stakeline.llm.words import split_letters
 from stakeline.runtime.scratch import materialize
@@ -20,7 +20,6 @@ _GRADIENT_TOLERANCE = 1e-3
 _INTERCEPT_RIDGE = 0.01
 _SHINGLE_WORDS = 5
 _MIN_HASHES = 6
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 def with_labels(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
@@ -67,13 +66,13 @@ def _min_hashes(texts: Ragged) -> pa.Array:
     remaining = tokens.codes.offsets[owners + 1] - np.arange(len(words))
     shingles = np.zeros_like(words)
     for place in range(_SHINGLE_WORDS):
-        shingles = shingles * _GOLDEN_RATIO + np.roll(words, -place) * (remaining > place)
+        shingles = shingles * GOLDEN_RATIO + np.roll(words, -place) * (remaining > place)
     is_shingle = (remaining >= _SHINGLE_WORDS) | starts_run(owners)
     owners, shingles = owners[is_shingle], shingles[is_shingle]
     heads = np.flatnonzero(starts_run(owners))
     least = np.zeros((len(texts), _MIN_HASHES), np.int64)
     for number in range(_MIN_HASHES):
-        shingles = (shingles ^ shingles >> np.uint64(32)) * _GOLDEN_RATIO
+        shingles = (shingles ^ shingles >> np.uint64(32)) * GOLDEN_RATIO
         least[owners[heads], number] = np.minimum.reduceat(shingles.view(np.int64), heads)
     return Ragged(least.ravel(), _MIN_HASHES * np.arange(len(texts) + 1)).to_lists()
 

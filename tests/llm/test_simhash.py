@@ -4,9 +4,10 @@ from itertools import combinations
 import brute_force
 import numpy as np
 import pytest
-from made_up import documents, prose, with_clashes
+from made_up import ODD_TEXTS, documents, prose, with_clashes
 
 from stakeline.llm import gray_index, simhash
+from stakeline.llm.ragged import Ragged
 from stakeline.runtime.small_tables import small_table
 
 
@@ -69,3 +70,11 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted((row[:2] for row in kept.collect()), key=str) == [(3, None), rows[0], rows[4]]
+
+
+@pytest.mark.parametrize("piece_bytes", [0, 7, 100])
+def test_a_text_that_is_hashed_in_pieces_has_the_same_fingerprint(monkeypatch, piece_bytes):
+    monkeypatch.setattr(simhash, "_PIECE_BYTES", piece_bytes)
+    texts = [text or "" for text in ODD_TEXTS] + ["one two three" + " " * 300, "a  b" + " " * 300]
+    found = simhash._fingerprints(Ragged.from_bytes([text.encode() for text in texts]), 3)
+    assert found.view(np.uint64).tolist() == list(map(brute_force.fingerprint, texts))
