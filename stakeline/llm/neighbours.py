@@ -7,6 +7,7 @@ widen, without anything being hashed again, until the k-th best vector is within
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -21,7 +22,7 @@ from stakeline.runtime.skew import keep_first, top_rows
 PROJECTIONS = 192
 MISS_CHANCE = 0.05
 VECTORS_PER_SHARD = 8192
-QUERIES_PER_BLOCK = 1024
+QUERIES_PER_BLOCK = 8192
 
 # Half a window's width over the radius. Near this value, collisions tell distances apart best.
 _HALF_WIDTH = 1.1
@@ -29,6 +30,11 @@ _GROWTH = 1.4
 _MIN_RADIUS = 0.02
 # The first radius is a little below the median k-th distance of this many queries of a block.
 _PILOT_QUERIES = 5
+_QUERIES_AT_ONCE = 1024
+
+# The rows and scores of one query's best vectors so far.
+_Found = tuple[np.ndarray, np.ndarray]
+_NOTHING_FOUND = np.empty(0, np.int64), np.empty(0)
 
 
 def nearest_neighbours(
@@ -50,6 +56,31 @@ def nearest_neighbours(
     A row takes no part if its id is null, or if its vector is null, zero, or holds a null or
     non-finite number. Of the other rows of one id, only that with the least vector counts.
     """
+    index = partial(CollisionIndex, projections=projections, miss_chance=miss_chance, seed=seed)
+    return _search_shards(vectors, queries, k, index, vectors_per_shard, queries_per_block)
+
+
+def measure_recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int) -> float:
+    """The share of the true ``k`` best of ``queries`` that ``found`` holds; 1 if there are none.
+
+    Every vector is scored against these queries, which may be fewer than were searched for.
+    """
+    pair = ["query_id", "vec_id"]
+    true = _search_shards(vectors, queries, k, _FullScan, VECTORS_PER_SHARD, QUERIES_PER_BLOCK)
+    marked = true.join(found.select(*pair, F.lit(True).alias("is_found")), pair, "left")
+    hits, total = marked.agg(F.count("is_found"), F.count("*")).first()
+    return hits / total if total else 1.0
+
+
+def _search_shards(
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int,
+    index: Callable,
+    vectors_per_shard: int,
+    queries_per_block: int,
+) -> DataFrame:
+    """Build an ``index`` of each shard for each block of queries, and merge what they find."""
     spark = vectors.sparkSession
     ship_package(spark)
     vectors, queries = (materialize(_usable(frame), "vectors") for frame in (vectors, queries))
@@ -58,13 +89,15 @@ def nearest_neighbours(
         math.ceil(queries.count() / queries_per_block),
         math.ceil(spark.sparkContext.defaultParallelism / shards),
     )
-    index = partial(CollisionIndex, projections=projections, miss_chance=miss_chance, seed=seed)
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
+        found = [(np.empty(0, np.int64), *_NOTHING_FOUND)]
         if len(shard) and len(block):
-            found = index(*_as_arrays(shard)).search(*_as_arrays(block), k)
-        return pa.table(list(found), names=["query_id", "vec_id", "score"])
+            built, asked = index(*_as_arrays(shard)), _as_arrays(block)
+            for first in range(0, len(block), _QUERIES_AT_ONCE):
+                found.append(built.search(*(a[first : first + _QUERIES_AT_ONCE] for a in asked), k))
+        columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
+        return pa.table(columns, names=["query_id", "vec_id", "score"])
 
     found = (
         _tiles(vectors, _one_of(shards), _each_of(blocks))
@@ -75,8 +108,39 @@ def nearest_neighbours(
     return best.select("query_id", "rank", "vec_id", "score")
 
 
-class CollisionIndex:
-    """The sorted projections of one shard, whose ids must ascend.
+class _FullScan:
+    """One shard, whose ids must ascend, searched by verifying every vector."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        self._ids, self._vectors = ids, vectors
+        self.verified = 0
+
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The query's id, the vector's id and the score of each query's best ``k``."""
+        best = self._best(queries, query_ids[:, None] != self._ids, k)
+        rows, scores = (np.concatenate(parts) for parts in zip(*best, strict=True))
+        return np.repeat(query_ids, [len(found) for found, _ in best]), self._ids[rows], scores
+
+    def _best(self, queries: np.ndarray, is_unseen: np.ndarray, k: int) -> list[_Found]:
+        candidates = zip(queries, map(np.flatnonzero, is_unseen), strict=True)
+        return [self._verify(query, rows, _NOTHING_FOUND, k) for query, rows in candidates]
+
+    def _verify(self, query: np.ndarray, rows: np.ndarray, best: _Found, k: int) -> _Found:
+        self.verified += len(rows)
+        # A matrix product may round equal vectors differently, which would break their tie.
+        scores = np.append(best[1], (self._vectors[rows] * query).sum(axis=1))
+        rows = np.append(best[0], rows)
+        if len(rows) > k:
+            is_contender = ~(scores < np.partition(scores, -k)[-k])
+            rows, scores = rows[is_contender], scores[is_contender]
+        order = np.lexsort((rows, -scores))[:k]
+        return rows[order], scores[order]
+
+
+class CollisionIndex(_FullScan):
+    """The sorted projections of one shard, which spare most of the verifications.
 
     Vectors are scaled into the unit ball and lifted onto its surface by one more coordinate. A
     greater inner product with a query is then a smaller distance from it.
@@ -85,7 +149,7 @@ class CollisionIndex:
     def __init__(
         self, ids: np.ndarray, vectors: np.ndarray, projections: int, miss_chance: float, seed: int
     ):
-        self._ids, self._vectors = ids, vectors
+        super().__init__(ids, vectors)
         norms = _norms(vectors)
         self._scale = norms.max()
         lifted = np.column_stack([vectors / self._scale, np.sqrt(1 - (norms / self._scale) ** 2)])
@@ -96,17 +160,12 @@ class CollisionIndex:
         self._places = np.empty(order.shape, np.min_scalar_type(len(ids)))
         np.put_along_axis(self._places, order, np.arange(len(ids)), axis=1)
         self._threshold = _collision_threshold(projections, miss_chance)
-        self.verified = 0
 
-    def search(
-        self, query_ids: np.ndarray, queries: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query's id, the vector's id and the score of each query's best ``k``."""
+    def _best(self, queries: np.ndarray, is_unseen: np.ndarray, k: int) -> list[_Found]:
         units = queries / _norms(queries)[:, None]
         centres = self._directions[:, :-1] @ units.T
         radii = np.full(len(queries), self._first_radius(units[:_PILOT_QUERIES], k))
-        best = [(np.empty(0, np.int64), np.empty(0))] * len(queries)
-        is_unseen = query_ids[:, None] != self._ids
+        best = [_NOTHING_FOUND] * len(queries)
         searching = np.arange(len(queries))
         while len(searching):
             lows, widths = self._windows(centres[:, searching], radii[searching])
@@ -120,8 +179,7 @@ class CollisionIndex:
             is_open = reaches > radii[searching]
             searching = searching[is_open]
             radii[searching] = np.minimum(_GROWTH * radii[searching], reaches[is_open])
-        rows, scores = (np.concatenate(parts) for parts in zip(*best, strict=True))
-        return np.repeat(query_ids, [len(found) for found, _ in best]), self._ids[rows], scores
+        return best
 
     def _first_radius(self, units: np.ndarray, k: int) -> float:
         cosines = np.sort(units @ (self._vectors / self._scale).T, axis=1)
@@ -142,19 +200,6 @@ class CollisionIndex:
         collisions = is_inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(lows)))
         return collisions >= self._threshold
 
-    def _verify(
-        self, query: np.ndarray, rows: np.ndarray, best: tuple[np.ndarray, np.ndarray], k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        self.verified += len(rows)
-        # A matrix product may round equal vectors differently, which would break their tie.
-        scores = np.append(best[1], (self._vectors[rows] * query).sum(axis=1))
-        rows = np.append(best[0], rows)
-        if len(rows) > k:
-            is_contender = ~(scores < np.partition(scores, -k)[-k])
-            rows, scores = rows[is_contender], scores[is_contender]
-        order = np.lexsort((rows, -scores))[:k]
-        return rows[order], scores[order]
-
     def _kth_distance(self, unit: np.ndarray, rows: np.ndarray, k: int) -> float:
         return _chord(unit @ (self._vectors[rows[-1]] / self._scale)) if len(rows) == k else np.inf
 

@@ -2,7 +2,13 @@ import numpy as np
 import pytest
 from support import rows_of
 
-from stakeline.llm.neighbours import MISS_CHANCE, PROJECTIONS, CollisionIndex, nearest_neighbours
+from stakeline.llm.neighbours import (
+    MISS_CHANCE,
+    PROJECTIONS,
+    CollisionIndex,
+    measure_recall,
+    nearest_neighbours,
+)
 from stakeline.runtime.small_tables import small_table
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -44,6 +50,16 @@ def test_shards_and_blocks_together_cover_every_query_and_vector(spark):
     assert len(set(pairs)) == 100 * 20 and recall(vectors, pairs, 20) >= 0.95
 
 
+def test_recall_is_measured_against_a_scan_of_all_vectors(spark):
+    vectors = points("uneven", 600)
+    frame = small_table(spark, enumerate(vectors.tolist()), VECTORS)
+    queries = frame.where("vec_id < 30")
+    found = nearest_neighbours(frame, queries, 10).where("rank <> 3")
+    expected = recall(vectors, rows_of(found, "query_id", "vec_id"), 10)
+    assert 0.8 < measure_recall(found, frame, queries, 10) == expected <= 0.9
+    assert measure_recall(found, frame, queries.limit(0), 10) == 1
+
+
 def test_ties_repeats_and_unusable_rows(spark):
     rows = [(place, [1.0, 1.0]) for place in range(300)]
     rows += [rows[2], (3, [9.0, 9.0]), (None, [5.0, 5.0]), (400, [float("inf"), 1.0])]
