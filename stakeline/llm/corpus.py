@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stakeline.errors import MissingInputError
 from stakeline.llm import mixing, quality_rules
+from stakeline.runtime import files
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -17,7 +18,10 @@ MAX_REPEATS = 2
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``documents``, ``labels``, ``pages`` or ``embeddings``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    if not files.exists(spark, path):
+        raise MissingInputError(f"{data_dir} has no {name}.parquet.")
+    return spark.read.parquet(path)
 
 
 def tokenizer_path(folder: str | None = None) -> str:

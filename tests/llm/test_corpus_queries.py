@@ -13,6 +13,7 @@ import pytest
 from support import assert_same_rows, assert_same_table, read_rows
 
 from stakeline.llm import queries
+from stakeline.llm.__main__ import main
 from stakeline.llm.sql import URL_VERDICTS_SQL
 
 
@@ -132,3 +133,12 @@ def test_classifiers_score_every_row_by_its_text_alone(spark, corpus_dir, query,
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
     texts = {doc_id: text or "" for doc_id, text in rows}
     assert len({(texts[row.doc_id], row.score) for row in scored}) == len(set(texts.values()))
+
+
+def test_a_query_is_run_by_name_from_the_command_line(spark, sample, tmp_path, capsys):
+    out = str(tmp_path / "verdicts")
+    main(["url_verdicts", "--data", sample, "--out", out])
+    assert spark.read.parquet(out).count() == len(read_rows(sample, "pages"))
+    with pytest.raises(SystemExit):
+        main(["url_verdicts", "--data", str(tmp_path), "--out", out])
+    assert "has no pages.parquet" in capsys.readouterr().err
