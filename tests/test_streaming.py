@@ -156,9 +156,9 @@ def test_late_data_raises_moves_and_withdraws_an_alert(spark, project, tmp_path)
     assert not alerts_after(enrollment_snapshots=[link(dt.date(2027, 1, 1), "2")])
 
 
-def test_a_job_refuses_tables_whose_progress_is_lost(spark, sample, project, pairs):
+def test_a_job_refuses_tables_whose_progress_is_lost(spark, sample, project):
     job = ConformedQuality(project)
-    job.table.upsert(pairs(a=1), 0)
+    job.table.upsert(small_table(spark, [("1", JAN)], "ccn string, snapshot_date date"), 0)
     with pytest.raises(StakelineError, match="progress"):
         replay(job, sample)
 
