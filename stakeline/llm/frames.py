@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from stakeline.runtime.scratch import materialize
 from stakeline.runtime.skew import lookup
 
+DOCUMENT_KEY = "struct<unnamed: boolean, id: long, digest: long>"
+
 _SPARING_DISK = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -47,12 +49,12 @@ def with_derived(
 
 
 def document_key() -> Column:
-    """What tells documents apart and orders them: the id, null last, then a hash of the text."""
-    return F.struct(
-        F.isnull("doc_id").alias("unnamed"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
-        F.xxhash64("text").alias("digest"),
-    )
+    """What tells documents apart and orders them: the id, null last, then a hash of the text.
+
+    It has the very type of a stored key. A join that had to cast it would shuffle the texts anew.
+    """
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
+    return F.struct(F.isnull("doc_id"), doc_id, F.xxhash64("text")).cast(DOCUMENT_KEY)
 
 
 def in_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stakeline.llm.frames import document_key, sparing_disk, unused_name
+from stakeline.llm.frames import DOCUMENT_KEY, document_key, sparing_disk, unused_name
 from stakeline.llm.ragged import Ragged, offsets_of, starts_run
 from stakeline.llm.suffix_buckets import Stretches, anchored_stretches, bucket_pointers
 from stakeline.llm.tasks import (
@@ -43,7 +43,7 @@ MAX_GROUP_SIZE = 5_000
 # The length of the anchors, as a share of the window, each time that windows are grouped.
 _ANCHOR_SHARES = (0.32, 0.8, 1.0)
 _STRETCHES_PER_BATCH = 1 << 15
-_DOCUMENT = "document struct<unnamed: boolean, id: long, digest: long>"
+_DOCUMENT = f"document {DOCUMENT_KEY}"
 _STRETCH = f"{_DOCUMENT}, start int, bytes binary, anchor long, uses int"
 _SPANS = "array<struct<start: int, end: int>>"
 

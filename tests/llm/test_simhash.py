@@ -1,10 +1,12 @@
 import random
+import re
 from itertools import combinations
 
 import brute_force
 import numpy as np
 import pytest
 from made_up import ODD_TEXTS, documents, prose, with_clashes
+from support import NO_BROADCASTS
 
 from stakeline.llm import gray_index, simhash
 from stakeline.llm.ragged import Ragged
@@ -78,3 +80,10 @@ def test_a_text_that_is_hashed_in_pieces_has_the_same_fingerprint(monkeypatch, p
     texts = [text or "" for text in ODD_TEXTS] + ["one two three" + " " * 300, "a  b" + " " * 300]
     found = simhash._fingerprints(Ragged.from_bytes([text.encode() for text in texts]), 3)
     assert found.view(np.uint64).tolist() == list(map(brute_force.fingerprint, texts))
+
+
+def test_dropping_near_duplicates_shuffles_the_texts_once(spark, sample, settings, capsys):
+    settings(NO_BROADCASTS)
+    docs = spark.read.parquet(f"{sample}/documents.parquet")
+    simhash.drop_near_duplicates(docs).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*text#", capsys.readouterr().out)) == 1
