@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from stakeline.llm.tasks import ship_package
+from stakeline.llm.tasks import prepare_workers
 from stakeline.runtime.scratch import materialize
 from stakeline.runtime.skew import keep_first, top_rows
 
@@ -82,7 +82,7 @@ def _search_shards(
 ) -> DataFrame:
     """Build an ``index`` of each shard for each block of queries, and merge what they find."""
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     vectors, queries = (materialize(_usable(frame), "vectors") for frame in (vectors, queries))
     shards = max(math.ceil(vectors.count() / vectors_per_shard), 1)
     blocks = max(

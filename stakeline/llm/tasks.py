@@ -20,9 +20,12 @@ from stakeline.runtime import files
 from stakeline.runtime.scratch import new_folder
 
 SLICE_BYTES = 1 << 20
+# Spark would send up to 64 MB of texts at once, and both sides hold several copies of a batch.
+BATCH_BYTES = 4 << 20
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _contexts_with_package: WeakSet[SparkContext] = WeakSet()
 
 
@@ -48,7 +51,7 @@ def per_text(
     kernel: Callable[[Ragged], Columns | np.ndarray | pa.Array], returns: str, text_bytes: Column
 ) -> Column:
     """What ``kernel`` makes of each text. Several named arrays become a struct."""
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     @F.arrow_udf(returns)
@@ -63,7 +66,7 @@ def per_text(
 
 def per_batch(kernel: Callable[..., pa.Array], returns: str, *columns: Column | str) -> Column:
     """What ``kernel`` makes of each row, given a batch of each column as an Arrow array."""
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf(returns)
     def over_batch(*batch: pa.Array) -> pa.Array:
@@ -76,7 +79,7 @@ def map_partitions(
     frame: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """Replace each partition by the rows that ``kernel`` yields for its batches."""
-    ship_package(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     row_type = to_arrow_type(DataType.fromDDL(schema))
 
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,8 +113,10 @@ def map_small_groups(
     return map_partitions(frame.repartition(key).sortWithinPartitions(key), over_groups, schema)
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on executors that do not have it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library to the executors, and bound Arrow batches unless the session has done so."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     if spark.sparkContext in _contexts_with_package:
         return
     package = Path(__file__).parents[1]
