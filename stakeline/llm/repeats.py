@@ -38,7 +38,7 @@ from stakeline.runtime.scratch import distill, materialize
 from stakeline.runtime.skew import keep_first, lookup
 
 MIN_REPEAT_BYTES = 100
-MAX_GROUP_SIZE = 5_000
+MAX_GROUP_SIZE = 500
 
 # The length of the anchors, as a share of the window, each time that windows are grouped.
 _ANCHOR_SHARES = (0.32, 0.8, 1.0)
