@@ -42,7 +42,7 @@ def merge_new_rosters(project: Project, history: History) -> DataFrame:
     The dates are committed together with the sketches, so a roster is merged exactly once, as it
     stands at the time. Earlier rosters are neither read nor needed.
     """
-    table = project.table("owner_sketches", ["state", "calendar_year"])
+    table = project.table("owner_sketches", ["state", "calendar_year"], small=True)
     versions, merged = table.versions(), table.note().get("dates", [])
     dates = [date for date in list_dates(history.rosters()) if str(date) not in merged]
     if dates or not versions:

@@ -79,9 +79,9 @@ class Project:
         """The folder in which one streaming job keeps its progress."""
         return f"{self.root}/streams/{name}"
 
-    def table(self, name: str, keys: list[str]) -> KeyedTable:
+    def table(self, name: str, keys: list[str], small: bool = False) -> KeyedTable:
         """A table that is kept current by upserts."""
-        return KeyedTable(self.spark, f"{self.root}/tables/{name}", keys)
+        return KeyedTable(self.spark, f"{self.root}/tables/{name}", keys, small)
 
     def vocabulary(self) -> Vocabulary:
         """The vocabulary that was saved last, else the built-in one."""

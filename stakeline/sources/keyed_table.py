@@ -30,12 +30,13 @@ _BOOKKEEPING = _VERSION, _IS_WITHDRAWN = "_version", "_is_withdrawn"
 
 
 class KeyedTable:
-    """A table with one row per key and one writer at a time."""
+    """A table with one row per key and one writer at a time. A ``small`` one has a single part."""
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], small: bool = False):
         self.spark = spark
         self.folder = folder
         self.keys = list(keys)
+        self._small = small
         self._own_folders: set[str] = set()
 
     def versions(self) -> list[int]:
@@ -124,6 +125,8 @@ class KeyedTable:
         self._retire_own_folders([*versions, version][-VERSIONS_KEPT:])
 
     def _part(self, rows: DataFrame) -> Column:
+        if self._small:
+            return F.lit(0)
         dates = [name for name, kind in rows.dtypes if name in self.keys and kind == "date"]
         return F.col(dates[0]) if dates else F.pmod(F.hash(*self.keys), F.lit(HASH_PARTS))
 

@@ -72,9 +72,9 @@ class StreamingJob(ABC):
             .start()
         )
 
-    def own_table(self, name: str, keys: list[str]) -> KeyedTable:
+    def own_table(self, name: str, keys: list[str], small: bool = False) -> KeyedTable:
         """Declare a table whose version numbers are this job's batch ids."""
-        self._tables.append(self.project.table(name, keys))
+        self._tables.append(self.project.table(name, keys, small))
         return self._tables[-1]
 
     def landed(self, table: str) -> DataFrame:

@@ -30,7 +30,7 @@ class LoadMonitor(StreamingJob):
     def __init__(self, project: Project):
         spark = with_settings(project.spark, {"spark.sql.shuffle.partitions": STATE_PARTITIONS})
         super().__init__(Project(spark, project.root))
-        self.table = self.own_table("daily_loads", _DAY)
+        self.table = self.own_table("daily_loads", _DAY, small=True)
 
     def stream(self) -> DataFrame:
         return daily_loads(self.landed_sources(*PANEL_SOURCES))
