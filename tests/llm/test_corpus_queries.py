@@ -55,7 +55,8 @@ def test_source_mix(spark, corpus_dir):
 
 def test_url_verdicts(spark, corpus_dir):
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{corpus_dir}/pages.parquet").select("page_id, url").create("pages")
+        pages = connection.read_parquet(f"{corpus_dir}/pages.parquet")
+        pages.select("page_id, url").create("pages")
         expected = connection.sql(URL_VERDICTS_SQL).to_arrow_table()
     assert_same_table(queries.url_verdicts(spark, corpus_dir).toArrow(), expected)
 

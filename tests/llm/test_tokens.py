@@ -25,7 +25,8 @@ from stakeline.llm.token_store import TokenStore, write_token_store
 from stakeline.llm.word_cache import WordCache
 from stakeline.runtime.small_tables import small_table
 
-TRICKY = [*" \n\t\r'.!,<|1\u00a0\u0085\u2003\u3000\x1cé漢🙂", "the", "'s", "ll", "  ", "<|endoftext|>"]
+TRICKY = [*" \n\t\r'.!,<|1\u00a0\u0085\u2003\u3000\x1cé漢🙂", "the", "'s", "ll", "  "]
+TRICKY.append("<|endoftext|>")
 tricky_texts = st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=60).map("".join)
 
 
