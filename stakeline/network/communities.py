@@ -3,27 +3,96 @@
 An owner of n agencies ties each of them to each other one with a weight of 1 / (n - 1), as in
 Newman's collaboration networks, and up to twice that if it holds stakes in them. So a shared
 officer is a strong tie and a national operator a faint one, but no owner is left out. Labels spread
-through the owners, and ties between agencies are never spelled out. What moves is a *unit*: an
-agency, or all members of a pool together.
+through the owners, and ties between agencies are never spelled out.
+
+Every agency has its own label, so pools change the work and never the result. The owners that are
+on the rosters of the same pools form a *circle*. Its agencies are counted once per label, and that
+count is corrected for the agencies that each of its owners holds directly.
 
 Every pass raises the sum of the ties inside communities, so the passes end by themselves.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass, replace
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.operators.calendars import AGENCY_DATE, list_dates
-from stakeline.operators.pools import POOL, PooledRosters
+from stakeline.operators.pools import POOL, PooledRosters, set_digest
 from stakeline.runtime.scratch import IterationState, materialize
-from stakeline.runtime.skew import keep_first, lookup
+from stakeline.runtime.skew import keep_first, lookup, top_rows
 
 MIN_DENSITY = 0.05
 
 _OWNER = ["snapshot_date", "owner_id"]
-_UNIT = ["snapshot_date", "unit"]
+_CIRCLE = ["snapshot_date", "circle"]
 _COMMUNITY = ["snapshot_date", "label"]
 
 
+@dataclass(frozen=True)
+class Ties:
+    """The owners of more than one agency, and the labels of their agencies.
+
+    ``labelled`` has a row per agency and owner that its pool lacks, and one without an owner per
+    member of a pool. ``pooled_owners`` has the ``circle`` of each owner of any pool, and
+    ``circles`` a row per circle and pool with the sums over the circle's owners.
+    """
+
+    labelled: DataFrame
+    pooled_owners: DataFrame
+    circles: DataFrame
+
+    @cached_property
+    def members(self) -> DataFrame:
+        """The ``pool`` and ``label`` of each agency that is in a pool."""
+        return self.labelled.where(F.isnull("owner_id")).select(*AGENCY_DATE, "pool", "label")
+
+    @cached_property
+    def circle_presence(self) -> DataFrame:
+        """In how many agencies of each community a circle is ``present`` through its pools."""
+        per_label = self._seats.groupBy(*_CIRCLE, "weight", "label")
+        return per_label.agg(F.sum("seats").alias("present"))
+
+    @cached_property
+    def presence(self) -> DataFrame:
+        """In how many agencies an owner is ``present``, where it holds any of them directly."""
+        held = self._direct.groupBy(*_OWNER, "circle", "weight", "label").count()
+        inherited = self.circle_presence.drop("weight")
+        return lookup(held, inherited, [*_CIRCLE, "label"], "left").withColumn(
+            "present", F.col("count") + F.coalesce("present", F.lit(0))
+        )
+
+    def direct_holds(self) -> DataFrame:
+        """Each direct tie with its ``hold``: how strongly it binds the agency to its community."""
+        presence = self.presence.select(*_OWNER, "label", "present")
+        placed = lookup(self._direct, presence, [*_OWNER, "label"])
+        return placed.withColumn("hold", _ties_to(F.col("present") - 1))
+
+    def pool_holds(self) -> DataFrame:
+        """Each member with the ``hold`` and the ``reach`` of all owners of its pool together."""
+        place = [*_CIRCLE, "label"]
+        inherited = self.circle_presence.withColumn("hold", _ties_to(F.col("present") - 1))
+        further = self.presence.where(F.isnotnull("circle"))
+        of_circles = (
+            inherited.select(*place, "hold")
+            .union(further.select(*place, _ties_to(F.col("count"))))
+            .groupBy(*place)
+            .agg(*_sums("hold"))
+        )
+        of_pools = lookup(self._seats, of_circles, place).groupBy(*POOL, "label")
+        return lookup(self.members, of_pools.agg(*_sums("hold", "reach")), [*POOL, "label"])
+
+    @cached_property
+    def _direct(self) -> DataFrame:
+        return self.labelled.where(F.isnotnull("owner_id"))
+
+    @cached_property
+    def _seats(self) -> DataFrame:
+        seats = self.members.groupBy(*POOL, "label").agg(F.count("*").alias("seats"))
+        return lookup(seats, self.circles, POOL)
+
+
 def ownership_communities(pooled: PooledRosters, min_density: float = MIN_DENSITY) -> DataFrame:
     """Put every agency of every roster date into one community, possibly of itself alone.
 
@@ -32,63 +101,79 @@ def ownership_communities(pooled: PooledRosters, min_density: float = MIN_DENSIT
     negative, until no agency has such an offer. Lower the density for larger, looser groups.
 
     ``community_id`` is the lowest member, ``anchor_owner_id`` the shared owner present in the most
-    members, and ``cohesion`` the share of the unit's ties that stay inside the community, null if
+    members, and ``cohesion`` the share of the agency's ties that stay inside the community, null if
     it shares no owner at all.
     """
-    agencies, held = _units(pooled)
-    # Decimal weights add up exactly, so equal offers are equal under any partitioning.
-    portfolio = F.sum("held")
-    weight = F.try_divide(1 + F.sum("stakes").cast("double") / portfolio, portfolio - 1)
-    shared_owners = (
-        held.groupBy(*_OWNER)
-        .agg(portfolio.alias("portfolio"), weight.cast("decimal(13, 12)").alias("weight"))
-        .where(F.col("portfolio") > 1)
-    )
-
+    agencies, ties = _each_alone(pooled)
     labels, offers = IterationState("community-labels"), IterationState("community-offers")
-    ties = labels.advance(lookup(held, shared_owners, _OWNER).withColumn("label", F.col("unit")))
+    ties = replace(ties, labelled=labels.advance(ties.labelled))
     better = offers.advance(better_offers(ties, min_density))
     while unsettled := list_dates(better):
-        moved = lookup(ties, _without_crossings(better), _UNIT, "left")
-        ties = labels.advance(moved.withColumn("label", F.coalesce("offer", "label")).drop("offer"))
-        in_play = ties.where(F.col("snapshot_date").isin(*unsettled))
-        better = offers.advance(better_offers(in_play, min_density))
+        moved = lookup(ties.labelled, _without_crossings(better), AGENCY_DATE, "left")
+        moved = moved.withColumn("label", F.coalesce("offer", "label")).drop("offer")
+        ties = replace(ties, labelled=labels.advance(moved))
+        in_play = ties.labelled.where(F.col("snapshot_date").isin(*unsettled))
+        better = offers.advance(better_offers(replace(ties, labelled=in_play), min_density))
     return _describe(agencies, ties)
 
 
-def better_offers(ties: DataFrame, min_density: float) -> DataFrame:
-    """Each unit's best ``offer``, if it would ``gain`` by it. On a tie a unit stays.
+def better_offers(ties: Ties, min_density: float) -> DataFrame:
+    """Each agency's best ``offer``, if it would ``gain`` by it. On a tie an agency stays.
 
     Each owner offers the label that most of its agencies have.
     """
-    presence = _presence(ties)
-    units = ties.select(*_UNIT, "label", "size").distinct()
-    sizes = units.groupBy(*_COMMUNITY).agg(F.sum("size").alias("members"))
-    favourites = keep_first(presence, _OWNER, [F.desc("present"), "label"])
-    as_offer = {"label": "offer", "present": "offered"}
-    favourites = lookup(favourites, sizes, _COMMUNITY).withColumnsRenamed(as_offer)
-
-    weight, held, size = F.col("weight"), F.col("held"), F.col("size")
-    surplus = F.col("pull") - min_density * size * F.col("members")
+    agencies = ties.labelled.select(*AGENCY_DATE, "label").distinct()
+    sizes = agencies.groupBy(*_COMMUNITY).agg(F.count("*").alias("members"))
+    favourites = lookup(_favourites(ties), sizes, _COMMUNITY).withColumnRenamed("label", "offer")
+    surplus = F.col("pull") - min_density * F.col("members")
+
+    of_circles = favourites.where(F.isnotnull("circle")).groupBy(*_CIRCLE, "offer", "members")
+    of_pools = (
+        lookup(of_circles.agg(*_sums("pull")), ties.circles, _CIRCLE)
+        .groupBy(*POOL, "offer", "members")
+        .agg(*_sums("pull"))
+    )
+    direct = (
+        lookup(ties.direct_holds(), favourites.drop("circle"), _OWNER)
+        .groupBy(*AGENCY_DATE, "pool", "label", "offer", "members")
+        .agg(*_sums("pull", "hold"))
+    )
+    # With a digit to spare, Spark adds decimals without rounding them.
+    own, more = (F.coalesce(name, F.lit(0)).cast("decimal(37, 12)") for name in ("pull", "more"))
+    seconded = of_pools.select(*POOL, "offer", F.col("pull").alias("more"))
+    direct = lookup(direct, seconded, [*POOL, "offer"], "left")
+    # An offer that no direct owner adds to can win only as the pool's best for another label.
+    leading = top_rows(of_pools, POOL, [surplus.desc(), "offer"], 2, "place").drop("place")
+
     is_open = (F.col("offer") != F.col("label")) & (surplus >= 0)
     bid = F.struct((-surplus).alias("deficit"), "offer", "pull")
     stronger = (
-        lookup(lookup(ties, presence, [*_OWNER, "label"]), favourites, _OWNER)
-        .groupBy(*_UNIT, "size", "label", "offer", "members")
-        .agg(
-            F.sum(weight * (held * F.col("offered"))).alias("pull"),
-            F.sum(weight * (held * (F.col("present") - held))).alias("hold"),
-        )
-        .groupBy(*_UNIT, "size", "label")
-        .agg(F.min(F.when(is_open, bid)).alias("best"), F.sum("hold").alias("hold"))
+        direct.withColumn("pull", own + more)
+        .unionByName(lookup(ties.members, leading, POOL), allowMissingColumns=True)
+        .unionByName(ties.pool_holds(), allowMissingColumns=True)
+        .groupBy(*AGENCY_DATE, "label")
+        .agg(F.min(F.when(is_open, bid)).alias("best"), *_sums("hold"))
         .withColumn("gain", F.col("best.pull") - F.col("hold"))
         .where(F.col("gain") > 0)
     )
-    own_surplus = F.col("hold") - min_density * size * (F.col("members") - size)
+    own_surplus = F.col("hold") - min_density * (F.col("members") - 1)
     return (
         lookup(stronger, sizes, _COMMUNITY)
         .where(-F.col("best.deficit") > own_surplus)
-        .select(*_UNIT, "label", "best.offer", "gain")
+        .select(*AGENCY_DATE, "label", "best.offer", "gain")
+    )
+
+
+def _favourites(ties: Ties) -> DataFrame:
+    """Each owner's most common ``label`` and its ``pull``.
+
+    That is the label of an agency that it holds directly, or else the most common in its circle.
+    """
+    order = [F.desc("present"), "label"]
+    of_circles = keep_first(ties.circle_presence.drop("weight"), _CIRCLE, order)
+    inherited = lookup(ties.pooled_owners.drop("reach"), of_circles, _CIRCLE)
+    return keep_first(ties.presence.drop("count").unionByName(inherited), _OWNER, order).select(
+        *_OWNER, "circle", "label", _ties_to(F.col("present")).alias("pull")
     )
 
 
@@ -109,49 +194,82 @@ def _without_crossings(offers: DataFrame) -> DataFrame:
     )
     offers = lookup(offers, senders, _COMMUNITY, "left_semi")
     closed = senders.withColumnRenamed("label", "offer")
-    return lookup(offers, closed, ["snapshot_date", "offer"], "left_anti").select(*_UNIT, "offer")
+    offers = lookup(offers, closed, ["snapshot_date", "offer"], "left_anti")
+    return offers.select(*AGENCY_DATE, "offer")
+
 
+def _each_alone(pooled: PooledRosters) -> tuple[DataFrame, Ties]:
+    """All agencies, and their ties while each is a community of its own.
 
-def _units(pooled: PooledRosters) -> tuple[DataFrame, DataFrame]:
-    """Each agency's ``unit``, and in how many of each unit's agencies each owner is ``held``."""
+    An owner's ``reach`` is the sum of the ties that it gives one of its agencies to all others.
+    """
     stake = F.when(F.col("pct").between(0, 100), F.col("pct") / 100).otherwise(0)
     is_financial = F.max("is_financial").alias("is_financial")
     owners = pooled.per_owner(F.max(stake).cast("decimal(7, 6)").alias("stake"), is_financial)
-    shared, tied_members = owners.identified().shared, owners.identified().members_with_rows()
-    pools = tied_members.groupBy(*POOL).agg(F.min("ccn").alias("unit"), F.count("*").alias("size"))
-    inherited = owners.members.join(owners.inherited(is_financial), AGENCY_DATE)
+    inherited = owners.inherited(is_financial)
     rows = owners.own_beside_shared().unionByName(inherited, allowMissingColumns=True)
-    alone = {"unit": F.coalesce("unit", "ccn"), "size": F.coalesce("size", F.lit(1))}
-    rows = materialize(lookup(rows, pools, POOL, "left").withColumns(alone), "holdings")
-
-    tie = [*_UNIT, "size", "owner_id"]
-    further = (
-        rows.where(F.isnotnull("owner_id") & F.isnull("shared"))
-        .groupBy(*tie)
-        .agg(F.count("*").alias("held"), F.sum("stake").alias("stakes"))
+    rows = materialize(rows, "holdings")
+    own, shared = rows.where(F.isnotnull("owner_id")), owners.identified().shared
+
+    # An owner that an agency has both ways counts once, with the greater of its stakes.
+    is_further = F.isnull("shared")
+    excess = F.greatest(F.col("stake") - F.coalesce("shared.stake", F.lit(0)), F.lit(0))
+    of_pools = lookup(shared, owners.members.groupBy(*POOL).count(), POOL)
+    portfolio = F.col("portfolio")
+    weight = F.try_divide(1 + F.col("stakes").cast("double") / portfolio, portfolio - 1)
+    # Decimal weights add up exactly, so equal offers are equal under any partitioning.
+    weights = (
+        own.select(*_OWNER, is_further.cast("long").alias("portfolio"), excess.alias("stakes"))
+        .union(of_pools.select(*_OWNER, "count", F.col("count") * F.col("stake")))
+        .groupBy(*_OWNER)
+        .agg(*_sums("portfolio", "stakes"))
+        .where(portfolio > 1)
+        .withColumn("weight", weight.cast("decimal(13, 12)"))
+        .select(*_OWNER, "weight", _ties_to(portfolio - 1).alias("reach"))
+    )
+
+    # Once an empty table is stored, the optimizer can no longer drop the steps that read it.
+    store = (lambda frame, _: frame) if pooled.members.isEmpty() else materialize
+    circle_of = shared.groupBy(*_OWNER).agg(set_digest(["pool"]).alias("circle"))
+    pooled_owners = store(lookup(circle_of, weights, _OWNER), "pooled-owners")
+    totals = pooled_owners.groupBy(*_CIRCLE).agg(
+        F.min("owner_id").alias("owner_id"), *_sums("weight", "reach")
     )
-    of_pools = lookup(shared, pools, POOL).select(*tie, "size", F.col("size") * F.col("stake"))
-    return rows.groupBy(*AGENCY_DATE, "unit").agg(is_financial), further.union(of_pools)
+    circles = store(lookup(shared.select(*POOL, "owner_id"), totals, _OWNER), "circles")
 
+    direct = lookup(own.where(is_further).select(*AGENCY_DATE, "pool", "owner_id"), weights, _OWNER)
+    labelled = (
+        lookup(direct, pooled_owners.select(*_OWNER, "circle"), _OWNER, "left")
+        .unionByName(owners.members, allowMissingColumns=True)
+        .withColumn("label", F.col("ccn"))
+    )
+    return rows.groupBy(*AGENCY_DATE).agg(is_financial), Ties(labelled, pooled_owners, circles)
 
-def _presence(ties: DataFrame) -> DataFrame:
-    """In how many agencies of each community each owner is present."""
-    return ties.groupBy(*_OWNER, "label").agg(F.sum("held").alias("present"))
 
+def _ties_to(agencies: Column) -> Column:
+    """``weight`` times a number of agencies. With a long, Spark would round a circle's product."""
+    return F.col("weight") * agencies.cast("int")
 
-def _describe(agencies: DataFrame, ties: DataFrame) -> DataFrame:
-    presence = _presence(ties)
-    inside, overall = (
-        F.sum(F.col("weight") * (F.col("held") * (F.col(among) - 1))).cast("double")
-        for among in ("present", "portfolio")
-    )
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+def _describe(agencies: DataFrame, ties: Ties) -> DataFrame:
+    inside, overall = (F.sum(name).cast("double") for name in ("hold", "reach"))
     tied = (
-        lookup(ties, presence, [*_OWNER, "label"])
-        .groupBy(*_UNIT, "label")
+        ties.direct_holds()
+        .unionByName(ties.pool_holds(), allowMissingColumns=True)
+        .groupBy(*AGENCY_DATE, "label")
         .agg(F.try_divide(inside, overall).alias("cohesion"))
     )
-    members = lookup(agencies, tied, _UNIT, "left").withColumn("label", F.coalesce("label", "unit"))
-    members = materialize(members, "communities")
+    members = lookup(agencies, tied, AGENCY_DATE, "left")
+    members = materialize(members.withColumn("label", F.coalesce("label", "ccn")), "communities")
+    # Of a circle's owners that hold no member directly, only the lowest can be the anchor.
+    lowest = ties.circles.select(*_CIRCLE, "owner_id").distinct()
+    counted = [*_OWNER, "label", "present"]
+    inherited = lookup(ties.circle_presence, lowest, _CIRCLE)
+    presence = ties.presence.select(*counted).union(inherited.select(*counted))
     anchors = keep_first(
         presence.where(F.col("present") > 1), _COMMUNITY, [F.desc("present"), "owner_id"]
     )

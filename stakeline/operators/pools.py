@@ -112,7 +112,8 @@ def pool_rosters(rows: DataFrame, links: DataFrame) -> PooledRosters:
     crowded = materialize(crowded_among(links), "crowded-enrollments")
     in_crowds = links.join(crowded, enrollment, "left_semi")
     agency = links.drop("enrollment_id").columns
-    pools = materialize(in_crowds.groupBy(*agency).agg(_set_digest(enrollment)), "pools")
+    pool = set_digest(enrollment).alias("pool")
+    pools = materialize(in_crowds.groupBy(*agency).agg(pool), "pools")
     pool_links = lookup(in_crowds, pools, agency).select(*enrollment, "pool").distinct()
     shared = salted_join(materialize(pool_links, "pool-links"), rows, enrollment, "pool")
     members = lookup(pools.select("ccn", "pool"), shared.select(*POOL).distinct(), ["pool"])
@@ -123,7 +124,7 @@ def pool_rosters(rows: DataFrame, links: DataFrame) -> PooledRosters:
     )
 
 
-def _set_digest(columns: list[str]) -> Column:
+def set_digest(columns: list[str]) -> Column:
     """An aggregate that names a set of distinct rows by 128 bits, without gathering them."""
     halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(half), *columns))) for half in range(2))
-    return F.concat_ws("-", *halves).alias("pool")
+    return F.concat_ws("-", *halves)

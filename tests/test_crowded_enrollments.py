@@ -106,6 +106,33 @@ def test_pools_give_the_results_of_copied_rosters(spark, tangled, name):
     assert_same_rows(pooled, copied)
 
 
+def test_communities_are_the_same_whichever_rosters_are_pooled(spark, tangled, monkeypatch):
+    plans = [PooledRosters.without_pools(History.from_tables(spark, tangled).bridged())]
+    for copies in (1, 8):
+        monkeypatch.setattr(pools, "MAX_ROSTER_COPIES", copies)
+        plans.append(History.from_tables(spark, tangled).pooled())
+    copied, *pooled = run_concurrently(
+        spark, lambda plan: set(communities.ownership_communities(plan).collect()), plans
+    )
+    assert len(copied) > 100
+    assert [len(rows ^ copied) for rows in pooled] == [0, 0]
+
+
+def test_roll_ups_stay_apart_under_a_placeholder_enrollment(spark, tmp_path):
+    stamp = {"snapshot_date": JAN, "row_ord": 0}
+    owners = [stamp | {"enrollment_id": "N/A", "associate_id_owner": owner} for owner in "xyz"]
+    links = []
+    for number in range(1000):
+        ccn, officer = str(100_000 + number), f"officer {number // 5}"
+        owners.append(stamp | {"enrollment_id": ccn, "associate_id_owner": officer})
+        links += [stamp | {"enrollment_id": enrollment, "ccn": ccn} for enrollment in (ccn, "N/A")]
+    folder = write_tables(tmp_path, owner_snapshots=owners, enrollment_snapshots=links)
+    found = communities.ownership_communities(History.from_tables(spark, folder).pooled())
+    assert found.select("community_id").distinct().count() == 200
+    expected = [(str(100_000 + n), str(100_000 + n - n % 5), 5) for n in range(1000)]
+    assert_same_rows(rows_of(found, "ccn", "community_id", "community_size"), expected)
+
+
 def test_the_deals_of_a_pool_count_for_each_of_its_investors(spark, tangled):
     history = History.from_tables(spark, tangled)
     deals = history.ratings().select("ccn", "snapshot_date", F.col("quality_star").alias("effect"))
