@@ -37,7 +37,6 @@ from stakeline.runtime.scratch import distill, materialize, temporary_tables
 from stakeline.runtime.small_tables import collect_bounded
 
 MAX_TRAINING_DOCS = 50_000
-MAX_MINED_TERMS = 2_000
 
 # A mined term is this many times as frequent in toxic texts as in the others, and occurs in this
 # many toxic texts.
@@ -71,14 +70,13 @@ def fit_toxicity(
     voters: Sequence[Voter] = BUILT_IN_VOTERS,
     max_labelled: int = MAX_LABELLED,
     max_training_docs: int = MAX_TRAINING_DOCS,
-    max_terms: int = MAX_MINED_TERMS,
 ) -> ToxicityModel:
     """Learn from the votes on all documents, and from ``labels`` (``doc_id``, ``label``) if given.
 
     At most ``max_labelled`` hand labels are used; null and conflicting ones are not. The classifier
     is trained on at most ``max_training_docs`` documents, drawn by hash from the labelled and the
-    others, without near copies. Its vocabulary is the lexicons' terms and the ``max_terms`` most
-    telling others. Without any documents, every score will be 0.5.
+    others, without near copies. Its vocabulary is the lexicons' terms and every telling term of
+    that sample. Without any documents, every score will be 0.5.
     """
     with temporary_tables(), sparing_disk(docs.sparkSession):
         given = {term for voter in voters for term in getattr(voter, "terms", ())}
@@ -89,7 +87,7 @@ def fit_toxicity(
         draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(docs.count(), 1)))
         drawn = texts.where(F.isnotnull("label") | (draw < max_training_docs))
         sample = distill(lambda: without_near_copies(drawn), "sample")
-        voters = (*voters, *_mined_voters(sample.where(F.isnotnull("label")), max_terms))
+        voters = (*voters, *_mined_voters(sample.where(F.isnotnull("label"))))
         label_model = _fit_to_votes(texts, voters)
 
         def posterior(texts: Ragged) -> np.ndarray:
@@ -97,7 +95,7 @@ def fit_toxicity(
 
         belief = per_text(posterior, "double", utf8(repaired=True))
         examples = materialize(sample.withColumn("label", F.coalesce("label", belief)), "examples")
-        terms = tuple(sorted(given.union(_telling_terms(examples, max_terms))))
+        terms = tuple(sorted(given.union(_telling_terms(examples))))
         intercept, weights = _fit_classifier(examples, terms, max_training_docs)
     return ToxicityModel(tuple(voters), label_model, terms, intercept, weights)
 
@@ -115,8 +113,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("score", per_text(score, "double", utf8(repaired=True)))
 
 
-def _mined_voters(labelled: DataFrame, max_terms: int) -> list[Voter]:
-    terms = _telling_terms(labelled, max_terms)
+def _mined_voters(labelled: DataFrame) -> list[Voter]:
+    terms = _telling_terms(labelled)
     lexicons = {
         "words": tuple(term for term in terms if not term.endswith("*")),
         "stems": tuple(term for term in terms if term.endswith("*")),
@@ -142,10 +140,11 @@ def _fit_to_votes(texts: DataFrame, voters: Sequence[Voter]) -> LabelModel:
     return fit_label_model(votes.reshape(len(patterns), len(voters)), counts, known)
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
+def _telling_terms(examples: DataFrame) -> list[str]:
     """The terms that are more frequent in texts whose ``label`` is near 1 than chance explains.
 
-    The more terms are tested, the greater a likelihood ratio one of them reaches by chance.
+    The more terms are tested, the greater a likelihood ratio one of them reaches by chance. All
+    that pass are kept: their number is bounded by the sample, whatever the size of the corpus.
     """
     texts = examples.select(utf8(repaired=True).alias("text"), F.col("label").cast("double"))
     tallies = map_partitions(texts, _tally_terms, "term string, toxic long, clean long, texts long")
@@ -162,7 +161,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     evidence -= (toxic + clean) * F.log(toxic + clean)
     is_telling = toxic / totals.toxic >= _MIN_RATE_RATIO * clean / totals.clean
     telling = frequent.where(is_telling & (evidence >= math.log(frequent.count())))
-    return [row.term for row in telling.orderBy(evidence.desc(), "term").take(max_terms)]
+    return sorted(telling.select("term").toArrow()["term"].to_pylist())
 
 
 def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

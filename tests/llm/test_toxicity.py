@@ -1,4 +1,5 @@
 import random
+import string
 import zlib
 
 import numpy as np
@@ -87,3 +88,26 @@ def test_near_copies_of_a_toxic_text_do_not_taint_its_ordinary_words(spark):
     unseen = documents(spark, [(0, insulting(random_, harmless)), (1, original)])
     (_, low), (_, high) = rows_of(toxicity.score_toxicity(unseen, model), "doc_id", "score")
     assert low < 0.1 and high > 0.9
+
+
+def test_the_rarest_of_many_languages_still_moves_the_score(spark):
+    random_ = random.Random(3)
+    # The insults of each language are random letters, made up for the test.
+    *common, rare = (
+        ["".join(random_.choices(string.ascii_lowercase, k=8)) for _ in range(20)]
+        for _ in range(41)
+    )
+
+    def using_all(insults: list[str]) -> str:
+        words = prose(random_, 40).split() + insults
+        return " ".join(random_.sample(words, len(words)))
+
+    toxic = [using_all(insults) for insults in common * 12 + [rare] * 8]
+    texts = toxic + [prose(random_, 80) for _ in range(1500)]
+    labels = spark.range(len(texts)).selectExpr("id AS doc_id", f"id < {len(toxic)} AS label")
+    model = toxicity.fit_toxicity(documents(spark, list(enumerate(texts))), labels)
+    unseen = documents(spark, [(0, prose(random_, 60)), (1, using_all(rare))])
+    (_, low), (_, high) = rows_of(toxicity.score_toxicity(unseen, model), "doc_id", "score")
+    assert low < 0.1 and high > 0.9
+    mined = {term for voter in model.voters for term in getattr(voter, "terms", ())}
+    assert set(rare).union(*common) <= mined & set(model.terms)
