@@ -36,8 +36,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Emit each document as often as the mix takes it, under its own id. Wordless texts go."""
-    return _recounted(corpus.standard_mix(docs, carry=DOCUMENT_COLUMNS).copies())
+    """Emit each document whole, as often as the mix takes it, under its id. Wordless texts go."""
+    mix = corpus.standard_mix(docs, carry=DOCUMENT_COLUMNS, whole_documents=True)
+    return _recounted(mix.copies())
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -38,7 +38,11 @@ def judge_against_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return quality_rules.judge_quality(docs, quality_rules.fit_log_ratios(marked))
 
 
-def standard_mix(docs: DataFrame, carry: tuple[str, ...]) -> mixing.Mix:
+def standard_mix(
+    docs: DataFrame, carry: tuple[str, ...], whole_documents: bool = False
+) -> mixing.Mix:
     """Half as many words again as the corpus has, with no document taken more than twice."""
     weights = mixing.cyclic_weights(docs, SOURCE_WEIGHTS)
-    return mixing.plan_mix(docs, weights, BUDGET_SHARE, MAX_REPEATS, carry)
+    return mixing.plan_mix(
+        docs, weights, BUDGET_SHARE, MAX_REPEATS, carry, whole_documents=whole_documents
+    )

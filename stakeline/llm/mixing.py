@@ -12,6 +12,7 @@ Every running sum is taken in strata, so that no source has to fit in a task.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,8 +53,8 @@ class Mix:
     def copies(self) -> DataFrame:
         """The mixed corpus: a row for each time that a document is taken, numbered by ``copy``.
 
-        The one document in which a source's last block ends is cut off after that word. The mix
-        must carry the column ``text``.
+        Unless the mix was planned with ``whole_documents``, the one document in which a source's
+        last block ends is cut off after that word. The mix must carry the column ``text``.
         """
         return _unpack(self._copies(), {"text": _taken_text(), "copy": F.col("copy")})
 
@@ -91,12 +92,17 @@ def plan_mix(
     seed: int = 0,
     max_block_words: int = MAX_BLOCK_WORDS,
     blocks_per_shard: int = BLOCKS_PER_SHARD,
+    whole_documents: bool = False,
 ) -> Mix:
     """Share ``budget_share`` times the corpus's words among its sources by ``weights``.
 
     No source, and so no document, is taken more than ``max_repeats`` times; what it cannot supply
     goes to the others by weight. Only the columns in ``carry`` are passed on.
 
+    With ``whole_documents``, the copy in which a source's quota ends is taken whole or not at all.
+    A source then misses its quota by less than that document, and all of them together miss theirs
+    by at most half a document.
+
     The null source is a source like any other. One without a positive weight gets nothing. A null
     or empty text has size zero and is never taken. Repeated rows are documents of their own. Tied
     bids go to the source that sorts first.
@@ -121,6 +127,9 @@ def plan_mix(
         )
     won = _quotas(blocks).groupBy("source").agg(F.sum("words").alias("quota"))
     streams = lookup(sources.select("source", "source_size", "target"), won, ["source"], "left")
+    if whole_documents:
+        with sparing_disk(docs.sparkSession):
+            streams = distill(partial(_round_quotas, sized, streams, most_documents), "streams")
     return Mix(block_words, _select(sized, streams, most_documents), blocks)
 
 
@@ -207,6 +216,23 @@ def _select(sized: DataFrame, streams: DataFrame, most_documents: int) -> DataFr
     return placed.withColumn("taken", F.coalesce(taken, F.lit(0)))
 
 
+def _round_quotas(sized: DataFrame, streams: DataFrame, most_documents: int) -> DataFrame:
+    """Move each quota that ends inside a document to its start or end, by largest remainders.
+
+    The words of all partial copies go to those that are most nearly whole, until they are spent.
+    """
+    placed = _select(sized.drop("row"), streams, most_documents)
+    parts = placed.select("source", "size", F.try_mod("taken", "size").alias("part"))
+    parts = materialize(parts.where(F.col("part") > 0), "partial-copies")
+    (words,) = parts.agg(F.coalesce(F.sum("part"), F.lit(0))).first()
+    order = [(F.col("part") / F.col("size")).desc(), F.asc_nulls_last("source")]
+    ranked = with_preceding_sums(in_ranges(parts, order), [], order, spent=F.col("size"))
+    whole = F.when(F.col("spent") + F.col("size") / 2 <= words, F.col("size")).otherwise(0)
+    changes = ranked.select("source", (whole - F.col("part")).alias("change"))
+    quota = F.col("quota") + F.coalesce("change", F.lit(0))
+    return lookup(streams, changes, ["source"], "left").withColumn("quota", quota).drop("change")
+
+
 def _count_words(text: Column) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(f"{_NON_BLANK}+")).cast("long")
 

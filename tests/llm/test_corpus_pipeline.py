@@ -1,3 +1,5 @@
+from collections import Counter
+
 import brute_force
 from made_up import documents, odd_documents, with_clashes
 from pyspark.sql import functions as F
@@ -36,6 +38,23 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample):
         assert sorted(rows_of(result, "doc_id", "ids", "round_trips")) == encoded
 
 
+def test_the_mix_passes_on_whole_documents_and_keeps_to_its_quotas(spark, empty_corpus):
+    sources = [None, *(f"source {number}" for number in range(29))]
+    rows = [(n, " ".join([f"w{n}"] * (20 + n * 7 % 21)), sources[n % 30]) for n in range(90)]
+    rows += [(n, " ".join([f"w{n}"] * 37), "source 1") for n in range(90, 130)]
+    docs = documents(spark, rows).withColumns({"lang": F.lit("en"), "n_chars": F.length("text")})
+    mixed = corpus_pipeline.mix_sources(spark, docs, empty_corpus).collect()
+    assert sum(row.text != rows[row.doc_id][1] for row in mixed) == 0
+    assert max(Counter(row.doc_id for row in mixed).values()) == corpus.MAX_REPEATS
+
+    longest, excess = 40, Counter()
+    for row in mixed:
+        excess[row.source] += len(brute_force.words_of(row.text))
+    for quota in corpus.standard_mix(docs, carry=("doc_id",)).quotas().collect():
+        excess[quota.source] -= quota.words
+    assert max(map(abs, excess.values())) < longest and abs(excess.total()) <= longest / 2
+
+
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, odd_corpus):
     nulls = {"lang": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("long")}
     docs = with_clashes(documents(spark, odd_documents()).withColumns(nulls))
