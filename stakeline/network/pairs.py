@@ -3,11 +3,17 @@
 The two similarity searches are exact. They rest on prefix filtering (Bayardo et al., 2007; Xiao et
 al., 2008): with every set ordered rarest first, two sets that overlap enough must meet among their
 rarest elements. A national owner or a stock phrase comes last and so pairs nothing by itself. Most
-sets that do meet by chance are told apart in the join, by a 64-bit digest (Sandes et al., 2020).
+sets that do meet by chance are told apart in the join, by 64-bit digests (Sandes et al., 2020).
+
+Trigrams are few, so chance meetings of names grow with the square of their number. They are all
+settled in the task where they happen, and only pairs that qualify are shuffled.
 """
 
 from bisect import bisect
+from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +23,7 @@ from stakeline.functions.text import name_key
 from stakeline.operators.calendars import AGENCY_DATE, date_set
 from stakeline.operators.pools import POOL, PooledRosters
 from stakeline.runtime.scratch import materialize
-from stakeline.runtime.skew import lookup, rank_within, salted_join
+from stakeline.runtime.skew import ROWS_PER_SALT, lookup, rank_within, salted_join
 
 NAME_SIMILARITY = Fraction(7, 10)
 ROSTER_SIMILARITY = Fraction(1, 2)
@@ -26,6 +32,12 @@ MIN_ROSTER_SIZE = 3
 # Above each of these numbers of names, a signature takes one more trigram to stay rare.
 NAMES_PER_SIGNATURE_WIDTH = (30_000, 10_000_000)
 MAX_TRIGRAMS_COMBINED = 48
+# A longer name would fill a digest of one 64-bit word, so it also has one of this many.
+LONG_DIGEST_WORDS = 16
+# Names that share a word often pass one digest by chance, and seldom three independent ones.
+NAME_DIGESTS = ("digest", "second_digest", "third_digest")
+# A key that every set has is dealt into this many salts, and a rarer one into its share of them.
+MAX_SALTS = 1024
 
 
 def co_investor_pairs(pooled: PooledRosters) -> DataFrame:
@@ -95,7 +107,10 @@ def similar_rosters(pooled: PooledRosters, threshold: Fraction = ROSTER_SIMILARI
         .select(*owner, F.col("ccn").alias("id"), "weight", "size", "digest", reach.alias("reach")),
         "ranked-owners",
     )
-    candidates = materialize(_candidates(ranked, owner, ["snapshot_date"], threshold), "candidates")
+    agencies = ranked.select("id").distinct().count()
+    candidates = _meetings(ranked, owner, ["digest"], agencies, threshold)
+    candidates = candidates.select("snapshot_date", "id_a", "id_b", "size_a", "size_b")
+    candidates = materialize(candidates.distinct(), "candidates")
     first, second = (_side(ranked.select(*owner, "id", "weight"), side, owner) for side in "ab")
     shared = F.col("shared_owners")
     return (
@@ -126,26 +141,30 @@ def similar_owner_names(rosters: DataFrame, threshold: Fraction = NAME_SIMILARIT
     )
     occurrences = names.withColumn("trigram", F.explode(_trigrams("id")))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"]
+    is_long = F.col("size") > MAX_TRIGRAMS_COMBINED
+    digests = [_digest("trigram", seed).alias(name) for seed, name in enumerate(NAME_DIGESTS)]
     # Spark underestimates exploded rows. The outer join keeps it from broadcasting them.
     ordered = materialize(
         lookup(occurrences, occurrences.groupBy("trigram").count(), ["trigram"], "left")
         .groupBy("id")
-        .agg(rarest_first.alias("trigrams"), F.count("*").alias("size"), _digest("trigram")),
+        .agg(rarest_first.alias("trigrams"), F.count("*").alias("size"), *digests)
+        .withColumn("long_digest", F.when(is_long, _long_digest("trigrams"))),
         "ordered-trigrams",
     )
-    widest = 1 + bisect(NAMES_PER_SIGNATURE_WIDTH, names.count())
+    count = names.count()
+    signatures = _signatures(ordered, 1 + bisect(NAMES_PER_SIGNATURE_WIDTH, count), threshold)
     shared = F.col("shared")
+    overlap = F.size(F.array_intersect(_trigrams("id_a"), _trigrams("id_b")))
     return (
-        _candidates(_signatures(ordered, widest, threshold), ["signature"], [], threshold)
-        .withColumn(
-            "shared", evaluate_once(F.size(F.array_intersect(_trigrams("id_a"), _trigrams("id_b"))))
-        )
+        _meetings(signatures, ["signature"], NAME_DIGESTS, count, threshold)
+        .withColumn("shared", evaluate_once(F.when(_long_digests_allow(threshold), overlap)))
         .where(_is_similar(shared, F.col("size_a"), F.col("size_b"), threshold))
         .select(
             F.least("id_a", "id_b").alias("name_a"),
             F.greatest("id_a", "id_b").alias("name_b"),
             _jaccard(shared).alias("similarity"),
         )
+        .distinct()
     )
 
 
@@ -217,34 +236,67 @@ def _signatures(names: DataFrame, widest: int, threshold: Fraction) -> DataFrame
         signatures = signatures.withColumn("position", F.explode(onward)).withColumn(
             "signature", F.xxhash64("signature", F.get("trigrams", position))
         )
-    reach = width + size - position - 1
-    return signatures.select("signature", "id", size, "digest", reach.alias("reach"))
+    reach = (width + size - position - 1).alias("reach")
+    return signatures.select("signature", "id", size, reach, *NAME_DIGESTS, "long_digest")
 
 
-def _digest(element: str) -> Column:
+def _digest(element: str, seed: int = 0) -> Column:
     """An aggregate in which each element flips one bit, so shared elements cancel out in an XOR."""
-    return F.expr(f"bit_xor(shiftleft(1L, pmod(hash({element}), 64)))").alias("digest")
+    return F.expr(f"bit_xor(shiftleft(1L, pmod(hash({seed}, {element}), 64)))").alias("digest")
+
+
+def _long_digest(elements: str) -> Column:
+    """The :func:`_digest` of an array's elements, in ``LONG_DIGEST_WORDS`` words."""
+
+    def flip(words: Column, bit: Column) -> Column:
+        mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)
+        place = F.shiftright(bit, 6)
+        return F.transform(words, lambda w, n: F.when(n == place, w.bitwiseXOR(mask)).otherwise(w))
+
+    bits = F.transform(elements, lambda element: F.pmod(F.hash(element), 64 * LONG_DIGEST_WORDS))
+    return F.aggregate(bits, F.array_repeat(F.lit(0).cast("bigint"), LONG_DIGEST_WORDS), flip)
 
 
-def _candidates(
-    entries: DataFrame, keys: list[str], scope: list[str], threshold: Fraction
+def _long_digests_allow(threshold: Fraction) -> Column:
+    """False if two long names differ in too many bits to be similar."""
+    first, second = F.col("long_digest_a"), F.col("long_digest_b")
+    words = range(LONG_DIGEST_WORDS)
+    unshared = sum(_differing_bits(F.get(first, word), F.get(second, word)) for word in words)
+    return first.isNull() | second.isNull() | _may_differ_in(unshared, threshold)
+
+
+def _differing_bits(first: Column, second: Column) -> Column:
+    return F.bit_count(first.bitwiseXOR(second))
+
+
+def _may_differ_in(unshared: Column, threshold: Fraction) -> Column:
+    """Whether two sets can be similar if that many elements are in only one of them."""
+    share = (1 - threshold) / (1 + threshold)
+    sizes = F.col("size_a") + F.col("size_b")
+    return unshared.cast("bigint") * share.denominator <= sizes * share.numerator
+
+
+def _meetings(
+    entries: DataFrame, keys: list[str], digests: Sequence[str], sets: int, threshold: Fraction
 ) -> DataFrame:
-    """Distinct pairs of sets, the smaller as ``a``, that meet on a key early enough to be similar.
+    """Pairs of sets, the smaller as ``a``, on each key where they meet early enough to be similar.
 
     ``reach`` is the largest overlap that a set can have with a partner it first meets at an entry.
+    Salts grow with the number of ``sets``, so that the copies of an entry do not.
     """
     size, reach = F.col("size"), F.col("reach")
     smaller = _side(entries.where(_is_similar(reach, size, size, threshold)), "a", keys)
     larger = _side(entries.where(_is_similar(reach, reach, size, threshold)), "b", keys)
     size_a, size_b = F.col("size_a"), F.col("size_b")
-    unshared = F.bit_count(F.col("digest_a").bitwiseXOR(F.col("digest_b")))
-    most_overlap = F.least("reach_a", "reach_b", (size_a + size_b - unshared) / 2)
+    unshared = (_differing_bits(F.col(f"{name}_a"), F.col(f"{name}_b")) for name in digests)
+    is_ordered = (size_a < size_b) | ((size_a == size_b) & (F.col("id_a") < F.col("id_b")))
+    # The join's inner loop compares only numbers. Ids are read for the few pairs that it lets by.
     return (
-        salted_join(smaller, larger, keys, "id_a")
-        .where((size_a < size_b) | ((size_a == size_b) & (F.col("id_a") < F.col("id_b"))))
-        .where(_is_similar(most_overlap, size_a, size_b, threshold))
-        .select(*scope, "id_a", "id_b", size_a, size_b)
-        .distinct()
+        salted_join(smaller, larger, keys, "id_a", max(ROWS_PER_SALT, sets // MAX_SALTS))
+        .where(reduce(and_, (_may_differ_in(bits, threshold) for bits in unshared)))
+        .where(_is_similar(F.least("reach_a", "reach_b"), size_a, size_b, threshold))
+        .withColumn("is_ordered", evaluate_once(is_ordered))
+        .where("is_ordered")
     )
 
 
