@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stakeline.network.kernels import merge_edges
 from stakeline.runtime.scratch import IterationState
-from stakeline.runtime.skew import combine_in_tasks, lookup
+from stakeline.runtime.skew import combine_tables_in_tasks, lookup
 
 
 def with_component(
@@ -32,7 +32,7 @@ def with_component(
         .select(*scope, F.col(member).alias("high"), "low")
         .where(F.col("high") != F.col("low"))
     )
-    merged = combine_in_tasks(spokes, scope or ["high"], partial(merge_edges, scope=scope))
+    merged = combine_tables_in_tasks(spokes, scope or ["high"], partial(merge_edges, scope=scope))
 
     state = IterationState("component-edges")
     edges = state.advance(merged.distinct())

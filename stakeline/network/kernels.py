@@ -27,12 +27,15 @@ _FEW_ROWS = 1000
 _MAX_GAIN = 1e100
 
 
-def merge_edges(edges: pd.DataFrame, scope: Sequence[str]) -> pd.DataFrame:
+def merge_edges(edges: pa.Table, scope: Sequence[str]) -> pa.Table:
     """Edges that connect the same nodes, each from a node straight to the lowest it reaches."""
-    nodes, high, low = _number_nodes(edges[list(scope)], edges["high"], edges["low"])
+    ends = pa.chunked_array(edges["high"].chunks + edges["low"].chunks).combine_chunks()
+    seen_at, high, low = _number_ends([edges[name] for name in scope], ends)
     root = _lowest_connected(high, low)
-    stars = nodes.rename(columns={"node": "high"}).assign(low=nodes["node"].to_numpy()[root])
-    return stars[root != np.arange(len(root))]
+    is_spoke = root != np.arange(len(root))
+    spokes, hubs = seen_at[is_spoke], seen_at[root[is_spoke]]
+    scopes = {name: edges[name].take(spokes % len(edges)) for name in scope}
+    return pa.table(scopes | {"high": ends.take(spokes), "low": ends.take(hubs)})
 
 
 def lower_depths(inputs: pd.DataFrame) -> pd.DataFrame:
@@ -151,11 +154,30 @@ def _number_nodes(
     scopes: pd.DataFrame, first: pd.Series, second: pd.Series
 ) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
     """The distinct nodes in ascending order, and the place among them of both ends of each edge."""
-    ends = pd.concat([scopes.assign(node=first), scopes.assign(node=second)])
+    ends = pd.concat([first, second])
+    seen_at, *places = _number_ends([pa.array(scopes[name]) for name in scopes], pa.array(ends))
+    return scopes.iloc[seen_at % len(scopes)].assign(node=ends.to_numpy()[seen_at]), *places
+
+
+def _number_ends(
+    scopes: Sequence[pa.Array], ends: pa.Array
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where in ``ends`` each distinct node is, ascending, and the numbers of each edge's nodes.
+
+    ``ends`` has the first end of every edge, and then the second.
+    """
+    scope = np.zeros(len(ends) // 2, np.int64)
+    for column in scopes:
+        scope = _ranks(pa.array(scope * len(ends) + _ranks(column)))
+    places = _ranks(pa.array(np.tile(scope, 2) * len(ends) + _ranks(ends)))
+    seen_at = np.empty(places.max() + 1, np.int64)
+    seen_at[places] = np.arange(len(places))
+    return seen_at, *np.split(places, 2)
+
+
+def _ranks(values: pa.Array) -> np.ndarray:
     # Arrow compares text as Spark does, where pandas would stop at a NUL character.
-    ranked = ends.assign(node=pc.rank(pa.array(ends["node"]), tiebreaker="dense").to_numpy())
-    places = ranked.groupby(list(ends.columns), dropna=False).ngroup().to_numpy()
-    return ends.iloc[np.unique(places, return_index=True)[1]], *np.split(places, 2)
+    return pc.rank(values, tiebreaker="dense").to_numpy().view(np.int64) - 1
 
 
 def _lowest_connected(first: np.ndarray, second: np.ndarray) -> np.ndarray:
