@@ -78,12 +78,17 @@ def changed_panel_rows(
 
     ``published`` holds the whole stored history of the recomputed agencies, because a new row also
     changes what the row after it looks back at. ``derive`` adds those backward-looking columns.
+    One shuffle by agency serves both to pair old rows with new ones and to look back.
     """
     columns = derive(recomputed).columns
     is_recomputed = F.col("new").isNotNull()
+    old = published.select(*AGENCY_DATE, F.struct(*columns).alias("old"))
     merged = (
         recomputed.select(*AGENCY_DATE, F.struct(*LEVEL_COLUMNS).alias("new"))
-        .join(published.select(*AGENCY_DATE, F.struct(*columns).alias("old")), AGENCY_DATE, "full")
+        .unionByName(old, allowMissingColumns=True)
+        .repartition("ccn")
+        .groupBy(*AGENCY_DATE)
+        .agg(*(F.any_value(side, True).alias(side) for side in ("new", "old")))
         .select(
             "old",
             *(

@@ -22,6 +22,7 @@ def replay(job: StreamingJob, data_dir: str, deliveries: int = DELIVERIES) -> No
 
     The job stops once it has caught up, so every delivery after the first resumes it from its saved
     progress. Until its turn a delivery waits under a name with an underscore, which Spark ignores.
+    It is written while the job works on the one before, whose short steps leave cores idle.
     """
     spark = job.project.spark
     stored = {table: read_table(spark, data_dir, table) for table in job.inputs}
@@ -32,11 +33,16 @@ def replay(job: StreamingJob, data_dir: str, deliveries: int = DELIVERIES) -> No
         name, table = part
         stored[table].where(named_spans[name]).write.parquet(f"{job.project.inbox(table)}/_{name}")
 
-    run_concurrently(spark, prepare, product(named_spans, stored))
-    for name in named_spans:
+    names = list(named_spans)
+    run_concurrently(spark, prepare, product(names[:1], stored))
+    for delivered, name in enumerate(names, 1):
         for inbox in map(job.project.inbox, stored):
             files.publish(spark, f"{inbox}/_{name}", f"{inbox}/{name}")
-        job.start().awaitTermination()
+        query = job.start()
+        try:
+            run_concurrently(spark, prepare, product(names[delivered : delivered + 1], stored))
+        finally:
+            query.awaitTermination()
 
 
 def _arrival_spans(tables: Iterable[DataFrame], arrival: str, count: int) -> list[Column]:

@@ -131,3 +131,13 @@ def test_an_increment_scans_only_the_dates_that_it_touches(spark, sample, explai
     pushed = [re.search("PushedFilters: .*", scan).group() for scan in scans]
     assert pushed and all(str(min(dates)) in filters for filters in pushed)
     assert not any(str(max(dates)) in filters for filters in pushed)
+
+
+def test_changed_panel_rows_are_found_in_one_shuffle(spark, sample, explained, settings):
+    settings(NO_BROADCASTS)
+    panel = materialize(History.from_tables(spark, sample).panel(), "panel")
+    is_newest = F.col("snapshot_date") == panel.agg(F.max("snapshot_date")).first()[0]
+    recomputed = panel.where(is_newest).select(*increments.LEVEL_COLUMNS)
+    changed = increments.changed_panel_rows(panel.where(~is_newest), recomputed)
+    assert explained(changed).count(") Exchange") == 1
+    assert rows_of(changed) == rows_of(panel.where(is_newest).withColumn("kind", F.lit("inserted")))
