@@ -41,22 +41,27 @@ class OwnershipFeatures(StreamingJob):
 
     @temporary_tables()
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        dates = list_dates(batch)
+        rosters = conform_owners(batch, self.vocabulary.financial_phrases)
+        rosters = rosters.dropna(subset="enrollment_id")
+        amended = materialize(rosters.select(*ROSTER).distinct(), "amended-rosters")
+        dates = list_dates(amended)
         pairing = linkage.pair_dates(dates, self.bridge_dates)
-        self._merge_owner_totals(batch, batch_id, dates)
+        self._merge_owner_totals(rosters, amended, batch_id, dates)
 
         links = linkage.paired_enrollments(self.enrollments, pairing).select(*ROSTER, "ccn")
-        amended = self.owners.written_by(batch_id).select(*ROSTER).distinct()
+        owners = self.owners.written_by(batch_id)
         touched = lookup(links, amended, ROSTER, "left_semi").select(*AGENCY_DATE).distinct()
         their_links = materialize(lookup(links, touched, AGENCY_DATE, "left_semi"), "touched-links")
-        their_owners = self.owners.read(their_links.select(*ROSTER).distinct(), dates)
-        self.table.upsert(linkage.agency_ownership(their_owners, their_links), batch_id)
+        # Stored, so that Spark knows when they are few and then leaves the table unshuffled.
+        others = lookup(their_links, amended, ROSTER, "left_anti").select(*ROSTER).distinct()
+        owners = owners.unionByName(self.owners.read(materialize(others, "other-rosters"), dates))
+        self.table.upsert(linkage.agency_ownership(owners, their_links), batch_id)
 
-    def _merge_owner_totals(self, batch: DataFrame, batch_id: int, dates: list[dt.date]) -> None:
-        rosters = conform_owners(batch, self.vocabulary.financial_phrases)
-        totals = linkage.owner_totals(rosters.dropna(subset="enrollment_id"), ROSTER)
+    def _merge_owner_totals(
+        self, rosters: DataFrame, amended: DataFrame, batch_id: int, dates: list[dt.date]
+    ) -> None:
+        """Write the amended rosters whole, so that they need not be pieced together again."""
+        totals = linkage.as_owner_totals(rosters).select(*self.owners.keys, "financial_rows", "pct")
         if self.owners.versions():
-            arrived = materialize(totals, "owner-totals")
-            stored = self.owners.read(arrived.select(*self.owners.keys), dates)
-            totals = linkage.merge_owner_totals(arrived.unionByName(stored), ROSTER)
-        self.owners.upsert(totals, batch_id)
+            totals = totals.unionByName(self.owners.read(amended, dates))
+        self.owners.upsert(linkage.merge_owner_totals(totals, ROSTER), batch_id)

@@ -177,3 +177,25 @@ def test_the_command_line_catches_up_with_files_of_any_age(spark, sample, projec
         assert cli.main(command) == 0
     stored = ConformedQuality(project).table.read()
     assert_same_table(stored.toArrow(), run_sql(sql_for("stream_conform_quality"), sample))
+
+
+def test_an_amended_roster_is_written_whole_and_counted_with_its_neighbours(
+    spark, project, tmp_path
+):
+    def deliver(*roles: tuple[str, str]) -> None:
+        stamp = {"snapshot_date": JAN, "type_owner": "Private Equity"}
+        rows = [stamp | {"enrollment_id": e, "associate_id_owner": owner} for e, owner in roles]
+        folder = write_tables(tmp_path / "delivery", owner_snapshots=rows)
+        delivery = spark.read.parquet(f"{folder}/owner_snapshots.parquet")
+        delivery.write.parquet(project.inbox("owner_snapshots"), "append")
+        job.start().awaitTermination()
+
+    links = [(JAN, "E1", "1"), (JAN, "E2", "1"), (JAN, "E3", "2")]
+    schema = "snapshot_date date, enrollment_id string, ccn string"
+    job = OwnershipFeatures(project, small_table(spark, links, schema))
+    deliver(("E1", "a"), ("E1", "b"), ("E2", "b"), ("E2", "c"), ("E3", "d"))
+    deliver(("E1", "a"))
+    written = rows_of(job.owners.written_by(1), "enrollment_id", "owner_id", "financial_rows")
+    assert written == [("E1", "a", 2), ("E1", "b", 1)]
+    measures = rows_of(job.table.read(), "ccn", "owner_count", "financial_owner_count")
+    assert measures == [("1", 3, 5), ("2", 1, 1)]
