@@ -126,10 +126,11 @@ def union_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover, pull into the existing history, and rebuild the panel over all of it."""
     return refresh(
-        _project_with_history(spark, data_dir),
+        Project.in_scratch(spark),
         read_table(spark, data_dir, "source_registry"),
         read_table(spark, data_dir, "catalog_docs"),
         read_table(spark, data_dir, "api_pages"),
+        backfill=read_snapshot_tables(spark, data_dir),
     )
 
 

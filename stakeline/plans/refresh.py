@@ -1,11 +1,15 @@
 """The quarterly refresh: all three stages in a row."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
+from stakeline.plans.backfill import import_snapshot_tables
 from stakeline.plans.build import build_from_store
 from stakeline.plans.discover import discover
 from stakeline.plans.project import Project
 from stakeline.plans.pull import pull
+from stakeline.runtime.concurrency import run_together
 
 
 def refresh(
@@ -16,12 +20,20 @@ def refresh(
     max_pages: int | None = None,
     strict: bool = False,
     replace_complete: bool = False,
+    backfill: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Discover ids, pull new snapshots, rebuild the panel over all history, and return it.
 
     The stages share nothing but the project's files, so any of them can be run again alone. A new
     snapshot that lacks a required field is rejected before it can replace a good one.
+
+    ``backfill`` has tables of earlier snapshots, by source key, that the store is to start with.
+    They are imported during discovery, which does not read the store.
     """
-    discover(project, registry, documents, strict)
+    run_together(
+        project.spark,
+        lambda: discover(project, registry, documents, strict),
+        lambda: import_snapshot_tables(project.store, backfill or {}),
+    )
     pull(project, pages, max_pages, project.vocabulary().fields, replace_complete=replace_complete)
     return build_from_store(project)
