@@ -91,9 +91,11 @@ def changed_panel_rows(
         .agg(*(F.any_value(side, True).alias(side) for side in ("new", "old")))
         .select(
             "old",
+            *AGENCY_DATE,
             *(
                 F.when(is_recomputed, F.col("new")[name]).otherwise(F.col("old")[name]).alias(name)
                 for name in LEVEL_COLUMNS
+                if name not in AGENCY_DATE
             ),
         )
     )
